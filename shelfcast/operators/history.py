@@ -38,6 +38,11 @@ class Lag:
         return f"{self.column}_lag_{self.distance}"
 
 
+# The grid's basic history, and the first month in which all of it can exist.
+WARM_UP_MONTHS = 3
+SALES_LAGS = tuple(Lag("item_sales", distance) for distance in range(1, WARM_UP_MONTHS + 1))
+
+
 def add_lags(rows: DataFrame, period: str, lags: Iterable[Lag]) -> DataFrame:
     """Add all lags in one sorted pass. A period without a row gives the fill value, never an older row."""
     types = dict(rows.dtypes)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.concurrency import run_together
 from shelfcast.operators import corrections
-from shelfcast.operators.history import MONTH, Lag, add_lags, flag_first_shop_sales, flag_new_items
+from shelfcast.operators.history import (
+    MONTH,
+    SALES_LAGS,
+    WARM_UP_MONTHS,
+    add_lags,
+    flag_first_shop_sales,
+    flag_new_items,
+)
 from shelfcast.operators.validation import rejected_sales, usable_sales
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.sources.schemas import MONTH_KEY, PAIR_KEY
@@ -15,8 +22,6 @@ from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import VersionedTable, store
 from shelfcast.sources.workspace import output_folder
 
-SALES_LAGS = tuple(Lag("item_sales", distance) for distance in (1, 2, 3))
-
 
 def open_days(spark: SparkSession, data_dir: str, folder: str) -> VersionedTable:
     """The stored table of days, started from the daily sales if it does not exist yet."""
@@ -84,9 +89,8 @@ def append_month(history: VersionedTable, grid: DataFrame, month: int) -> None:
 
     Of the past, only the rows within reach of the lags and each pair's first row are needed.
     """
-    reach = max(lag.distance for lag in SALES_LAGS)
     past = history.read().where(
-        f"date_block_num < {month} AND (date_block_num >= {month - reach} OR is_first_shop_transaction = 1)"
+        f"date_block_num < {month} AND (date_block_num >= {month - WARM_UP_MONTHS} OR is_first_shop_transaction = 1)"
     )
     is_new_month = f"date_block_num = {month}"
     columns = (*MONTH_KEY, "item_sales")
