@@ -1,30 +1,34 @@
 """What a feature is, and the features that work the same for days and for months."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.operators.geography import CITY_COLUMNS, locate_shops, report_unknown_cities
+from shelfcast.operators.geography import CITY_COLUMNS, add_cities, report_unknown_cities, shop_places
 from shelfcast.operators.history import Lag, add_lags, flag_first_shop_sales, flag_new_items
 from shelfcast.operators.peers import LEVEL_KEYS, PeerAverage, add_peer_averages
-from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted
+from shelfcast.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class FeatureInputs:
     """What features may consult besides the rows.
 
-    `period` names the time column, `trading` is a cheap frame with the rows' periods and shops,
-    and `table` opens a source table by name.
+    `period` names the time column, and `trading` is a cheap frame with the rows' periods and shops.
+    Findings about the source tables in `data_dir` are written to `report_dir`.
     """
 
     period: str
     trading: DataFrame
-    table: Callable[[str], DataFrame]
+    data_dir: str
+    report_dir: str
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.trading.sparkSession, self.data_dir, name)
 
 
 class Feature(ABC):
@@ -51,10 +55,9 @@ class City(Feature):
     adds = CITY_COLUMNS
 
     def apply(self, rows, inputs):
-        shops, city_coords = inputs.table("shops"), inputs.table("city_coords")
-        located, n_shops = checkpoint_counted(locate_shops(shops, inputs.trading, city_coords))
-        report_unknown_cities(located)
-        return rows.join(broadcast_if_small(located, n_shops), "shop_id").selectExpr(*rows.columns, *self.adds)
+        places = shop_places(inputs.table("shops"), inputs.table("city_coords"))
+        report_unknown_cities(places, inputs.report_dir)
+        return add_cities(rows, places, inputs.trading).select(*rows.columns, *self.adds)
 
 
 class NewItem(Feature):
@@ -83,6 +86,8 @@ class CategoryAverages(Feature):
     name = "category_sales"
 
     def __init__(self, levels: Sequence[str] = tuple(LEVEL_KEYS)):
+        if not levels:
+            raise ConfigurationError(f"Category averages need at least one of the levels {tuple(LEVEL_KEYS)}")
         self.levels = list(levels)
         self.averages = [average for level in self.levels for average in self.averages_at(level)]
         self.needs = [key for level in self.levels for key in LEVEL_KEYS[level]]
@@ -145,5 +150,5 @@ def columns_after(base_columns: Sequence[str], features: Iterable[Feature]) -> l
 
 def apply_features(rows: DataFrame, features: Sequence[Feature], inputs: FeatureInputs) -> DataFrame:
     for feature in features:
-        rows = feature.apply(rows, inputs)
+        rows = rows.transform(feature.apply, inputs)
     return rows

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from shelfcast.errors import ConfigurationError
 from shelfcast.features.base import (
     CategoryAverages,
     City,
@@ -14,23 +13,20 @@ from shelfcast.features.base import (
     columns_after,
     parse_features,
 )
-from shelfcast.functions.frames import derive
-from shelfcast.functions.numbers import REVENUE
+from shelfcast.functions.numbers import revenue
 from shelfcast.operators.calendar import DAY_FEATURES, add_day_features
-from shelfcast.operators.cleaning import DAILY_LIMITS, OUTLIER_RULES, Limits
+from shelfcast.operators.cleaning import CLEAN_COLUMNS, DAILY_LIMITS, Limits, require_outlier_rule
 from shelfcast.operators.history import Lag
 from shelfcast.operators.peers import PeerAverage
-from shelfcast.sources.schemas import DAY_KEY
 
 LABEL = "item_cnt_day"
-BASE_COLUMNS = (*DAY_KEY, "date_block_num", "item_category_id", "item_price", LABEL)
 
 
 class DayCalendar(Feature):
     """The day's position in its week, month and year, and whether it is a business day or a holiday."""
 
     name = "time"
-    adds = tuple(DAY_FEATURES)
+    adds = DAY_FEATURES
 
     def apply(self, rows, inputs):
         return add_day_features(rows, inputs.table("holiday_dates"))
@@ -43,7 +39,7 @@ class DayRevenue(Feature):
     adds = ("item_revenue_day",)
 
     def apply(self, rows, inputs):
-        return derive(rows, item_revenue_day=REVENUE)
+        return rows.withColumn("item_revenue_day", revenue())
 
 
 class DayCategoryAverages(CategoryAverages):
@@ -84,9 +80,8 @@ class DailyTableConfig:
     limits: Limits = field(default_factory=lambda: DAILY_LIMITS)
 
     def __post_init__(self):
-        columns_after(BASE_COLUMNS, self.features)
-        if self.outlier_rule not in OUTLIER_RULES:
-            raise ConfigurationError(f"Unknown outlier rule {self.outlier_rule!r}; choose from {OUTLIER_RULES}")
+        columns_after(CLEAN_COLUMNS, self.features)
+        require_outlier_rule(self.outlier_rule)
 
     @classmethod
     def from_dict(cls, settings: Mapping) -> "DailyTableConfig":
@@ -95,4 +90,4 @@ class DailyTableConfig:
 
     @property
     def columns(self) -> list[str]:
-        return columns_after(BASE_COLUMNS, self.features)
+        return columns_after(CLEAN_COLUMNS, self.features)

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
 from shelfcast.features.base import (
@@ -20,11 +21,11 @@ from shelfcast.features.base import (
     parse_features,
 )
 from shelfcast.operators.calendar import month_calendar
-from shelfcast.operators.encoding import distinct_levels, one_hot
+from shelfcast.operators.encoding import MAX_INDICATOR_COLUMNS, indicators
 from shelfcast.operators.history import Lag
 from shelfcast.operators.peers import LEVEL_KEYS, PeerAverage
 from shelfcast.sources.schemas import MONTH_KEY
-from shelfcast.sources.staging import lookup_table
+from shelfcast.sources.staging import distinct_values, lookup_table
 
 LABEL = "item_sales"
 BASE_COLUMNS = (*MONTH_KEY, LABEL, "item_category_id", "item_price")
@@ -47,7 +48,7 @@ class MonthCalendar(Feature):
     def apply(self, rows, inputs):
         calendar = month_calendar(inputs.trading, inputs.table("holiday_dates"))
         months = lookup_table(calendar.withColumnRenamed("month_of_year", "month"))
-        return rows.join(months, "date_block_num").selectExpr(*rows.columns, *self.adds)
+        return rows.join(months, "date_block_num").select(*rows.columns, *self.adds)
 
 
 class MonthRevenue(Feature):
@@ -178,6 +179,8 @@ class MonthlyTableConfig:
 def build_monthly_table(grid: DataFrame, config: MonthlyTableConfig, inputs: FeatureInputs) -> DataFrame:
     """Add the features to the grid's rows, encode the categories and trim columns and warm-up months."""
     rows = apply_features(grid, config.features, inputs)
-    levels = {name: KNOWN_LEVELS.get(name) or distinct_levels(rows, name) for name in config.encoded_columns}
-    table = one_hot(rows, levels, keep=config.plain_columns)
-    return table if config.first_month is None else table.where(f"date_block_num >= {config.first_month}")
+    columns = config.plain_columns
+    for name in config.encoded_columns:
+        columns += indicators(name, KNOWN_LEVELS.get(name) or distinct_values(rows, name, MAX_INDICATOR_COLUMNS))
+    table = rows.select(*columns)
+    return table.where(F.col("date_block_num") >= config.first_month) if config.drop_warm_up else table

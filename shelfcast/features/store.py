@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.features.base import Feature, describe_features
 from shelfcast.operators.encoding import is_indicator_of
@@ -33,8 +34,9 @@ class TableRequest:
     encoded: Sequence[str] = ()
 
     def properties(self) -> dict:
-        described = {"code_version": FEATURE_CODE_VERSION, "scope": self.scope, "features": describe_features(self.features)}
-        return json.loads(json.dumps(described))
+        """The request as a manifest records it. The detour through JSON makes tuples equal to lists."""
+        features = describe_features(self.features)
+        return json.loads(json.dumps({"code_version": FEATURE_CODE_VERSION, "scope": self.scope, "features": features}))
 
     def pick_columns(self, available: Sequence[str]) -> list[str]:
         indicators = [name for column in self.encoded for name in available if is_indicator_of(column, name)]
@@ -65,7 +67,7 @@ class FeatureStore:
 
     def serve(self, request: TableRequest, build: Callable[[], DataFrame], rebuild: bool = False) -> ServedTable:
         """Just the requested columns: from the stored table if it has them all, else from a new `build`."""
-        reused = not rebuild and self._can_serve(request)
+        reused = not rebuild and self.table.exists() and self._can_serve(request)
         if not reused:
             self.table.write(_failing_on_nulls(build()), request.properties())
         log.info("%s the feature table in %s", "Reusing" if reused else "Built", self.table.folder.path)
@@ -75,7 +77,7 @@ class FeatureStore:
     def _can_serve(self, request: TableRequest) -> bool:
         try:
             manifest = self.table.manifest()
-            return bool(manifest) and request.is_covered_by(manifest) and self.table.read().count() == manifest.rows_written
+            return request.is_covered_by(manifest) and self.table.read().count() == manifest.rows_written
         except (UnreadableManifestError, PySparkException, Py4JJavaError) as error:
             log.warning("The stored feature table is damaged: %s", str(error).splitlines()[0])
             return False
@@ -83,6 +85,6 @@ class FeatureStore:
 
 def _failing_on_nulls(rows: DataFrame) -> DataFrame:
     """The same rows, checked as they are written, so that a table with a null is never published."""
-    first, *others = rows.columns
-    incomplete = " OR ".join(f"{name} IS NULL" for name in rows.columns)
-    return rows.selectExpr(f"IF({incomplete}, raise_error('Null in the feature table'), {first}) AS {first}", *others)
+    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in rows.columns))
+    first = rows.columns[0]
+    return rows.withColumn(first, F.when(incomplete, F.raise_error("Null in a feature table")).otherwise(F.col(first)))

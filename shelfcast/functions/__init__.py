@@ -1 +1 @@
-"""Row-level rules, stated as Spark SQL expressions so that they run inside generated code."""
+"""Row-level rules as column expressions. They use built-in functions only, so they run in generated code."""

@@ -1,47 +1,44 @@
 """Sale dates and month numbers. Month number (`date_block_num`) 0 is January of `FIRST_YEAR`."""
 
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 FIRST_YEAR = 2013
 
+_DAY_PATTERN = r"\A\d\d\.\d\d\.(?!0000)\d{4}\z"
+
 
-def parse_day(text: str) -> str:
+def parse_day(text: Column) -> Column:
     """The date that `text` spells exactly as dd.MM.yyyy, or null. Never raises.
 
-    Every job pays for this on every sales row, so the bytes are rearranged for Spark's ISO
-    cast, which is several times faster than a pattern check followed by `to_date`. With the
-    field widths fixed, the cast overlooks only a one-digit day with a trailer and the year 0.
+    Unlike `to_date`, the cast depends neither on the session's parser policy nor on its time zone.
     """
-
-    def part(start: int, length: int) -> str:
-        return f"substr(binary({text}), {start}, {length})"
-
-    well_shaped = (
-        f"octet_length({text}) = 10 AND {part(3, 1)} = binary('.') AND {part(6, 1)} = binary('.') "
-        f"AND {part(2, 1)} BETWEEN binary('0') AND binary('9') AND NOT endswith({text}, '0000')"
-    )
-    iso = f"string(concat({part(7, 4)}, binary('-'), {part(4, 2)}, binary('-'), {part(1, 2)}))"
-    return f"IF({well_shaped}, try_cast({iso} AS DATE), NULL)"
+    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(_DAY_PATTERN), iso.try_cast("date"))
 
 
-def month_start(block: str) -> str:
+def month_start(block: str) -> Column:
     """The first day of a numbered month."""
-    return f"add_months(DATE '{FIRST_YEAR}-01-01', {block})"
+    return F.add_months(F.lit(date(FIRST_YEAR, 1, 1)), block)
 
 
-def month_number(day: str) -> str:
+def month_number(day: str) -> Column:
     """The number of the month that a date falls in."""
-    return f"((year({day}) - {FIRST_YEAR}) * 12 + month({day}) - 1)"
+    return (F.year(day) - FIRST_YEAR) * 12 + F.month(day) - 1
 
 
-def sale_year(block: str) -> str:
+def sale_year(block: str) -> Column:
     """The calendar year of a numbered month."""
-    return f"int({FIRST_YEAR} + floor({block} / 12))"
+    return (F.floor(F.col(block) / 12) + FIRST_YEAR).cast("int")
 
 
-def month_index(block: str) -> str:
+def month_index(block: str) -> Column:
     """The position of a numbered month in its year; 0 is January."""
-    return f"pmod({block}, 12)"
+    return F.pmod(block, F.lit(12))
 
 
-def is_business_day(day: str) -> str:
+def is_business_day(day: Column) -> Column:
     """Monday to Friday, holiday or not."""
-    return f"weekday({day}) < 5"
+    return F.weekday(day) < 5

@@ -1,68 +1,23 @@
-"""Shorthand for applying named SQL expressions to a DataFrame."""
+"""Assembling results from several frames or from a few records."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def summarise(groups: GroupedData, /, **measures: str) -> DataFrame:
-    """One row per group, with a column for each named aggregate."""
-    return groups.agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """`summarise` the groups of rows with equal `keys`."""
-    return summarise(rows.groupBy(*keys), **measures)
-
-
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add the named expressions as columns; a column that exists is replaced where it stands."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def stack(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
+    """All rows of frames with the same columns, led by a `label` column that says which frame each came from."""
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def local_frame(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A small result, such as scores or a ranking, as a frame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    named = [dict(zip(struct.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
-
-
-def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
-    """The OVER clause of a window function."""
-    ordering = f"ORDER BY {order}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(keys)} {ordering} {frame})"
-
-
-def all_of(conditions: Iterable[str]) -> str:
-    """The conjunction of the conditions; true if there are none."""
-    return " AND ".join(f"({condition})" for condition in conditions) or "true"
-
-
-def first_label(conditions: Mapping[str, str]) -> str:
-    """The label of the first condition that holds, or null."""
-    return f"CASE {' '.join(f'WHEN {condition} THEN {label!r}' for label, condition in conditions.items())} END"
-
-
-def as_rows(records: Iterable[Mapping[str, str]]) -> str:
-    """A generator that turns each input row into one row per record of named expressions."""
-    structs = (", ".join(f"{sql} AS `{name}`" for name, sql in record.items()) for record in records)
-    return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
-
-
-def evaluated_once(sql: str) -> str:
-    """A costly expression as a one-row generator, for use at the top level of a projection.
-
-    A filter on a plain alias is pushed below the projection, so the expression is computed
-    for the filter and again for the output. Filters are not pushed through a generator.
-    """
-    return f"explode(array({sql}))"
+    rows = [dict(zip(struct.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)

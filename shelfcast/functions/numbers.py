@@ -1,33 +1,33 @@
 """Numeric rules that stay safe on dirty values, with or without ANSI mode."""
 
-from numbers import Integral
+import math
 
-REVENUE = "item_price * item_cnt_day"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def literal(value: float | None) -> str:
-    """A number as SQL, without losing a digit. None is a null double."""
-    if value is None:
-        return "double(NULL)"
-    return f"({int(value)})" if isinstance(value, Integral) else f"double('{float(value)!r}')"
-
-
-def is_finite(number: str) -> str:
+def is_finite(number: str) -> Column:
     """False for the infinities and for NaN, which Spark orders above them."""
-    return f"abs({number}) < double('inf')"
+    return F.abs(number) < math.inf
 
 
-def whole_units(count: str) -> str:
+def whole_units(count: str) -> Column:
     """The count cut toward zero; null if it is not finite or does not fit 64 bits."""
-    return f"try_cast({count} AS BIGINT)"
+    return F.col(count).try_cast("bigint")
+
+
+def revenue() -> Column:
+    """What a sales row brought in; negative for a return."""
+    return F.col("item_price") * F.col("item_cnt_day")
 
 
-def varies(value: str, min_spread: float = 0.0) -> str:
+def varies(value: str, min_spread: float = 0.0) -> Column:
     """Aggregate: the group's extremes differ, and by at least `min_spread`."""
-    return f"(max({value}) > min({value}) AND max({value}) - min({value}) >= {literal(min_spread)})"
+    spread = F.max(value).cast("double") - F.min(value)
+    return spread >= min_spread if min_spread else spread > 0
 
 
-def correlation(x: str, y: str, min_spread: float = 0.0) -> str:
-    """Aggregate: Pearson's correlation, null where either side does not vary."""
-    pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return f"IF({varies(x, min_spread)} AND {varies(y, min_spread)}, nanvl({pearson}, NULL), NULL)"
+def correlation(x: str, y: str, min_spread: float = 0.0) -> Column:
+    """Aggregate: Pearson's correlation, null where a side does not vary. There `corr` raises in ANSI mode."""
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x, min_spread) & varies(y, min_spread) & ~F.isnan(pearson), pearson)

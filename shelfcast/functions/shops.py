@@ -2,25 +2,26 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Shops that were listed twice: the id of the second listing, and the id that the shop keeps.
 TWICE_LISTED_SHOPS = {0: 57, 1: 58, 11: 10, 40: 39}
 
-
-def _first_word(name: str) -> str:
-    return rf"regexp_extract({name}, r'\P{{IsWhite_Space}}+', 0)"
+_WORD = r"\P{IsWhite_Space}+"
 
 
-def has_name(name: str) -> str:
+def has_name(name: str) -> Column:
     """The name is neither null nor only Unicode white space."""
-    return f"coalesce({_first_word(name)} <> '', false)"
+    return F.col(name).isNotNull() & F.col(name).rlike(_WORD)
 
 
-def city_of(name: str) -> str:
+def city_of(name: str) -> Column:
     """A shop's city: the first word of its name, lower-cased, without leading '!' marks."""
-    return f"trim(LEADING '!' FROM lower({_first_word(name)}))"
+    return F.ltrim(F.lower(F.regexp_extract(name, _WORD, 0)), F.lit("!"))
 
 
-def merged_shop_id(shop_id: str, mapping: Mapping[int, int] = TWICE_LISTED_SHOPS) -> str:
+def merged_shop_id(shop_id: str, mapping: Mapping[int, int] = TWICE_LISTED_SHOPS) -> Column:
     """The id that a shop keeps once its listings are folded together."""
-    cases = " ".join(f"WHEN {int(old)} THEN {int(new)}" for old, new in mapping.items())
-    return f"CASE {shop_id} {cases} ELSE {shop_id} END" if mapping else shop_id
+    listing = F.col(shop_id)
+    return F.coalesce(*(F.when(listing == int(old), int(new)) for old, new in mapping.items()), listing)

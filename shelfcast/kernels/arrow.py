@@ -1,9 +1,20 @@
-"""Viewing Arrow columns as NumPy arrays."""
+"""Moving between Arrow list columns and NumPy arrays without a loop over the rows."""
 
 import numpy as np
 import pyarrow as pa
 
 
+def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of all lists end to end, and each list's length."""
+    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy()
+
+
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """A column of equally long arrays as a matrix with one row each."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    """A column of equally long lists as a matrix with one row each."""
+    return flat_values(vectors)[0].reshape(-1, width)
+
+
+def record_lists(lengths: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """Lists of the given lengths, whose elements are records of the flat `fields`."""
+    records = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), records)

@@ -95,8 +95,8 @@ ESTIMATORS = {
 }
 
 
-def correlogram(estimator: str, series: np.ndarray, max_lag: int) -> tuple[np.ndarray, np.ndarray]:
-    """The correlations and their bands by one of the `ESTIMATORS`."""
+def correlogram(estimator: str, series: np.ndarray, max_lag: int) -> np.ndarray:
+    """A row of correlations by one of the `ESTIMATORS`, above a row of their bands."""
     estimate, band = ESTIMATORS[estimator]
-    correlations = estimate(np.asarray(series, dtype=float), int(max_lag))
-    return correlations, band(correlations, len(series))
+    correlations = estimate(series, max_lag)
+    return np.array([correlations, band(correlations, len(series))])

@@ -4,17 +4,20 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.frames import local_frame
-from shelfcast.models.linear import Line, cross_products
+from shelfcast.models.least_squares import Line, cross_products
 
 
 def rolling_errors(rows: DataFrame, lags: Sequence[str], label: str) -> DataFrame:
     """For each month but the first, the error of a fit on all months before it, and that of the first lag.
 
-    One pass yields each month's cross products. Every fit and every error follows from those.
+    One pass yields each month's cross products, so no refit reads the rows again.
     """
-    by_month = cross_products(rows, lags, label, group="date_block_num")
+    # Most rows are the same few small counts, so equal rows are counted before they are multiplied.
+    patterns = rows.groupBy("date_block_num", *lags, label).count()
+    by_month = cross_products(patterns, lags, label, group="date_block_num", weight=F.col("count"))
     repeat_first_lag = Line(0, [1] + [0] * (len(lags) - 1))
     errors = [
         (month, before.n_rows, held_out.n_rows, held_out.rmse(repeat_first_lag), held_out.rmse(before.best_line()))

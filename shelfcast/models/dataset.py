@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfcast.errors import ConfigurationError, DataError
-from shelfcast.functions.frames import aggregate, first_label
+from shelfcast.functions.columns import first_label
 from shelfcast.models.scaling import Scaler
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
@@ -23,23 +27,21 @@ class SplitMonths:
         if not (isinstance(self.validation, int) and isinstance(self.test, int)) or self.validation == self.test:
             raise ConfigurationError("The validation and test months must be two different month numbers")
 
-    def conditions(self) -> dict[str, str]:
-        return {
-            TRAIN: f"date_block_num < {min(self.validation, self.test)}",
-            VALIDATION: f"date_block_num = {self.validation}",
-            TEST: f"date_block_num = {self.test}",
-        }
-
     def assign(self, rows: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
         """The rows of the given splits, with `split` as the first column. The filter reaches the scan."""
-        conditions = self.conditions()
-        wanted = rows.where(" OR ".join(conditions[split] for split in splits))
-        return wanted.selectExpr(f"{first_label(conditions)} AS split", "*")
+        month = F.col("date_block_num")
+        conditions = {
+            TRAIN: month < min(self.validation, self.test),
+            VALIDATION: month == self.validation,
+            TEST: month == self.test,
+        }
+        wanted = reduce(or_, (conditions[split] for split in splits))
+        return rows.where(wanted).select(first_label(conditions).alias("split"), "*")
 
 
 @dataclass(frozen=True)
 class Splits:
-    """A table whose columns are `keys`, `label` and `features`. A key can be a feature too."""
+    """A table with `keys`, a `label` and `features`, and the months that divide it. A key can be a feature too."""
 
     table: DataFrame
     keys: Sequence[str]
@@ -51,6 +53,7 @@ class Splits:
     def of(
         cls, table: DataFrame, keys: Sequence[str], label: str, months: SplitMonths, not_features: Sequence[str] = ()
     ) -> "Splits":
+        """Every column but the label and `not_features` is a feature."""
         features = [name for name in table.columns if name not in (label, *not_features)]
         return cls(table, tuple(keys), label, features, months)
 
@@ -61,8 +64,8 @@ class Splits:
 
     def rows(self, *splits: str) -> DataFrame:
         """The named splits, or all three, with label and features on the same row."""
-        columns = dict.fromkeys([*self.identity, *self.features])
-        return self.months.assign(self.table, splits or SPLITS).selectExpr(*columns)
+        unused = set(self.table.columns) - {*self.identity, *self.features}
+        return self.months.assign(self.table, splits or SPLITS).drop(*unused)
 
     def features_and_label(self, split: str) -> tuple[DataFrame, DataFrame]:
         """One split as two frames that share the keys."""
@@ -82,18 +85,16 @@ class Dataset:
     @classmethod
     def prepare(cls, splits: Splits, required: Sequence[str] = SPLITS) -> "Dataset":
         """Measure the splits in one pass. Fails if train or another `required` split is empty."""
-        types = dict(splits.table.dtypes)
-        if text := [name for name in splits.features if types[name] in ("string", "date")]:
-            raise ConfigurationError(f"Models take only numbers; drop the columns {text}")
-        measured = aggregate(
-            splits.rows(),
-            ["split"],
-            n_rows="count(1)",
-            label_mean=f"avg({splits.label})",
-            lows=f"struct({', '.join(f'min({name})' for name in splits.features)})",
-            highs=f"struct({', '.join(f'max({name})' for name in splits.features)})",
-        )
-        by_split = {row.split: row for row in measured.collect()}
+        schema = splits.table.schema
+        if unusable := [name for name in splits.features if not isinstance(schema[name].dataType, NumericType)]:
+            raise ConfigurationError(f"Models take only numbers; drop the columns {unusable}")
+        figures = [
+            F.count("*").alias("n_rows"),
+            F.avg(splits.label).alias("label_mean"),
+            F.struct(*map(F.min, splits.features)).alias("lows"),
+            F.struct(*map(F.max, splits.features)).alias("highs"),
+        ]
+        by_split = {row.split: row for row in splits.rows().groupBy("split").agg(*figures).collect()}
         if empty := [split for split in SPLITS if split in (TRAIN, *required) and split not in by_split]:
             raise DataError(f"No rows in split {', '.join(empty)} with {splits.months}")
         train = by_split[TRAIN]

@@ -1,48 +1,67 @@
 """Comparing predictions with what was sold."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, as_rows
+from shelfcast.functions.columns import named
 from shelfcast.functions.numbers import varies
-from shelfcast.models.base import Model
+from shelfcast.sources.files import Folder
 
+log = logging.getLogger(__name__)
 
-def predictions(rows: DataFrame, models: Iterable[Model], keep: Sequence[str]) -> DataFrame:
+SCORES_FILE = "results.json"
+
+
+def predictions(rows: DataFrame, by_model: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns with `model` and `prediction`, for every row and model, from one pass over the rows."""
-    columns = {f"by_{model.name}": model.prediction() for model in models}
-    each = as_rows({"model": repr(column.removeprefix("by_")), "prediction": column} for column in columns)
-    return rows.withColumns(columns).selectExpr(*keep, each)
+    return rows.select(*keep, *named(by_model)).unpivot(list(keep), list(by_model), "model", "prediction")
 
 
 def error_metrics(predicted: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """`n_rows`, `mse`, `rmse` and `r2` per group. `r2` is null where the label is constant."""
-    mse = f"avg(pow(prediction - {label}, 2))"
-    return aggregate(
-        predicted,
-        keys,
-        n_rows="count(1)",
-        mse=mse,
-        rmse=f"sqrt({mse})",
-        r2=f"IF({varies(label)}, 1 - try_divide({mse}, var_pop({label})), NULL)",
+    mse = _mean_squared_error(label)
+    return predicted.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        mse.alias("mse"),
+        F.sqrt(mse).alias("rmse"),
+        F.when(varies(label), 1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
     )
 
 
 def calibration_lines(predicted: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Per group, the least-squares line of the prediction on the actual value. A perfect model has slope 1."""
-    slope = f"IF({varies(label)}, try_divide(covar_pop(prediction, {label}), var_pop({label})), NULL)"
-    return aggregate(predicted, keys, n_rows="count(1)", slope=slope, intercept=f"avg(prediction) - {slope} * avg({label})")
+    return predicted.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        F.when(varies(label), F.regr_slope("prediction", label)).alias("slope"),
+        F.when(varies(label), F.regr_intercept("prediction", label)).alias("intercept"),
+    )
 
 
 def segment_errors(predicted: DataFrame, segments: Mapping[str, str], label: str) -> DataFrame:
     """Totals and error of whole-unit predictions for several segmentations, each given by an id column."""
-    each = as_rows({"segment_type": repr(name), "segment_id": f"bigint({column})"} for name, column in segments.items())
-    return aggregate(
-        predicted.selectExpr(label, "prediction", each),
-        ["segment_type", "segment_id"],
-        n_rows="count(1)",
-        actual_units=f"sum({label})",
-        predicted_units="sum(prediction)",
-        rmse=f"sqrt(avg(pow(prediction - {label}, 2)))",
+    return (
+        predicted.withColumns({segment: F.col(column) for segment, column in segments.items()})
+        .unpivot([label, "prediction"], list(segments), "segment_type", "segment_id")
+        .groupBy("segment_type", "segment_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(label).alias("actual_units"),
+            F.sum("prediction").alias("predicted_units"),
+            F.sqrt(_mean_squared_error(label)).alias("rmse"),
+        )
     )
+
+
+def write_scores(spark: SparkSession, folder: str, test: Row | None, other_rmse: Mapping[str, float]) -> None:
+    """Log and write a model's `error_metrics` on the test month, and its rmse on the other splits."""
+    scores = {metric: test[metric] for metric in ("r2", "rmse", "mse", "n_rows")} if test else {}
+    scores |= {f"{split}_rmse": rmse for split, rmse in sorted(other_rmse.items())}
+    log.info("Scores in %s: %s", folder, scores)
+    Folder(spark, folder).write_json(SCORES_FILE, scores)
+
+
+def _mean_squared_error(label: str) -> Column:
+    return F.avg((F.col("prediction") - F.col(label)) ** 2)

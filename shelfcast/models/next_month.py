@@ -1,79 +1,103 @@
 """Forecasting a month that has not begun, from earlier months alone.
 
-The grid holds an item only in months in which it sold, so a model of grid rows would take
-next month's sales for granted. Here the rows of a month are chosen by what was known before it:
-the pairs on the grid in the months just before, and the requested pairs. Their label may be zero.
+The grid holds an item only in months in which it sold, so a model of a grid row's own month would
+take a sale for granted. Here each grid row predicts the month after it, which may bring none.
+A pair without a grid row in the month before gets the rate at which such idle pairs last sold.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from shelfcast.errors import DataError
-from shelfcast.functions.frames import aggregate, derive, over
-from shelfcast.models.linear import cross_products
+from shelfcast.functions.dates import month_index
+from shelfcast.functions.numbers import is_finite
+from shelfcast.models.least_squares import CrossProducts, cross_products
+from shelfcast.operators.densify import pack
+from shelfcast.operators.history import MONTH, Lag, add_lags, pair_history
 from shelfcast.sources.schemas import PAIR_KEY
+from shelfcast.sources.staging import checkpoint
 
-MONTHS_BACK = (1, 2, 3)
-
-_PAIR_LAGS = [f"pair_lag_{months}" for months in MONTHS_BACK]
-_ITEM_LAGS = [f"item_lag_{months}" for months in MONTHS_BACK]
-_FEATURES = [
-    *_PAIR_LAGS,
-    *_ITEM_LAGS,
-    # Launches fade faster than steady sellers, and idle items have a base rate of their own.
-    "IF(item_lag_2 + item_lag_3 = 0, item_lag_1, 0)",
-    f"int({' + '.join(_ITEM_LAGS)} = 0)",
-    # Trade swells in December and falls back in January, in proportion to an item's level.
-    "IF(pmod(target_month, 12) = 11, item_lag_1, 0)",
-    "IF(pmod(target_month, 12) = 0, item_lag_1, 0)",
-]
-# The variance of counts grows with their level; unweighted, a few best sellers would decide the fit.
-_WEIGHT = "1 / (1 + pair_lag_1 + item_lag_1)"
-
-
-def past_only_panel(grid: DataFrame, pairs: DataFrame, first_month: int, last_month: int) -> DataFrame:
-    """Per `target_month` and pair: its `units`, and its own and its item's mean units in the months before."""
-    history = derive(
-        grid.where(f"date_block_num BETWEEN {first_month - max(MONTHS_BACK)} AND {last_month}"),
-        item_mean=f"avg(item_sales) {over(['item_id', 'date_block_num'])}",
-    ).selectExpr(*PAIR_KEY, "date_block_num", "item_sales", "item_mean", f"explode(array{(0, *MONTHS_BACK)}) AS age")
-    requested = pairs.selectExpr(*PAIR_KEY, f"explode(sequence({first_month}, {last_month})) AS target_month")
-    entries = derive(history, target_month="date_block_num + age").unionByName(requested, allowMissingColumns=True)
-    panel = aggregate(
-        entries.where(f"target_month BETWEEN {first_month} AND {last_month}"),
-        ["target_month", *PAIR_KEY],
-        known_before="bool_or(age IS NULL OR age > 0)",
-        units="sum(IF(age = 0, item_sales, 0))",
-        **{name: f"sum(IF(age = {age}, item_sales, 0))" for age, name in zip(MONTHS_BACK, _PAIR_LAGS)},
-        **{name: f"sum(IF(age = {age}, item_mean, 0))" for age, name in zip(MONTHS_BACK, _ITEM_LAGS)},
-    )
-    return panel.where("known_before").drop("known_before")
+_REACH = 2
+_LAGS = [Lag(column, distance) for column in ("item_sales", "item_mean") for distance in range(1, _REACH + 1)]
+_NOVEMBER, _DECEMBER = 10, 11
 
 
 def forecast(grid: DataFrame, pairs: DataFrame, month: int) -> DataFrame:
-    """Each requested pair with its forecast for `month`, and the month before as sold and as it would have been forecast."""
-    panel = past_only_panel(grid, pairs, max(MONTHS_BACK), month - 1)
-    by_month = cross_products(panel, _FEATURES, "units", group="target_month", weight=_WEIGHT)
+    """Each requested pair with its forecast for `month`, and the month before as sold and as it was forecast.
+
+    Either forecast uses only grid rows of the months before the one it predicts.
+    """
+    last_month, features = month - 1, _features()
+    by_month = _learn_by_month(grid.where(F.col(MONTH) <= last_month), features)
+
+    backtest, outlook = (_fitted_before(target, by_month, features) for target in (last_month, month))
+    recent = _with_history(grid.where(F.col(MONTH).between(last_month - 1 - _REACH, last_month))).withColumn(
+        "expected_next", F.when(F.col(MONTH) == last_month, outlook).otherwise(backtest)
+    )
+    months_by_pair = pack(recent, PAIR_KEY, MONTH, ["item_sales", "expected_next"])
+    requested = checkpoint(pairs.join(months_by_pair, list(PAIR_KEY), "left"))
 
-    def fitted_before(target: int) -> str:
-        earlier = [products for known, products in by_month.items() if known < target]
-        if not earlier:
-            raise DataError(f"No month before {target} to learn from")
-        return f"max(IF(target_month = {target}, greatest(0, {reduce(add, earlier).best_line().sql(_FEATURES)}), NULL))"
+    def grid_row(number: int) -> Column:
+        return F.try_element_at("packed", F.lit(number))
 
-    figures = {
-        "last_month_units": f"sum(IF(target_month = {month - 1}, units, 0))",
-        "backtest_cnt_month": fitted_before(month - 1),
-        "item_cnt_month": fitted_before(month),
-    }
-    forecasts = aggregate(past_only_panel(grid, pairs, month - 1, month), PAIR_KEY, **figures)
-    return pairs.join(forecasts, list(PAIR_KEY)).select("pair_id", *PAIR_KEY, *figures)
+    def units(number: int) -> Column:
+        return F.zeroifnull(grid_row(number)["item_sales"])
+
+    def expected(target: int) -> Column:
+        idle_rate = requested.where(grid_row(target - 2).isNull()).agg(F.avg(units(target - 1))).scalar()
+        return F.greatest(F.coalesce(grid_row(target - 1)["expected_next"], idle_rate), F.lit(0.0))
+
+    return requested.select(
+        "pair_id",
+        *PAIR_KEY,
+        units(last_month).alias("last_month_units"),
+        expected(last_month).alias("backtest_cnt_month"),
+        expected(month).alias("item_cnt_month"),
+    )
 
 
 def require_one_forecast_each(forecasts: DataFrame, pairs: DataFrame) -> None:
-    usable = forecasts.where("item_cnt_month >= 0 AND item_cnt_month < double('inf')")
-    marks = pairs.selectExpr("pair_id", "0 AS n").unionByName(usable.selectExpr("pair_id", "1 AS n"))
-    if wrong := aggregate(marks, ["pair_id"], n="sum(n)").where("n <> 1").first():
-        raise DataError(f"Pair {wrong.pair_id} has {wrong.n} forecasts")
+    """Fail unless every pair has exactly one forecast that is finite and not negative."""
+    usable = forecasts.where(is_finite("item_cnt_month") & (F.col("item_cnt_month") >= 0))
+    counts = pairs.join(usable, "pair_id", "left").groupBy("pair_id").agg(F.count("item_cnt_month").alias("n"))
+    if wrong := counts.where(F.col("n") != 1).first():
+        raise DataError(f"Pair {wrong.pair_id} has {wrong.n} usable forecasts")
+
+
+def _with_history(grid: DataFrame) -> DataFrame:
+    """Add `item_mean`, the item's units in the average shop, and the lags of it and of the pair's own units."""
+    item_mean = F.avg("item_sales").over(Window.partitionBy("item_id", MONTH))
+    return add_lags(grid.withColumn("item_mean", item_mean), MONTH, _LAGS)
+
+
+def _features() -> list[Column]:
+    item_mean, month_of_year = F.col("item_mean"), month_index(MONTH)
+    return [
+        F.col("item_sales"),
+        item_mean,
+        *(F.col(lag.name) for lag in _LAGS),
+        # Launches fade at another pace than steady sellers.
+        F.when(F.col("item_mean_lag_1") + F.col("item_mean_lag_2") == 0, item_mean).otherwise(0),
+        # Trade swells in December and falls back in January, in proportion to an item's level.
+        F.when(month_of_year == _NOVEMBER, item_mean).otherwise(0),
+        F.when(month_of_year == _DECEMBER, item_mean).otherwise(0),
+    ]
+
+
+def _learn_by_month(grid: DataFrame, features: list[Column]) -> dict[int, CrossProducts]:
+    """For each month, the cross products of its units with the features of the month before."""
+    next_units = F.zeroifnull(F.max("item_sales").over(pair_history(MONTH).rangeBetween(1, 1)))
+    # The variance of counts grows with their level; unweighted, a few best sellers would decide the fit.
+    weight = 1 / (1 + F.col("item_sales") + F.col("item_mean"))
+    rows = _with_history(grid).withColumn("next_units", next_units).where(F.col(MONTH) >= _REACH)
+    return cross_products(rows, features, "next_units", group=F.col(MONTH) + 1, weight=weight)
+
+
+def _fitted_before(target: int, by_month: Mapping[int, CrossProducts], features: list[Column]) -> Column:
+    """Next month's units by a line fitted on the months before `target`; without any, this month's again."""
+    known = [products for month, products in by_month.items() if month < target]
+    return reduce(add, known).best_line().at(features) if known else F.col("item_sales").cast("double")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.models.base import Model, Persistence
+from shelfcast.models.base import Fit, Model, Persistence
 from shelfcast.models.boosting import DepthwiseTrees, LeafwiseTrees
 from shelfcast.models.linear import Linear
 from shelfcast.models.scaling import Scaler
@@ -34,10 +34,12 @@ def describe_model(model: Model) -> dict:
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     """Store a fitted model together with its feature order and scaling ranges."""
-    state = {"ranges": list(model.scaler.ranges.items()), "learned": model.learned}
+    fit = model.fitted
+    state = {"ranges": list(fit.scaler.ranges.items()), "learned": fit.learned, "rmse": fit.rmse}
     Folder(spark, folder).write_json(_MODEL_FILE, describe_model(model) | state)
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
+    """A model as `save_model` stored it, ready to predict."""
     saved = Folder(spark, folder).read_json(_MODEL_FILE)
-    return create_model(saved).restore(Scaler(dict(saved["ranges"])), saved["learned"])
+    return create_model(saved).restore(Fit(Scaler(dict(saved["ranges"])), saved["learned"], saved["rmse"]))

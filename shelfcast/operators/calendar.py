@@ -1,45 +1,48 @@
 """Calendar features of days and months. Holidays are an input table, so any country's can be used."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_business_day, month_number, month_start
-from shelfcast.functions.frames import aggregate, derive
 
-DAY_FEATURES = {
-    "day_of_year": "dayofyear(sale_date)",
-    "day_of_month": "day(sale_date)",
-    "days_in_month": "day(last_day(sale_date))",
-    "day_of_week": "weekday(sale_date) + 1",
-    "week_of_year": "weekofyear(sale_date)",
-    "month_of_year": "month(sale_date)",
-    "is_week_start": "int(weekday(sale_date) = 0)",
-    "is_week_end": "int(weekday(sale_date) = 6)",
-    "is_month_start": "int(day(sale_date) = 1)",
-    "is_month_end": "int(sale_date = last_day(sale_date))",
-    "is_year_start": "int(dayofyear(sale_date) = 1)",
-    "is_year_end": "int(month(sale_date) = 12 AND day(sale_date) = 31)",
-    "is_business_day": f"int({is_business_day('sale_date')})",
-    "is_holiday": "int(holiday_date IS NOT NULL)",
+_FEATURES_OF_DATE = {
+    "day_of_year": F.dayofyear,
+    "day_of_month": F.dayofmonth,
+    "days_in_month": lambda day: F.dayofmonth(F.last_day(day)),
+    "day_of_week": lambda day: F.weekday(day) + 1,
+    "week_of_year": F.weekofyear,
+    "month_of_year": F.month,
+    "is_week_start": lambda day: F.weekday(day) == 0,
+    "is_week_end": lambda day: F.weekday(day) == 6,
+    "is_month_start": lambda day: F.dayofmonth(day) == 1,
+    "is_month_end": lambda day: day == F.last_day(day),
+    "is_year_start": lambda day: F.dayofyear(day) == 1,
+    "is_year_end": lambda day: F.dayofyear(F.date_add(day, 1)) == 1,
+    "is_business_day": is_business_day,
 }
+DAY_FEATURES = (*_FEATURES_OF_DATE, "is_holiday")
 
 
 def add_day_features(rows: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add the fourteen `DAY_FEATURES` of each row's `sale_date`."""
-    marked = rows.join(holidays.selectExpr("holiday_date AS sale_date", "holiday_date"), "sale_date", "left")
-    return marked.selectExpr(*rows.columns, *(f"{sql} AS {name}" for name, sql in DAY_FEATURES.items()))
+    """Add the fourteen `DAY_FEATURES` of each row's `sale_date`. Weeks start on Monday; flags are 1 or 0."""
+    day = F.col("sale_date")
+    return rows.join(holidays, day == F.col("holiday_date"), "left").select(
+        *rows.columns,
+        *(feature(day).cast("int").alias(name) for name, feature in _FEATURES_OF_DATE.items()),
+        F.isnotnull("holiday_date").cast("int").alias("is_holiday"),
+    )
 
 
 def month_calendar(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """One row per month number in `rows`, with the shares of business days and holidays among its days."""
-    months = rows.select("date_block_num").where("date_block_num IS NOT NULL").distinct()
-    holiday_counts = aggregate(
-        derive(holidays, date_block_num=month_number("holiday_date")), ["date_block_num"], n_holidays="count(1)"
-    )
-    dated = derive(months.join(holiday_counts, "date_block_num", "left"), month_start=month_start("date_block_num"))
-    return derive(dated, days="sequence(month_start, last_day(month_start))").selectExpr(
+    months = rows.select("date_block_num").where(F.isnotnull("date_block_num")).distinct()
+    holiday_counts = holidays.groupBy(month_number("holiday_date").alias("date_block_num")).count()
+    first_day = month_start("date_block_num")
+    days = F.sequence(first_day, F.last_day(first_day))
+    return months.join(holiday_counts, "date_block_num", "left").select(
         "date_block_num",
-        "month_start",
-        "month(month_start) AS month_of_year",
-        f"size(filter(days, day -> {is_business_day('day')})) / size(days) AS business_days_percentage",
-        "coalesce(n_holidays, 0) / size(days) AS holidays_percentage",
+        first_day.alias("month_start"),
+        F.month(first_day).alias("month_of_year"),
+        (F.size(F.filter(days, is_business_day)) / F.size(days)).alias("business_days_percentage"),
+        (F.zeroifnull("count") / F.size(days)).alias("holidays_percentage"),
     )

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.functions.frames import aggregate, all_of
-from shelfcast.functions.numbers import literal
+from shelfcast.functions.columns import all_of
 from shelfcast.operators.quantiles import outlier_fences
-from shelfcast.operators.validation import keep_listed
+from shelfcast.operators.validation import keep_listed, named_items, named_shops
 from shelfcast.sources.schemas import DAY_KEY
 from shelfcast.sources.staging import stage
 from shelfcast.sources.tables import Catalog
@@ -20,34 +20,34 @@ UNIT_LIMITS: Limits = {"item_cnt_day": (0, 1000)}
 DAILY_LIMITS: Limits = {**UNIT_LIMITS, "item_price": (0, 50000)}
 
 OUTLIER_RULES = ("threshold", "iqr")
+CLEAN_COLUMNS = (*DAY_KEY, "date_block_num", "item_category_id", "item_price", "item_cnt_day")
 
 
-def within_limits(limits: Limits) -> str:
-    """The SQL condition that every column lies strictly between its two limits."""
-    return all_of(f"{name} > {literal(low)} AND {name} < {literal(high)}" for name, (low, high) in limits.items())
+def within_limits(limits: Limits) -> Column:
+    """Every listed column lies strictly between its two limits."""
+    return all_of((F.col(name) > low) & (F.col(name) < high) for name, (low, high) in limits.items())
 
 
-def within_fences(rows: DataFrame, measures: Sequence[str], weight: str = "1") -> str:
-    """The SQL condition that no measure is an outlier among `rows`. Finding the fences reads them once.
+def within_fences(rows: DataFrame, measures: Sequence[str], weight: Column | int = 1) -> Column:
+    """No measure is an outlier among `rows`. Finding the fences reads those rows once.
 
     The fences are constants in the condition, so it reaches the Parquet scan.
     """
-    return all_of(fences.enclose(name) for name, fences in outlier_fences(rows, measures, weight).items())
+    fences = outlier_fences(rows, measures, weight)
+    return all_of(F.col(name).between(low, high) for name, (low, high) in fences.items())
 
 
-def drop_outliers(rows: DataFrame, measures: Sequence[str], weight: str = "1") -> DataFrame:
-    """Remove the rows in which any of the measures lies outside its interquartile fences."""
-    return rows.where(within_fences(rows, measures, weight))
+def require_outlier_rule(rule: str) -> None:
+    if rule not in OUTLIER_RULES:
+        raise ConfigurationError(f"Unknown outlier rule {rule!r}; choose from {OUTLIER_RULES}")
 
 
 def merge_same_day(sales: DataFrame) -> DataFrame:
     """One row per day, shop and item: the earliest booking month, the mean price and the net units."""
-    return aggregate(
-        sales,
-        DAY_KEY,
-        date_block_num="min(date_block_num)",
-        item_price="avg(item_price)",
-        item_cnt_day="sum(item_cnt_day)",
+    return sales.groupBy(*DAY_KEY).agg(
+        F.min("date_block_num").alias("date_block_num"),
+        F.avg("item_price").alias("item_price"),
+        F.sum("item_cnt_day").alias("item_cnt_day"),
     )
 
 
@@ -56,16 +56,24 @@ def clean_days(sales: DataFrame, catalog: Catalog, rule: str = "threshold", limi
 
     Rule 'threshold' applies `limits`; rule 'iqr' applies the fences of units and price.
     """
-    if rule not in OUTLIER_RULES:
-        raise ConfigurationError(f"Unknown outlier rule {rule!r}; choose from {OUTLIER_RULES}")
-    days = keep_listed(merge_same_day(sales), catalog).selectExpr(
-        *DAY_KEY, "date_block_num", "item_category_id", "item_price", "item_cnt_day"
-    )
+    require_outlier_rule(rule)
+    days = keep_listed(merge_same_day(sales), catalog).select(*CLEAN_COLUMNS)
     if rule == "threshold":
         return days.where(within_limits(limits))
-    return drop_outliers(stage(days, "merged-days"), ["item_cnt_day", "item_price"])
+    days = stage(days, "merged-days")
+    return days.where(within_fences(days, ["item_cnt_day", "item_price"]))
+
 
+def ordinary_sales(sales: DataFrame, catalog: Catalog) -> DataFrame:
+    """The rows with plausible units and a price inside the fences of the listed sales with such units.
 
-def clean_transactions(sales: DataFrame, catalog: Catalog) -> DataFrame:
-    """The single rows that count toward monthly sales: listed, of plausible units and ordinary price."""
-    return drop_outliers(keep_listed(sales.where(within_limits(UNIT_LIMITS)), catalog), ["item_price"])
+    Unlisted rows are left for `keep_listed`, so that a caller can aggregate before it joins the catalog.
+    """
+    plausible = sales.where(within_limits(UNIT_LIMITS))
+    listed_prices = (
+        plausible.join(named_shops(catalog.shops), "shop_id")
+        .groupBy("item_id", "item_price")
+        .count()
+        .join(named_items(catalog), "item_id")
+    )
+    return plausible.where(within_fences(listed_prices, ["item_price"], weight=F.col("count")))

@@ -1,67 +1,67 @@
 """Late reports and corrections. A feed record restates one whole day of one shop and item."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import month_number
-from shelfcast.functions.frames import aggregate, derive
-from shelfcast.functions.numbers import REVENUE
+from shelfcast.functions.numbers import revenue
 from shelfcast.operators.cleaning import merge_same_day
 from shelfcast.sources.schemas import DAY_KEY, MONTH_KEY
 
-# A correction may rebook a day to another month but cannot change its date,
-# so tables of days are divided by the month of the date.
-MONTH_OF_SALE = month_number("sale_date")
-
-_FIGURES = ("date_block_num", "item_price", "item_cnt_day")
 _PRECEDENCE = ("received_at", "record_id")
+_RECORD = (*_PRECEDENCE, "date_block_num", "item_price", "item_cnt_day")
 
 
-def latest_records(records: DataFrame, /, **totals: str) -> DataFrame:
-    """Per day, shop and item, the record received last (ties go to the highest id), plus any `totals`."""
-    winners = aggregate(records, DAY_KEY, latest=f"max(struct({', '.join(_PRECEDENCE + _FIGURES)}))", **totals)
-    return winners.selectExpr(*DAY_KEY, "latest.*", *totals)
+def latest_records(records: DataFrame) -> DataFrame:
+    """Per day, shop and item, the record received last (ties go to the highest id), and `n_records`."""
+    winners = records.groupBy(*DAY_KEY).agg(F.max(F.struct(*_RECORD)).alias("latest"), F.count("*").alias("n_records"))
+    return winners.select(*DAY_KEY, "latest.*", "n_records")
 
 
 def starting_days(sales: DataFrame) -> DataFrame:
     """Usable sales as a table of days to which no correction has been applied."""
-    return derive(
-        merge_same_day(sales), origin="'kept'", record_id="bigint(NULL)", received_at="CAST(NULL AS TIMESTAMP_NTZ)"
+    return merge_same_day(sales).withColumns(
+        {
+            "origin": F.lit("kept"),
+            "record_id": F.lit(None).cast("bigint"),
+            "received_at": F.lit(None).cast("timestamp_ntz"),
+        }
     )
 
 
-def apply_corrections(days: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The stored days after merging `latest_records`, with each day's `origin` relative to the start.
+def apply_corrections(days: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored days after merging usable feed records, with each day's `origin` relative to the start.
 
     A day remembers the record it came from and yields only to a later one. Merging records again,
     or out of order, therefore gives the same table.
     """
-    offered = corrections.selectExpr(*DAY_KEY, f"struct({', '.join(_PRECEDENCE + _FIGURES)}) AS offer")
-    wins = "offer IS NOT NULL AND (record_id IS NULL OR (offer.received_at, offer.record_id) > (received_at, record_id))"
-    merged = derive(
-        derive(days.join(offered, list(DAY_KEY), "full"), wins=wins),
-        origin="CASE WHEN origin IS NULL THEN 'inserted' WHEN wins AND origin = 'kept' THEN 'updated' ELSE origin END",
-        **{name: f"IF(wins, offer.{name}, {name})" for name in _PRECEDENCE + _FIGURES},
-    )
-    return merged.selectExpr(*days.columns)
+    offers = latest_records(records).select(*DAY_KEY, F.struct(*_RECORD).alias("offer"))
+    offer, origin = F.col("offer"), F.col("origin")
+    is_later = F.struct(*(f"offer.{name}" for name in _PRECEDENCE)) > F.struct(*_PRECEDENCE)
+    wins = offer.isNotNull() & (F.isnull("record_id") | is_later)
+    merged = {name: F.when(wins, offer[name]).otherwise(F.col(name)) for name in _RECORD}
+    merged["origin"] = F.when(origin.isNull(), "inserted").when(wins & (origin == "kept"), "updated").otherwise(origin)
+    return days.join(offers, list(DAY_KEY), "full").withColumns(merged).select(*days.columns)
 
 
 def monthly_totals(days: DataFrame) -> DataFrame:
-    return aggregate(days, MONTH_KEY, units="sum(item_cnt_day)", revenue=f"sum({REVENUE})")
+    return days.groupBy(*MONTH_KEY).agg(F.sum("item_cnt_day").alias("units"), F.sum(revenue()).alias("revenue"))
 
 
 def changed_totals(old: DataFrame, new: DataFrame) -> DataFrame:
     """The `monthly_totals` that appeared, vanished or moved, with nulls on the side that lacks them."""
-    both = old.selectExpr(*MONTH_KEY, "units AS old_units", "revenue AS old_revenue").join(
-        new.selectExpr(*MONTH_KEY, "units AS new_units", "revenue AS new_revenue"), list(MONTH_KEY), "full"
+    both = old.withColumnsRenamed({"units": "old_units", "revenue": "old_revenue"}).join(
+        new.withColumnsRenamed({"units": "new_units", "revenue": "new_revenue"}), list(MONTH_KEY), "full"
     )
     # Summing the same days in another order moves the last bits of the revenue, which is no change.
-    revenue_moved = "abs(new_revenue - old_revenue) > 1e-8 + 1e-14 * abs(old_revenue)"
-    return both.where(f"old_units IS DISTINCT FROM new_units OR {revenue_moved}").selectExpr(
+    revenue_moved = F.abs(F.col("new_revenue") - F.col("old_revenue")) > 1e-8 + 1e-14 * F.abs("old_revenue")
+    return both.where(~F.equal_null("old_units", "new_units") | revenue_moved).select(
         *MONTH_KEY, "old_units", "new_units", "old_revenue", "new_revenue"
     )
 
 
 def apply_changed_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """Insert, update and delete monthly totals as `changed_totals` says."""
-    current = changes.where("new_units IS NOT NULL").selectExpr(*MONTH_KEY, "new_units AS units", "new_revenue AS revenue")
+    current = changes.where(F.isnotnull("new_units")).select(
+        *MONTH_KEY, F.col("new_units").alias("units"), F.col("new_revenue").alias("revenue")
+    )
     return totals.join(changes, list(MONTH_KEY), "left_anti").unionByName(current)

@@ -4,25 +4,27 @@ Spark sums the rows per day and packs each series into an array. Its length is b
 calendar, not by the amount of trade, so NumPy can take it from there inside the task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.functions.frames import aggregate, as_rows
+from shelfcast.kernels.arrow import flat_values, record_lists
 from shelfcast.kernels.correlograms import ESTIMATORS, correlogram
-from shelfcast.operators.ordering import spread, top_rows
+from shelfcast.operators.ordering import top_rows
+from shelfcast.operators.partitioning import spread
 
 
 @dataclass(frozen=True)
 class Correlogram:
-    """An estimator, its last lag as SQL over the series length `n_days`, and the shortest series it takes."""
+    """An estimator, its last lag for a series of a given length, and the shortest series that it takes."""
 
     estimator: str
-    max_lag: str
+    max_lag: Callable[[int], int]
     min_days: int = 2
 
     def __post_init__(self):
@@ -30,21 +32,18 @@ class Correlogram:
             raise ConfigurationError(f"Unknown estimator {self.estimator!r}; choose from {tuple(ESTIMATORS)}")
 
 
-FULL_ACF = Correlogram("acf", "n_days - 1")
-WHOLE_MONTHS_ACF = Correlogram("acf", "least(30 * (n_days DIV 30), n_days - 1)", min_days=30)
+FULL_ACF = Correlogram("acf", lambda n_days: n_days - 1)
+WHOLE_MONTHS_ACF = Correlogram("acf", lambda n_days: min(30 * (n_days // 30), n_days - 1), min_days=30)
 # A partial autocorrelation can be estimated for lags up to half the series.
-WHOLE_MONTHS_PACF = Correlogram("yule_walker", "30 * (n_days DIV 60)", min_days=60)
-REGRESSION_PACF = Correlogram("least_squares", "n_days DIV 2 - 1", min_days=4)
-
-IS_SIGNIFICANT = "abs(correlation) > band"
+WHOLE_MONTHS_PACF = Correlogram("yule_walker", lambda n_days: 30 * (n_days // 60), min_days=60)
+REGRESSION_PACF = Correlogram("least_squares", lambda n_days: n_days // 2 - 1, min_days=4)
 
 
 def daily_series(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: `units`, its daily sums in date order with missing days left out, and `n_days`."""
-    days = aggregate(sales, [*keys, "sale_date"], units="sum(item_cnt_day)")
-    return aggregate(
-        days, keys, units="sort_array(collect_list(struct(sale_date, units))).units", n_days="int(count(1))"
-    )
+    days = sales.groupBy(*keys, "sale_date").agg(F.sum("item_cnt_day").alias("units"))
+    in_date_order = F.sort_array(F.collect_list(F.struct("sale_date", "units")))
+    return days.groupBy(*keys).agg(in_date_order["units"].alias("units"), F.count("*").cast("int").alias("n_days"))
 
 
 def correlograms(series: DataFrame, keys: Sequence[str], methods: Mapping[str, Correlogram]) -> DataFrame:
@@ -52,32 +51,45 @@ def correlograms(series: DataFrame, keys: Sequence[str], methods: Mapping[str, C
 
     Constant series have no correlation and are skipped.
     """
-    tasks = as_rows(
-        {"method": repr(name), "estimator": repr(kind.estimator), "max_lag": f"int({kind.max_lag})"}
-        | {"min_days": str(kind.min_days)}
-        for name, kind in methods.items()
+    long_enough = F.col("n_days") >= min(kind.min_days for kind in methods.values())
+    return (
+        spread(series.where(long_enough & (F.array_min("units") < F.array_max("units"))))
+        .withColumns({method: _curve(kind) for method, kind in methods.items()})
+        .unpivot([*keys, "n_days"], list(methods), "method", "curve")
+        .select(*keys, "method", "n_days", F.posexplode("curve").alias("lag_days", "point"))
+        .select(*keys, "method", "lag_days", "n_days", "point.*")
     )
-    work = series.where("array_min(units) < array_max(units)").selectExpr("*", tasks).where("n_days >= min_days")
 
-    @F.pandas_udf("correlation array<double>, band array<double>")
-    def estimate(estimator: pd.Series, units: pd.Series, max_lag: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(correlogram, estimator, units, max_lag)), columns=["correlation", "band"])
 
-    return (
-        spread(work)
-        .withColumn("curve", estimate("estimator", "units", "max_lag"))
-        .selectExpr(*keys, "method", "n_days", "posexplode(arrays_zip(curve.correlation, curve.band)) AS (lag_days, at)")
-        .selectExpr(*keys, "method", "lag_days", "n_days", "at.*")
-    )
+def is_significant() -> Column:
+    """A lag of `correlograms` lies outside its band."""
+    return F.abs("correlation") > F.col("band")
 
 
 def strongest_lags(curves: DataFrame, keys: Sequence[str], count: int, from_lag: int = 0) -> DataFrame:
     """The `count` lags per series and method with the highest absolute correlation plus band.
 
-    Scores are compared at six decimals, so that rounding noise does not decide; ties go to the
-    smaller lag. To rank only significant lags, filter `curves` on `IS_SIGNIFICANT` first.
+    Scores are compared at six decimals, so that rounding noise does not decide; ties go to the smaller lag.
     """
-    by_score = "round(abs(correlation) + band, 6) DESC, lag_days"
-    return top_rows(curves.where(f"lag_days >= {int(from_lag)}"), [*keys, "method"], by_score, count).selectExpr(
-        *keys, "method", "place", "lag_days", "correlation", "band", f"{IS_SIGNIFICANT} AS is_significant"
+    score = F.round(F.abs("correlation") + F.col("band"), 6)
+    competing = curves.where(F.col("lag_days") >= from_lag)
+    return top_rows(competing, [*keys, "method"], [score.desc(), "lag_days"], count).select(
+        *keys, "method", "place", "lag_days", "correlation", "band", is_significant().alias("is_significant")
     )
+
+
+def _curve(kind: Correlogram) -> Column:
+    """The correlation and band at each lag of the series in `units`; empty for a series that is too short."""
+    estimator, max_lag, min_days = kind.estimator, kind.max_lag, kind.min_days
+
+    @F.arrow_udf("array<struct<correlation: double, band: double>>")
+    def estimate(units: pa.Array) -> pa.Array:
+        values, lengths = flat_values(units)
+        curves = [
+            correlogram(estimator, series, max_lag(len(series))) if len(series) >= min_days else np.empty((2, 0))
+            for series in np.split(values.astype(float), lengths.cumsum()[:-1])
+        ]
+        correlations, bands = np.hstack(curves)
+        return record_lists([curve.shape[1] for curve in curves], correlation=correlations, band=bands)
+
+    return estimate("units")

@@ -1,21 +1,18 @@
 """Trend, season and remainder of every monthly sales series at once."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.functions.frames import derive
+from shelfcast.kernels.arrow import flat_values, record_lists
 from shelfcast.kernels.stl import decompose
 from shelfcast.operators.densify import pack
-from shelfcast.operators.ordering import spread
-
-OWN_FIRST_MONTH = "array_min(map_keys(packed))"
-OWN_LAST_MONTH = "array_max(map_keys(packed))"
+from shelfcast.operators.partitioning import spread
 
 
 @dataclass(frozen=True)
@@ -31,15 +28,16 @@ class Seasonality:
             raise ConfigurationError("The period must be 2 or more, and the seasonal window odd and 3 or more")
 
 
-def monthly_series(
-    months: DataFrame, keys: Sequence[str], first_month: str = OWN_FIRST_MONTH, last_month: str = OWN_LAST_MONTH
-) -> DataFrame:
-    """Pack one row of `units` per key and month into gap-free arrays `observed` that start at `first_month`."""
-    every_month = f"sequence({first_month}, {last_month})"
-    return pack(months, keys, "date_block_num", ["units"]).selectExpr(
-        *keys,
-        f"{first_month} AS first_month",
-        f"transform({every_month}, month -> coalesce(packed[month].units, 0)) AS observed",
+def monthly_series(months: DataFrame, keys: Sequence[str], span: tuple[int, int] | None = None) -> DataFrame:
+    """Pack one row of `units` per key and month into gap-free arrays `observed` that start at `first_month`.
+
+    `span` gives the first and last month of all series; without it each series has its own.
+    """
+    own_months = F.map_keys("packed")
+    first, last = map(F.lit, span) if span else (F.array_min(own_months), F.array_max(own_months))
+    observed = F.transform(F.sequence(first, last), lambda month: F.zeroifnull(F.col("packed")[month]["units"]))
+    return pack(months, keys, "date_block_num", ["units"]).select(
+        *keys, first.alias("first_month"), observed.alias("observed")
     )
 
 
@@ -48,22 +46,24 @@ def seasonal_parts(series: DataFrame, keys: Sequence[str], seasonality: Seasonal
 
     `weight` falls from 1 to 0 as a robust fit treats the month as a spike.
     """
-    settings = (seasonality.period, seasonality.seasonal_window, seasonality.robust)
+    settings = astuple(seasonality)
 
-    @F.pandas_udf("trend array<double>, seasonal array<double>, weight array<double>")
-    def fit(observed: pd.Series) -> pd.DataFrame:
-        parts = {}
-        for _, equally_long in observed.groupby(observed.map(len)):
-            parts.update(zip(equally_long.index, zip(*decompose(np.stack(equally_long).astype(float), *settings))))
-        return pd.DataFrame([parts[row] for row in observed.index], columns=["trend", "seasonal", "weight"])
+    @F.arrow_udf("array<struct<observed: bigint, trend: double, seasonal: double, weight: double>>")
+    def fit(observed: pa.Array) -> pa.Array:
+        values, lengths = flat_values(observed)
+        starts = lengths.cumsum() - lengths
+        parts = np.empty((3, len(values)))
+        for length in np.unique(lengths).tolist():
+            equally_long = starts[lengths == length, None] + np.arange(length)
+            parts[:, equally_long] = decompose(values[equally_long].astype(float), *settings)
+        return record_lists(lengths, observed=values, trend=parts[0], seasonal=parts[1], weight=parts[2])
 
-    by_month = "posexplode(arrays_zip(observed, parts.trend, parts.seasonal, parts.weight)) AS (month_no, at)"
-    months = (
+    return (
         spread(series)
-        .withColumn("parts", fit("observed"))
-        .selectExpr(*keys, "first_month", by_month)
-        .selectExpr(*keys, "first_month + month_no AS month_block", "at.*")
-    )
-    return derive(months, resid="observed - trend - seasonal").selectExpr(
-        *keys, "month_block", "observed", "trend", "seasonal", "resid", "weight"
+        # Series of one length are fitted together, so a batch should hold as few lengths as possible.
+        .sortWithinPartitions(F.size("observed"))
+        .select(*keys, "first_month", F.posexplode(fit("observed")).alias("month_no", "parts"))
+        .select(*keys, (F.col("first_month") + F.col("month_no")).alias("month_block"), "parts.*")
+        .withColumn("resid", F.col("observed") - F.col("trend") - F.col("seasonal"))
+        .select(*keys, "month_block", "observed", "trend", "seasonal", "resid", "weight")
     )

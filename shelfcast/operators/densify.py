@@ -6,46 +6,45 @@ entry per axis value, and the zero rows come into being as the maps are unfolded
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, derive
-from shelfcast.functions.numbers import literal
-from shelfcast.sources.staging import collect_small
+from shelfcast.sources.staging import distinct_values
 
 MAX_AXIS_VALUES = 50_000
 
 
 def pack(rows: DataFrame, keys: Sequence[str], axis: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key, whose map `packed` leads from each axis value to that row's `columns`."""
-    entry = f"struct({axis}, struct({', '.join(columns)}))"
-    return aggregate(rows, keys, packed=f"map_from_entries(collect_list({entry}))")
+    """One row per key, whose map `packed` leads from each axis value to that row's `columns`.
+
+    `rows` must be unique in keys and axis.
+    """
+    entries = F.collect_list(F.struct(axis, F.struct(*columns)))
+    return rows.groupBy(*keys).agg(F.map_from_entries(entries).alias("packed"))
 
 
-def unfold(packed: DataFrame, keys: Sequence[str], axis: str, axis_values: str) -> DataFrame:
+def unfold(packed: DataFrame, keys: Sequence[str], axis: str, axis_values: Column) -> DataFrame:
     """Undo `pack` for every value in the array `axis_values`; the columns of absent rows are null."""
     return (
-        packed.selectExpr(*keys, "packed", f"explode({axis_values}) AS {axis}")
-        .selectExpr(*keys, axis, f"packed[{axis}] AS found")
-        .selectExpr(*keys, axis, "found.*")
+        packed.withColumn(axis, F.explode(axis_values))
+        .withColumn("found", F.try_element_at("packed", axis))
+        .select(*keys, axis, "found.*")
     )
 
 
-def zeros_for_nulls(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return derive(rows, **{name: f"coalesce({name}, 0)" for name in measures})
-
-
-def zero_fill(rows: DataFrame, keys: Sequence[str], axes: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Give every key a row for each combination of the values that the integer `axes` take anywhere.
+def zero_fill(rows: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Give every key a row for each combination of the values that the `axes` take anywhere.
 
-    `rows` must be unique in keys and axes, and cheap to read twice.
+    All other columns are measures, and 0 in the added rows. `rows` is read once more per axis.
     """
+    measures = [name for name in rows.columns if name not in (*keys, *axes)]
     types = dict(rows.dtypes)
-    seen = collect_small(rows.groupingSets([[axis] for axis in axes], *axes).count(), "axis values", MAX_AXIS_VALUES)
-
-    filled = rows
-    for depth in reversed(range(len(axes))):
-        filled = pack(filled, [*keys, *axes[:depth]], axes[depth], measures if filled is rows else ["packed"])
-    for depth, axis in enumerate(axes):
-        values = ", ".join(map(literal, sorted(row[axis] for row in seen if row[axis] is not None)))
-        filled = unfold(filled, [*keys, *axes[:depth]], axis, f"CAST(array({values}) AS ARRAY<{types[axis]}>)")
-    return zeros_for_nulls(filled, measures)
+    levels = [([*keys, *axes[:depth]], axis) for depth, axis in enumerate(axes)]
+
+    filled, content = rows, measures
+    for outer_keys, axis in reversed(levels):
+        filled, content = pack(filled, outer_keys, axis, content), ["packed"]
+    for outer_keys, axis in levels:
+        axis_values = F.lit(distinct_values(rows, axis, MAX_AXIS_VALUES)).cast(f"array<{types[axis]}>")
+        filled = unfold(filled, outer_keys, axis, axis_values)
+    return filled.fillna(0, measures).select(*rows.columns)

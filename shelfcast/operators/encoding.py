@@ -1,49 +1,34 @@
 """Turning categories into numbers: label codes, indicator columns and sparse indicator slots."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, as_rows, derive, over
-from shelfcast.functions.numbers import literal
 from shelfcast.operators.ordering import running_total
-from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted, collect_small
+from shelfcast.sources.staging import broadcast_if_small, checkpoint, distinct_values
 
+MAX_LABELS = 10_000
 MAX_INDICATOR_COLUMNS = 1000
 
 
-def label_codes(dimension: DataFrame, column: str, code: str) -> DataFrame:
-    """Add `code` to a dimension table: the zero-based rank of `column` among its distinct values."""
-    numbered = derive(dimension, repeat_no=f"row_number() {over([column], column)}")
-    ranked = running_total(numbered, [], [column, "repeat_no"], weight="int(repeat_no = 1)")
-    return ranked.selectExpr(*dimension.columns, f"int(weight_before) - int(repeat_no > 1) AS {code}")
+def add_label_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
+    """Add `code`: the zero-based rank, in code-point order, of a text column with few values. Reads `rows` twice."""
+    labels = F.lit(distinct_values(rows, column, MAX_LABELS)).cast("array<string>")
+    return rows.withColumn(code, (F.array_position(labels, F.col(column)) - 1).cast("int"))
 
 
-def distinct_levels(rows: DataFrame, column: str) -> list[int]:
-    """The sorted values of a whole-number column with few enough of them for a column each."""
-    what = f"values of {column}; use indicator slots for more"
-    return sorted(row[0] for row in collect_small(rows.select(column).distinct(), what, MAX_INDICATOR_COLUMNS))
-
-
-def indicator_name(column: str, level: int) -> str:
-    return f"{column}_{level}".replace("-", "minus_")
+def indicators(column: str, levels: Iterable[int]) -> list[Column]:
+    """One 0/1 column `<column>_<level>` for each level of a whole-number column."""
+    value = F.col(column)
+    return [(value == level).cast("int").alias(f"{column}_{level}".replace("-", "minus_")) for level in levels]
 
 
 def is_indicator_of(column: str, name: str) -> bool:
     return re.fullmatch(rf"{re.escape(column)}_(minus_)?[0-9]+", name) is not None
 
 
-def one_hot(rows: DataFrame, levels: Mapping[str, Sequence[int]], keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns, followed by one 0/1 column for each level of each encoded column."""
-    indicators = [
-        f"int({column} = {literal(level)}) AS {indicator_name(column, level)}"
-        for column, values in levels.items()
-        for level in values
-    ]
-    return rows.selectExpr(*keep, *indicators)
-
-
 def add_indicator_slots(rows: DataFrame, slots: Mapping[str, str]) -> DataFrame:
     """One-hot encode id columns that have too many values for a column each; `rows` is read twice.
 
@@ -51,12 +36,12 @@ def add_indicator_slots(rows: DataFrame, slots: Mapping[str, str]) -> DataFrame:
     through the ascending ids of the first column, then of the second, and so on. A row gets the
     numbers of its indicators that are 1, and their total number `n_slots`.
     """
-    ids = rows.selectExpr(as_rows({"column_no": str(no), "id": f"bigint({name})"} for no, name in enumerate(slots)))
-    numbered, n_slots = checkpoint_counted(running_total(ids.distinct(), [], ["column_no", "id"]))
-    sizes = dict(aggregate(numbered, ["column_no"], n_ids="count(1)").collect())
+    ids = rows.select(F.posexplode(F.array(*slots)).alias("column_no", "id")).distinct()
+    numbered = checkpoint(running_total(ids, [], ["column_no", "id"], F.lit(1)))
+    sizes = dict(numbered.groupBy("column_no").count().collect())
 
     encoded = rows
     for no, (column, slot) in enumerate(slots.items()):
-        numbers = numbered.where(f"column_no = {no}").selectExpr(f"id AS {column}", f"weight_before AS {slot}")
+        numbers = numbered.where(F.col("column_no") == no).select("id", "weight_before").toDF(column, slot)
         encoded = encoded.join(broadcast_if_small(numbers, sizes.get(no, 0)), column)
-    return encoded.selectExpr(*rows.columns, *slots.values(), f"bigint({n_slots}) AS n_slots")
+    return encoded.select(*rows.columns, *slots.values(), F.lit(sum(sizes.values())).cast("bigint").alias("n_slots"))

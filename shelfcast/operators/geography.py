@@ -3,42 +3,51 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, derive
-from shelfcast.functions.shops import city_of, has_name
-from shelfcast.operators.densify import zeros_for_nulls
-from shelfcast.operators.encoding import label_codes
-from shelfcast.sources.staging import collect_small
+from shelfcast.functions.shops import city_of
+from shelfcast.operators.encoding import add_label_codes
+from shelfcast.operators.validation import named_shops
+from shelfcast.sources.files import Folder
+from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted, collect_small
 
 log = logging.getLogger(__name__)
 
 PLACE_COLUMNS = ("city_coord_1", "city_coord_2", "country_part")
 CITY_COLUMNS = ("city_name", "city_id", *PLACE_COLUMNS)
+UNKNOWN_CITIES_FILE = "cities_without_coordinates.json"
 
 
 def shop_cities(shops: DataFrame) -> DataFrame:
     """The `city_name` of every shop that has a name."""
-    return shops.where(has_name("shop_name")).selectExpr("shop_id", f"{city_of('shop_name')} AS city_name")
+    return named_shops(shops).select("shop_id", city_of("shop_name").alias("city_name"))
 
 
-def coded_shop_cities(shops: DataFrame, trading: DataFrame) -> DataFrame:
-    """`shop_cities` of the shops that occur in `trading`, with `city_id` numbering just their cities."""
-    cities = shop_cities(shops).join(trading.select("shop_id").distinct(), "shop_id", "left_semi")
-    return label_codes(cities, "city_name", "city_id")
+def shop_places(shops: DataFrame, city_coords: DataFrame) -> DataFrame:
+    """`shop_cities` with coordinates and region. An unlisted city gets zeros and `city_known` false."""
+    return (
+        shop_cities(shops)
+        .join(city_coords, "city_name", "left")
+        .withColumn("city_known", F.isnotnull("country_part"))
+        .fillna(0, PLACE_COLUMNS)
+    )
 
 
-def locate_shops(shops: DataFrame, trading: DataFrame, city_coords: DataFrame) -> DataFrame:
-    """`coded_shop_cities` with coordinates and region. An unlisted city gets zeros and `city_known` false."""
-    located = coded_shop_cities(shops, trading).join(derive(city_coords, listed="true"), "city_name", "left")
-    return zeros_for_nulls(located, PLACE_COLUMNS).selectExpr(
-        "shop_id", *CITY_COLUMNS, "listed IS NOT NULL AS city_known"
-    )
+def add_cities(rows: DataFrame, cities: DataFrame, trading: DataFrame) -> DataFrame:
+    """Join `shop_cities` or `shop_places` to the rows, with `city_id` numbering just the cities that occur.
+
+    `trading` is a frame with the same shops as `rows` that is cheap to read.
+    """
+    occurring, n_shops = checkpoint_counted(cities.join(trading.select("shop_id").distinct(), "shop_id"))
+    return rows.join(broadcast_if_small(add_label_codes(occurring, "city_name", "city_id"), n_shops), "shop_id")
 
 
-def report_unknown_cities(located: DataFrame) -> dict[str, int]:
-    """Warn of the cities without coordinates, and return their numbers of shops."""
-    unknown = aggregate(located.where("NOT city_known"), ["city_name"], n_shops="count(1)")
-    report = dict(sorted(collect_small(unknown, "cities without coordinates")))
-    if report:
-        log.warning("Cities without coordinates, with their numbers of shops: %s", report)
-    return report
+def report_unknown_cities(places: DataFrame, folder: str) -> None:
+    """Write the cities of `shop_places` that lack coordinates, each with its shops, and warn if there are any."""
+    unknown = places.where(~F.col("city_known")).select("city_name", "shop_id")
+    shops_by_city = {}
+    for city, shop_id in sorted(collect_small(unknown, "shops in cities without coordinates")):
+        shops_by_city.setdefault(city, []).append(shop_id)
+    if shops_by_city:
+        log.warning("Cities without coordinates, with their shops: %s", shops_by_city)
+    Folder(places.sparkSession, folder).write_json(UNKNOWN_CITIES_FILE, shops_by_city)

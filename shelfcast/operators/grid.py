@@ -3,17 +3,21 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate
-from shelfcast.operators.cleaning import UNIT_LIMITS, drop_outliers, within_limits
-from shelfcast.operators.densify import pack, unfold, zeros_for_nulls
+from shelfcast.functions.numbers import revenue
+from shelfcast.operators.cleaning import ordinary_sales
+from shelfcast.operators.densify import pack, unfold
+from shelfcast.operators.partitioning import task_count
 from shelfcast.operators.validation import keep_listed
 from shelfcast.sources.schemas import MONTH_KEY
-from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted, stage
+from shelfcast.sources.staging import broadcast_if_small, checkpoint, checkpoint_counted, collect_small
 from shelfcast.sources.tables import Catalog
 
 GRID_MEASURES = ("item_price", "item_sales", "item_revenue")
 
+_ITEM_MONTH = ("item_id", "date_block_num", "item_category_id")
+
 
 @dataclass(frozen=True)
 class MonthlyGrid:
@@ -24,39 +28,36 @@ class MonthlyGrid:
 
 
 def build_grid(sales: DataFrame, catalog: Catalog) -> MonthlyGrid:
-    """Clean usable sales as `clean_transactions` does, total them by month and add the zero rows.
+    """Total the listed `ordinary_sales` by month, shop and item, and add the zero rows.
 
-    The rows come partitioned by item, and an item has at most one row per month and shop. Lags
-    and first appearances therefore need only a local sort: the dense grid is never shuffled.
+    Only the months in which an item sold are checkpointed and shuffled, as one row each; the dense
+    rows are unfolded from them whenever the grid is read. They come partitioned by item, and an item
+    has at most one row per month and shop, so lags and first appearances need only a local sort.
     """
-    priced = _sales_by_price(sales, catalog)
-    trading, n_trading = checkpoint_counted(priced.select("date_block_num", "shop_id").distinct())
-    shops_by_month = aggregate(trading, ["date_block_num"], shop_ids="sort_array(collect_list(shop_id))")
-
-    item_month = ["item_id", "date_block_num", "item_category_id"]
-    cells = aggregate(
-        priced,
-        [*item_month, "shop_id"],
-        item_price="sum(item_price * n_rows) / sum(n_rows)",
-        item_sales="sum(units)",
-        item_revenue="sum(item_price * units)",
+    totals = (
+        ordinary_sales(sales, catalog)
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.avg("item_price").alias("item_price"),
+            F.sum("item_cnt_day").alias("item_sales"),
+            F.sum(revenue()).alias("item_revenue"),
+        )
     )
-    packed = pack(cells.repartition("item_id"), item_month, "shop_id", GRID_MEASURES)
-    with_shops = packed.join(broadcast_if_small(shops_by_month, n_trading), "date_block_num")
-    dense = zeros_for_nulls(unfold(with_shops, item_month, "shop_id", "shop_ids"), GRID_MEASURES)
-    return MonthlyGrid(dense.selectExpr(*MONTH_KEY, "item_category_id", *GRID_MEASURES), trading)
-
-
-def _sales_by_price(sales: DataFrame, catalog: Catalog) -> DataFrame:
-    """Cleaned sales per month, shop, item and price.
-
-    The price fences and the monthly totals both follow from this table, so the raw rows are read
-    once, and a best-selling item has shrunk to a few rows before it meets the catalog.
-    """
-    by_price = aggregate(
-        sales.where(within_limits(UNIT_LIMITS)),
-        [*MONTH_KEY, "item_price"],
-        n_rows="count(1)",
-        units="sum(item_cnt_day)",
+    # One shuffle by item serves the packing and, if the catalog is too large to broadcast, its join.
+    listed = keep_listed(totals.repartition("item_id"), catalog)
+    item_months, n_item_months = checkpoint_counted(pack(listed, _ITEM_MONTH, "shop_id", GRID_MEASURES))
+
+    months = checkpoint(
+        item_months.select("date_block_num", F.explode(F.map_keys("packed")).alias("shop_id"))
+        .groupBy("date_block_num")
+        .agg(F.sort_array(F.collect_set("shop_id")).alias("shop_ids"))
+    )
+    shop_counts = [n_shops for (n_shops,) in collect_small(months.select(F.size("shop_ids")), "months")]
+
+    n_tasks = task_count(sales.sparkSession, n_item_months * max(shop_counts, default=0))
+    with_shops = item_months.join(broadcast_if_small(months, sum(shop_counts)), "date_block_num")
+    dense = unfold(with_shops.repartition(n_tasks, "item_id"), _ITEM_MONTH, "shop_id", F.col("shop_ids"))
+    return MonthlyGrid(
+        rows=dense.fillna(0, GRID_MEASURES).select(*MONTH_KEY, "item_category_id", *GRID_MEASURES),
+        trading=months.select("date_block_num", F.explode("shop_ids").alias("shop_id")),
     )
-    return drop_outliers(stage(keep_listed(by_price, catalog), "sales-by-price"), ["item_price"], weight="n_rows")

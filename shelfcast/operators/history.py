@@ -1,23 +1,21 @@
 """What came before a row: calendar lags and first appearances.
 
 The input has one row per period, shop and item, which bounds every window by the calendar and
-the number of shops. All windows lead with the item, so they share one partitioning.
+the number of shops. All windows sort by item, shop and period, so they share one shuffle and one sort.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.functions.frames import derive, over
-from shelfcast.functions.numbers import literal
 
 MONTH = "date_block_num"
 DAY = "sale_date"
 
-_PAIR = ("item_id", "shop_id")
-
 
 @dataclass(frozen=True)
 class Lag:
@@ -43,22 +41,36 @@ WARM_UP_MONTHS = 3
 SALES_LAGS = tuple(Lag("item_sales", distance) for distance in range(1, WARM_UP_MONTHS + 1))
 
 
+def pair_history(period: Column | str) -> WindowSpec:
+    """The rows of one shop and item in time order."""
+    return Window.partitionBy("item_id", "shop_id").orderBy(period)
+
+
 def add_lags(rows: DataFrame, period: str, lags: Iterable[Lag]) -> DataFrame:
     """Add all lags in one sorted pass. A period without a row gives the fill value, never an older row."""
     types = dict(rows.dtypes)
-    columns = {}
-    for lag in lags:
-        that_period = over(_PAIR, period, f"RANGE BETWEEN {lag.distance} PRECEDING AND {lag.distance} PRECEDING")
-        fill = f"CAST({literal(lag.fill_value)} AS {types[lag.column]})"
-        columns[lag.name] = f"coalesce(max({lag.column}) {that_period}, {fill})"
-    return derive(rows, **columns)
+    history = pair_history(F.unix_date(period) if types[period] == "date" else period)
+
+    @cache
+    def earlier(distance: int) -> WindowSpec:
+        return history.rangeBetween(-distance, -distance)
+
+    def lagged(lag: Lag) -> Column:
+        return F.coalesce(F.max(lag.column).over(earlier(lag.distance)), F.lit(lag.fill_value).cast(types[lag.column]))
+
+    return rows.withColumns({lag.name: lagged(lag) for lag in lags})
 
 
 def flag_new_items(rows: DataFrame, period: str) -> DataFrame:
     """Add `is_new_item`: 1 in the item's earliest period in any shop, else 0."""
-    return derive(rows, is_new_item=f"int({period} = min({period}) {over(['item_id'])})")
+    whole_item = (
+        Window.partitionBy("item_id")
+        .orderBy("shop_id", period)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return rows.withColumn("is_new_item", (F.col(period) == F.min(period).over(whole_item)).cast("int"))
 
 
 def flag_first_shop_sales(rows: DataFrame, period: str) -> DataFrame:
     """Add `is_first_shop_transaction`: 1 in the item's earliest period in the row's shop, else 0."""
-    return derive(rows, is_first_shop_transaction=f"int(rank() {over(_PAIR, period)} = 1)")
+    return rows.withColumn("is_first_shop_transaction", (F.rank().over(pair_history(period)) == 1).cast("int"))

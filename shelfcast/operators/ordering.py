@@ -3,18 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, derive, over
+from shelfcast.operators.partitioning import spread
 from shelfcast.sources.staging import checkpoint, checkpoint_counted, lookup_table
 
 ROWS_PER_SLICE = 1_000_000
 COPIES_PER_CHUNK = 10_000
 
-_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1") -> DataFrame:
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
     """Add `weight_before`, the summed weight of the group's earlier rows, and the group's `weight_total`.
 
     `keys` must not be null and, together with `order`, must identify a row. More rows than one
@@ -22,23 +21,23 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], we
     shifted by the totals of the slices before it. The result can be read repeatedly at little cost.
     """
     in_slice = [*keys, "slice_no"]
-    before_in_slice = f"sum({weight}) {over(in_slice, ', '.join(order), _UP_TO_HERE)} - {weight}"
-    stored, n_rows = checkpoint_counted(derive(rows, slice_no="0"))
+    before_in_slice, slice_total = _sums(weight, in_slice, order)
+    stored, n_rows = checkpoint_counted(rows.withColumn("slice_no", F.lit(0)))
     if n_rows <= ROWS_PER_SLICE:
-        totals = derive(stored, weight_before=before_in_slice, weight_total=f"sum({weight}) {over(in_slice)}")
-        return totals.drop("slice_no")
+        return stored.withColumns({"weight_before": before_in_slice, "weight_total": slice_total}).drop("slice_no")
 
     # Range bounds come from a random sample, so the slices are fixed before they are read twice.
     ranged = stored.repartitionByRange(math.ceil(n_rows / ROWS_PER_SLICE), *keys, *order)
-    sliced = checkpoint(derive(ranged, slice_no="spark_partition_id()"))
-    group = keys or ["true"]
-    offsets = derive(
-        aggregate(sliced, in_slice, slice_weight=f"sum({weight})"),
-        slice_offset=f"sum(slice_weight) {over(group, 'slice_no', _UP_TO_HERE)} - slice_weight",
-        weight_total=f"sum(slice_weight) {over(group)}",
+    sliced = checkpoint(ranged.withColumn("slice_no", F.spark_partition_id()))
+    slices_before, group_total = _sums(F.col("slice_weight"), keys, ["slice_no"])
+    offsets = (
+        sliced.groupBy(*in_slice)
+        .agg(F.sum(weight).alias("slice_weight"))
+        .withColumns({"slice_offset": slices_before, "weight_total": group_total})
+    )
+    return sliced.join(lookup_table(offsets), in_slice).select(
+        *rows.columns, (F.col("slice_offset") + before_in_slice).alias("weight_before"), "weight_total"
     )
-    totals = derive(sliced.join(lookup_table(offsets), in_slice), weight_before=f"slice_offset + {before_in_slice}")
-    return totals.selectExpr(*rows.columns, "weight_before", "weight_total")
 
 
 def number_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -48,22 +47,21 @@ def number_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     group nor a huge run of copies passes through one task.
     """
     columns = [*keys, *order]
-    counted = running_total(aggregate(rows, columns, copies="count(1)"), keys, order, "copies")
-    chunks = counted.selectExpr(
-        *columns,
-        "weight_before + copies AS last_place",
-        f"explode(sequence(weight_before + 1, weight_before + copies, {COPIES_PER_CHUNK})) AS first_place",
-    )
-    return spread(chunks).selectExpr(
-        *columns, f"explode(sequence(first_place, least(first_place + {COPIES_PER_CHUNK - 1}, last_place))) AS place"
-    )
+    counted = running_total(rows.groupBy(*columns).count(), keys, order, F.col("count"))
+    first_place, last_place = F.col("weight_before") + 1, F.col("weight_before") + F.col("count")
+    chunks = counted.withColumn("chunk_start", F.explode(F.sequence(first_place, last_place, F.lit(COPIES_PER_CHUNK))))
+    chunk_end = F.least(F.col("chunk_start") + (COPIES_PER_CHUNK - 1), last_place)
+    return spread(chunks).select(*columns, F.explode(F.sequence("chunk_start", chunk_end)).alias("place"))
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `place`. Spark trims groups before the shuffle."""
-    return derive(rows, place=f"row_number() {over(keys, order)}").where(f"place <= {int(count)}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that are small, but much work each, evenly over all cores."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def _sums(weight: Column, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
+    """The weight of the rows before this one in its group, and of the whole group."""
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return so_far - weight, F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.functions.frames import aggregate, over
 from shelfcast.sources.staging import lookup_table
 
 # What peers share at each level, besides period and category.
@@ -35,14 +35,13 @@ def add_peer_averages(rows: DataFrame, period: str, averages: Sequence[PeerAvera
     """
     shared = [period, "item_category_id"]
     finest = [*shared, *sorted({key for average in averages for key in LEVEL_KEYS[average.level]})]
-    sums = {f"sum_{average.measure}": f"sum({average.measure})" for average in averages}
+    measures = sorted({average.measure for average in averages})
+    sums = rows.groupBy(*finest).agg(F.count("*").alias("n_peers"), *(F.sum(name).alias(name) for name in measures))
 
-    def mean(average: PeerAverage) -> str:
-        peers = over([*shared, *LEVEL_KEYS[average.level]])
-        divided_by = "DIV" if average.whole else "/"
-        return f"sum(sum_{average.measure}) {peers} {divided_by} sum(n_peers) {peers} AS {average.name}"
+    def mean(average: PeerAverage) -> Column:
+        peers = Window.partitionBy(*shared, *LEVEL_KEYS[average.level])
+        exact = F.sum(average.measure).over(peers) / F.sum("n_peers").over(peers)
+        return (exact.cast("bigint") if average.whole else exact).alias(average.name)
 
-    means = aggregate(rows, finest, n_peers="count(1)", **sums).repartition(*shared).selectExpr(
-        *finest, *map(mean, averages)
-    )
-    return rows.join(lookup_table(means), finest).selectExpr(*rows.columns, *(average.name for average in averages))
+    means = sums.repartition(*shared).select(*finest, *map(mean, averages))
+    return rows.join(lookup_table(means), finest).select(*rows.columns, *(average.name for average in averages))

@@ -5,68 +5,68 @@ counted first and the counts are summed up in order, which spreads over the clus
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, as_rows, derive
-from shelfcast.functions.numbers import literal
 from shelfcast.operators.ordering import running_total
 
 # Tukey's rule: a value is an outlier beyond this many interquartile ranges from the quartiles.
 FENCE_WIDTH = 1.5
-FENCE_LOW = f"q1 - {literal(FENCE_WIDTH)} * (q3 - q1)"
-FENCE_HIGH = f"q3 + {literal(FENCE_WIDTH)} * (q3 - q1)"
 
 
-@dataclass(frozen=True)
-class Fences:
-    """The ends of a column's ordinary range. Without data both are None and nothing is inside."""
-
-    low: float | None = None
-    high: float | None = None
-
-    def enclose(self, value: str) -> str:
-        """The SQL condition that `value` lies inside the fences, ends included."""
-        return f"{value} >= {literal(self.low)} AND {value} <= {literal(self.high)}"
+def fences() -> tuple[Column, Column]:
+    """The low and the high end of the ordinary range, from the columns `q1` and `q3`."""
+    q1, q3 = F.col("q1"), F.col("q3")
+    margin = FENCE_WIDTH * (q3 - q1)
+    return q1 - margin, q3 + margin
 
 
 def by_measure(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of `measure_name` and `value` per input row and measure, so that one pass serves them all."""
-    return rows.selectExpr(*keep, as_rows({"measure_name": repr(name), "value": f"double({name})"} for name in measures))
+    return rows.unpivot(list(keep), list(measures), "measure_name", "value")
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str = "value", weight: str = "1") -> DataFrame:
-    """Each group's distinct `value`s, with `n_rows` at each and the running totals of those counts."""
-    counts = aggregate(derive(rows, value=f"double({value})"), [*keys, "value"], n_rows=f"sum({weight})")
-    return running_total(counts, keys, ["value"], "n_rows")
+def distribution(rows: DataFrame, keys: Sequence[str], value: str = "value", weight: Column | int = 1) -> DataFrame:
+    """Each group's distinct `value`s, with `n_rows` at each and the `running_total` of those counts.
 
+    A row stands for `weight` observations.
+    """
+    counts = rows.groupBy(*keys, F.col(value).cast("double").alias("value")).agg(F.sum(F.lit(weight)).alias("n_rows"))
+    return running_total(counts, keys, ["value"], F.col("n_rows"))
 
-def quantile(share: float) -> str:
+
+def quantile(share: float) -> Column:
     """Aggregate over a `distribution`: the quantile, interpolated at zero-based position share * (n - 1)."""
-    position = f"{literal(share)} * (weight_total - 1)"
-    below = f"max(IF(weight_before <= floor({position}), value, NULL))"
-    above = f"max(IF(weight_before <= ceil({position}), value, NULL))"
-    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
-
-
-def five_numbers(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, extremes and quartiles of each group of a `distribution`."""
-    return aggregate(
-        values,
-        keys,
-        n_values="sum(n_rows)",
-        min_value="min(value)",
-        q1=quantile(0.25),
-        median_value=quantile(0.5),
-        q3=quantile(0.75),
-        max_value="max(value)",
+    value, first_position = F.col("value"), F.col("weight_before")
+    position = share * (F.col("weight_total") - 1)
+    below = F.max(F.when(first_position <= F.floor(position), value))
+    above = F.max(F.when(first_position <= F.ceil(position), value))
+    return below + (above - below) * F.max(position % 1)
+
+
+def five_numbers(values: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Count, extremes and quartiles of each group of a `distribution`, and any `more` aggregates."""
+    return values.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_values"),
+        F.min("value").alias("min_value"),
+        quantile(0.25).alias("q1"),
+        quantile(0.5).alias("median_value"),
+        quantile(0.75).alias("q3"),
+        F.max("value").alias("max_value"),
+        *more,
     )
 
 
-def outlier_fences(rows: DataFrame, measures: Sequence[str], weight: str = "1") -> dict[str, Fences]:
-    """The exact fences of each measure over all rows. A row stands for `weight` observations."""
-    values = by_measure(derive(rows, row_weight=weight), measures, ["row_weight"]).where("value IS NOT NULL")
-    summary = five_numbers(distribution(values, ["measure_name"], weight="row_weight"), ["measure_name"])
-    one_per_measure = summary.selectExpr("measure_name", FENCE_LOW, FENCE_HIGH).collect()
-    return dict.fromkeys(measures, Fences()) | {name: Fences(low, high) for name, low, high in one_per_measure}
+def outlier_fences(
+    rows: DataFrame, measures: Sequence[str], weight: Column | int = 1
+) -> dict[str, tuple[float, float]]:
+    """The exact `fences` over all rows, for each measure that has values."""
+    values = by_measure(rows.withColumn("weight", F.lit(weight)), measures, ["weight"]).where(F.isnotnull("value"))
+    one_per_measure = (
+        distribution(values, ["measure_name"], weight=F.col("weight"))
+        .groupBy("measure_name")
+        .agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
+        .select("measure_name", *fences())
+    )
+    return {name: (low, high) for name, low, high in one_per_measure.collect()}

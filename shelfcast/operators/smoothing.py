@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, derive, over
-from shelfcast.functions.numbers import literal
 from shelfcast.sources.schemas import ddl
 
 SPANS = (14, 30)
@@ -38,25 +37,31 @@ def add_moving_statistics(
 def pad_calendar(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a row of nulls for every missing day between a series' first and last `sale_date`."""
     measures = [name for name in days.columns if name not in (*keys, "sale_date")]
+    next_day = F.lead("sale_date").over(Window.partitionBy(*keys).orderBy("sale_date"))
+    is_observed = F.col("day") == F.col("sale_date")
     return (
-        derive(days, gap_end=f"coalesce(lead(sale_date) {over(keys, 'sale_date')} - 1, sale_date)")
-        .selectExpr("*", "explode(sequence(sale_date, gap_end)) AS day")
-        .selectExpr(*keys, "day AS sale_date", *(f"IF(day = sale_date, {name}, NULL) AS {name}" for name in measures))
+        days.withColumn("gap_end", F.coalesce(F.date_sub(next_day, 1), "sale_date"))
+        .withColumn("day", F.explode(F.sequence("sale_date", "gap_end")))
+        .withColumns({name: F.when(is_observed, F.col(name)) for name in measures})
+        .select(*keys, F.col("day").alias("sale_date"), *measures)
     )
 
 
 def latest_levels(days: DataFrame, keys: Sequence[str], spans: Sequence[int] = SPANS) -> DataFrame:
     """Each series' last day, and the weighted means of its daily `units` as of that day."""
 
-    def weighted_mean(span: int) -> str:
-        weight = f"pow({literal(1 - 2 / (span + 1))}, age)"
-        return f"sum(units * {weight}) / sum({weight})"
-
-    return aggregate(
-        derive(days, age=f"row_number() {over(keys, 'sale_date DESC')} - 1"),
-        keys,
-        last_date="max(sale_date)",
-        last_units="max_by(units, sale_date)",
-        n_days="count(1)",
-        **{f"units_ema_{span}": weighted_mean(span) for span in spans},
+    def weighted_mean(span: int) -> Column:
+        weight = F.pow(1 - 2 / (span + 1), "age")
+        return (F.sum(F.col("units") * weight) / F.sum(weight)).alias(f"units_ema_{span}")
+
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("sale_date"))
+    return (
+        days.withColumn("age", F.row_number().over(latest_first) - 1)
+        .groupBy(*keys)
+        .agg(
+            F.max("sale_date").alias("last_date"),
+            F.max_by("units", "sale_date").alias("last_units"),
+            F.count("*").alias("n_days"),
+            *map(weighted_mean, spans),
+        )
     )

@@ -4,13 +4,15 @@ The item catalog grows with the data, so no join here forces a broadcast. Spark
 that is below its size limit, and otherwise splits the partitions of best-selling items adaptively.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.errors import DataError
+from shelfcast.functions.columns import all_of, evaluated_once, first_label
 from shelfcast.functions.dates import parse_day
-from shelfcast.functions.frames import aggregate, all_of, derive, evaluated_once, first_label, stack
+from shelfcast.functions.frames import stack
 from shelfcast.functions.numbers import is_finite, whole_units
 from shelfcast.functions.shops import TWICE_LISTED_SHOPS, has_name, merged_shop_id
 from shelfcast.sources.schemas import SALES_COLUMNS
@@ -18,31 +20,26 @@ from shelfcast.sources.tables import Catalog
 
 NAME_COLUMNS = ("item_name", "item_category_id", "item_category_name", "shop_name")
 
-_VALUE_FAULTS = {
-    "missing_value": " OR ".join(f"{name} IS NULL" for name in SALES_COLUMNS),
-    "bad_date": "parsed_day IS NULL",
-    "bad_number": f"NOT {is_finite('item_price')} OR {whole_units('item_cnt_day')} IS NULL",
-}
-_CATALOG_FAULTS = {
-    "unknown_item": "item_listed IS NULL",
-    "unnamed_item": "NOT item_named",
-    "unknown_category": "category_listed IS NULL",
-    "unnamed_category": "NOT category_named",
-    "unknown_shop": "shop_listed IS NULL",
-    "unnamed_shop": "NOT shop_named",
-}
-
 
 def with_parsed_day(raw: DataFrame) -> DataFrame:
     """Add `parsed_day`: the text in `sale_date` as a date, null if it is not one."""
-    return raw.selectExpr("*", f"{evaluated_once(parse_day('sale_date'))} AS parsed_day")
+    return raw.withColumn("parsed_day", evaluated_once(parse_day(F.col("sale_date"))))
 
 
 def usable_sales(raw: DataFrame) -> DataFrame:
     """The rows without a null, a bad date or a bad number, with a real date and whole units."""
-    usable = with_parsed_day(raw).where(all_of(f"NOT ({fault})" for fault in _VALUE_FAULTS.values()))
-    typed = {"sale_date": "parsed_day", "item_cnt_day": whole_units("item_cnt_day")}
-    return usable.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in raw.columns))
+    return (
+        with_parsed_day(raw)
+        .where(all_of(_value_checks().values()))
+        .withColumns({"sale_date": F.col("parsed_day"), "item_cnt_day": whole_units("item_cnt_day")})
+        .drop("parsed_day")
+    )
+
+
+def keep_listed(rows: DataFrame, catalog: Catalog, attach: Sequence[str] = ("item_category_id",)) -> DataFrame:
+    """The rows whose item, category and shop are all listed with a name, plus the `attach` columns."""
+    listed = rows.join(named_items(catalog), "item_id").join(named_shops(catalog.shops), "shop_id")
+    return listed.select(*rows.columns, *attach)
 
 
 def rejected_sales(raw: DataFrame, catalog: Catalog | None = None) -> DataFrame:
@@ -50,59 +47,73 @@ def rejected_sales(raw: DataFrame, catalog: Catalog | None = None) -> DataFrame:
 
     Given a catalog, also those that `keep_listed` drops.
     """
-    rows, faults = with_parsed_day(raw), _VALUE_FAULTS
+    rows, checks = with_parsed_day(raw), _value_checks()
     if catalog is not None:
-        rows, faults = look_up_catalog(rows, catalog), faults | _CATALOG_FAULTS
-    return rows.selectExpr(*raw.columns, f"{first_label(faults)} AS reason").where("reason IS NOT NULL")
+        rows, checks = look_up_catalog(rows, catalog), checks | _catalog_checks()
+    reason = first_label({fault: ~passed for fault, passed in checks.items()})
+    return rows.select(*raw.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
-def keep_listed(rows: DataFrame, catalog: Catalog, attach: tuple[str, ...] = ("item_category_id",)) -> DataFrame:
-    """The rows whose item, category and shop are all listed with a name, plus the `attach` columns."""
-    return (
-        rows.join(catalog.items.where("item_name IS NOT NULL"), "item_id")
-        .join(catalog.categories.where("item_category_name IS NOT NULL"), "item_category_id")
-        .join(catalog.shops.where(has_name("shop_name")), "shop_id")
-        .selectExpr(*rows.columns, *attach)
-    )
+def named_items(catalog: Catalog) -> DataFrame:
+    """The items that have a name and a named category."""
+    categories = catalog.categories.where(F.isnotnull("item_category_name"))
+    return catalog.items.where(F.isnotnull("item_name")).join(categories, "item_category_id")
 
 
-def look_up_catalog(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every row with the catalog's columns, and flags `<kind>_listed` and `<kind>_named`.
+def named_shops(shops: DataFrame) -> DataFrame:
+    return shops.where(has_name("shop_name"))
 
-    The kinds are item, category and shop. Both flags are null where the id is not listed.
-    """
-    items = derive(catalog.items, item_listed="true", item_named="item_name IS NOT NULL")
-    categories = derive(catalog.categories, category_listed="true", category_named="item_category_name IS NOT NULL")
-    shops = derive(catalog.shops, shop_listed="true", shop_named=has_name("shop_name"))
-    return (
-        rows.join(items, "item_id", "left").join(categories, "item_category_id", "left").join(shops, "shop_id", "left")
+
+def look_up_catalog(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Every row with the flags `item_named`, `category_named` and `shop_named`; null where the id is unlisted."""
+    categories = catalog.categories.select(
+        "item_category_id", F.isnotnull("item_category_name").alias("category_named")
+    )
+    items = catalog.items.join(categories, "item_category_id", "left").select(
+        "item_id", F.isnotnull("item_name").alias("item_named"), "category_named"
     )
+    shops = catalog.shops.select("shop_id", has_name("shop_name").alias("shop_named"))
+    return rows.join(items, "item_id", "left").join(shops, "shop_id", "left")
 
 
 def attach_names(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Every row with its names and category. An item without a listed category counts as unlisted."""
-    described = derive(
-        look_up_catalog(rows, catalog),
-        item_name="IF(category_listed, item_name, NULL)",
-        item_category_id="IF(category_listed, item_category_id, NULL)",
-    )
-    return described.selectExpr(*rows.columns, *NAME_COLUMNS)
+    items = catalog.items.join(catalog.categories, "item_category_id")
+    described = rows.join(items, "item_id", "left").join(catalog.shops, "shop_id", "left")
+    return described.select(*rows.columns, *NAME_COLUMNS)
 
 
 def describe_forecast_pairs(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """The pairs to forecast with their names, and the still empty target `item_cnt_month`."""
-    return derive(attach_names(pairs, catalog), item_cnt_month="double(NULL)")
+    return attach_names(pairs, catalog).withColumn("item_cnt_month", F.lit(None).cast("double"))
 
 
 def require_unique_ids(catalog: Catalog) -> None:
     """Fail if an id occurs twice in its table, since a join would then multiply sales."""
     tables = {"item_id": catalog.items, "item_category_id": catalog.categories, "shop_id": catalog.shops}
-    ids = stack(table.selectExpr(f"'{key}' AS id_name", f"{key} AS id") for key, table in tables.items())
-    repeated = aggregate(ids, ["id_name", "id"], n_rows="count(1)").where("n_rows > 1").first()
-    if repeated:
-        raise DataError(f"{repeated.id_name} {repeated.id} is listed {repeated.n_rows} times")
+    ids = stack({key: table.select(F.col(key).alias("id")) for key, table in tables.items()}, "id_name")
+    if repeated := ids.groupBy("id_name", "id").count().where(F.col("count") > 1).first():
+        raise DataError(f"{repeated.id_name} {repeated.id} is listed {repeated['count']} times")
 
 
 def merge_shops(rows: DataFrame, mapping: Mapping[int, int] = TWICE_LISTED_SHOPS) -> DataFrame:
     """Replace the ids of second listings by the id that the shop keeps. No rows are combined."""
-    return derive(rows, shop_id=merged_shop_id("shop_id", mapping))
+    return rows.withColumn("shop_id", merged_shop_id("shop_id", mapping))
+
+
+def _value_checks() -> dict[str, Column]:
+    """What a row's own values must satisfy, under the reason given when they don't."""
+    return {
+        "missing_value": all_of(map(F.isnotnull, SALES_COLUMNS)),
+        "bad_date": F.isnotnull("parsed_day"),
+        "bad_number": is_finite("item_price") & whole_units("item_cnt_day").isNotNull(),
+    }
+
+
+def _catalog_checks() -> dict[str, Column]:
+    """What the flags of `look_up_catalog` must satisfy, under the reason given when they don't."""
+    checks = {}
+    for kind in ("item", "category", "shop"):
+        is_named = F.col(f"{kind}_named")
+        checks |= {f"unknown_{kind}": is_named.isNotNull(), f"unnamed_{kind}": is_named}
+    return checks

@@ -1,5 +1,21 @@
 """The jobs. Each takes a session and the folder of source tables, and returns its result as a DataFrame.
 
 Jobs that also write tables or files take an `output_dir`. Without one they use a new folder
-inside `spark.checkpoint.dir` and log its name.
+inside `spark.checkpoint.dir` and log its name. A module's `_sql` neighbour states what its jobs
+return as DuckDB SQL, which the tests compare them with.
 """
+
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
+
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
+
+JOBS: dict[str, Callable[..., DataFrame]] = {}
+
+
+def job(function: Job) -> Job:
+    """Offer a function on the command line under its own name."""
+    JOBS[function.__name__] = function
+    return function

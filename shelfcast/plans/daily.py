@@ -4,29 +4,30 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.features.base import FeatureInputs, apply_features
 from shelfcast.features.daily import LABEL, DailyTableConfig
 from shelfcast.features.store import FeatureStore, TableRequest
-from shelfcast.functions.frames import aggregate
-from shelfcast.models.dataset import SplitMonths, Splits
+from shelfcast.models.dataset import SPLITS, SplitMonths, Splits
 from shelfcast.operators.calendar import add_day_features
 from shelfcast.operators.cleaning import DAILY_LIMITS, Limits, clean_days
 from shelfcast.operators.correlograms import REGRESSION_PACF, daily_series
-from shelfcast.operators.history import DAY, flag_first_shop_sales, flag_new_items
+from shelfcast.operators.history import DAY, Lag, flag_first_shop_sales, flag_new_items
+from shelfcast.plans import job
 from shelfcast.plans.inputs import read_sales, with_quarantine
-from shelfcast.reports.rhythms import SHOP_KEY, candidate_lags
-from shelfcast.sources.schemas import DAY_KEY
+from shelfcast.reports.rhythms import candidate_lags
+from shelfcast.sources.schemas import DAY_KEY, SHOP_KEY
 from shelfcast.sources.staging import stage
-from shelfcast.sources.tables import read_catalog, read_table, table_reader
-from shelfcast.sources.versioned import store
+from shelfcast.sources.tables import read_catalog, read_table
+from shelfcast.sources.versioned import store_all
 from shelfcast.sources.workspace import output_folder
 
-
-def _read_clean_days(spark: SparkSession, data_dir: str, rule: str, limits: Limits = DAILY_LIMITS) -> DataFrame:
-    return clean_days(read_sales(spark, data_dir), read_catalog(spark, data_dir), rule, limits)
+# The first day on which the longest standard lag, six days, can exist.
+FIRST_COMPLETE_DAY = date(2013, 1, 7)
 
 
+@job
 def daily_clean_threshold(
     spark: SparkSession, data_dir: str, limits: Limits = DAILY_LIMITS, output_dir: str | None = None
 ) -> DataFrame:
@@ -35,24 +36,28 @@ def daily_clean_threshold(
     return with_quarantine(spark, data_dir, folder, lambda: _read_clean_days(spark, data_dir, "threshold", limits))
 
 
+@job
 def daily_clean_iqr(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per day, shop and item whose units and price lie inside their interquartile fences."""
     folder = output_folder(spark, "daily_clean_iqr", output_dir)
     return with_quarantine(spark, data_dir, folder, lambda: _read_clean_days(spark, data_dir, "iqr"))
 
 
+@job
 def daily_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per day, shop and item, with the day's place in the calendar."""
-    days = aggregate(read_sales(spark, data_dir), DAY_KEY, units="sum(item_cnt_day)")
+    days = read_sales(spark, data_dir).groupBy(*DAY_KEY).agg(F.sum("item_cnt_day").alias("units"))
     return add_day_features(days, read_table(spark, data_dir, "holiday_dates"))
 
 
+@job
 def daily_novelty_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, shop and item, whether it is the item's first day in the chain and in that shop."""
-    days = aggregate(read_sales(spark, data_dir), DAY_KEY, n_rows="count(1)")
+    days = read_sales(spark, data_dir).groupBy(*DAY_KEY).agg(F.count("*").alias("n_rows"))
     return flag_first_shop_sales(flag_new_items(days, DAY), DAY)
 
 
+@job
 def daily_feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -65,7 +70,7 @@ def daily_feature_table(
 
     def build() -> DataFrame:
         days = stage(_read_clean_days(spark, data_dir, config.outlier_rule, config.limits), "clean-days")
-        return apply_features(days, config.features, FeatureInputs(DAY, days, table_reader(spark, data_dir)))
+        return apply_features(days, config.features, FeatureInputs(DAY, days, data_dir, folder))
 
     scope = {"source": str(data_dir), "outlier_rule": config.outlier_rule, "limits": dict(config.limits)}
     served = FeatureStore(spark, f"{folder}/daily_features").serve(
@@ -76,45 +81,44 @@ def daily_feature_table(
     return served.rows
 
 
-def load_daily_splits(
+@job
+def daily_dataset_splits(
     spark: SparkSession,
     data_dir: str,
-    first_day: date = date(2013, 1, 7),
+    first_day: date = FIRST_COMPLETE_DAY,
     drop_columns: Sequence[str] = (),
     months: SplitMonths = SplitMonths(),
     config: DailyTableConfig = DailyTableConfig(),
     output_dir: str | None = None,
-) -> Splits:
-    """The daily feature table from `first_day` on, by default the first whose six-day lag can exist."""
-    table = daily_feature_table(spark, data_dir, config, output_dir).where(f"sale_date >= DATE '{first_day}'")
-    return Splits.of(table, DAY_KEY, LABEL, months, not_features=("sale_date", *drop_columns))
-
-
-def daily_dataset_splits(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = date(2013, 1, 7),
-    drop_columns: Sequence[str] = (),
-    output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the keys, label and features of each daily split to `daily_splits`, and sum each split up."""
-    folder = output_folder(spark, "daily_dataset_splits", output_dir)
-    splits = load_daily_splits(spark, data_dir, first_day, drop_columns, output_dir=folder)
-    delivered = store(splits.rows(), f"{folder}/daily_splits", partition_by="split").read()
-    return aggregate(
-        delivered,
-        ["split"],
-        n_rows="count(1)",
-        n_shops="count(DISTINCT shop_id)",
-        n_items="count(DISTINCT item_id)",
-        first_date="min(sale_date)",
-        last_date="max(sale_date)",
-        label_sum=f"sum({LABEL})",
-        lag_1_sum=f"sum({LABEL}_lag_1)" if f"{LABEL}_lag_1" in splits.features else "bigint(NULL)",
-    )
-
+    """Write the daily features from `first_day` on as the tables `train`, `validation` and `test`, and sum each up.
 
+    A table holds keys, label and features on the same row, without the `drop_columns`.
+    """
+    folder = output_folder(spark, "daily_dataset_splits", output_dir)
+    table = daily_feature_table(spark, data_dir, config, folder).where(F.col("sale_date") >= first_day)
+    splits = Splits.of(table, DAY_KEY, LABEL, months, not_features=("sale_date", *drop_columns))
+    store_all(spark, {split: splits.rows(split).drop("split") for split in SPLITS}, folder)
+
+    yesterday = Lag(LABEL, 1).name
+    summary = [
+        F.count("*").alias("n_rows"),
+        F.count_distinct("shop_id").alias("n_shops"),
+        F.count_distinct("item_id").alias("n_items"),
+        F.min("sale_date").alias("first_date"),
+        F.max("sale_date").alias("last_date"),
+        F.sum(LABEL).alias("label_sum"),
+        (F.sum(yesterday) if yesterday in splits.features else F.lit(None).cast("bigint")).alias("lag_1_sum"),
+    ]
+    return splits.rows().groupBy("split").agg(*summary)
+
+
+@job
 def daily_lag_study(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
     """Each shop's strongest lags on the cleaned days, to choose the lag features by."""
     series = daily_series(_read_clean_days(spark, data_dir, "threshold"), SHOP_KEY)
-    return candidate_lags(series.where(f"n_days >= {REGRESSION_PACF.min_days}"), count)
+    return candidate_lags(series.where(F.col("n_days") >= REGRESSION_PACF.min_days), count)
+
+
+def _read_clean_days(spark: SparkSession, data_dir: str, rule: str, limits: Limits = DAILY_LIMITS) -> DataFrame:
+    return clean_days(read_sales(spark, data_dir), read_catalog(spark, data_dir), rule, limits)

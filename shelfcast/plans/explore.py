@@ -9,135 +9,174 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.concurrency import run_together
 from shelfcast.functions.frames import local_frame
 from shelfcast.operators.validation import usable_sales
+from shelfcast.plans import job
 from shelfcast.plans.inputs import read_sales
 from shelfcast.reports import audits, correlations, distributions, estimates, items, rhythms, trade, twins
+from shelfcast.sources.schemas import PAIR_KEY
 from shelfcast.sources.staging import stage
 from shelfcast.sources.tables import read_catalog, read_table
 from shelfcast.sources.versioned import store
 from shelfcast.sources.workspace import output_folder
 
 
+@job
 def price_units_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the prices and counts as stored."""
     return distributions.describe(read_table(spark, data_dir, "daily_sales"))
 
 
+@job
 def outlier_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of price and units before cleaning and after each outlier rule."""
     return distributions.box_statistics(read_sales(spark, data_dir))
 
 
+@job
 def shop_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop's price histogram, with bins that suit its data."""
     return distributions.price_histograms(read_sales(spark, data_dir))
 
 
+@job
 def price_units_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the price against quantity chart."""
     return distributions.price_quantity_points(read_sales(spark, data_dir))
 
 
+@job
 def monthly_means_and_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a shop's item typically sells and costs in each month."""
     return distributions.typical_month(read_sales(spark, data_dir))
 
 
+@job
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price fences, and the exact number of rows they keep."""
     return estimates.estimated_fences(read_sales(spark, data_dir))
 
 
+@job
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different items sold, by shop and year and rolled up."""
     return estimates.estimated_item_counts(read_sales(spark, data_dir))
 
 
+@job
 def approx_shop_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price quartiles per shop and month."""
     return estimates.estimated_price_quartiles(read_sales(spark, data_dir))
 
 
+@job
 def shop_units_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each shop's daily revenue follows its units."""
     return correlations.units_revenue_by_shop(read_sales(spark, data_dir))
 
 
+@job
 def pair_price_units_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each shop and item's units respond to its price."""
     return correlations.price_units_by_pair(read_sales(spark, data_dir))
 
 
+@job
 def raw_price_units_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """How units and price go together over all sales rows."""
     return correlations.price_units_overall(read_sales(spark, data_dir))
 
 
+@job
 def twin_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that one shop recorded more than once on one day."""
     return twins.twins(read_sales(spark, data_dir))
 
 
+@job
+def twin_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single rows behind every same-day double entry, to tell repeats from price changes and returns."""
+    return twins.twin_rows(read_sales(spark, data_dir))
+
+
+@job
 def twin_price_history(spark: SparkSession, data_dir: str, n_days: int = 100) -> DataFrame:
-    """How the price moved in the days after each such double entry."""
+    """How the price moved in the days after each same-day double entry."""
     return twins.prices_after_twins(read_sales(spark, data_dir), n_days)
 
 
+@job
 def explore_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncleaned monthly figures per city, shop and item."""
     catalog_items, shops = read_table(spark, data_dir, "item_catalog"), read_table(spark, data_dir, "shops")
     return trade.monthly_table(read_sales(spark, data_dir), catalog_items, shops)
 
 
+@job
+def shop_item_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly units and transactions of every item in every shop, listed in the catalog or not."""
+    return trade.monthly_cells(read_sales(spark, data_dir)).select(*PAIR_KEY, "month_block", "item_cnt", "transactions")
+
+
+@job
 def full_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures for all months, shops and items, zero where nothing sold."""
     return trade.continuous_months(read_sales(spark, data_dir))
 
 
+@job
 def company_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's units and revenue per month."""
     return trade.company_months(read_sales(spark, data_dir))
 
 
+@job
 def category_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and breadth of range per category and year, idle years included."""
     return trade.category_years(read_sales(spark, data_dir), read_table(spark, data_dir, "item_catalog"))
 
 
+@job
 def city_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and breadth of range per city and year, idle years included."""
     return trade.city_years(read_sales(spark, data_dir), read_table(spark, data_dir, "shops"))
 
 
+@job
 def shop_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and breadth of range per shop and year, closed years included."""
     return trade.shop_years(read_sales(spark, data_dir))
 
 
+@job
 def city_shop_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading shops of each city."""
     return trade.city_directory(read_sales(spark, data_dir), read_table(spark, data_dir, "shops"))
 
 
+@job
 def new_items_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items the chain launches each month."""
     return items.launches_by_month(read_sales(spark, data_dir))
 
 
+@job
 def shop_first_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items each shop sells for the first time each month."""
     return items.shop_launches_by_month(read_sales(spark, data_dir))
 
 
+@job
 def frequent_items(spark: SparkSession, data_dir: str, frequent_from: int = 30000) -> DataFrame:
     """Each item's transactions and share of all, with the very frequent ones marked."""
     return items.item_frequencies(read_sales(spark, data_dir), frequent_from)
 
 
+@job
 def top_items_per_shop(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The items with the most transactions in each shop."""
     return items.busiest_items(read_sales(spark, data_dir), count)
 
 
+@job
 def sales_window_lookup(
     spark: SparkSession, data_dir: str, first_day: date = date(2015, 2, 12), n_days: int = 100
 ) -> DataFrame:
@@ -146,21 +185,25 @@ def sales_window_lookup(
     return items.transactions_in_window(sales, items.busiest_items(sales, count=1), first_day, n_days)
 
 
+@job
 def item_shop_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's daily price in each shop, against the cheapest and dearest shop."""
     return items.prices_across_shops(read_sales(spark, data_dir))
 
 
+@job
 def item_daily_price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's daily price and units over all shops."""
     return items.item_days(read_sales(spark, data_dir))
 
 
+@job
 def forecast_pair_coverage(spark: SparkSession, data_dir: str, last_month: int = 33) -> DataFrame:
     """How much history there is to go on for each pair to forecast."""
     return items.pair_coverage(read_sales(spark, data_dir), read_table(spark, data_dir, "forecast_pairs"), last_month)
 
 
+@job
 def explore_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write twenty reports, each as a table named after its job, and return their sizes as read back.
 

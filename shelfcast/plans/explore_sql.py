@@ -106,6 +106,11 @@ SELECT sale_date, shop_id, item_id, count(*) AS n_rows, count(DISTINCT item_pric
 FROM usable GROUP BY ALL HAVING count(*) > 1
 """
 
+TWIN_SALES_ROWS = f"""{WITH_SALES}
+SELECT sale_date, date_block_num, shop_id, item_id, item_price, units AS item_cnt_day
+FROM usable QUALIFY count(*) OVER (PARTITION BY sale_date, shop_id, item_id) > 1
+"""
+
 TWIN_PRICE_HISTORY = f"""{WITH_SALES}
 SELECT twin_date AS sale_date, shop_id, item_id, count(*) AS n_rows, count(DISTINCT u.sale_date) AS n_days,
        count(DISTINCT item_price) AS n_prices, min(item_price) AS min_price, max(item_price) AS max_price,
@@ -125,6 +130,11 @@ FROM (
 GROUP BY ALL
 """
 
+SHOP_ITEM_MONTHLY_SALES = f"""{WITH_SALES}
+SELECT shop_id, item_id, date_block_num AS month_block, sum(units)::BIGINT AS item_cnt, count(*) AS transactions
+FROM merged GROUP BY ALL
+"""
+
 FULL_MONTH_GRID = f"""{WITH_SALES},
 item_months AS (
     SELECT item_id, unnest((SELECT list(DISTINCT date_block_num) FROM merged)) AS month_block

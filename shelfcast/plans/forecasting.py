@@ -1,52 +1,56 @@
 """Jobs that forecast from the grid's sales alone, without the full feature table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.features.monthly import LABEL
-from shelfcast.functions.frames import derive, local_frame
+from shelfcast.functions.frames import local_frame
 from shelfcast.models import next_month
 from shelfcast.models.backtest import rolling_errors
-from shelfcast.models.dataset import SplitMonths
-from shelfcast.models.evaluation import error_metrics, segment_errors
+from shelfcast.models.dataset import TEST, SplitMonths
+from shelfcast.models.evaluation import error_metrics, segment_errors, write_scores
 from shelfcast.operators.history import MONTH, SALES_LAGS, WARM_UP_MONTHS, add_lags, flag_new_items
+from shelfcast.plans import job
 from shelfcast.plans.inputs import read_grid
-from shelfcast.plans.training import write_scores
 from shelfcast.sources.csv_folder import export_csv
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import store
 from shelfcast.sources.workspace import output_folder
 
 
-def _with_last_month_again(grid: DataFrame) -> DataFrame:
-    return derive(add_lags(grid, MONTH, SALES_LAGS[:1]), prediction=SALES_LAGS[0].name)
-
-
+@job
 def persistence_metrics(
     spark: SparkSession, data_dir: str, months: SplitMonths = SplitMonths(), output_dir: str | None = None
 ) -> DataFrame:
     """How well predicting last month's sales again does on each split. Writes `persistence/results.json`."""
     folder = output_folder(spark, "persistence_metrics", output_dir)
-    predicted = _with_last_month_again(read_grid(spark, data_dir).rows).where(f"date_block_num >= {WARM_UP_MONTHS}")
+    predicted = _with_last_month_again(read_grid(spark, data_dir).rows).where(F.col(MONTH) >= WARM_UP_MONTHS)
     metrics = error_metrics(months.assign(predicted), ["split"], LABEL)
-    scores = metrics.collect()
-    write_scores(spark, scores, f"{folder}/persistence")
-    return local_frame(spark, scores, metrics.schema)
+    scores = {score.split: score for score in metrics.collect()}
+    other_rmse = {split: score.rmse for split, score in scores.items() if split != TEST}
+    write_scores(spark, f"{folder}/persistence", scores.get(TEST), other_rmse)
+    return local_frame(spark, scores.values(), metrics.schema)
 
 
+@job
 def forecast_error_by_segment(spark: SparkSession, data_dir: str, month: int = SplitMonths().test) -> DataFrame:
-    """That baseline's error in one month by shop, by category, and for new (1) and established (0) items."""
+    """The last-month baseline's error in one month by shop, by category, and for new (1) and established (0) items."""
     rows = _with_last_month_again(flag_new_items(read_grid(spark, data_dir).rows, MONTH))
     segments = {"shop": "shop_id", "category": "item_category_id", "new_item": "is_new_item"}
-    return segment_errors(rows.where(f"date_block_num = {int(month)}"), segments, LABEL)
+    return segment_errors(rows.where(F.col(MONTH) == month), segments, LABEL)
 
 
+@job
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every month, the error of that baseline and of a line through three lags fitted on the months before."""
-    rows = add_lags(read_grid(spark, data_dir).rows, MONTH, SALES_LAGS).where(f"date_block_num >= {WARM_UP_MONTHS}")
+    """For every month, the error of the last-month baseline and of a line on three lags fitted on earlier months."""
+    rows = add_lags(read_grid(spark, data_dir).rows, MONTH, SALES_LAGS).where(F.col(MONTH) >= WARM_UP_MONTHS)
     return rolling_errors(rows, [lag.name for lag in SALES_LAGS], LABEL)
 
 
-def next_month_forecast(spark: SparkSession, data_dir: str, month: int = 34, output_dir: str | None = None) -> DataFrame:
+@job
+def next_month_forecast(
+    spark: SparkSession, data_dir: str, month: int = SplitMonths().test + 1, output_dir: str | None = None
+) -> DataFrame:
     """The units of every requested pair in the coming `month`, with a backtest on the month before.
 
     Writes the table `forecast`, and each pair's id and forecast under `forecast_csv`.
@@ -57,3 +61,8 @@ def next_month_forecast(spark: SparkSession, data_dir: str, month: int = 34, out
     next_month.require_one_forecast_each(forecasts, pairs)
     export_csv(forecasts.select("pair_id", "item_cnt_month"), f"{folder}/forecast_csv")
     return forecasts
+
+
+def _with_last_month_again(grid: DataFrame) -> DataFrame:
+    last_month = SALES_LAGS[0]
+    return add_lags(grid, MONTH, [last_month]).withColumnRenamed(last_month.name, "prediction")

@@ -4,8 +4,10 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
+from shelfcast.functions.frames import stack
 from shelfcast.functions.shops import TWICE_LISTED_SHOPS
 from shelfcast.operators.validation import (
     NAME_COLUMNS,
@@ -14,74 +16,117 @@ from shelfcast.operators.validation import (
     merge_shops,
     require_unique_ids,
 )
-from shelfcast.plans.inputs import read_sales, with_quarantine
+from shelfcast.plans import job
+from shelfcast.plans.inputs import quarantine_sales, read_sales
 from shelfcast.reports import audits
+from shelfcast.sources.csv_folder import CSV_TABLES, CsvLayout, read_csv_folder
 from shelfcast.sources.csv_lines import parse_export_lines
 from shelfcast.sources.schemas import SALES_COLUMNS
-from shelfcast.sources.staging import checkpoint
-from shelfcast.sources.tables import check_stored_schema, read_catalog, read_table
-from shelfcast.sources.versioned import store
+from shelfcast.sources.staging import checkpoint, stage
+from shelfcast.sources.tables import CATALOG_TABLES, check_stored_schema, read_catalog, read_table, table_path
+from shelfcast.sources.versioned import store_all
 from shelfcast.sources.workspace import output_folder
 
 
+@job
+def csv_folder_profile(spark: SparkSession, data_dir: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """Read a folder of the five CSV source files with declared schemas, and describe each column as read."""
+    return audits.table_profiles(read_csv_folder(spark, data_dir, layout))
+
+
+@job
+def csv_folder_import(
+    spark: SparkSession, data_dir: str, layout: CsvLayout = CsvLayout(), output_dir: str | None = None
+) -> DataFrame:
+    """Convert a folder of the five CSV source files into the Parquet tables that all other jobs read.
+
+    Returns each table's number of rows. Tables that exist in `output_dir` are not replaced; the job fails.
+    """
+    folder = output_folder(spark, "csv_folder_import", output_dir)
+    tables = read_csv_folder(spark, data_dir, layout)
+    run_together(spark, *(partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()))
+    sizes = {name: read_table(spark, folder, name).agg(F.count("*").alias("n_rows")) for name in tables}
+    return stack(sizes, "table_name")
+
+
+@job
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, distinct values and characters of each column of the five core tables."""
+    return audits.table_profiles({name: read_table(spark, data_dir, name) for name in CSV_TABLES})
+
+
+@job
 def sales_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed sales rows with their item, category and shop names. All other rows go to `rejected_sales`."""
-    catalog = read_catalog(spark, data_dir)
-    tables = ("daily_sales", "item_catalog", "item_categories", "shops")
+    """Typed sales rows with their item, category and shop names. All other rows go to `rejected_sales`.
+
+    Fails if a table has other columns or types than declared, or if the catalog lists an id twice.
+    """
+    tables = ("daily_sales", *CATALOG_TABLES)
     run_together(spark, *(partial(check_stored_schema, spark, data_dir, name) for name in tables))
+    catalog = read_catalog(spark, data_dir)
     require_unique_ids(catalog)
-    folder = output_folder(spark, "sales_load", output_dir)
-    return with_quarantine(
-        spark, data_dir, folder, lambda: keep_listed(read_sales(spark, data_dir), catalog, NAME_COLUMNS)
-    )
+    quarantine_sales(spark, data_dir, output_folder(spark, "sales_load", output_dir))
+    return keep_listed(read_sales(spark, data_dir), catalog, NAME_COLUMNS)
 
 
+@job
 def forecast_pairs_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair to forecast, with its names, its category and an empty target column."""
     return describe_forecast_pairs(read_table(spark, data_dir, "forecast_pairs"), read_catalog(spark, data_dir))
 
 
+@job
 def sales_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The status and values of every exported line. Writes `accepted_sales` and `rejected_lines`."""
     folder = output_folder(spark, "sales_csv_ingest", output_dir)
-    lines = parse_export_lines(read_table(spark, data_dir, "sales_csv_lines"))
-    accepted = lines.where("status = 'ok'").select("line_id", "file_name", *SALES_COLUMNS)
-    rejected = lines.where("status = 'rejected'").select("line_id", "file_name", "line_text")
-    run_together(
-        spark, partial(store, accepted, f"{folder}/accepted_sales"), partial(store, rejected, f"{folder}/rejected_lines")
-    )
+    is_ok, is_rejected = F.col("status") == "ok", F.col("status") == "rejected"
+    parsed = parse_export_lines(read_table(spark, data_dir, "sales_csv_lines"))
+    lines = stage(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))), "parsed-lines")
+    outputs = {
+        "accepted_sales": lines.where(is_ok).select("line_id", "file_name", *SALES_COLUMNS),
+        "rejected_lines": lines.where(is_rejected).select("line_id", "file_name", "line_text"),
+    }
+    store_all(spark, outputs, folder)
     return lines.drop("line_text")
 
 
+@job
 def null_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Missing values per column of the joined sales and forecast pairs. `strict` fails on any in the sales."""
     raw, pairs = read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "forecast_pairs")
     audit = audits.joined_missing_values(raw, pairs, read_catalog(spark, data_dir))
     if strict:
         audit = checkpoint(audit)
-        audits.require_complete(audit.where("dataset = 'train'"), "the sales")
+        audits.require_complete(audit.where(F.col("dataset") == "train"), "the sales")
     return audit
 
 
+@job
 def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales rows break each assumption about dates, ids, cities and counts."""
     raw, city_coords = read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "city_coords")
     return audits.broken_assumptions(raw, read_catalog(spark, data_dir), city_coords)
 
 
+@job
+def rejected_sales_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shops the quarantined sales rows come from, and why they were set aside."""
+    return audits.rejections_by_shop(read_table(spark, data_dir, "daily_sales"), read_catalog(spark, data_dir))
+
+
+@job
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and time span of the sales history and of the pairs to forecast."""
     tables = ("daily_sales", "forecast_pairs", "item_catalog")
     return audits.dataset_extent(*(read_table(spark, data_dir, name) for name in tables))
 
 
+@job
 def shop_id_merge(
     spark: SparkSession, data_dir: str, mapping: Mapping[int, int] = TWICE_LISTED_SHOPS, output_dir: str | None = None
 ) -> DataFrame:
     """Write `daily_sales` and `forecast_pairs` with one id per shop, and account for the rows that moved."""
-    folder = output_folder(spark, "shop_id_merge", output_dir)
-    tables = {name: read_table(spark, data_dir, name) for name in ("daily_sales", "forecast_pairs")}
-    run_together(
-        spark, *(partial(store, merge_shops(rows, mapping), f"{folder}/{name}") for name, rows in tables.items())
-    )
-    return audits.shop_merge_account({"train": tables["daily_sales"], "test": tables["forecast_pairs"]}, mapping)
+    raw, pairs = read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "forecast_pairs")
+    merged = {"daily_sales": merge_shops(raw, mapping), "forecast_pairs": merge_shops(pairs, mapping)}
+    store_all(spark, merged, output_folder(spark, "shop_id_merge", output_dir))
+    return audits.shop_merge_account({"train": raw, "test": pairs}, mapping)

@@ -1,6 +1,22 @@
 """What the ingest jobs return, as DuckDB SQL."""
 
 from shelfcast.plans.inputs_sql import WITH_SALES, merged, real_date
+from shelfcast.sources.csv_folder import CSV_TABLES
+from shelfcast.sources.schemas import TABLE_COLUMNS
+
+
+def _column_profile(table: str, column: str, kind: str) -> str:
+    n_chars = f"coalesce(sum(length({column})), 0)" if kind == "string" else "NULL"
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows, count(*) - count({column}) AS n_null,
+           count(DISTINCT {column}) AS n_distinct, {n_chars}::BIGINT AS n_chars
+    FROM {table}
+    """
+
+
+SOURCE_COLUMN_PROFILE = " UNION ALL ".join(
+    _column_profile(table, column, kind) for table in CSV_TABLES for column, kind in TABLE_COLUMNS[table].items()
+)
 
 SALES_LOAD = f"""{WITH_SALES}
 SELECT sale_date, date_block_num, shop_id, item_id, item_price, units AS item_cnt_day,
@@ -74,6 +90,27 @@ counted AS (
 SELECT rule, n_rows, n_rows = 0 AS passed FROM (UNPIVOT counted ON COLUMNS(*) INTO NAME rule VALUE n_rows)
 """
 
+REJECTED_SALES_BY_SHOP = f"""{WITH_SALES}
+SELECT shop_id, reason, count(*) AS n_rows, min(date_block_num) AS first_month, max(date_block_num) AS last_month
+FROM (
+    SELECT shop_id, date_block_num, CASE
+        WHEN sale_date IS NULL OR date_block_num IS NULL OR shop_id IS NULL OR item_id IS NULL
+          OR item_price IS NULL OR item_cnt_day IS NULL THEN 'missing_value'
+        WHEN {real_date("sale_date")} IS NULL THEN 'bad_date'
+        WHEN NOT isfinite(item_price) OR try_cast(trunc(item_cnt_day) AS BIGINT) IS NULL THEN 'bad_number'
+        WHEN i.item_id IS NULL THEN 'unknown_item'
+        WHEN item_name IS NULL THEN 'unnamed_item'
+        WHEN c.item_category_id IS NULL THEN 'unknown_category'
+        WHEN item_category_name IS NULL THEN 'unnamed_category'
+        WHEN shop_id NOT IN (SELECT shop_id FROM shops) THEN 'unknown_shop'
+        WHEN shop_id NOT IN (SELECT shop_id FROM cities) THEN 'unnamed_shop'
+    END AS reason
+    FROM daily_sales LEFT JOIN item_catalog i USING (item_id) LEFT JOIN item_categories c USING (item_category_id)
+)
+WHERE reason IS NOT NULL
+GROUP BY 1, 2
+"""
+
 DATASET_PROFILE = f"""
 SELECT 'train' AS dataset, count(*) AS n_rows, count(DISTINCT shop_id) AS n_shops, count(DISTINCT item_id) AS n_items,
        count(DISTINCT item_category_id) AS n_categories, count(DISTINCT date_block_num) AS n_months,

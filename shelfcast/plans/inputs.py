@@ -1,7 +1,6 @@
 """The steps with which most jobs begin."""
 
 from collections.abc import Callable
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +10,6 @@ from shelfcast.operators.validation import rejected_sales, usable_sales
 from shelfcast.sources.tables import read_catalog, read_table
 from shelfcast.sources.versioned import store
 
-Result = TypeVar("Result")
-
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable daily sales, typed."""
@@ -23,7 +20,13 @@ def read_grid(spark: SparkSession, data_dir: str) -> MonthlyGrid:
     return build_grid(read_sales(spark, data_dir), read_catalog(spark, data_dir))
 
 
-def with_quarantine(spark: SparkSession, data_dir: str, folder: str, work: Callable[[], Result]) -> Result:
-    """Do `work` while the invalid and unmatched sales rows are stored in `rejected_sales`, with reasons."""
-    rejected = rejected_sales(read_table(spark, data_dir, "daily_sales"), read_catalog(spark, data_dir))
-    return run_together(spark, work, lambda: store(rejected, f"{folder}/rejected_sales"))[0]
+def quarantine_sales(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the invalid and unmatched sales rows in `rejected_sales`, unchanged and each with its reason."""
+    raw, catalog = read_table(spark, data_dir, "daily_sales"), read_catalog(spark, data_dir)
+    store(rejected_sales(raw, catalog), f"{folder}/rejected_sales")
+
+
+def with_quarantine(spark: SparkSession, data_dir: str, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of `build`, whose own Spark jobs run side by side with `quarantine_sales`."""
+    rows, _ = run_together(spark, build, lambda: quarantine_sales(spark, data_dir, folder))
+    return rows

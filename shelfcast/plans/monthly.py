@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.features.base import FeatureInputs, columns_after
 from shelfcast.features.monthly import (
+    LABEL,
     STANDARD_LAGS,
     MonthCategoryAverages,
     MonthLags,
@@ -14,81 +16,87 @@ from shelfcast.features.monthly import (
 )
 from shelfcast.features.store import FeatureStore, ServedTable, TableRequest
 from shelfcast.functions.dates import month_start
-from shelfcast.functions.frames import aggregate, stack
-from shelfcast.functions.numbers import REVENUE
+from shelfcast.functions.numbers import revenue
 from shelfcast.operators.calendar import month_calendar
-from shelfcast.operators.cleaning import clean_transactions
+from shelfcast.operators.cleaning import CLEAN_COLUMNS, ordinary_sales
 from shelfcast.operators.encoding import add_indicator_slots
-from shelfcast.operators.geography import coded_shop_cities, locate_shops, report_unknown_cities
+from shelfcast.operators.geography import CITY_COLUMNS, add_cities, report_unknown_cities, shop_cities, shop_places
 from shelfcast.operators.grid import GRID_MEASURES
 from shelfcast.operators.history import MONTH, add_lags, flag_first_shop_sales, flag_new_items
 from shelfcast.operators.peers import LEVEL_KEYS, add_peer_averages
+from shelfcast.operators.validation import keep_listed
+from shelfcast.plans import job
 from shelfcast.plans.inputs import read_grid, read_sales, with_quarantine
 from shelfcast.sources.csv_folder import export_csv
-from shelfcast.sources.schemas import DAY_KEY, MONTH_KEY
-from shelfcast.sources.staging import checkpoint, lookup_table
-from shelfcast.sources.tables import read_catalog, read_table, table_reader
-from shelfcast.sources.versioned import VersionedTable
+from shelfcast.sources.schemas import MONTH_KEY
+from shelfcast.sources.staging import checkpoint
+from shelfcast.sources.tables import read_catalog, read_table
 from shelfcast.sources.workspace import output_folder
 
 FEATURE_TABLE = "monthly_features"
 
 
+@job
 def monthly_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The single sales rows that count toward the monthly totals, with their revenue."""
+    """The single sales rows that count toward the monthly totals: no returns, extreme counts or price outliers."""
     folder = output_folder(spark, "monthly_clean", output_dir)
-    sales, catalog = read_sales(spark, data_dir), read_catalog(spark, data_dir)
-    return with_quarantine(spark, data_dir, folder, lambda: clean_transactions(sales, catalog)).selectExpr(
-        *DAY_KEY, "date_block_num", "item_category_id", "item_price", "item_cnt_day", f"{REVENUE} AS item_revenue_day"
-    )
+    catalog = read_catalog(spark, data_dir)
+    ordinary = with_quarantine(spark, data_dir, folder, lambda: ordinary_sales(read_sales(spark, data_dir), catalog))
+    return keep_listed(ordinary, catalog).select(*CLEAN_COLUMNS, revenue().alias("item_revenue_day"))
 
 
+@job
 def monthly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned monthly totals for every shop and item that were active in the same month, zeros included."""
-    return read_grid(spark, data_dir).rows.selectExpr(
-        *MONTH_KEY, f"{month_start('date_block_num')} AS month_start", "item_category_id", *GRID_MEASURES
-    )
+    first_day = month_start("date_block_num").alias("month_start")
+    return read_grid(spark, data_dir).rows.select(*MONTH_KEY, first_day, "item_category_id", *GRID_MEASURES)
 
 
+@job
 def month_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booked month's place in the year and its shares of business days and holidays."""
     return month_calendar(read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "holiday_dates"))
 
 
-def shop_city_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City, coordinates and region of every named shop that has sales rows, and the number of those rows."""
-    trading = checkpoint(aggregate(read_table(spark, data_dir, "daily_sales"), ["shop_id"], n_rows="count(1)"))
-    located = locate_shops(read_table(spark, data_dir, "shops"), trading, read_table(spark, data_dir, "city_coords"))
-    report_unknown_cities(located)
-    return located.join(trading, "shop_id")
+@job
+def shop_city_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """City, coordinates and region of every named shop that has sales rows, and the number of those rows.
+
+    Writes `cities_without_coordinates.json`.
+    """
+    places = shop_places(read_table(spark, data_dir, "shops"), read_table(spark, data_dir, "city_coords"))
+    report_unknown_cities(places, output_folder(spark, "shop_city_features", output_dir))
+    raw = read_table(spark, data_dir, "daily_sales")
+    trading = checkpoint(raw.groupBy("shop_id").agg(F.count("*").alias("n_rows")))
+    return add_cities(trading, places, trading).select("shop_id", *CITY_COLUMNS, "city_known", "n_rows")
 
 
+@job
 def grid_novelty_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each grid row, whether it is the item's first month in the chain and in that shop."""
     rows = read_grid(spark, data_dir).rows.select(*MONTH_KEY, "item_sales")
     return flag_first_shop_sales(flag_new_items(rows, MONTH), MONTH)
 
 
-def _grid_with_averages(spark: SparkSession, data_dir: str, averages: MonthCategoryAverages) -> DataFrame:
-    grid = read_grid(spark, data_dir)
-    cities = coded_shop_cities(read_table(spark, data_dir, "shops"), grid.trading)
-    return add_peer_averages(grid.rows.join(lookup_table(cities), "shop_id"), MONTH, averages.averages)
-
-
+@job
 def grid_category_averages(spark: SparkSession, data_dir: str, levels: Sequence[str] = tuple(LEVEL_KEYS)) -> DataFrame:
     """For each grid row, its category's mean sales and price that month in the chain, the city and the shop."""
     averages = MonthCategoryAverages(levels)
-    return _grid_with_averages(spark, data_dir, averages).selectExpr(*MONTH_KEY, "item_category_id", *averages.adds)
+    return _grid_with_averages(spark, data_dir, averages).select(*MONTH_KEY, "item_category_id", *averages.adds)
 
 
+@job
 def grid_lag_features(spark: SparkSession, data_dir: str, lags: Mapping[str, Mapping] = STANDARD_LAGS) -> DataFrame:
-    """For each grid row, earlier months' sales, revenue and category averages; `lags` as in `MonthLags`."""
+    """For each grid row, earlier months' sales, revenue and category averages.
+
+    `lags` maps each column to {"lags": [months, ...], "fill_value": number}.
+    """
     averages, lagged = MonthCategoryAverages(), MonthLags(**lags)
     columns_after([*GRID_MEASURES, *averages.adds], [lagged])
-    rows = _grid_with_averages(spark, data_dir, averages)
-    return add_lags(rows, MONTH, lagged.lags).selectExpr(*MONTH_KEY, *lagged.adds)
+    return add_lags(_grid_with_averages(spark, data_dir, averages), MONTH, lagged.lags).select(*MONTH_KEY, *lagged.adds)
 
 
+@job
 def grid_sparse_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each grid row, the positions of its item, category and shop in one long indicator vector."""
     slots = {"item_id": "item_slot", "item_category_id": "category_slot", "shop_id": "shop_slot"}
@@ -96,23 +104,7 @@ def grid_sparse_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_indicator_slots(rows, slots).drop("item_category_id")
 
 
-def serve_monthly_table(
-    spark: SparkSession, data_dir: str, config: MonthlyTableConfig, folder: str, rebuild: bool = False
-) -> ServedTable:
-    """The configured table from the store in `folder`. The source tables are opened only to build it."""
-
-    def build() -> DataFrame:
-        grid = read_grid(spark, data_dir)
-        return build_monthly_table(grid.rows, config, FeatureInputs(MONTH, grid.trading, table_reader(spark, data_dir)))
-
-    scope = {"source": str(data_dir), "first_month": config.first_month}
-    return FeatureStore(spark, f"{folder}/{FEATURE_TABLE}").serve(
-        TableRequest(config.features, scope, config.plain_columns, config.encoded_columns),
-        lambda: with_quarantine(spark, data_dir, folder, build),
-        rebuild,
-    )
-
-
+@job
 def monthly_feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -129,30 +121,37 @@ def monthly_feature_table(
     return table
 
 
-def feature_cache_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the feature store on the cluster's file system, in a folder of its own.
+@job
+def prepare_monthly_features(
+    spark: SparkSession, data_dir: str, config: MonthlyTableConfig = MonthlyTableConfig(), output_dir: str | None = None
+) -> DataFrame:
+    """Make sure that the store can serve a configuration; say whether its table was built or reused, and its size."""
+    served = serve_monthly_table(spark, data_dir, config, output_folder(spark, "prepare_monthly_features", output_dir))
+    return served.rows.agg(
+        F.lit("reused" if served.reused else "built").alias("outcome"),
+        F.count("*").alias("n_rows"),
+        F.zeroifnull(F.sum(LABEL)).alias("total_item_sales"),
+    )
+
 
-    Five requests are served in turn: the standard table, a subset of it, other lags, those again,
-    and those once more after the manifest was cut short. Returns how each was served.
-    """
-    folder = output_folder(spark, "feature_cache_reuse")
-    standard = MonthlyTableConfig()
-    short_lags = standard.with_feature(MonthLags(item_sales={"lags": [1, 2]}))
-    served = [
-        serve_monthly_table(spark, data_dir, config, folder)
-        for config in (standard, standard.without("time"), short_lags, short_lags)
-    ]
-    table = VersionedTable(spark, f"{folder}/{FEATURE_TABLE}")
-    table.folder.write_text(table.manifest_file(), '{"schema": ')
-    served.append(serve_monthly_table(spark, data_dir, short_lags, folder))
-    return stack(
-        aggregate(
-            answer.rows,
-            [],
-            request_no=str(request_no),
-            outcome="'reused'" if answer.reused else "'built'",
-            n_rows="count(1)",
-            total_item_sales="coalesce(sum(item_sales), 0)",
-        )
-        for request_no, answer in enumerate(served, start=1)
+def serve_monthly_table(
+    spark: SparkSession, data_dir: str, config: MonthlyTableConfig, folder: str, rebuild: bool = False
+) -> ServedTable:
+    """The configured table from the store in `folder`. The source tables are opened only to build it."""
+
+    def build() -> DataFrame:
+        grid = read_grid(spark, data_dir)
+        return build_monthly_table(grid.rows, config, FeatureInputs(MONTH, grid.trading, data_dir, folder))
+
+    scope = {"source": str(data_dir), "first_month": config.first_month}
+    return FeatureStore(spark, f"{folder}/{FEATURE_TABLE}").serve(
+        TableRequest(config.features, scope, config.plain_columns, config.encoded_columns),
+        lambda: with_quarantine(spark, data_dir, folder, build),
+        rebuild,
     )
+
+
+def _grid_with_averages(spark: SparkSession, data_dir: str, averages: MonthCategoryAverages) -> DataFrame:
+    grid = read_grid(spark, data_dir)
+    rows = add_cities(grid.rows, shop_cities(read_table(spark, data_dir, "shops")), grid.trading)
+    return add_peer_averages(rows, MONTH, averages.averages)

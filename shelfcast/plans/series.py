@@ -16,79 +16,111 @@ from shelfcast.operators.correlograms import (
 from shelfcast.operators.decomposition import Seasonality
 from shelfcast.operators.smoothing import SPANS
 from shelfcast.operators.validation import merge_shops
+from shelfcast.plans import job
 from shelfcast.plans.inputs import read_sales
-from shelfcast.reports import rhythms
-from shelfcast.reports.rhythms import SHOP_KEY
-from shelfcast.sources.schemas import PAIR_KEY
+from shelfcast.reports import rhythms, trade
+from shelfcast.sources.schemas import PAIR_KEY, SHOP_KEY
 from shelfcast.sources.staging import checkpoint_counted
 from shelfcast.sources.versioned import store
 from shelfcast.sources.workspace import output_folder
 
 
-def _read_series(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
-    return daily_series(merge_shops(read_sales(spark, data_dir)), keys)
-
-
-def _curves(spark: SparkSession, data_dir: str, keys: Sequence[str], name: str, kind: Correlogram) -> DataFrame:
-    curves = correlograms(_read_series(spark, data_dir, keys), keys, {name: kind})
-    return curves.selectExpr(*keys, "lag_days", "n_days", f"correlation AS {name}", "band")
+@job
+def shop_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's units and revenue on each of its trading days: the series that the shop jobs analyse."""
+    return trade.shop_days(read_sales(spark, data_dir))
 
 
+@job
 def shop_acf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole autocorrelation curve of each shop's daily units."""
+    """The whole autocorrelation curve of each shop's daily units, with its 95% band."""
     return _curves(spark, data_dir, SHOP_KEY, "acf", FULL_ACF)
 
 
+@job
 def shop_pacf_yule_walker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Yule-Walker partial autocorrelation of each shop's daily units."""
+    """The Yule-Walker partial autocorrelation of each shop's daily units, for whole months of lags."""
     return _curves(spark, data_dir, SHOP_KEY, "pacf", WHOLE_MONTHS_PACF)
 
 
+@job
 def shop_pacf_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regression partial autocorrelation of each shop's daily units."""
+    """The regression partial autocorrelation of each shop's daily units, up to half the series."""
     return _curves(spark, data_dir, SHOP_KEY, "pacf", REGRESSION_PACF)
 
 
+@job
 def pair_acf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autocorrelation of each shop and item that has 30 selling days or more."""
     return _curves(spark, data_dir, PAIR_KEY, "acf", WHOLE_MONTHS_ACF)
 
 
+@job
 def pair_pacf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partial autocorrelation of each shop and item that has 60 selling days or more."""
     return _curves(spark, data_dir, PAIR_KEY, "pacf", WHOLE_MONTHS_PACF)
 
 
+@job
 def shop_top_lags(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The lags that matter most for each shop."""
+    """The autocorrelation and partial autocorrelation lags that matter most for each shop."""
     return rhythms.shop_lags(read_sales(spark, data_dir), count)
 
 
+@job
+def shop_significant_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lags of each shop that lie outside their 95% band. The top lags, by contrast, favour wide bands."""
+    return rhythms.significant_shop_lags(read_sales(spark, data_dir))
+
+
+@job
 def pair_top_lags(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The lags that matter most for each shop and item."""
     return rhythms.pair_lags(read_sales(spark, data_dir), count)
 
 
-def lag_consensus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The share of shops for which each lag is among the strongest. Each shop's own go to `shop_lags`."""
+@job
+def lag_consensus(
+    spark: SparkSession, data_dir: str, count: int = 12, lags_below: int = 600, output_dir: str | None = None
+) -> DataFrame:
+    """The share of shops for which each lag is among the `count` strongest. Each shop's own go to `shop_lags`."""
     folder = output_folder(spark, "lag_consensus", output_dir)
     series, n_series = checkpoint_counted(_read_series(spark, data_dir, SHOP_KEY))
-    return rhythms.shared_lags(store(rhythms.candidate_lags(series), f"{folder}/shop_lags").read(), n_series)
+    candidates = store(rhythms.candidate_lags(series, count), f"{folder}/shop_lags").read()
+    return rhythms.shared_lags(candidates, n_series, lags_below)
 
 
+@job
 def shop_moving_averages(spark: SparkSession, data_dir: str, spans: Sequence[int] = SPANS) -> DataFrame:
     """Exponentially weighted means and deviations of each shop's units and revenue, day by day."""
     return rhythms.shop_levels(read_sales(spark, data_dir), spans)
 
 
+@job
 def shop_stl(spark: SparkSession, data_dir: str, period: int = 4, seasonal_window: int = 7) -> DataFrame:
-    """Trend, season and remainder of each shop's monthly units."""
+    """Trend, season and remainder of each shop's monthly units. The last month may be incomplete and is left out."""
     return rhythms.shop_seasons(read_sales(spark, data_dir), Seasonality(period, seasonal_window))
 
 
+@job
+def shop_season_strength(spark: SparkSession, data_dir: str, periods: Sequence[int] = (2, 4, 12)) -> DataFrame:
+    """How well cycles of different lengths explain each shop's monthly units, to choose the period by."""
+    return rhythms.season_strengths(read_sales(spark, data_dir), periods)
+
+
+@job
 def pair_stl_robust(spark: SparkSession, data_dir: str, period: int = 4, seasonal_window: int = 7) -> DataFrame:
     """Trend, season and remainder of each shop and item's monthly units, with spikes left in the remainder.
 
     Pairs with less than two periods of history get their median as the trend, and no season.
     """
     return rhythms.pair_seasons(read_sales(spark, data_dir), Seasonality(period, seasonal_window, robust=True))
+
+
+def _read_series(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
+    return daily_series(merge_shops(read_sales(spark, data_dir)), keys)
+
+
+def _curves(spark: SparkSession, data_dir: str, keys: Sequence[str], name: str, kind: Correlogram) -> DataFrame:
+    curves = correlograms(_read_series(spark, data_dir, keys), keys, {name: kind})
+    return curves.drop("method").withColumnRenamed("correlation", name)

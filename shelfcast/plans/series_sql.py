@@ -2,6 +2,10 @@
 
 from shelfcast.plans.inputs_sql import WITH_SALES
 
+SHOP_DAILY_SERIES = f"""{WITH_SALES}
+SELECT shop_id, sale_date, sum(units)::BIGINT AS units, sum(item_price * units) AS revenue FROM merged GROUP BY ALL
+"""
+
 
 def _autocorrelation(keys: str, min_days: int, max_lag: str) -> str:
     return f"""{WITH_SALES},

@@ -17,7 +17,9 @@ FROM splits
 """
 
 SCALER_ROUND_TRIP = f"""{_WITH_SPLITS},
-long AS (UNPIVOT (SELECT split, {_EACH_FEATURE}::DOUBLE FROM splits) ON COLUMNS(* EXCLUDE split) INTO NAME feature VALUE x),
+long AS (
+    UNPIVOT (SELECT split, {_EACH_FEATURE}::DOUBLE FROM splits) ON COLUMNS(* EXCLUDE split) INTO NAME feature VALUE x
+),
 ranges AS (SELECT feature, min(x) AS train_min, max(x) AS train_max FROM long WHERE split = 'train' GROUP BY 1)
 SELECT split, feature, train_min, train_max, min(x) AS restored_min, max(x) AS restored_max, avg(x) AS restored_mean,
        count(*) FILTER (x < train_min - 1e-6 OR x > train_max + 1e-6) AS n_outside

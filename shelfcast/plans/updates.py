@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
+from shelfcast.functions.dates import month_number
 from shelfcast.operators import corrections
 from shelfcast.operators.history import (
     MONTH,
@@ -15,6 +17,7 @@ from shelfcast.operators.history import (
     flag_new_items,
 )
 from shelfcast.operators.validation import rejected_sales, usable_sales
+from shelfcast.plans import job
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.sources.schemas import MONTH_KEY, PAIR_KEY
 from shelfcast.sources.staging import lookup_table, stage
@@ -23,10 +26,57 @@ from shelfcast.sources.versioned import VersionedTable, store
 from shelfcast.sources.workspace import output_folder
 
 
+@job
+def daily_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge late reports and corrections into the stored table `days`, and return that table."""
+    folder = output_folder(spark, "daily_sales_upsert", output_dir)
+    days = open_days(spark, data_dir, folder)
+    merge_feed(days, read_table(spark, data_dir, "sales_feed"), folder)
+    return days.read().drop("received_at")
+
+
+@job
+def monthly_sales_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry the feed through `days` into `monthly_totals`, and list the totals whose units moved."""
+    folder = output_folder(spark, "monthly_sales_refresh", output_dir)
+    feed = read_table(spark, data_dir, "sales_feed")
+    days = open_days(spark, data_dir, folder)
+    totals = VersionedTable(spark, f"{folder}/monthly_totals", F.col(MONTH))
+
+    steps = [partial(merge_feed, days, feed, folder)]
+    if not totals.exists():
+        steps.append(partial(totals.write, corrections.monthly_totals(days.read())))
+    run_together(spark, *steps)
+    return refresh_totals(totals, days.read(), usable_sales(feed)).where(~F.equal_null("old_units", "new_units"))
+
+
+@job
+def grid_month_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, attempts: int = 2
+) -> DataFrame:
+    """Append the grid's latest month to `grid_history`, and return that month as stored.
+
+    A history that does not exist yet is first filled with the earlier months. Each further attempt
+    replaces the month, as a rerun after a crash does; one is enough in routine use.
+    """
+    folder = output_folder(spark, "grid_month_append", output_dir)
+    grid = read_grid(spark, data_dir)
+    (latest,) = grid.trading.agg(F.zeroifnull(F.max(MONTH))).first()
+    history = VersionedTable(spark, f"{folder}/grid_history", F.col(MONTH))
+    if not history.exists():
+        history.write(add_history_features(grid.rows.where(F.col(MONTH) < latest)))
+    for _ in range(attempts):
+        append_month(history, grid.rows, latest)
+    return history.read([latest])
+
+
 def open_days(spark: SparkSession, data_dir: str, folder: str) -> VersionedTable:
-    """The stored table of days, started from the daily sales if it does not exist yet."""
-    days = VersionedTable(spark, f"{folder}/days", corrections.MONTH_OF_SALE)
-    if days.manifest() is None:
+    """The stored table of days, started from the daily sales if it does not exist yet.
+
+    A correction may rebook a day to another month but cannot change its date, so the date divides the table.
+    """
+    days = VersionedTable(spark, f"{folder}/days", month_number("sale_date"))
+    if not days.exists():
         days.write(corrections.starting_days(read_sales(spark, data_dir)))
     return days
 
@@ -37,20 +87,11 @@ def merge_feed(days: VersionedTable, feed: DataFrame, folder: str) -> None:
     def merge() -> None:
         records = usable_sales(feed)
         months = days.partitions_of(records)
-        merged = corrections.apply_corrections(days.read(months), corrections.latest_records(records))
-        days.replace_partitions(merged, months)
+        days.replace_partitions(corrections.apply_corrections(days.read(months), records), months)
 
     run_together(days.spark, merge, partial(store, rejected_sales(feed), f"{folder}/rejected_records"))
 
 
-def daily_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge late reports and corrections into the stored table `days`, and return that table."""
-    folder = output_folder(spark, "daily_sales_upsert", output_dir)
-    days = open_days(spark, data_dir, folder)
-    merge_feed(days, read_table(spark, data_dir, "sales_feed"), folder)
-    return days.read().drop("received_at")
-
-
 def refresh_totals(totals: VersionedTable, days: DataFrame, corrected: DataFrame) -> DataFrame:
     """Bring the stored totals of the `corrected` shop and item pairs in line with `days`; return the changes.
 
@@ -64,24 +105,12 @@ def refresh_totals(totals: VersionedTable, days: DataFrame, corrected: DataFrame
     return changes
 
 
-def monthly_sales_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry the feed through `days` into `monthly_totals`, and list the totals whose units moved."""
-    folder = output_folder(spark, "monthly_sales_refresh", output_dir)
-    feed = read_table(spark, data_dir, "sales_feed")
-    days = open_days(spark, data_dir, folder)
-    totals = VersionedTable(spark, f"{folder}/monthly_totals", "date_block_num")
-
-    steps = [partial(merge_feed, days, feed, folder)]
-    if totals.manifest() is None:
-        steps.append(partial(totals.write, corrections.monthly_totals(days.read())))
-    run_together(spark, *steps)
-    return refresh_totals(totals, days.read(), usable_sales(feed)).where("old_units IS DISTINCT FROM new_units")
-
-
 def add_history_features(grid: DataFrame) -> DataFrame:
     """The grid's sales with their three lags and both first-appearance flags."""
-    lagged = add_lags(grid.select(*MONTH_KEY, "item_sales"), MONTH, SALES_LAGS)
-    return flag_first_shop_sales(flag_new_items(lagged, MONTH), MONTH)
+    flagged = flag_first_shop_sales(flag_new_items(grid.select(*MONTH_KEY, "item_sales"), MONTH), MONTH)
+    return add_lags(flagged, MONTH, SALES_LAGS).select(
+        *MONTH_KEY, "item_sales", *(lag.name for lag in SALES_LAGS), "is_new_item", "is_first_shop_transaction"
+    )
 
 
 def append_month(history: VersionedTable, grid: DataFrame, month: int) -> None:
@@ -89,27 +118,8 @@ def append_month(history: VersionedTable, grid: DataFrame, month: int) -> None:
 
     Of the past, only the rows within reach of the lags and each pair's first row are needed.
     """
-    past = history.read().where(
-        f"date_block_num < {month} AND (date_block_num >= {month - WARM_UP_MONTHS} OR is_first_shop_transaction = 1)"
-    )
-    is_new_month = f"date_block_num = {month}"
-    columns = (*MONTH_KEY, "item_sales")
-    context = past.select(*columns).unionByName(grid.where(is_new_month).select(*columns))
-    history.replace_partitions(add_history_features(context.repartition("item_id")).where(is_new_month), [month])
-
-
-def grid_month_append(spark: SparkSession, data_dir: str, output_dir: str | None = None, attempts: int = 2) -> DataFrame:
-    """Append the grid's latest month to `grid_history`, and return that month as stored.
-
-    A history that does not exist yet is first filled with the earlier months. Each further attempt
-    replaces the month, as a rerun after a crash does; one is enough in routine use.
-    """
-    folder = output_folder(spark, "grid_month_append", output_dir)
-    grid = read_grid(spark, data_dir)
-    latest = grid.trading.selectExpr("coalesce(max(date_block_num), 0)").first()[0]
-    history = VersionedTable(spark, f"{folder}/grid_history", "date_block_num")
-    if history.manifest() is None:
-        history.write(add_history_features(grid.rows.where(f"date_block_num < {latest}")))
-    for _ in range(attempts):
-        append_month(history, grid.rows, latest)
-    return history.read([latest])
+    within_reach = F.col(MONTH) >= month - WARM_UP_MONTHS
+    past = history.read().where((F.col(MONTH) < month) & (within_reach | (F.col("is_first_shop_transaction") == 1)))
+    is_new_month = F.col(MONTH) == month
+    context = past.unionByName(grid.where(is_new_month), allowMissingColumns=True)
+    history.replace_partitions(add_history_features(context).where(is_new_month), [month])

@@ -2,131 +2,151 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.errors import DataError
 from shelfcast.functions.dates import month_number
-from shelfcast.functions.frames import aggregate, as_rows, derive, stack, summarise
+from shelfcast.functions.frames import stack
 from shelfcast.functions.numbers import is_finite
 from shelfcast.functions.shops import TWICE_LISTED_SHOPS
-from shelfcast.operators.geography import shop_cities
+from shelfcast.operators.geography import shop_places
 from shelfcast.operators.validation import (
     attach_names,
     describe_forecast_pairs,
     look_up_catalog,
     merge_shops,
+    rejected_sales,
     with_parsed_day,
 )
 from shelfcast.sources.tables import Catalog
 
-INTEGRITY_RULES = {
-    "bad_date": "sale_date IS NOT NULL AND parsed_day IS NULL",
-    "block_mismatch": f"date_block_num <> {month_number('parsed_day')}",
-    "unknown_item": "item_id IS NOT NULL AND item_listed IS NULL",
-    "unknown_category": "item_listed AND category_listed IS NULL",
-    "unknown_shop": "shop_id IS NOT NULL AND shop_listed IS NULL",
-    "unknown_city": "shop_listed AND city_listed IS NULL",
-    "fractional_count": f"{is_finite('item_cnt_day')} AND item_cnt_day <> rint(item_cnt_day)",
-}
-
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """Per column of any table, how many values are null or NaN; `passed` if none is."""
-    counts = {
-        f"missing_{no}": f"count_if(`{name}` IS NULL{f' OR isnan(`{name}`)' if kind in ('double', 'float') else ''})"
-        for no, (name, kind) in enumerate(rows.dtypes)
-    }
-    per_column = as_rows({"column_name": repr(name), "n_missing": count} for name, count in zip(rows.columns, counts))
+
+    def n_missing(name: str, kind: str) -> Column:
+        return F.count_if(F.isnull(name) | F.isnan(name) if kind in ("double", "float") else F.isnull(name)).alias(name)
+
     return (
-        aggregate(rows, [], n_rows="count(1)", **counts)
-        .selectExpr("n_rows", per_column)
-        .selectExpr("column_name", "n_rows", "n_missing", "n_missing = 0 AS passed")
+        rows.agg(F.count("*").alias("n_rows"), *(n_missing(name, kind) for name, kind in rows.dtypes))
+        .unpivot("n_rows", rows.columns, "column_name", "n_missing")
+        .select("column_name", "n_rows", "n_missing", (F.col("n_missing") == 0).alias("passed"))
     )
 
 
 def joined_missing_values(raw: DataFrame, pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """`missing_values` of the sales ('train') and the forecast pairs ('test'), both with their names."""
-    datasets = {"train": attach_names(raw, catalog), "test": describe_forecast_pairs(pairs, catalog)}
-    return stack(missing_values(rows).selectExpr(f"'{name}' AS dataset", "*") for name, rows in datasets.items())
+    train, test = attach_names(raw, catalog), describe_forecast_pairs(pairs, catalog)
+    return stack({"train": missing_values(train), "test": missing_values(test)}, "dataset")
 
 
 def require_complete(audit: DataFrame, what: str) -> None:
     """Fail if `missing_values` found any."""
-    failed = dict(audit.where("NOT passed").select("column_name", "n_missing").collect())
-    if failed:
+    if failed := dict(audit.where(~F.col("passed")).select("column_name", "n_missing").collect()):
         raise DataError(f"Missing values in {what}: {failed}")
 
 
 def broken_assumptions(raw: DataFrame, catalog: Catalog, city_coords: DataFrame) -> DataFrame:
-    """How many sales rows break each of the `INTEGRITY_RULES`. A row may break several."""
-    mapped_shops = shop_cities(catalog.shops).join(city_coords, "city_name", "left_semi")
-    rows = look_up_catalog(with_parsed_day(raw), catalog).join(
-        mapped_shops.selectExpr("shop_id", "true AS city_listed"), "shop_id", "left"
+    """How many sales rows break each rule about dates, ids, cities and counts. A row may break several."""
+    on_the_map = shop_places(catalog.shops, city_coords).where("city_known").select("shop_id", "city_known")
+    rows = look_up_catalog(with_parsed_day(raw), catalog).join(on_the_map, "shop_id", "left")
+    rules = {
+        "bad_date": F.isnotnull("sale_date") & F.isnull("parsed_day"),
+        "block_mismatch": F.col("date_block_num") != month_number("parsed_day"),
+        "unknown_item": F.isnotnull("item_id") & F.isnull("item_named"),
+        "unknown_category": F.isnotnull("item_named") & F.isnull("category_named"),
+        "unknown_shop": F.isnotnull("shop_id") & F.isnull("shop_named"),
+        "unknown_city": F.isnotnull("shop_named") & F.isnull("city_known"),
+        "fractional_count": is_finite("item_cnt_day") & (F.col("item_cnt_day") != F.rint("item_cnt_day")),
+    }
+    return (
+        rows.agg(*(F.count_if(broken).alias(rule) for rule, broken in rules.items()))
+        .unpivot([], list(rules), "rule", "n_rows")
+        .withColumn("passed", F.col("n_rows") == 0)
     )
-    counts = aggregate(rows, [], **{rule: f"count_if({broken})" for rule, broken in INTEGRITY_RULES.items()})
-    per_rule = counts.selectExpr(as_rows({"rule": repr(rule), "n_rows": rule} for rule in INTEGRITY_RULES))
-    return derive(per_rule, passed="n_rows = 0")
 
 
-def dataset_extent(raw: DataFrame, pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Rows, distinct ids and time span of the sales ('train') and the forecast pairs ('test')."""
-
-    def extent(name: str, rows: DataFrame, n_months: str) -> DataFrame:
-        # One pass leaves a row per item and a row per shop and month; only those are counted distinctly.
-        margins = rows.groupingSets([["item_id"], ["shop_id", "date_block_num"]], "item_id", "shop_id", "date_block_num")
-        return aggregate(
-            summarise(margins, n_rows="IF(grouping(item_id) = 1, count(1), 0)", first="min(day)", last="max(day)")
-            .join(items, "item_id", "left"),
-            [],
-            dataset=repr(name),
-            n_rows="coalesce(sum(n_rows), 0)",
-            n_shops="count(DISTINCT shop_id)",
-            n_items="count(item_id)",
-            n_categories="count(DISTINCT item_category_id)",
-            n_months=n_months,
-            first_date="min(first)",
-            last_date="max(last)",
+def rejections_by_shop(raw: DataFrame, catalog: Catalog) -> DataFrame:
+    """How many of each shop's rows are set aside for each reason, and over which booking months."""
+    return (
+        rejected_sales(raw, catalog)
+        .groupBy("shop_id", "reason")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("date_block_num").alias("first_month"),
+            F.max("date_block_num").alias("last_month"),
         )
+    )
+
 
-    train = extent("train", derive(with_parsed_day(raw), day="parsed_day"), "count(DISTINCT date_block_num)")
-    return train.unionByName(extent("test", derive(pairs, date_block_num="0", day="date(NULL)"), "bigint(NULL)"))
+def dataset_extent(raw: DataFrame, pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows, distinct ids and time span of the sales ('train') and the forecast pairs ('test')."""
+    undated = pairs.withColumns({"sale_date": F.lit(None).cast("string"), "date_block_num": F.lit(None).cast("int")})
+    test = _extent(undated, items).withColumn("n_months", F.lit(None).cast("bigint"))
+    return stack({"train": _extent(raw, items), "test": test}, "dataset")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column of any table: nulls, distinct values and, for text, the total number of characters."""
-    figures, records = {}, []
-    for no, (name, kind) in enumerate(rows.dtypes):
-        own = {
-            "n_null": f"count_if(`{name}` IS NULL)",
-            "n_distinct": f"count(DISTINCT `{name}`)",
-            "n_chars": f"coalesce(sum(char_length(`{name}`)), 0)" if kind == "string" else "bigint(NULL)",
-        }
-        figures |= {f"{figure}_{no}": sql for figure, sql in own.items()}
-        records.append({"column_name": repr(name), "n_rows": "n_rows"} | {figure: f"{figure}_{no}" for figure in own})
-    return aggregate(rows, [], n_rows="count(1)", **figures).selectExpr(as_rows(records))
+
+    def figures(name: str, kind: str) -> Column:
+        n_chars = F.zeroifnull(F.sum(F.char_length(name))) if kind == "string" else F.lit(None).cast("bigint")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(name)).alias("n_null"),
+            F.count_distinct(name).alias("n_distinct"),
+            n_chars.alias("n_chars"),
+        )
+
+    per_column = F.array(*(figures(name, kind) for name, kind in rows.dtypes))
+    return rows.agg(per_column.alias("per_column")).select(F.inline("per_column"))
 
 
 def table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`column_profile` of several tables, to compare a copy of them with the original."""
-    return stack(column_profile(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items())
+    return stack({name: column_profile(rows) for name, rows in tables.items()}, "table_name")
 
 
 def shop_merge_account(datasets: Mapping[str, DataFrame], mapping: Mapping[int, int] = TWICE_LISTED_SHOPS) -> DataFrame:
     """Per dataset and shop after `merge_shops`: the ids it came from and how many rows moved."""
-    rows = stack(
-        dataset.selectExpr(f"'{name}' AS dataset", "shop_id", "shop_id AS source_id", "item_id")
-        for name, dataset in datasets.items()
+    listings = (
+        stack({name: rows.select("shop_id", "item_id") for name, rows in datasets.items()}, "dataset")
+        .where(F.isnotnull("shop_id"))
+        .groupBy("dataset", "shop_id", "item_id")
+        .count()
+        .withColumn("source_id", F.col("shop_id"))
+    )
+    moved = F.when(F.col("source_id") != F.col("shop_id"), F.col("count")).otherwise(0)
+    return (
+        merge_shops(listings, mapping)
+        .groupBy("dataset", "shop_id")
+        .agg(
+            F.sort_array(F.collect_set("source_id")).alias("source_ids"),
+            F.sum("count").alias("n_rows"),
+            F.sum(moved).alias("moved_rows"),
+            F.count_distinct("item_id").alias("n_items"),
+        )
     )
-    per_item = aggregate(
-        merge_shops(rows.where("shop_id IS NOT NULL"), mapping),
-        ["dataset", "shop_id", "source_id", "item_id"],
-        n_rows="count(1)",
+
+
+def _extent(raw: DataFrame, items: DataFrame) -> DataFrame:
+    # One pass leaves a row per item and a row per shop and day; only those are parsed and counted distinctly.
+    shop_day = ["shop_id", "date_block_num", "sale_date"]
+    margins = raw.groupingSets([["item_id"], shop_day], "item_id", *shop_day).agg(
+        (F.grouping("item_id") * F.count("*")).alias("shop_day_rows")
     )
-    return aggregate(
-        per_item,
-        ["dataset", "shop_id"],
-        source_ids="sort_array(collect_list(DISTINCT source_id))",
-        n_rows="sum(n_rows)",
-        moved_rows="sum(IF(source_id = shop_id, 0, n_rows))",
-        n_items="count(DISTINCT item_id)",
+    return (
+        with_parsed_day(margins)
+        .join(items, "item_id", "left")
+        .agg(
+            F.zeroifnull(F.sum("shop_day_rows")).alias("n_rows"),
+            F.count_distinct("shop_id").alias("n_shops"),
+            F.count("item_id").alias("n_items"),
+            F.count_distinct("item_category_id").alias("n_categories"),
+            F.count_distinct("date_block_num").alias("n_months"),
+            F.min("parsed_day").alias("first_date"),
+            F.max("parsed_day").alias("last_date"),
+        )
     )

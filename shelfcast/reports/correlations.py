@@ -1,8 +1,8 @@
 """Whether price, units and revenue move together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate
 from shelfcast.functions.numbers import correlation
 from shelfcast.operators.validation import merge_shops
 from shelfcast.reports.trade import shop_days
@@ -14,17 +14,24 @@ _NOISE = 1e-6
 
 def units_revenue_by_shop(sales: DataFrame) -> DataFrame:
     """Per shop, the correlation between daily units and daily revenue."""
-    return aggregate(
-        shop_days(sales), ["shop_id"], n_days="count(1)", correlation=correlation("units", "revenue", _NOISE)
+    return (
+        shop_days(sales)
+        .groupBy("shop_id")
+        .agg(F.count("*").alias("n_days"), correlation("units", "revenue", _NOISE).alias("correlation"))
     )
 
 
 def price_units_by_pair(sales: DataFrame) -> DataFrame:
     """Per shop and item, the correlation between a day's mean price and mean units."""
-    days = aggregate(merge_shops(sales), DAY_KEY, price="avg(item_price)", units="avg(item_cnt_day)")
-    return aggregate(days, PAIR_KEY, n_days="count(1)", correlation=correlation("price", "units", _NOISE))
+    return (
+        merge_shops(sales)
+        .groupBy(*DAY_KEY)
+        .agg(F.avg("item_price").alias("price"), F.avg("item_cnt_day").alias("units"))
+        .groupBy(*PAIR_KEY)
+        .agg(F.count("*").alias("n_days"), correlation("price", "units", _NOISE).alias("correlation"))
+    )
 
 
 def price_units_overall(sales: DataFrame) -> DataFrame:
     """The correlation between price and units over all single rows."""
-    return aggregate(sales, [], n_rows="count(1)", correlation=correlation("item_price", "double(item_cnt_day)"))
+    return sales.agg(F.count("*").alias("n_rows"), correlation("item_price", "item_cnt_day").alias("correlation"))

@@ -1,100 +1,108 @@
 """How prices and quantities are distributed. All quantiles here are exact."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from shelfcast.functions.frames import aggregate, as_rows, derive
-from shelfcast.functions.numbers import is_finite, literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.functions.frames import local_frame
+from shelfcast.functions.numbers import is_finite
 from shelfcast.operators.cleaning import DAILY_LIMITS, within_fences, within_limits
-from shelfcast.operators.quantiles import FENCE_HIGH, FENCE_LOW, by_measure, distribution, five_numbers
+from shelfcast.operators.quantiles import by_measure, distribution, fences, five_numbers, quantile
 from shelfcast.operators.validation import merge_shops
-from shelfcast.sources.schemas import MONTH_KEY
+from shelfcast.reports.trade import monthly_cells
 from shelfcast.sources.staging import checkpoint, lookup_table, stage
 
 
-def describe(rows: DataFrame, columns: tuple[str, ...] = ("item_price", "item_cnt_day")) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles of each column's finite values."""
-    finite = derive(rows, **{name: f"IF({is_finite(name)}, {name}, NULL)" for name in columns})
-    moments = aggregate(
-        finite,
-        [],
-        **{name: f"struct(count({name}) AS n, avg({name}) AS mean, stddev_samp({name}) AS std)" for name in columns},
-    ).selectExpr(as_rows({"measure_name": repr(name), "moments": name} for name in columns))
-    values = distribution(by_measure(finite, columns).where("value IS NOT NULL"), ["measure_name"])
-    return moments.join(five_numbers(values, ["measure_name"]), "measure_name", "left").selectExpr(
-        "measure_name AS column_name",
-        "moments.n AS n_values",
-        "moments.mean AS mean_value",
-        "moments.std AS std_value",
-        *("min_value", "q1", "median_value", "q3", "max_value"),
+def describe(rows: DataFrame, columns: Sequence[str] = ("item_price", "item_cnt_day")) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of each column's finite values, from one pass."""
+    values = distribution(by_measure(rows, columns).where(is_finite("value")), ["measure_name"])
+    value, n_rows = F.col("value"), F.col("n_rows")
+    summary = five_numbers(values, ["measure_name"], (F.sum(value * n_rows) / F.sum(n_rows)).alias("mean_value"))
+    variance = F.try_divide(F.sum(n_rows * (value - F.col("mean_value")) ** 2), F.col("n_values") - 1)
+    described = (
+        values.join(lookup_table(summary), "measure_name")
+        .groupBy(*summary.columns)
+        .agg(F.sqrt(variance).alias("std_value"))
+    )
+    every_column = local_frame(rows.sparkSession, [[name] for name in columns], "measure_name string")
+    return every_column.join(described, "measure_name", "left").select(
+        F.col("measure_name").alias("column_name"),
+        F.zeroifnull("n_values").alias("n_values"),
+        *("mean_value", "std_value", "min_value", "q1", "median_value", "q3", "max_value"),
     )
 
 
 def box_statistics(sales: DataFrame) -> DataFrame:
     """Box plots of price and units: of all rows, within the fixed limits and within the fences."""
-    points = checkpoint(aggregate(sales, ["item_price", "item_cnt_day"], n_points="count(1)"))
+    points = checkpoint(sales.groupBy("item_price", "item_cnt_day").count())
     cleanings = {
-        "raw": "true",
+        "raw": F.lit(True),
         "threshold": within_limits(DAILY_LIMITS),
-        "iqr": within_fences(points, ["item_price", "item_cnt_day"], weight="n_points"),
+        "iqr": within_fences(points, ["item_price", "item_cnt_day"], weight=F.col("count")),
     }
-    kept = points.selectExpr(
-        "*", "item_cnt_day AS units", as_rows({"cleaning": repr(name), "kept": sql} for name, sql in cleanings.items())
-    ).where("kept")
+    kept = (
+        points.withColumns(cleanings)
+        .unpivot(points.columns, list(cleanings), "cleaning", "kept")
+        .where("kept")
+        .withColumnRenamed("item_cnt_day", "units")
+    )
 
     box = ["cleaning", "measure_name"]
-    values = distribution(by_measure(kept, ["item_price", "units"], ["cleaning", "n_points"]), box, weight="n_points")
-    inside = f"value >= {FENCE_LOW} AND value <= {FENCE_HIGH}"
-    return aggregate(
-        values.join(lookup_table(five_numbers(values, box)), box),
-        [*box, "n_values", "q1", "median_value", "q3"],
-        whisker_low=f"min(IF({inside}, value, NULL))",
-        whisker_high=f"max(IF({inside}, value, NULL))",
-        n_outliers=f"sum(IF({inside}, 0, n_rows))",
+    values = distribution(by_measure(kept, ["item_price", "units"], ["cleaning", "count"]), box, weight=F.col("count"))
+    value = F.col("value")
+    inside = value.between(*fences())
+    return (
+        values.join(lookup_table(five_numbers(values, box)), box)
+        .groupBy(*box, "n_values", "q1", "median_value", "q3")
+        .agg(
+            F.min(F.when(inside, value)).alias("whisker_low"),
+            F.max(F.when(inside, value)).alias("whisker_high"),
+            F.sum(F.when(inside, 0).otherwise(F.col("n_rows"))).alias("n_outliers"),
+        )
     )
 
 
 def price_histograms(sales: DataFrame) -> DataFrame:
     """Each shop's non-empty price bins, by the finer of Sturges' and the Freedman-Diaconis rule."""
     prices = distribution(merge_shops(sales), ["shop_id"], "item_price")
+    lowest, n_bins, bin_no = F.col("min_value"), F.col("n_bins"), F.col("bin_no")
+    price_range = F.col("max_value") - lowest
     # ceil(log2(n)) is the number of binary digits of n - 1, which needs no rounding.
-    sturges = "length(bin(n_values - 1)) + 1"
-    freedman_diaconis = "ceil(try_divide((max_value - min_value) * cbrt(n_values), 2 * (q3 - q1)))"
-    binning = five_numbers(prices, ["shop_id"]).selectExpr(
-        "shop_id",
-        "min_value",
-        "max_value - min_value AS price_range",
-        f"IF(max_value = min_value, 1, greatest({sturges}, {freedman_diaconis})) AS n_bins",
-    )
-    binned = derive(
-        prices.join(lookup_table(binning), "shop_id"),
-        bin_no="IF(price_range = 0, 0, least(n_bins - 1, floor(n_bins * (value - min_value) / price_range)))",
-    )
-    return aggregate(
-        binned,
-        ["shop_id", "bin_no", "n_bins"],
-        bin_low="min(min_value + bin_no * price_range / n_bins)",
-        n_rows="sum(n_rows)",
+    sturges = F.length(F.bin(F.col("n_values") - 1)) + 1
+    freedman_diaconis = F.ceil(F.try_divide(price_range * F.cbrt("n_values"), 2 * (F.col("q3") - F.col("q1"))))
+    own_bin = F.least(n_bins - 1, F.floor(n_bins * (F.col("value") - lowest) / price_range))
+    return (
+        prices.join(lookup_table(five_numbers(prices, ["shop_id"])), "shop_id")
+        .withColumn("n_bins", F.when(price_range == 0, 1).otherwise(F.greatest(sturges, freedman_diaconis)))
+        .withColumn("bin_no", F.when(price_range == 0, 0).otherwise(own_bin))
+        .groupBy("shop_id", "bin_no", "n_bins")
+        .agg(F.min(lowest + bin_no * price_range / n_bins).alias("bin_low"), F.sum("n_rows").alias("n_rows"))
     )
 
 
 def price_quantity_points(sales: DataFrame, price_below: float = 100000, units_below: int = 1000) -> DataFrame:
     """The distinct points of the price against quantity chart, with the number of rows at each."""
-    charted = sales.where(f"item_price < {literal(price_below)} AND item_cnt_day < {literal(units_below)}")
-    return aggregate(derive(charted, units="item_cnt_day"), ["units", "item_price"], n_rows="count(1)")
+    return (
+        sales.where((F.col("item_price") < price_below) & (F.col("item_cnt_day") < units_below))
+        .groupBy(F.col("item_cnt_day").alias("units"), "item_price")
+        .agg(F.count("*").alias("n_rows"))
+    )
 
 
 def typical_month(sales: DataFrame) -> DataFrame:
     """Per month, the mean units and price of a shop's item with 95% bands, and the median price."""
-    cells = aggregate(merge_shops(sales), MONTH_KEY, units="sum(item_cnt_day)", price="avg(item_price)")
-    cells = stage(cells.selectExpr("date_block_num AS month_block", "units", "price"), "monthly-cells")
-    means = aggregate(
-        cells,
-        ["month_block"],
-        n_cells="count(1)",
-        mean_units="avg(units)",
-        units_band="1.96 * stddev_samp(units) / sqrt(count(1))",
-        mean_price="avg(price)",
-        price_band="1.96 * stddev_samp(price) / sqrt(count(1))",
+
+    def band(measure: str) -> Column:
+        return 1.96 * F.stddev_samp(measure) / F.sqrt(F.count("*"))
+
+    cells = stage(monthly_cells(sales).select("month_block", "item_cnt", "mean_item_price"), "monthly-cells")
+    means = cells.groupBy("month_block").agg(
+        F.count("*").alias("n_cells"),
+        F.avg("item_cnt").alias("mean_units"),
+        band("item_cnt").alias("units_band"),
+        F.avg("mean_item_price").alias("mean_price"),
+        band("mean_item_price").alias("price_band"),
     )
-    medians = five_numbers(distribution(cells, ["month_block"], "price"), ["month_block"])
-    return means.join(medians.selectExpr("month_block", "median_value AS median_price"), "month_block")
+    prices = distribution(cells, ["month_block"], "mean_item_price")
+    return means.join(prices.groupBy("month_block").agg(quantile(0.5).alias("median_price")), "month_block")

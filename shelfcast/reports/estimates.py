@@ -1,32 +1,28 @@
 """Sketch-based stand-ins for the exact reports. Only sketches of bounded size are shuffled."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import named
 from shelfcast.functions.dates import sale_year
-from shelfcast.functions.frames import aggregate, derive, summarise
-from shelfcast.functions.numbers import literal
 from shelfcast.operators.cleaning import UNIT_LIMITS, within_limits
-from shelfcast.operators.quantiles import FENCE_HIGH, FENCE_LOW, Fences
+from shelfcast.operators.quantiles import fences
 from shelfcast.operators.validation import merge_shops
 
 
 def estimated_fences(sales: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Price fences from quartiles whose rank is off by about 1 / `accuracy`, and the exact rows they keep."""
     plausible = sales.where(within_limits(UNIT_LIMITS))
+    quartiles = F.percentile_approx("item_price", [0.25, 0.75], accuracy)
     estimate = (
-        aggregate(plausible, [], quartiles=f"percentile_approx(item_price, array(0.25, 0.75), {int(accuracy)})")
-        .selectExpr("quartiles[0] AS q1", "quartiles[1] AS q3")
-        .selectExpr("*", f"{FENCE_LOW} AS fence_low", f"{FENCE_HIGH} AS fence_high")
+        plausible.agg(quartiles[0].alias("q1"), quartiles[1].alias("q3"))
+        .withColumns(dict(zip(("fence_low", "fence_high"), fences())))
         .first()
     )
     # A sketch depends on the order of its input, so the estimate is fixed before rows are counted by it.
-    return aggregate(
-        plausible,
-        [],
-        n_rows="count(1)",
-        **{name: literal(value) for name, value in estimate.asDict().items()},
-        kept_rows=f"count_if({Fences(estimate.fence_low, estimate.fence_high).enclose('item_price')})",
-    )
+    fixed = {name: F.lit(value).cast("double") for name, value in estimate.asDict().items()}
+    is_kept = F.col("item_price").between(fixed["fence_low"], fixed["fence_high"])
+    return plausible.agg(F.count("*").alias("n_rows"), *named(fixed), F.count_if(is_kept).alias("kept_rows"))
 
 
 def estimated_item_counts(sales: DataFrame, log2_registers: int = 14) -> DataFrame:
@@ -34,27 +30,30 @@ def estimated_item_counts(sales: DataFrame, log2_registers: int = 14) -> DataFra
 
     The rows are sketched once, and the coarser levels unite those sketches.
     """
-    sketches = aggregate(
-        derive(merge_shops(sales), sale_year=sale_year("date_block_num")),
-        ["shop_id", "sale_year"],
-        n_rows="count(1)",
-        items=f"hll_sketch_agg(item_id, {int(log2_registers)})",
+    return (
+        merge_shops(sales)
+        .groupBy("shop_id", sale_year("date_block_num").alias("sale_year"))
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("item_id", log2_registers).alias("items"))
+        .cube("shop_id", "sale_year")
+        .agg(
+            F.lit(["shop_year", "shop", "year", "all"])[F.grouping_id()].alias("grain"),
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("items")).alias("n_items"),
+        )
+        .select("grain", "shop_id", "sale_year", "n_rows", "n_items")
     )
-    return summarise(
-        sketches.cube("shop_id", "sale_year"),
-        grain="elt(int(grouping_id()) + 1, 'shop_year', 'shop', 'year', 'all')",
-        n_rows="sum(n_rows)",
-        n_items="hll_sketch_estimate(hll_union_agg(items))",
-    ).select("grain", "shop_id", "sale_year", "n_rows", "n_items")
 
 
 def estimated_price_quartiles(sales: DataFrame, accuracy: int = 500) -> DataFrame:
     """Price quartiles per shop and month, with a rank that is off by about 1 / `accuracy`."""
-    return aggregate(
-        merge_shops(sales),
-        ["shop_id", "date_block_num"],
-        n_rows="count(1)",
-        quartiles=f"percentile_approx(item_price, array(0.25, 0.5, 0.75), {int(accuracy)})",
-    ).selectExpr(
-        "shop_id", "date_block_num", "n_rows", "quartiles[0] AS q1", "quartiles[1] AS median_price", "quartiles[2] AS q3"
+    quartiles = F.percentile_approx("item_price", [0.25, 0.5, 0.75], accuracy)
+    return (
+        merge_shops(sales)
+        .groupBy("shop_id", "date_block_num")
+        .agg(
+            F.count("*").alias("n_rows"),
+            quartiles[0].alias("q1"),
+            quartiles[1].alias("median_price"),
+            quartiles[2].alias("q3"),
+        )
     )

@@ -2,101 +2,120 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, derive, first_label, over
 from shelfcast.operators.densify import pack
-from shelfcast.operators.history import DAY, flag_first_shop_sales, flag_new_items
+from shelfcast.operators.history import DAY, flag_first_shop_sales
 from shelfcast.operators.ordering import number_copies, top_rows
 from shelfcast.operators.validation import merge_shops
 from shelfcast.sources.schemas import DAY_KEY, PAIR_KEY
-from shelfcast.sources.staging import checkpoint, lookup_table
+from shelfcast.sources.staging import checkpoint_counted, lookup_table
 
 
 def launches_by_month(sales: DataFrame) -> DataFrame:
     """Per month, the rows dated on their item's first day in the chain, and the items they belong to."""
-    days = aggregate(sales, ["item_id", "sale_date", "date_block_num"], n_rows="count(1)")
-    return aggregate(
-        flag_new_items(days, DAY),
-        ["date_block_num"],
-        launch_rows="sum(is_new_item * n_rows)",
-        new_items="sum(is_new_item)",
+    first_day = F.min("sale_date").over(Window.partitionBy("item_id"))
+    return (
+        sales.groupBy("item_id", "sale_date", "date_block_num")
+        .count()
+        .withColumn("launch_rows", F.when(F.col("sale_date") == first_day, F.col("count")))
+        .groupBy("date_block_num")
+        .agg(F.zeroifnull(F.sum("launch_rows")).alias("launch_rows"), F.count("launch_rows").alias("new_items"))
     )
 
 
 def shop_launches_by_month(sales: DataFrame) -> DataFrame:
     """Per merged shop and month, the rows dated on their item's first day under that listing, and their items."""
-    days = aggregate(sales, [*DAY_KEY, "date_block_num"], n_rows="count(1)")
-    return aggregate(
-        merge_shops(flag_first_shop_sales(days, DAY)),
-        ["shop_id", "date_block_num"],
-        first_rows="sum(is_first_shop_transaction * n_rows)",
-        first_items="count(DISTINCT IF(is_first_shop_transaction = 1, item_id, NULL))",
+    days = flag_first_shop_sales(sales.groupBy(*DAY_KEY, "date_block_num").count(), DAY)
+    is_first = F.col("is_first_shop_transaction")
+    return (
+        merge_shops(days)
+        .groupBy("shop_id", "date_block_num")
+        .agg(
+            F.sum(is_first * F.col("count")).alias("first_rows"),
+            F.count_distinct(F.when(is_first == 1, F.col("item_id"))).alias("first_items"),
+        )
     )
 
 
 def pair_transactions(sales: DataFrame) -> DataFrame:
     """The number of rows per merged shop and item."""
-    return aggregate(merge_shops(sales), PAIR_KEY, n_transactions="count(1)")
+    return merge_shops(sales).groupBy(*PAIR_KEY).agg(F.count("*").alias("n_transactions"))
 
 
-def item_frequencies(sales: DataFrame, frequent_from: int = 30000) -> DataFrame:
+def item_frequencies(sales: DataFrame, frequent_from: int) -> DataFrame:
     """Each item's rows, merged shops and share of all rows; frequent from `frequent_from` rows on."""
-    items = checkpoint(aggregate(pair_transactions(sales), ["item_id"], n_rows="sum(n_transactions)", n_shops="count(1)"))
-    return items.withColumn("all_rows", items.selectExpr("sum(n_rows)").scalar()).selectExpr(
-        *items.columns, "n_rows / all_rows AS row_share", f"n_rows >= {int(frequent_from)} AS is_frequent"
+    n_rows = F.col("n_rows")
+    per_item = pair_transactions(sales).groupBy("item_id")
+    items, all_rows = checkpoint_counted(
+        per_item.agg(F.sum("n_transactions").alias("n_rows"), F.count("*").alias("n_shops")), weight=n_rows
     )
+    return items.withColumns({"row_share": n_rows / all_rows, "is_frequent": n_rows >= frequent_from})
 
 
 def busiest_items(sales: DataFrame, count: int = 5) -> DataFrame:
     """Each merged shop's `count` items with the most rows; ties go to the smaller id."""
-    top = top_rows(pair_transactions(sales), ["shop_id"], "n_transactions DESC, item_id", count)
-    is_busiest = f"n_transactions = max(n_transactions) {over(['shop_id'])}"
-    return top.selectExpr("shop_id", "place", "item_id", "n_transactions", f"{is_busiest} AS is_busiest")
+    top = top_rows(pair_transactions(sales), ["shop_id"], [F.desc("n_transactions"), "item_id"], count)
+    is_busiest = F.col("n_transactions") == F.max("n_transactions").over(Window.partitionBy("shop_id"))
+    return top.select("shop_id", "place", "item_id", "n_transactions", is_busiest.alias("is_busiest"))
+
+
+def look_up_sales(sales: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sales that equal a row of `wanted` in all its columns, such as a day, a shop and an item."""
+    return sales.join(lookup_table(wanted.distinct()), wanted.columns, "left_semi").select(*sales.columns)
 
 
 def transactions_in_window(sales: DataFrame, pairs: DataFrame, first_day: date, n_days: int) -> DataFrame:
     """The rows of the given merged shop and item `pairs` in `n_days` from `first_day`, numbered by date."""
-    last_day = first_day + timedelta(days=n_days - 1)
-    in_window = merge_shops(sales).where(f"sale_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
-    wanted = in_window.join(lookup_table(pairs.select(*PAIR_KEY)), list(PAIR_KEY), "left_semi")
+    in_window = merge_shops(sales).where(F.col("sale_date").between(first_day, first_day + timedelta(n_days - 1)))
+    wanted = look_up_sales(in_window, pairs.select(*PAIR_KEY)).withColumnRenamed("item_cnt_day", "units")
     order = ["sale_date", "item_price", "units"]
-    numbered = number_copies(derive(wanted, units="item_cnt_day"), PAIR_KEY, order)
-    return numbered.selectExpr("shop_id", "int(place) AS place", "item_id", *order)
+    return number_copies(wanted, PAIR_KEY, order).select("shop_id", F.col("place").cast("int"), "item_id", *order)
 
 
 def prices_across_shops(sales: DataFrame) -> DataFrame:
     """Each item's mean price per day and merged shop, beside that day's range over all shops."""
-    prices = aggregate(merge_shops(sales), ["item_id", "sale_date", "shop_id"], item_price="avg(item_price)")
-    same_day = over(["item_id", "sale_date"])
-    return derive(
-        prices,
-        n_shops=f"count(1) {same_day}",
-        lowest_price=f"min(item_price) {same_day}",
-        highest_price=f"max(item_price) {same_day}",
+    same_day = Window.partitionBy("item_id", "sale_date")
+    return (
+        merge_shops(sales)
+        .groupBy("item_id", "sale_date", "shop_id")
+        .agg(F.avg("item_price").alias("item_price"))
+        .withColumns(
+            {
+                "n_shops": F.count("*").over(same_day),
+                "lowest_price": F.min("item_price").over(same_day),
+                "highest_price": F.max("item_price").over(same_day),
+            }
+        )
     )
 
 
 def item_days(sales: DataFrame) -> DataFrame:
     """Each item's mean price and net units per day, over all shops."""
-    return aggregate(sales, ["item_id", "sale_date"], item_price="avg(item_price)", item_cnt_day="sum(item_cnt_day)")
+    return sales.groupBy("item_id", "sale_date").agg(
+        F.avg("item_price").alias("item_price"), F.sum("item_cnt_day").alias("item_cnt_day")
+    )
 
 
-def pair_coverage(sales: DataFrame, pairs: DataFrame, last_month: int = 33) -> DataFrame:
+def pair_coverage(sales: DataFrame, pairs: DataFrame, last_month: int) -> DataFrame:
     """For each pair to forecast, whether that shop, only other shops or no shop has sold the item."""
-    figures = {
-        "n_rows": "count(1)",
-        "last_date": "max(sale_date)",
-        "last_units": f"sum(IF(date_block_num = {int(last_month)}, item_cnt_day, 0))",
-    }
+    sold = (
+        merge_shops(sales)
+        .groupBy(*PAIR_KEY)
+        .agg(
+            F.count("*").alias("pair_rows"),
+            F.max("sale_date").alias("last_sale_date"),
+            F.sum(F.when(F.col("date_block_num") == last_month, F.col("item_cnt_day"))).alias("last_month_units"),
+        )
+    )
     # With each item's shops packed into one row, a single join answers for the pair and for the item.
-    history = pack(aggregate(merge_shops(sales), PAIR_KEY, **figures), ["item_id"], "shop_id", list(figures))
-    kind = first_label({"seen_pair": "own IS NOT NULL", "new_in_shop": "packed IS NOT NULL", "new_item": "true"})
-    return derive(merge_shops(pairs).join(history, "item_id", "left"), own="packed[shop_id]").selectExpr(
-        "pair_id",
-        *PAIR_KEY,
-        f"{kind} AS history",
-        "coalesce(own.n_rows, 0) AS pair_rows",
-        "own.last_date AS last_sale_date",
-        "coalesce(own.last_units, 0) AS last_month_units",
+    items = pack(sold, ["item_id"], "shop_id", ["pair_rows", "last_sale_date", "last_month_units"])
+    history = F.when(F.isnotnull("own"), "seen_pair").when(F.isnotnull("packed"), "new_in_shop").otherwise("new_item")
+    return (
+        merge_shops(pairs)
+        .join(items, "item_id", "left")
+        .withColumn("own", F.try_element_at("packed", "shop_id"))
+        .select("pair_id", *PAIR_KEY, history.alias("history"), "own.*")
+        .fillna(0, ["pair_rows", "last_month_units"])
     )

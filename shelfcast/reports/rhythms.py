@@ -1,11 +1,11 @@
 """The rhythm of sales over time: the lags that matter, smoothed levels, trend and season."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, derive
+from shelfcast.functions.frames import local_frame, stack
 from shelfcast.operators.correlograms import (
     FULL_ACF,
     REGRESSION_PACF,
@@ -13,48 +13,57 @@ from shelfcast.operators.correlograms import (
     WHOLE_MONTHS_PACF,
     correlograms,
     daily_series,
+    is_significant,
     strongest_lags,
 )
 from shelfcast.operators.decomposition import Seasonality, monthly_series, seasonal_parts
 from shelfcast.operators.smoothing import SPANS, add_moving_statistics, pad_calendar
 from shelfcast.operators.validation import merge_shops
 from shelfcast.reports.trade import shop_days
-from shelfcast.sources.schemas import MONTH_KEY, PAIR_KEY
+from shelfcast.sources.schemas import MONTH_KEY, PAIR_KEY, SHOP_KEY
 from shelfcast.sources.staging import checkpoint
 
-SHOP_KEY = ("shop_id",)
+CANDIDATE_METHODS = {"acf": FULL_ACF, "pacf": REGRESSION_PACF}
 
 
 def shop_lags(sales: DataFrame, count: int = 10, max_acf_lag: int = 540) -> DataFrame:
     """Each merged shop's strongest lags beyond the obvious one of a single day."""
-    methods = {"acf": replace(FULL_ACF, max_lag=f"least({int(max_acf_lag)}, n_days - 1)"), "pacf": WHOLE_MONTHS_PACF}
-    curves = correlograms(daily_series(merge_shops(sales), SHOP_KEY), SHOP_KEY, methods)
+    curves = _shop_curves(sales).where((F.col("method") == "pacf") | (F.col("lag_days") <= max_acf_lag))
     return strongest_lags(curves, SHOP_KEY, count, from_lag=2)
 
 
-def pair_lags(sales: DataFrame, count: int = 10) -> DataFrame:
+def significant_shop_lags(sales: DataFrame) -> DataFrame:
+    """Every lag of every merged shop whose correlation lies outside its 95% band."""
+    return _shop_curves(sales).where((F.col("lag_days") > 0) & is_significant()).drop("n_days")
+
+
+def pair_lags(sales: DataFrame, count: int) -> DataFrame:
     """The strongest lags of each merged shop and item that has enough selling days."""
     methods = {"acf": WHOLE_MONTHS_ACF, "pacf": WHOLE_MONTHS_PACF}
     curves = correlograms(daily_series(merge_shops(sales), PAIR_KEY), PAIR_KEY, methods)
     return strongest_lags(curves, PAIR_KEY, count, from_lag=1)
 
 
-def candidate_lags(shop_series: DataFrame, count: int = 12) -> DataFrame:
+def candidate_lags(shop_series: DataFrame, count: int) -> DataFrame:
     """Each shop's strongest lags over the whole curves, as candidates for lag features."""
-    curves = correlograms(shop_series, SHOP_KEY, {"acf": FULL_ACF, "pacf": REGRESSION_PACF})
+    curves = correlograms(shop_series, SHOP_KEY, CANDIDATE_METHODS)
     return strongest_lags(curves, SHOP_KEY, count).drop("band", "is_significant")
 
 
-def shared_lags(candidates: DataFrame, n_series: int, lags_below: int = 600) -> DataFrame:
+def shared_lags(candidates: DataFrame, n_series: int, lags_below: int) -> DataFrame:
     """For each method and lag, how many of the `n_series` shops have it among their `candidate_lags`."""
-    key = ["method", "lag_days"]
-    every_lag = candidates.sparkSession.range(0, lags_below, numPartitions=1).selectExpr(
-        "explode(array('acf', 'pacf')) AS method", "int(id) AS lag_days"
-    )
+    every_lag = [(method, lag) for method in CANDIDATE_METHODS for lag in range(lags_below)]
     # Regression estimates near half the series length can lie far outside the range of a correlation.
-    votes = aggregate(candidates, key, n_shops="count(1)", mean_correlation="avg(greatest(-1, least(1, correlation)))")
-    return derive(every_lag.join(votes, key, "left"), n_shops="coalesce(n_shops, 0)").selectExpr(
-        *key, "n_shops", f"try_divide(n_shops, {int(n_series)}) AS shop_share", "mean_correlation"
+    clipped = F.greatest(F.lit(-1), F.least(F.lit(1), "correlation"))
+    votes = candidates.groupBy("method", "lag_days").agg(
+        F.count("*").alias("n_shops"), F.avg(clipped).alias("mean_correlation")
+    )
+    return (
+        local_frame(candidates.sparkSession, every_lag, "method string, lag_days int")
+        .join(votes, ["method", "lag_days"], "left")
+        .fillna(0, "n_shops")
+        .withColumn("shop_share", F.try_divide("n_shops", F.lit(n_series)))
+        .select("method", "lag_days", "n_shops", "shop_share", "mean_correlation")
     )
 
 
@@ -63,22 +72,51 @@ def shop_levels(sales: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
     return pad_calendar(add_moving_statistics(shop_days(sales), SHOP_KEY, ["units", "revenue"], spans), SHOP_KEY)
 
 
-def shop_seasons(sales: DataFrame, seasonality: Seasonality = Seasonality()) -> DataFrame:
-    """Trend and season of each merged shop over the chain's months; no rows under two full periods.
+def shop_seasons(sales: DataFrame, seasonality: Seasonality) -> DataFrame:
+    """Trend and season of each merged shop over the chain's months; no rows under two full periods."""
+    return _shop_parts(_shop_months(sales), seasonality).drop("weight")
 
-    The chain's last month may be incomplete and is left out.
+
+def season_strengths(sales: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """Per candidate period and merged shop: what a decomposition leaves unexplained, and how marked its parts are.
+
+    A part's strength is the share of variance that it removes from itself plus the remainder
+    (Wang, Smith and Hyndman, 2006), from 0 to 1; null for a shop whose sales never vary.
     """
-    months = checkpoint(aggregate(merge_shops(sales), [*SHOP_KEY, "date_block_num"], units="sum(item_cnt_day)"))
-    first, last = months.selectExpr("coalesce(min(date_block_num), 0)", "coalesce(max(date_block_num), 0)").first()
-    long_enough = months.where(f"{last - first} >= {2 * seasonality.period}")
-    series = monthly_series(long_enough, SHOP_KEY, str(first), str(last - 1))
-    return seasonal_parts(series, SHOP_KEY, seasonality).drop("weight")
 
+    def strength(part: str) -> Column:
+        removed = 1 - F.try_divide(F.var_pop("resid"), F.var_pop(F.col(part) + F.col("resid")))
+        return F.when(F.var_pop("observed") > 0, F.greatest(removed, F.lit(0.0))).alias(f"{part}_strength")
+
+    series = _shop_months(sales)
+    return (
+        stack({period: _shop_parts(series, Seasonality(period)) for period in periods}, "period")
+        .groupBy(*SHOP_KEY, "period")
+        .agg(F.sqrt(F.avg(F.col("resid") ** 2)).alias("resid_rms"), strength("trend"), strength("seasonal"))
+    )
 
-def pair_seasons(sales: DataFrame, seasonality: Seasonality = Seasonality(robust=True)) -> DataFrame:
+
+def pair_seasons(sales: DataFrame, seasonality: Seasonality) -> DataFrame:
     """Trend and season of each merged shop and item, from its first to its last month with rows.
 
     A month in which returns outweigh sales counts as a month without demand.
     """
-    months = aggregate(merge_shops(sales), MONTH_KEY, units="greatest(sum(item_cnt_day), 0)")
+    months = merge_shops(sales).groupBy(*MONTH_KEY).agg(F.greatest(F.sum("item_cnt_day"), F.lit(0)).alias("units"))
     return seasonal_parts(monthly_series(months, PAIR_KEY), PAIR_KEY, seasonality)
+
+
+def _shop_curves(sales: DataFrame) -> DataFrame:
+    series = daily_series(merge_shops(sales), SHOP_KEY)
+    return correlograms(series, SHOP_KEY, {"acf": FULL_ACF, "pacf": WHOLE_MONTHS_PACF})
+
+
+def _shop_months(sales: DataFrame) -> DataFrame:
+    """Each merged shop's `monthly_series` over the chain's months but the last, which may be incomplete."""
+    months = merge_shops(sales).groupBy(*SHOP_KEY, "date_block_num").agg(F.sum("item_cnt_day").alias("units"))
+    months = checkpoint(months)
+    first, last = months.agg(F.min("date_block_num"), F.max("date_block_num")).fillna(0).first()
+    return monthly_series(months, SHOP_KEY, (first, max(first, last - 1)))
+
+
+def _shop_parts(series: DataFrame, seasonality: Seasonality) -> DataFrame:
+    return seasonal_parts(series.where(F.size("observed") >= 2 * seasonality.period), SHOP_KEY, seasonality)

@@ -1,34 +1,35 @@
-"""Totals of trade by month and year, for the chain, its categories, cities and shops."""
+"""Totals of trade by day, month and year, for the chain, its categories, cities and shops."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_index, sale_year
-from shelfcast.functions.frames import aggregate, derive
-from shelfcast.functions.numbers import REVENUE
+from shelfcast.functions.numbers import revenue
 from shelfcast.operators.densify import zero_fill
-from shelfcast.operators.encoding import label_codes
+from shelfcast.operators.encoding import add_label_codes
 from shelfcast.operators.geography import shop_cities
 from shelfcast.operators.validation import merge_shops
 from shelfcast.sources.schemas import PAIR_KEY
-from shelfcast.sources.staging import checkpoint, lookup_table, stage
+from shelfcast.sources.staging import checkpoint, stage
 
-CELL_MEASURES = {
-    "mean_item_price": "avg(item_price)",
-    "item_cnt": "sum(item_cnt_day)",
-    "mean_item_cnt_day": "avg(item_cnt_day)",
-    "transactions": "count(1)",
-    "item_revenue": f"sum({REVENUE})",
-}
-
-_MONTH_LABELS = (f"{sale_year('month_block')} AS sale_year", f"{month_index('month_block')} AS month_index")
+CELL_MEASURES = ("mean_item_price", "item_cnt", "mean_item_cnt_day", "transactions", "item_revenue")
 
 
 def monthly_cells(sales: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
     """The `CELL_MEASURES` per month, merged shop and item."""
-    months = derive(merge_shops(sales), month_block="date_block_num")
-    return aggregate(months, ["month_block", *more_keys, *PAIR_KEY], **CELL_MEASURES)
+    return (
+        merge_shops(sales)
+        .groupBy(F.col("date_block_num").alias("month_block"), *more_keys, *PAIR_KEY)
+        .agg(
+            F.avg("item_price").alias("mean_item_price"),
+            F.sum("item_cnt_day").alias("item_cnt"),
+            F.avg("item_cnt_day").alias("mean_item_cnt_day"),
+            F.count("*").alias("transactions"),
+            F.sum(revenue()).alias("item_revenue"),
+        )
+    )
 
 
 def monthly_table(sales: DataFrame, items: DataFrame, shops: DataFrame) -> DataFrame:
@@ -37,30 +38,33 @@ def monthly_table(sales: DataFrame, items: DataFrame, shops: DataFrame) -> DataF
     A row's city is that of the listing it was booked on, before listings are merged.
     """
     cells = monthly_cells(sales.join(shop_cities(shops), "shop_id"), ["city_name"])
-    cells = stage(cells.join(_item_categories(items), "item_id"), "monthly-cells")
-    cities = label_codes(cells.select("city_name").distinct(), "city_name", "city_id")
-    return cells.join(lookup_table(cities), "city_name").selectExpr(
-        "month_block", "city_id", *PAIR_KEY, "item_category_id", *CELL_MEASURES, *_MONTH_LABELS
+    categorised = stage(cells.join(_item_categories(items), "item_id"), "monthly-cells")
+    return add_label_codes(categorised, "city_name", "city_id").select(
+        "month_block", "city_id", *PAIR_KEY, "item_category_id", *CELL_MEASURES, *_month_labels()
     )
 
 
 def continuous_months(sales: DataFrame) -> DataFrame:
     """`monthly_cells` for every month, shop and item that occurs anywhere, with zeros where nothing sold."""
-    cells = stage(monthly_cells(sales), "monthly-cells")
-    filled = zero_fill(cells, ["item_id"], ["month_block", "shop_id"], list(CELL_MEASURES))
-    return filled.selectExpr(*cells.columns)
+    return zero_fill(stage(monthly_cells(sales), "monthly-cells"), ["item_id"], ["month_block", "shop_id"])
 
 
 def company_months(sales: DataFrame) -> DataFrame:
     """The whole chain's units and revenue per month."""
-    totals = {name: CELL_MEASURES[name] for name in ("item_cnt", "item_revenue")}
-    months = aggregate(derive(sales, month_block="date_block_num"), ["month_block"], **totals)
-    return months.selectExpr("month_block", *_MONTH_LABELS, *totals)
+    return (
+        sales.groupBy(F.col("date_block_num").alias("month_block"))
+        .agg(F.sum("item_cnt_day").alias("item_cnt"), F.sum(revenue()).alias("item_revenue"))
+        .select("month_block", *_month_labels(), "item_cnt", "item_revenue")
+    )
 
 
 def shop_days(sales: DataFrame) -> DataFrame:
     """Units and revenue per merged shop and trading day."""
-    return aggregate(merge_shops(sales), ["shop_id", "sale_date"], units="sum(item_cnt_day)", revenue=f"sum({REVENUE})")
+    return (
+        merge_shops(sales)
+        .groupBy("shop_id", "sale_date")
+        .agg(F.sum("item_cnt_day").alias("units"), F.sum(revenue()).alias("revenue"))
+    )
 
 
 def category_years(sales: DataFrame, items: DataFrame) -> DataFrame:
@@ -80,34 +84,41 @@ def shop_years(sales: DataFrame) -> DataFrame:
 
 def city_directory(sales: DataFrame, shops: DataFrame) -> DataFrame:
     """Each city's code, its merged trading shops and its number of month, shop and item cells."""
-    pair_years = _pair_years(sales.join(shop_cities(shops), "shop_id"), ["city_name"])
-    cities = aggregate(
-        aggregate(pair_years, ["city_name", "shop_id"], n_cells="sum(n_cells)"),
-        ["city_name"],
-        shop_ids="sort_array(collect_list(shop_id))",
-        n_shops="count(1)",
-        n_cells="sum(n_cells)",
+    cities = checkpoint(
+        _pair_years(sales.join(shop_cities(shops), "shop_id"), ["city_name"])
+        .groupBy("city_name")
+        .agg(F.sort_array(F.collect_set("shop_id")).alias("shop_ids"), F.sum("n_cells").alias("n_cells"))
     )
-    return label_codes(cities, "city_name", "city_id").select("city_name", "city_id", "shop_ids", "n_shops", "n_cells")
+    return add_label_codes(cities, "city_name", "city_id").select(
+        "city_name", "city_id", "shop_ids", F.size("shop_ids").cast("bigint").alias("n_shops"), "n_cells"
+    )
+
+
+def _month_labels() -> list[Column]:
+    return [sale_year("month_block").alias("sale_year"), month_index("month_block").alias("month_index")]
 
 
 def _item_categories(items: DataFrame) -> DataFrame:
-    return items.select("item_id", "item_category_id").where("item_category_id IS NOT NULL")
+    return items.select("item_id", "item_category_id").where(F.isnotnull("item_category_id"))
 
 
 def _pair_years(sales: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
     """Totals per year, merged shop and item. A bit per month counts its cells without a second shuffle."""
-    return aggregate(
-        derive(merge_shops(sales), sale_year=sale_year("date_block_num")),
-        ["sale_year", *more_keys, *PAIR_KEY],
-        item_cnt=CELL_MEASURES["item_cnt"],
-        item_revenue=CELL_MEASURES["item_revenue"],
-        n_cells=f"bit_count(bit_or(shiftleft(1, {month_index('date_block_num')})))",
+    month_bit = F.call_function("shiftleft", F.lit(1), month_index("date_block_num"))
+    return (
+        merge_shops(sales)
+        .groupBy(sale_year("date_block_num").alias("sale_year"), *more_keys, *PAIR_KEY)
+        .agg(
+            F.sum("item_cnt_day").alias("item_cnt"),
+            F.sum(revenue()).alias("item_revenue"),
+            F.bit_count(F.bit_or(month_bit)).alias("n_cells"),
+        )
     )
 
 
 def _years_of(pair_years: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
     """Totals per year and group, with zeros for the years in which a group sold nothing."""
-    totals = {name: f"sum({name})" for name in (*measures, "n_cells")} | {"n_items": "count(DISTINCT item_id)"}
-    years = checkpoint(aggregate(pair_years, ["sale_year", group], **totals))
-    return zero_fill(years, [group], ["sale_year"], list(totals)).selectExpr(*years.columns)
+    years = pair_years.groupBy("sale_year", group).agg(
+        *(F.sum(name).alias(name) for name in (*measures, "n_cells")), F.count_distinct("item_id").alias("n_items")
+    )
+    return zero_fill(checkpoint(years), [group], ["sale_year"])

@@ -1,26 +1,32 @@
 """Twins: an item that was recorded more than once in one shop on one day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shelfcast.functions.frames import aggregate, as_rows, derive, over
+from shelfcast.functions.columns import as_rows
+from shelfcast.operators.history import pair_history
+from shelfcast.reports.items import look_up_sales
 from shelfcast.sources.schemas import DAY_KEY, PAIR_KEY
-from shelfcast.sources.staging import lookup_table
 
 
 def twins(sales: DataFrame) -> DataFrame:
     """One row per twin, with its number of rows, their prices and their net units."""
-    return aggregate(
-        sales,
-        DAY_KEY,
-        n_rows="count(1)",
-        n_prices="count(DISTINCT item_price)",
-        min_price="min(item_price)",
-        max_price="max(item_price)",
-        units="sum(item_cnt_day)",
-    ).where("n_rows > 1")
-
-
-def prices_after_twins(sales: DataFrame, n_days: int = 100) -> DataFrame:
+    days = sales.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("item_price").alias("n_prices"),
+        F.min("item_price").alias("min_price"),
+        F.max("item_price").alias("max_price"),
+        F.sum("item_cnt_day").alias("units"),
+    )
+    return days.where(F.col("n_rows") > 1)
+
+
+def twin_rows(sales: DataFrame) -> DataFrame:
+    """The single sales rows that make up the twins."""
+    return look_up_sales(sales, twins(sales).select(*DAY_KEY))
+
+
+def prices_after_twins(sales: DataFrame, n_days: int) -> DataFrame:
     """For each twin, that shop and item's rows and prices in the `n_days` that start on the twin's day.
 
     No row is copied into the windows that hold it. Instead, each day on which a price occurs is
@@ -28,34 +34,39 @@ def prices_after_twins(sales: DataFrame, n_days: int = 100) -> DataFrame:
     window are the runs that are open on its first day. Every window function then spans at most
     one row per day, however many rows and prices a pair has.
     """
-    reach = int(n_days) - 1
-    with_twins = sales.join(lookup_table(twins(sales).select(*PAIR_KEY).distinct()), list(PAIR_KEY), "left_semi")
-    price_days = derive(
-        aggregate(with_twins, [*DAY_KEY, "item_price"], n_rows="count(1)"),
-        run_start=f"greatest(sale_date - {reach}, lag(sale_date) {over([*PAIR_KEY, 'item_price'], 'sale_date')} + 1)",
-    )
-    run_ends = [
-        {"sale_date": "run_start", "opens": "1", "n_rows": "0L", "price": "double(NULL)"},
-        {"sale_date": "sale_date", "opens": "0", "n_rows": "n_rows", "price": "item_price"},
-    ]
-    days = aggregate(
-        price_days.selectExpr(*PAIR_KEY, as_rows(run_ends)),
-        DAY_KEY,
-        opened="sum(opens)",
-        closed="sum(1 - opens)",
-        day_rows="sum(n_rows)",
-        lowest="min(price)",
-        highest="max(price)",
-    )
-    so_far = over(PAIR_KEY, "sale_date", "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
-    ahead = over(PAIR_KEY, "sale_date", f"RANGE BETWEEN CURRENT ROW AND {reach} FOLLOWING")
-    lifetime = over(PAIR_KEY, "sale_date", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    days = _price_runs_by_day(look_up_sales(sales, twins(sales).select(*PAIR_KEY)), n_days)
+    history = pair_history(F.unix_date("sale_date"))
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = history.rangeBetween(Window.currentRow, n_days - 1)
+    lifetime = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     figures = {
-        "n_rows": f"sum(day_rows) {ahead}",
-        "n_days": f"count(lowest) {ahead}",
-        "n_prices": f"sum(opened - closed) {so_far} + closed",
-        "min_price": f"min(lowest) {ahead}",
-        "max_price": f"max(highest) {ahead}",
-        "lifetime_rows": f"sum(day_rows) {lifetime}",
+        "n_rows": F.sum("day_rows").over(ahead),
+        "n_days": F.count("lowest").over(ahead),
+        "n_prices": F.sum(F.col("runs_opened") - F.col("runs_closed")).over(so_far) + F.col("runs_closed"),
+        "min_price": F.min("lowest").over(ahead),
+        "max_price": F.max("highest").over(ahead),
+        "lifetime_rows": F.sum("day_rows").over(lifetime),
     }
-    return derive(days, **figures).where("day_rows > 1").selectExpr(*DAY_KEY, *figures)
+    return days.withColumns(figures).where(F.col("day_rows") > 1).select(*DAY_KEY, *figures)
+
+
+def _price_runs_by_day(sales: DataFrame, n_days: int) -> DataFrame:
+    """Per pair and day: the runs of window starts that open and close on it, and its own rows and price range."""
+    last_seen = F.lag("sale_date").over(Window.partitionBy(*PAIR_KEY, "item_price").orderBy("sale_date"))
+    run_start = F.greatest(F.date_sub("sale_date", n_days - 1), F.date_add(last_seen, 1))
+    opening = {"sale_date": F.col("run_start"), "n_rows": F.lit(0), "price": F.lit(None)}
+    closing = {"sale_date": F.col("sale_date"), "n_rows": F.col("count"), "price": F.col("item_price")}
+    return (
+        sales.groupBy(*DAY_KEY, "item_price")
+        .count()
+        .withColumn("run_start", run_start)
+        .select(*PAIR_KEY, as_rows([opening, closing]))
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.count_if(F.isnull("price")).alias("runs_opened"),
+            F.count("price").alias("runs_closed"),
+            F.sum("n_rows").alias("day_rows"),
+            F.min("price").alias("lowest"),
+            F.max("price").alias("highest"),
+        )
+    )

@@ -1,24 +1,18 @@
 """Strict parsing of raw lines from the tills' monthly CSV exports."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import all_of, evaluated_once
 from shelfcast.functions.dates import parse_day
-from shelfcast.functions.frames import all_of, derive, evaluated_once, first_label
 from shelfcast.functions.numbers import is_finite
+from shelfcast.sources.schemas import SALES_COLUMNS
 
-_DATE = r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
-_INTEGER = r"-?[0-9]++"
-_DECIMAL = rf"{_INTEGER}(?:\.[0-9]++)?"
-_LINE = ",".join(f'(?:{field}|"{field}")' for field in (_DATE, _INTEGER, _INTEGER, _INTEGER, _DECIMAL, _DECIMAL))
-
-_TYPED_FIELDS = {
-    "sale_date": parse_day("fields[0]"),
-    "date_block_num": "try_cast(fields[1] AS INT)",
-    "shop_id": "try_cast(fields[2] AS BIGINT)",
-    "item_id": "try_cast(fields[3] AS BIGINT)",
-    "item_price": "try_cast(fields[4] AS DOUBLE)",
-    "item_cnt_day": "try_cast(substring_index(fields[5], '.', 1) AS BIGINT)",
-}
+_DATE = r"\d\d\.\d\d\.\d{4}"
+_INTEGER = r"-?\d++"
+_DECIMAL = rf"{_INTEGER}(?:\.\d++)?"
+_FIELDS = ",".join(f'(?:{field}|"{field}")' for field in (_DATE, _INTEGER, _INTEGER, _INTEGER, _DECIMAL, _DECIMAL))
+_BYTE_ORDER_MARK_OR_RETURN = r"\A\x{FEFF}|\r\z"
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -27,18 +21,28 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     Headers and empty lines are 'skipped'. A line is 'ok' if it holds a real date and five numbers
     that fit their types, each optionally quoted. The rest is 'rejected'. Only 'ok' lines get values.
     """
-    unwrapped = evaluated_once(r"regexp_replace(line_text, r'\A\x{FEFF}|\r\z', '')")
-    fields = evaluated_once(rf"""IF(text RLIKE r'\A{_LINE}\z', split(replace(text, '"', ''), ','), NULL)""")
-    typed = derive(
-        lines.selectExpr("*", f"{unwrapped} AS text").selectExpr("*", f"{fields} AS fields"), **_TYPED_FIELDS
+    text, fields = F.col("text"), F.col("fields")
+    well_formed_fields = F.when(text.rlike(rf"\A{_FIELDS}\z"), F.split(F.replace(text, F.lit('"')), ","))
+    typed = (
+        lines.withColumn("text", evaluated_once(F.regexp_replace("line_text", _BYTE_ORDER_MARK_OR_RETURN, "")))
+        .withColumn("fields", evaluated_once(well_formed_fields))
+        .withColumns(
+            {
+                "sale_date": parse_day(fields[0]),
+                "date_block_num": fields[1].try_cast("int"),
+                "shop_id": fields[2].try_cast("bigint"),
+                "item_id": fields[3].try_cast("bigint"),
+                "item_price": fields[4].try_cast("double"),
+                "item_cnt_day": F.substring_index(fields[5], ".", 1).try_cast("bigint"),
+            }
+        )
     )
-    status = first_label(
-        {
-            "skipped": "text IS NULL OR text = '' OR startswith(text, 'sale_date,')",
-            "ok": all_of([*(f"{name} IS NOT NULL" for name in _TYPED_FIELDS), is_finite("item_price")]),
-            "rejected": "true",
-        }
+    status = (
+        F.when(text.isNull() | (text == "") | text.startswith("sale_date,"), "skipped")
+        .when(all_of(map(F.isnotnull, SALES_COLUMNS)) & is_finite("item_price"), "ok")
+        .otherwise("rejected")
     )
-    return derive(typed, status=status).selectExpr(
-        *lines.columns, "status", *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in _TYPED_FIELDS)
+    is_ok = F.col("status") == "ok"
+    return typed.withColumn("status", status).select(
+        *lines.columns, "status", *(F.when(is_ok, F.col(name)).alias(name) for name in SALES_COLUMNS)
     )

@@ -23,13 +23,16 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
 
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str):
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
+    def write_json(self, name: str, content) -> None:
+        self.write_text(name, json.dumps(content, ensure_ascii=False) + "\n")
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._fs.create(self._child(name), True)
         try:
@@ -37,12 +40,6 @@ class Folder:
         finally:
             stream.close()
 
-    def read_json(self, name: str):
-        return json.loads(self.read_text(name))
-
-    def write_json(self, name: str, content) -> None:
-        self.write_text(name, json.dumps(content) + "\n")
-
     def publish_json(self, name: str, content) -> None:
         """Make a new file appear whole or not at all; fail if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"

@@ -3,21 +3,22 @@
 Everything is kept in the shared folder, so losing an executor loses nothing.
 """
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataError
 from shelfcast.sources.files import Folder
 from shelfcast.sources.workspace import shared_folder
 
-MAX_BROADCAST_ROWS = 500_000
+BROADCAST_ROWS_SETTING = "spark.shelfcast.maxBroadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 MAX_COLLECTED_ROWS = 200_000
 
 
-def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """The rows, and an observation whose `n_rows` is filled in by the next action on them."""
+def counting(rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation whose `total`, their summed weight, is filled in by the next action on them."""
     observation = Observation()
-    return rows.observe(observation, F.expr("count(1) AS n_rows")), observation
+    return rows.observe(observation, F.coalesce(F.sum(F.lit(weight)), F.lit(0)).alias("total")), observation
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -28,22 +29,22 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint a summary and count it in the same pass."""
-    shared_folder(rows.sparkSession)
-    observed, observation = counting(rows)
-    return observed.checkpoint(), observation.get["n_rows"]
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint a summary that several branches of a plan read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def checkpoint_counted(rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
+    """Checkpoint a summary and, in the same pass, count its rows, each with the given weight."""
+    observed, observation = counting(rows, weight)
+    return checkpoint(observed), observation.get["total"]
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast narrow rows whose number is known to be small; more are left to a shuffled join."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(rows) if n_rows <= limit else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -60,3 +61,9 @@ def collect_small(rows: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS
     if len(found) > max_rows:
         raise DataError(f"Expected at most {max_rows} {what}")
     return found
+
+
+def distinct_values(rows: DataFrame, column: str, max_values: int) -> list:
+    """The sorted values of a column without nulls that is meant to have few, such as the month or the city."""
+    found = collect_small(rows.select(column).distinct(), f"different values of {column}", max_values)
+    return sorted(value for (value,) in found)

@@ -1,13 +1,13 @@
 """The source tables in a data folder: `<name>.parquet`, each a file or a folder of files."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.schemas import TABLE_COLUMNS, ddl, require_columns
 
+CATALOG_TABLES = ("item_catalog", "item_categories", "shops")
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -27,13 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(table_path(data_dir, name))
 
 
-def table_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
-    """`read_table` for one folder, for code that decides later which tables it needs."""
-    return partial(read_table, spark, data_dir)
-
-
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    return Catalog(*(read_table(spark, data_dir, name) for name in ("item_catalog", "item_categories", "shops")))
+    return Catalog(*(read_table(spark, data_dir, name) for name in CATALOG_TABLES))
 
 
 def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:

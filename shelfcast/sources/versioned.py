@@ -10,15 +10,19 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfcast.concurrency import run_together
 from shelfcast.errors import DataError
-from shelfcast.functions.frames import derive, local_frame
+from shelfcast.functions.frames import local_frame
 from shelfcast.sources.files import Folder
-from shelfcast.sources.staging import collect_small, counting
+from shelfcast.sources.staging import counting, distinct_values
+
+MAX_PARTITIONS = 100_000
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
@@ -40,51 +44,65 @@ class Manifest:
 
 
 class VersionedTable:
-    """A Parquet table at `path`, optionally divided by the SQL expression `partition_by`."""
+    """A Parquet table at `path`, optionally divided by the whole-number expression `partition_by`."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
 
+    def exists(self) -> bool:
+        return self.manifest_file() is not None
+
     def manifest_file(self) -> str | None:
         """The latest manifest's name inside the table's folder; None if nothing was published."""
         published = [name for name in self.folder.names("manifests") if name.endswith(".json")]
         return f"manifests/{published[-1]}" if published else None
 
-    def manifest(self) -> Manifest | None:
+    def manifest(self) -> Manifest:
         name = self.manifest_file()
+        if name is None:
+            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
         try:
-            return Manifest(**self.folder.read_json(name)) if name else None
+            return Manifest(**self.folder.read_json(name))
         except (ValueError, TypeError, Py4JJavaError) as error:
             raise UnreadableManifestError(f"Cannot read {self.folder.path}/{name}") from error
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later writes don't affect the frame."""
         manifest = self.manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
         wanted = manifest.folders.keys() if partitions is None else set(map(str, partitions))
         paths = [f"{self.folder.path}/{folder}" for key, folder in manifest.folders.items() if key in wanted]
         schema = StructType.fromJson(manifest.schema)
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
 
-    def write(self, rows: DataFrame, properties: Mapping | None = None) -> Manifest:
+    def write(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Make `rows` the whole table."""
-        return self._publish(rows, {}, properties)
+        self._publish(rows, {}, properties)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, properties: Mapping | None = None) -> Manifest:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[int], properties: Mapping | None = None) -> None:
         """Make `rows` the content of the given partitions. The files of all others stay as they are."""
-        current = self.manifest()
+        current = self.manifest().folders if self.exists() else {}
         replaced = set(map(str, partitions))
-        kept = {key: folder for key, folder in current.folders.items() if key not in replaced} if current else {}
-        return self._publish(rows, kept, properties)
+        self._publish(rows, {key: folder for key, folder in current.items() if key not in replaced}, properties)
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which these rows belong."""
-        return [row[0] for row in collect_small(rows.selectExpr(self.partition_by).distinct(), "partitions")]
-
-    def _publish(self, rows: DataFrame, kept: dict[str, str], properties: Mapping | None) -> Manifest:
+        return distinct_values(rows.withColumn(_PARTITION, self.partition_by), _PARTITION, MAX_PARTITIONS)
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the table no longer uses, for a retention job to clear while no writer runs."""
+        in_use = set(self.manifest().folders.values())
+        superseded = []
+        for version in (f"data/{name}" for name in self.folder.names("data")):
+            parts = set(self._partition_folders(version).values())
+            if in_use & parts:
+                superseded += sorted(parts - in_use)
+            elif version not in in_use:
+                superseded.append(version)
+        return [f"{self.folder.path}/{folder}" for folder in superseded]
+
+    def _publish(self, rows: DataFrame, kept: dict[str, str], properties: Mapping | None) -> None:
         latest = self.manifest_file()
         number = int(latest.removeprefix("manifests/").removesuffix(".json")) + 1 if latest else 1
         written, n_rows = self._write_files(rows, f"data/{number:08d}-{uuid.uuid4().hex[:8]}")
@@ -93,28 +111,36 @@ class VersionedTable:
         now = datetime.now(UTC).isoformat(timespec="seconds")
         manifest = Manifest(rows.schema.jsonValue(), kept | written, n_rows, now, dict(properties or {}))
         self.folder.publish_json(f"manifests/{number:08d}.json", asdict(manifest))
-        return manifest
 
-    def _write_files(self, rows: DataFrame, folder: str) -> tuple[dict[str, str], int]:
-        path = f"{self.folder.path}/{folder}"
+    def _write_files(self, rows: DataFrame, version: str) -> tuple[dict[str, str], int]:
+        path = f"{self.folder.path}/{version}"
         if self.partition_by is None:
             observed, observation = counting(rows)
             observed.write.parquet(path)
-            return {_WHOLE_TABLE: folder}, observation.get["n_rows"]
+            return {_WHOLE_TABLE: version}, observation.get["total"]
         # Rebalancing gives each partition few, well-sized files and spreads a huge one over many tasks.
-        observed, observation = counting(derive(rows, **{_PARTITION: self.partition_by}).hint("rebalance", _PARTITION))
+        observed, observation = counting(rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION))
         observed.write.partitionBy(_PARTITION).parquet(path)
-        names = [name for name in self.folder.names(folder) if name.startswith(f"{_PARTITION}=")]
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}, observation.get["n_rows"]
+        return self._partition_folders(version), observation.get["total"]
+
+    def _partition_folders(self, version: str) -> dict[str, str]:
+        prefix = f"{_PARTITION}="
+        names = [name for name in self.folder.names(version) if name.startswith(prefix)]
+        return {name.removeprefix(prefix): f"{version}/{name}" for name in names}
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> VersionedTable:
+def store(rows: DataFrame, path: str) -> VersionedTable:
     """Write `rows` as the new content of the table at `path`."""
-    table = VersionedTable(rows.sparkSession, path, partition_by)
+    table = VersionedTable(rows.sparkSession, path)
     table.write(rows)
     return table
 
 
+def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """`store` several tables side by side, each under its name in `folder`."""
+    run_together(spark, *(partial(store, rows, f"{folder}/{name}") for name, rows in tables.items()))
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table that one of the jobs wrote."""
     return VersionedTable(spark, path).read()

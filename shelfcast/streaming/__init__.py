@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as sales files arrive.
 
-No row is ever too late, so there is no watermark after which state could be dropped. The running
-state therefore lives in the output tables rather than on the executors: each micro-batch is folded
-into the partitions it touches, and its id is recorded with them so that a replay changes nothing.
+No row is ever too late, so there is no watermark after which state could be dropped. State that
+grows with the range of items therefore lives in the output tables rather than on the executors:
+each micro-batch is folded into the partitions it touches, and its id is recorded with them so
+that a replay changes nothing.
 """

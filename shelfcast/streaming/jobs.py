@@ -6,71 +6,96 @@ and returns its table. A `Pace` with an interval keeps it running instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.numbers import REVENUE
+from shelfcast.functions.numbers import revenue
+from shelfcast.operators.cleaning import UNIT_LIMITS, within_limits
 from shelfcast.operators.geography import shop_cities
-from shelfcast.operators.validation import keep_listed, rejected_sales, usable_sales
-from shelfcast.sources.schemas import SALES_COLUMNS
+from shelfcast.operators.smoothing import latest_levels
+from shelfcast.operators.validation import named_items, rejected_sales, usable_sales
+from shelfcast.plans import job
+from shelfcast.reports.trade import shop_days
+from shelfcast.sources.schemas import SALES_COLUMNS, SHOP_KEY
 from shelfcast.sources.tables import read_catalog
+from shelfcast.sources.versioned import VersionedTable
 from shelfcast.sources.workspace import output_folder
-from shelfcast.streaming.runner import Pace, read_arriving, run_batches, start, wait_for
-from shelfcast.streaming.tables import FirstSales, LatestFigures, MonthlyTotals, ShopLevels
+from shelfcast.streaming.runner import Pace, read_arriving, run_streams
+from shelfcast.streaming.tables import FirstSales, LatestFigures, MonthlyTotals
 
 
+@job
 def stream_sales_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append each valid sales row to `sales` with category and city, and each other to `rejected_sales`.
+    """Append each valid sales row to `loaded_sales` with category and city, and each other to `refused_sales`.
 
     Both are plain Parquet folders, written exactly once by Spark's file sink.
     """
     folder = output_folder(spark, "stream_sales_load", output_dir)
     arriving, catalog = read_arriving(spark, data_dir, "daily_sales", pace), read_catalog(spark, data_dir)
     valid = (
-        keep_listed(usable_sales(arriving), catalog)
+        usable_sales(arriving)
+        .join(named_items(catalog), "item_id")
         .join(shop_cities(catalog.shops), "shop_id")
-        .selectExpr(*SALES_COLUMNS, "item_category_id", "city_name", f"{REVENUE} AS item_revenue_day")
+        .select(*SALES_COLUMNS, "item_category_id", "city_name", revenue().alias("item_revenue_day"))
     )
-    outputs = {"sales": valid, "rejected_sales": rejected_sales(arriving, catalog)}
-    writers = {name: rows.writeStream.format("parquet").option("path", f"{folder}/{name}") for name, rows in outputs.items()}
-    wait_for(*(start(writer, f"{folder}/checkpoint/{name}", pace) for name, writer in writers.items()))
-    return spark.read.schema(valid.schema).parquet(f"{folder}/sales")
+    outputs = {"loaded_sales": valid, "refused_sales": rejected_sales(arriving, catalog)}
+    writers = {
+        name: rows.writeStream.format("parquet").option("path", f"{folder}/{name}") for name, rows in outputs.items()
+    }
+    run_streams(writers, folder, pace)
+    return spark.read.schema(valid.schema).parquet(f"{folder}/loaded_sales")
 
 
+@job
 def stream_monthly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the totals per month, shop and item current in `monthly_totals`."""
+    """Keep the totals per month, shop and item current in `monthly_sales`, without returns and extreme counts."""
     folder = output_folder(spark, "stream_monthly_sales", output_dir)
+    sales = usable_sales(read_arriving(spark, data_dir, "daily_sales", pace)).where(within_limits(UNIT_LIMITS))
     totals = MonthlyTotals(spark, folder)
-    run_batches(read_arriving(spark, data_dir, "daily_sales", pace), totals, folder, pace)
+    run_streams({"monthly_sales": sales.writeStream.foreachBatch(totals)}, folder, pace)
     return totals.read()
 
 
+@job
 def stream_first_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), n_buckets: int = 16
 ) -> DataFrame:
     """Keep each item's first day in each shop and in the chain current in `first_sales`."""
     folder = output_folder(spark, "stream_first_sales", output_dir)
-    firsts = FirstSales(spark, folder)
-    run_batches(read_arriving(spark, data_dir, "daily_sales", pace), firsts, folder, pace)
+    sales = usable_sales(read_arriving(spark, data_dir, "daily_sales", pace))
+    firsts = FirstSales(spark, folder, n_buckets)
+    run_streams({"first_sales": sales.writeStream.foreachBatch(firsts)}, folder, pace)
     return firsts.read()
 
 
+@job
 def stream_shop_moving_average(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each shop's exponentially weighted sales level current in `shop_levels`."""
+    """Keep each shop's exponentially weighted sales level current in `shop_levels`.
+
+    A late day shifts the weights of all days before it, so the levels are derived from all daily sums
+    after each batch. Those sums, one per shop and day, are few enough for Spark's state store.
+    """
     folder = output_folder(spark, "stream_shop_moving_average", output_dir)
-    levels = ShopLevels(spark, folder)
-    run_batches(read_arriving(spark, data_dir, "daily_sales", pace), levels, folder, pace)
+    levels = VersionedTable(spark, f"{folder}/shop_levels")
+
+    def write_levels(all_days: DataFrame, batch_id: int) -> None:
+        levels.write(latest_levels(all_days, SHOP_KEY), {"batch_id": batch_id})
+
+    days = shop_days(usable_sales(read_arriving(spark, data_dir, "daily_sales", pace)))
+    run_streams({"shop_levels": days.writeStream.outputMode("complete").foreachBatch(write_levels)}, folder, pace)
     return levels.read()
 
 
+@job
 def stream_feed_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each day's latest reported figures in `latest_figures`; unusable records go to `rejected_records`."""
+    """Keep each day's latest reported figures in `latest_figures`; unusable records go to `rejected_feed_records`."""
     folder = output_folder(spark, "stream_feed_upsert", output_dir)
+    feed = read_arriving(spark, data_dir, "sales_feed", pace)
     figures = LatestFigures(spark, folder)
-    run_batches(read_arriving(spark, data_dir, "sales_feed", pace), figures, folder, pace)
+    run_streams({"latest_figures": feed.writeStream.foreachBatch(figures)}, folder, pace)
     return figures.read()

@@ -1,23 +1,25 @@
-"""Reading arriving files as a stream, and running a stream into tables."""
+"""Reading arriving files as a stream, and running streams until they end."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.sources.schemas import TABLE_COLUMNS, ddl
 
+_POLL_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until the waiting files are done, or for good at a fixed `interval`."""
+    """How a stream runs: until the waiting files are done, or for good at an `interval` such as "10 minutes"."""
 
     max_files_per_batch: int | None = None
     interval: str | None = None
 
 
-def read_arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace = Pace()) -> DataFrame:
+def read_arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
     """The files of a source table as a stream, under the table's declared schema."""
     reader = spark.readStream.schema(ddl(TABLE_COLUMNS[table]))
     if pace.max_files_per_batch:
@@ -26,22 +28,19 @@ def read_arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace = P
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Start a stream, or resume it from where its `checkpoint` folder says it stopped."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
+def run_streams(writers: Mapping[str, DataStreamWriter], folder: str, pace: Pace) -> None:
+    """Run the named streams from where their checkpoints in `folder` say they stopped, until all have ended.
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all streams have ended. If one fails, stop the others and raise its error."""
+    If one fails, the others are stopped and its error is raised. Its last batch is then run again on restart.
+    """
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    queries = []
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        for name, writer in writers.items():
+            queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
-
-
-def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
-    """Hand each micro-batch and its id to `apply`. After a crash, the last batch is handed over again."""
-    wait_for(start(stream.writeStream.foreachBatch(apply), f"{folder}/checkpoint", pace))

@@ -1,148 +1,128 @@
-"""The tables that streams maintain. Each is called with a raw micro-batch and its id."""
+"""The tables that streams maintain. Each is called with a micro-batch and its id, and may be called again with it."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
-from shelfcast.functions.frames import aggregate, derive, over
-from shelfcast.functions.numbers import REVENUE
-from shelfcast.operators.cleaning import UNIT_LIMITS, within_limits
-from shelfcast.operators.corrections import MONTH_OF_SALE, latest_records
-from shelfcast.operators.smoothing import latest_levels
-from shelfcast.operators.validation import merge_shops, rejected_sales, usable_sales
-from shelfcast.sources.schemas import MONTH_KEY, PAIR_KEY
+from shelfcast.functions.dates import month_number
+from shelfcast.functions.numbers import revenue
+from shelfcast.operators.corrections import latest_records
+from shelfcast.operators.history import pair_history
+from shelfcast.operators.validation import rejected_sales, usable_sales
+from shelfcast.sources.schemas import DAY_KEY, MONTH_KEY, PAIR_KEY
 from shelfcast.sources.versioned import VersionedTable
 
 
-def has_batch(table: VersionedTable, batch_id: int) -> bool:
-    manifest = table.manifest()
-    return manifest is not None and manifest.properties["batch_id"] >= batch_id
-
-
-def fold_into(table: VersionedTable, batch_id: int, update: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+def fold_into(
+    table: VersionedTable, batch_id: int, update: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> None:
     """Replace the partitions that `update` touches by `combine` of their rows and its rows, once per batch."""
-    if has_batch(table, batch_id):
-        return
-    if table.manifest() is None:
+    if not table.exists():
         table.write(combine(update), {"batch_id": batch_id})
-        return
-    with _cached(update):
-        touched = table.partitions_of(update)
-        rows = update.unionByName(table.read(touched).select(*update.columns))
-        table.replace_partitions(combine(rows), touched, {"batch_id": batch_id})
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    elif table.manifest().properties["batch_id"] < batch_id:
+        with _cached(update):
+            touched = table.partitions_of(update)
+            rows = update.unionByName(table.read(touched).select(*update.columns))
+            table.replace_partitions(combine(rows), touched, {"batch_id": batch_id})
 
 
 class MonthlyTotals:
-    """Units, revenue, mean price and transactions per month, shop and item, without returns."""
-
-    _SUMS = {"item_sales": "item_cnt_day", "item_revenue": REVENUE, "price_sum": "item_price", "transactions": "1"}
+    """Units, revenue, mean price and transactions per month, shop and item, from batches of usable sales."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.totals = VersionedTable(spark, f"{folder}/monthly_totals", "date_block_num")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sales = usable_sales(batch).where(within_limits(UNIT_LIMITS))
-        update = aggregate(sales, MONTH_KEY, **{name: f"sum({term})" for name, term in self._SUMS.items()})
+        self.totals = VersionedTable(spark, f"{folder}/monthly_sales", F.col("date_block_num"))
+
+    def __call__(self, sales: DataFrame, batch_id: int) -> None:
+        update = sales.groupBy(*MONTH_KEY).agg(
+            F.sum("item_cnt_day").alias("item_sales"),
+            F.sum(revenue()).alias("item_revenue"),
+            F.sum("item_price").alias("price_sum"),
+            F.count("*").alias("transactions"),
+        )
         fold_into(self.totals, batch_id, update, self._add_up)
 
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        totals = aggregate(rows, MONTH_KEY, **{name: f"sum({name})" for name in self._SUMS})
-        return derive(totals, item_price="price_sum / transactions")
-
     def read(self) -> DataFrame:
         return self.totals.read().select(*MONTH_KEY, "item_sales", "item_revenue", "item_price", "transactions")
 
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in MONTH_KEY]
+        return rows.groupBy(*MONTH_KEY).agg(*sums).withColumn("item_price", F.col("price_sum") / F.col("transactions"))
+
 
 class FirstSales:
-    """When each item first sold in each shop and in the chain.
+    """When each item first sold in each shop and in the chain, from batches of usable sales.
 
     A late row can move the item's first day for all its shops, so the table is divided by item.
     `n_buckets` must stay the same for the life of the table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 16):
-        self.firsts = VersionedTable(spark, f"{folder}/first_sales", f"pmod(xxhash64(item_id), {int(n_buckets)})")
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int):
+        self.firsts = VersionedTable(spark, f"{folder}/first_sales", F.pmod(F.xxhash64("item_id"), F.lit(n_buckets)))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sales = derive(usable_sales(batch), first_date="sale_date")
-        update = aggregate(sales, [*PAIR_KEY, "first_date"], first_day_units="sum(item_cnt_day)")
-        fold_into(self.firsts, batch_id, update, self._keep_earliest)
-
-    @staticmethod
-    def _keep_earliest(days: DataFrame) -> DataFrame:
-        ranked = derive(days.repartition("item_id"), day_no=f"rank() {over(['item_id', 'shop_id'], 'first_date')}")
-        firsts = aggregate(ranked.where("day_no = 1"), [*PAIR_KEY, "first_date"], first_day_units="sum(first_day_units)")
-        launched = derive(firsts, item_first_date=f"min(first_date) {over(['item_id'])}")
-        return derive(launched, is_launch_shop="first_date = item_first_date")
+    def __call__(self, sales: DataFrame, batch_id: int) -> None:
+        days = sales.groupBy(*PAIR_KEY, F.col("sale_date").alias("first_date"))
+        fold_into(self.firsts, batch_id, days.agg(F.sum("item_cnt_day").alias("first_day_units")), self._keep_earliest)
 
     def read(self) -> DataFrame:
         return self.firsts.read()
 
-
-class ShopLevels:
-    """Each merged shop's latest exponentially weighted units.
-
-    A late day shifts the weights of all days before it, so the daily sums are kept as well.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.days = VersionedTable(spark, f"{folder}/shop_days", "year(sale_date)")
-        self.levels = VersionedTable(spark, f"{folder}/shop_levels")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sales = derive(merge_shops(usable_sales(batch)), units="item_cnt_day")
-        fold_into(self.days, batch_id, self._add_up(sales), self._add_up)
-        if not has_batch(self.levels, batch_id):
-            self.levels.write(latest_levels(self.days.read(), ["shop_id"]), {"batch_id": batch_id})
-
     @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, ["shop_id", "sale_date"], units="sum(units)")
-
-    def read(self) -> DataFrame:
-        return self.levels.read()
+    def _keep_earliest(days: DataFrame) -> DataFrame:
+        return (
+            days.withColumn("item_first_date", F.min("first_date").over(Window.partitionBy("item_id")))
+            .withColumn("day_no", F.rank().over(pair_history("first_date")))
+            .where(F.col("day_no") == 1)
+            .groupBy(*PAIR_KEY, "first_date")
+            .agg(F.sum("first_day_units").alias("first_day_units"), F.min("item_first_date").alias("item_first_date"))
+            .withColumn("is_launch_shop", F.col("first_date") == F.col("item_first_date"))
+        )
 
 
 class LatestFigures:
-    """The latest feed record per day, shop and item, and how many different records there were."""
+    """The latest feed record per day, shop and item, from batches of raw feed records.
+
+    Every usable record is kept once in `feed_records`, and the months that a batch touches are
+    derived from there again. Both steps give the same result however often they are repeated.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.latest = VersionedTable(spark, f"{folder}/latest_figures", MONTH_OF_SALE)
-        self.seen = VersionedTable(spark, f"{folder}/seen_records", MONTH_OF_SALE)
-        self.rejected = VersionedTable(spark, f"{folder}/rejected_records", "batch_id")
+        self.records = VersionedTable(spark, f"{folder}/feed_records", month_number("sale_date"))
+        self.latest = VersionedTable(spark, f"{folder}/latest_figures", month_number("sale_date"))
+        self.rejected = VersionedTable(spark, f"{folder}/rejected_feed_records", F.col("batch_id"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rejected = derive(rejected_sales(batch), batch_id=f"bigint({batch_id})")
+        rejected = rejected_sales(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         run_together(
             self.spark,
-            partial(self._upsert, usable_sales(batch).distinct(), batch_id),
+            partial(self._upsert, usable_sales(batch)),
             partial(self.rejected.replace_partitions, rejected, [batch_id]),
         )
 
-    def _upsert(self, records: DataFrame, batch_id: int) -> None:
-        if self.seen.manifest() is not None:
-            records = records.join(self.seen.read(self.seen.partitions_of(records)), "record_id", "left_anti")
-        # Records are marked as seen last. A replay after a crash in between still finds them new,
-        # and `fold_into` skips the table that has them already.
-        versions = derive(records, n_versions="1L")
-        fold_into(self.latest, batch_id, versions, partial(latest_records, n_versions="sum(n_versions)"))
-        fold_into(self.seen, batch_id, records.select("sale_date", "record_id"), lambda rows: rows)
-
     def read(self) -> DataFrame:
-        return self.latest.read().selectExpr(
-            *("sale_date", *PAIR_KEY, "record_id", "date_block_num", "item_price", "item_cnt_day"),
-            "datediff(date(received_at), sale_date) AS days_late",
-            "n_versions",
+        return self.latest.read()
+
+    def _upsert(self, records: DataFrame) -> None:
+        months = self.records.partitions_of(records)
+        if self.records.exists():
+            records = records.unionByName(self.records.read(months))
+        self.records.replace_partitions(records.distinct(), months)
+        figures = latest_records(self.records.read(months)).select(
+            *(*DAY_KEY, "record_id", "date_block_num", "item_price", "item_cnt_day"),
+            F.datediff(F.to_date("received_at"), "sale_date").alias("days_late"),
+            F.col("n_records").alias("n_versions"),
         )
+        self.latest.replace_partitions(figures, months)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
