@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 FIRST_YEAR = 2013
 
-_DAY_PATTERN = r"\A\d\d\.\d\d\.(?!0000)\d{4}\z"
-
 
 def parse_day(text: Column) -> Column:
     """The date that `text` spells exactly as dd.MM.yyyy, or null. Never raises.
 
-    Unlike `to_date`, the cast depends neither on the session's parser policy nor on its time zone.
+    Every job pays for this on every sales row, so the fields are rearranged for Spark's ISO cast,
+    which is faster than a pattern match and, unlike `to_date`, independent of session settings.
+    With the field widths fixed, the cast overlooks only a padded one-digit day and the year 0.
     """
     iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(_DAY_PATTERN), iso.try_cast("date"))
+    well_shaped = (F.octet_length(text) == 10) & (text.substr(3, 1) == ".") & (text.substr(6, 1) == ".")
+    return F.when(well_shaped & text.substr(2, 1).between("0", "9") & ~text.endswith("0000"), iso.try_cast("date"))
 
 
 def month_start(block: str) -> Column:

@@ -84,22 +84,16 @@ class Dataset:
 
     @classmethod
     def prepare(cls, splits: Splits, required: Sequence[str] = SPLITS) -> "Dataset":
-        """Measure the splits in one pass. Fails if train or another `required` split is empty."""
+        """Count the splits and fit the scaler. Fails if train or another `required` split is empty."""
         schema = splits.table.schema
         if unusable := [name for name in splits.features if not isinstance(schema[name].dataType, NumericType)]:
             raise ConfigurationError(f"Models take only numbers; drop the columns {unusable}")
-        figures = [
-            F.count("*").alias("n_rows"),
-            F.avg(splits.label).alias("label_mean"),
-            F.struct(*map(F.min, splits.features)).alias("lows"),
-            F.struct(*map(F.max, splits.features)).alias("highs"),
-        ]
-        by_split = {row.split: row for row in splits.rows().groupBy("split").agg(*figures).collect()}
+        counted = splits.rows().groupBy("split").agg(F.count("*").alias("n_rows"), F.avg(splits.label).alias("mean"))
+        by_split = {row.split: row for row in counted.collect()}
         if empty := [split for split in SPLITS if split in (TRAIN, *required) and split not in by_split]:
             raise DataError(f"No rows in split {', '.join(empty)} with {splits.months}")
-        train = by_split[TRAIN]
-        scaler = Scaler(dict(zip(splits.features, zip(train.lows, train.highs))))
-        return cls(splits, {split: row.n_rows for split, row in by_split.items()}, scaler, train.label_mean)
+        sizes = {split: row.n_rows for split, row in by_split.items()}
+        return cls(splits, sizes, Scaler.fit(splits.rows(TRAIN), splits.features), by_split[TRAIN].mean)
 
     def get(self, *splits: str, scaled: bool = False) -> DataFrame:
         """The named splits, or all three. Keys and label are never scaled."""

@@ -38,10 +38,12 @@ def add_peer_averages(rows: DataFrame, period: str, averages: Sequence[PeerAvera
     measures = sorted({average.measure for average in averages})
     sums = rows.groupBy(*finest).agg(F.count("*").alias("n_peers"), *(F.sum(name).alias(name) for name in measures))
 
+    def total(name: str, level: str) -> Column:
+        return F.col(name) if level == "shop" else F.sum(name).over(Window.partitionBy(*shared, *LEVEL_KEYS[level]))
+
     def mean(average: PeerAverage) -> Column:
-        peers = Window.partitionBy(*shared, *LEVEL_KEYS[average.level])
-        exact = F.sum(average.measure).over(peers) / F.sum("n_peers").over(peers)
+        exact = total(average.measure, average.level) / total("n_peers", average.level)
         return (exact.cast("bigint") if average.whole else exact).alias(average.name)
 
-    means = sums.repartition(*shared).select(*finest, *map(mean, averages))
+    means = sums.repartition(*shared).sortWithinPartitions(*finest).select(*finest, *map(mean, averages))
     return rows.join(lookup_table(means), finest).select(*rows.columns, *(average.name for average in averages))

@@ -2,6 +2,8 @@
 
 The item catalog grows with the data, so no join here forces a broadcast. Spark broadcasts a table
 that is below its size limit, and otherwise splits the partitions of best-selling items adaptively.
+The sales meet each table as it is stored: Spark overestimates the join of two small tables so
+much that it would shuffle all sales for it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -38,8 +40,12 @@ def usable_sales(raw: DataFrame) -> DataFrame:
 
 def keep_listed(rows: DataFrame, catalog: Catalog, attach: Sequence[str] = ("item_category_id",)) -> DataFrame:
     """The rows whose item, category and shop are all listed with a name, plus the `attach` columns."""
-    listed = rows.join(named_items(catalog), "item_id").join(named_shops(catalog.shops), "shop_id")
-    return listed.select(*rows.columns, *attach)
+    return (
+        rows.join(catalog.items.where(F.isnotnull("item_name")), "item_id")
+        .join(catalog.categories.where(F.isnotnull("item_category_name")), "item_category_id")
+        .join(named_shops(catalog.shops), "shop_id")
+        .select(*rows.columns, *attach)
+    )
 
 
 def rejected_sales(raw: DataFrame, catalog: Catalog | None = None) -> DataFrame:
@@ -57,7 +63,7 @@ def rejected_sales(raw: DataFrame, catalog: Catalog | None = None) -> DataFrame:
 def named_items(catalog: Catalog) -> DataFrame:
     """The items that have a name and a named category."""
     categories = catalog.categories.where(F.isnotnull("item_category_name"))
-    return catalog.items.where(F.isnotnull("item_name")).join(categories, "item_category_id")
+    return catalog.items.where(F.isnotnull("item_name")).join(categories, "item_category_id", "left_semi")
 
 
 def named_shops(shops: DataFrame) -> DataFrame:
@@ -66,21 +72,22 @@ def named_shops(shops: DataFrame) -> DataFrame:
 
 def look_up_catalog(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Every row with the flags `item_named`, `category_named` and `shop_named`; null where the id is unlisted."""
-    categories = catalog.categories.select(
-        "item_category_id", F.isnotnull("item_category_name").alias("category_named")
-    )
-    items = catalog.items.join(categories, "item_category_id", "left").select(
-        "item_id", F.isnotnull("item_name").alias("item_named"), "category_named"
+    items = catalog.items.withColumn("item_named", F.isnotnull("item_name"))
+    categories = catalog.categories.withColumn("category_named", F.isnotnull("item_category_name"))
+    shops = catalog.shops.withColumn("shop_named", has_name("shop_name"))
+    return (
+        rows.join(items, "item_id", "left").join(categories, "item_category_id", "left").join(shops, "shop_id", "left")
     )
-    shops = catalog.shops.select("shop_id", has_name("shop_name").alias("shop_named"))
-    return rows.join(items, "item_id", "left").join(shops, "shop_id", "left")
 
 
 def attach_names(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Every row with its names and category. An item without a listed category counts as unlisted."""
-    items = catalog.items.join(catalog.categories, "item_category_id")
-    described = rows.join(items, "item_id", "left").join(catalog.shops, "shop_id", "left")
-    return described.select(*rows.columns, *NAME_COLUMNS)
+    return (
+        rows.join(catalog.items.join(catalog.categories, "item_category_id", "left_semi"), "item_id", "left")
+        .join(catalog.categories, "item_category_id", "left")
+        .join(catalog.shops, "shop_id", "left")
+        .select(*rows.columns, *NAME_COLUMNS)
+    )
 
 
 def describe_forecast_pairs(pairs: DataFrame, catalog: Catalog) -> DataFrame:

@@ -6,16 +6,23 @@ return as DuckDB SQL, which the tests compare them with.
 """
 
 from collections.abc import Callable
-from typing import TypeVar
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-Job = TypeVar("Job", bound=Callable[..., DataFrame])
+from shelfcast.session import apply_sql_defaults
 
-JOBS: dict[str, Callable[..., DataFrame]] = {}
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line under its own name."""
-    JOBS[function.__name__] = function
-    return function
+    """Offer a function on the command line under its own name, and run it with the library's SQL defaults."""
+
+    @wraps(function)
+    def tuned(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return function(apply_sql_defaults(spark), *arguments, **options)
+
+    JOBS[function.__name__] = tuned
+    return tuned

@@ -10,7 +10,7 @@ from shelfcast.functions.dates import month_number
 from shelfcast.functions.frames import stack
 from shelfcast.functions.numbers import is_finite
 from shelfcast.functions.shops import TWICE_LISTED_SHOPS
-from shelfcast.operators.geography import shop_places
+from shelfcast.operators.geography import shop_cities
 from shelfcast.operators.validation import (
     attach_names,
     describe_forecast_pairs,
@@ -49,7 +49,7 @@ def require_complete(audit: DataFrame, what: str) -> None:
 
 def broken_assumptions(raw: DataFrame, catalog: Catalog, city_coords: DataFrame) -> DataFrame:
     """How many sales rows break each rule about dates, ids, cities and counts. A row may break several."""
-    on_the_map = shop_places(catalog.shops, city_coords).where("city_known").select("shop_id", "city_known")
+    on_the_map = shop_cities(catalog.shops).join(city_coords, "city_name", "left_semi")
     rows = look_up_catalog(with_parsed_day(raw), catalog).join(on_the_map, "shop_id", "left")
     rules = {
         "bad_date": F.isnotnull("sale_date") & F.isnull("parsed_day"),
@@ -57,7 +57,7 @@ def broken_assumptions(raw: DataFrame, catalog: Catalog, city_coords: DataFrame)
         "unknown_item": F.isnotnull("item_id") & F.isnull("item_named"),
         "unknown_category": F.isnotnull("item_named") & F.isnull("category_named"),
         "unknown_shop": F.isnotnull("shop_id") & F.isnull("shop_named"),
-        "unknown_city": F.isnotnull("shop_named") & F.isnull("city_known"),
+        "unknown_city": F.isnotnull("shop_named") & F.isnull("city_name"),
         "fractional_count": is_finite("item_cnt_day") & (F.col("item_cnt_day") != F.rint("item_cnt_day")),
     }
     return (

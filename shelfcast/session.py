@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for. They give the same results without."""
+"""The Spark settings that the jobs are tuned for. None of them changes a result."""
 
 from collections.abc import Mapping
 
@@ -12,21 +12,29 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Defaults that yield to anything set for the cluster or on the command line.
 SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # A best-selling item makes one partition of a shuffled catalog join huge; always split it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sales compress to a few bytes a row, so an input that is small in bytes is still worth spreading.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The code generated for fifty feature columns outgrows what the JVM compiles, and would be interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One sketch per shop and month fits in memory. Beyond this many, Spark sorts the rest of a task's input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A few years of monthly partitions are listed faster without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("shelfcast").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    return apply_sql_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def apply_sql_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in the `SQL_DEFAULTS` that neither the cluster nor the caller has set."""
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

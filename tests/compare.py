@@ -19,21 +19,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _column_types(table: pa.Table) -> list[tuple[str, str]]:
-    def plain(kind: pa.DataType) -> str:
-        return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
-
-    return [(field.name, plain(field.type)) for field in table.schema]
-
-
-def _in_order(table: pa.Table) -> pd.DataFrame:
-    frame = table.to_pandas(integer_object_nulls=True)
-    floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
-    for field in table.schema:
-        if pa.types.is_list(field.type):
-            frame[field.name] = frame[field.name].map(tuple)
-    order = [name for name in frame.columns if name not in floats] + floats
-    return frame.loc[frame.round(dict.fromkeys(floats, 4)).sort_values(order).index].reset_index(drop=True)
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The frame's rows, or just the given columns, as sorted tuples."""
+    return sorted(map(tuple, frame.select(*columns or frame.columns).collect()))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
@@ -48,3 +36,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(left[field.name], right[field.name], 1e-9, tolerance, err_msg=field.name)
         else:
             pd.testing.assert_series_equal(left[field.name], right[field.name], check_exact=True)
+
+
+def assert_matches(actual: DataFrame, expected: pd.DataFrame, tolerance: float = 1e-9) -> None:
+    """`assert_same_rows` against a non-empty pandas frame, which may have further columns and wider types."""
+    assert len(expected)
+    found = actual.toArrow()
+    assert_same_rows(found, pa.Table.from_pandas(expected, found.schema, preserve_index=False), tolerance)
+
+
+def _column_types(table: pa.Table) -> list[tuple[str, str]]:
+    def plain(kind: pa.DataType) -> str:
+        return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+
+    return [(field.name, plain(field.type)) for field in table.schema]
+
+
+def _in_order(table: pa.Table) -> pd.DataFrame:
+    frame = table.to_pandas(integer_object_nulls=True, ignore_metadata=True)
+    floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    for field in table.schema:
+        if pa.types.is_list(field.type):
+            frame[field.name] = frame[field.name].map(tuple)
+    order = [name for name in frame.columns if name not in floats] + floats
+    return frame.loc[frame.round(dict.fromkeys(floats, 4)).sort_values(order).index].reset_index(drop=True)
