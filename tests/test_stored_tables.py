@@ -95,7 +95,7 @@ def test_a_refresh_is_completed_by_a_rerun_and_then_changes_nothing(spark, awkwa
 
 
 def test_appending_a_month_does_not_touch_the_earlier_ones(spark, tmp_path):
-    without_march = TINY_TABLES | {"daily_sales": [row for row in TINY_TABLES["daily_sales"] if row[1] < 2] * 2}
+    without_march = TINY_TABLES | {"daily_sales": [row for row in TINY_TABLES["daily_sales"] if row[1] < 2]}
     updates.grid_month_append(spark, write_tables(tmp_path / "february", without_march), tmp_path, attempts=1)
     history = VersionedTable(spark, tmp_path / "grid_history")
     earlier = history.manifest().folders
