@@ -41,7 +41,7 @@ REGRESSION_PACF = Correlogram("least_squares", lambda n_days: n_days // 2 - 1, m
 
 def daily_series(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: `units`, its daily sums in date order with missing days left out, and `n_days`."""
-    days = sales.groupBy(*keys, "sale_date").agg(F.sum("item_cnt_day").alias("units"))
+    days = sales.groupBy(*keys, "sale_date").agg(F.sum("item_cnt_day").alias("units")).repartition(*keys)
     in_date_order = F.sort_array(F.collect_list(F.struct("sale_date", "units")))
     return days.groupBy(*keys).agg(in_date_order["units"].alias("units"), F.count("*").cast("int").alias("n_days"))
 

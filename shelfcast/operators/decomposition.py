@@ -36,7 +36,7 @@ def monthly_series(months: DataFrame, keys: Sequence[str], span: tuple[int, int]
     own_months = F.map_keys("packed")
     first, last = map(F.lit, span) if span else (F.array_min(own_months), F.array_max(own_months))
     observed = F.transform(F.sequence(first, last), lambda month: F.zeroifnull(F.col("packed")[month]["units"]))
-    return pack(months, keys, "date_block_num", ["units"]).select(
+    return pack(months.repartition(*keys), keys, "date_block_num", ["units"]).select(
         *keys, first.alias("first_month"), observed.alias("observed")
     )
 

@@ -17,7 +17,8 @@ MAX_AXIS_VALUES = 50_000
 def pack(rows: DataFrame, keys: Sequence[str], axis: str, columns: Sequence[str]) -> DataFrame:
     """One row per key, whose map `packed` leads from each axis value to that row's `columns`.
 
-    `rows` must be unique in keys and axis.
+    `rows` must be unique in keys and axis. Packing before a shuffle shrinks nothing, so large
+    inputs are best repartitioned by their keys first.
     """
     entries = F.collect_list(F.struct(axis, F.struct(*columns)))
     return rows.groupBy(*keys).agg(F.map_from_entries(entries).alias("packed"))
@@ -41,7 +42,7 @@ def zero_fill(rows: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> Data
     types = dict(rows.dtypes)
     levels = [([*keys, *axes[:depth]], axis) for depth, axis in enumerate(axes)]
 
-    filled, content = rows, measures
+    filled, content = rows.repartition(*keys), measures
     for outer_keys, axis in reversed(levels):
         filled, content = pack(filled, outer_keys, axis, content), ["packed"]
     for outer_keys, axis in levels:

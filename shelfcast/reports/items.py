@@ -108,6 +108,7 @@ def pair_coverage(sales: DataFrame, pairs: DataFrame, last_month: int) -> DataFr
             F.max("sale_date").alias("last_sale_date"),
             F.sum(F.when(F.col("date_block_num") == last_month, F.col("item_cnt_day"))).alias("last_month_units"),
         )
+        .repartition("item_id")
     )
     # With each item's shops packed into one row, a single join answers for the pair and for the item.
     items = pack(sold, ["item_id"], "shop_id", ["pair_rows", "last_sale_date", "last_month_units"])

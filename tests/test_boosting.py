@@ -5,6 +5,8 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
 from shelfcast.errors import ConfigurationError
 from shelfcast.kernels.trees import predict
@@ -59,6 +61,17 @@ def test_shallow_trees_equal_exhaustive_search(spark, table):
     assert {row.feature for row in model.ranking(spark).collect()} == {"a", "b", "c"}
 
 
+def test_training_errors_equal_those_of_mllib_on_the_settings_that_both_can_take(spark, table):
+    dataset = _dataset(spark, table)
+    train = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(dataset.get("train"))
+    # MLlib fits twice the residual, so its step size of a half is a learning rate of 1.
+    stock = GBTRegressor(labelCol="sold", maxDepth=3, maxIter=4, stepSize=0.5).fit(train)
+
+    errors = DepthwiseTrees(max_steps=4, leaf_penalty=0).fit(dataset).ensemble.errors
+
+    assert [train_rmse**2 for train_rmse, _ in errors] == pytest.approx(stock.evaluateEachIteration(train, "squared"))
+
+
 def test_trees_that_share_a_pass_still_fit_the_exact_residuals_of_all_earlier_steps(spark, table):
     settings = {"learning_rate": 0.05, "row_fraction": 1, "max_leaves": 11, "steps_per_sample": 2}
     ensemble = LeafwiseTrees(**settings, samples_per_pass=4, max_steps=16).fit(_dataset(spark, table)).ensemble
@@ -89,7 +102,8 @@ def test_the_model_depends_neither_on_test_labels_nor_on_partitions_nor_on_lost_
 
     advance = tree_rows.TrainingRows.advance
     monkeypatch.setattr(tree_rows.TrainingRows, "advance", advance_and_lose_the_cache)
-    monkeypatch.setattr(tree_rows, "UPDATES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(tree_rows, "TREES_PER_CACHE", 3)
+    monkeypatch.setattr(tree_rows, "CACHES_PER_CHECKPOINT", 3)
     monkeypatch.setattr(tree_rows, "REDUCTION_FAN_IN", 3)
     other_test_labels = table.assign(sold=table.sold.where(table.date_block_num < 2, 999))
     disturbed = LeafwiseTrees(**settings).fit(_dataset(spark, other_test_labels, n_partitions=7)).ensemble
