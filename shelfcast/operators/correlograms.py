@@ -17,6 +17,7 @@ from shelfcast.kernels.arrow import flat_values, record_lists
 from shelfcast.kernels.correlograms import ESTIMATORS, correlogram
 from shelfcast.operators.ordering import top_rows
 from shelfcast.operators.partitioning import spread
+from shelfcast.sources.schemas import SHOP_KEY
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,9 @@ def daily_series(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: `units`, its daily sums in date order with missing days left out, and `n_days`."""
     days = sales.groupBy(*keys, "sale_date").agg(F.sum("item_cnt_day").alias("units")).repartition(*keys)
     in_date_order = F.sort_array(F.collect_list(F.struct("sale_date", "units")))
-    return days.groupBy(*keys).agg(in_date_order["units"].alias("units"), F.count("*").cast("int").alias("n_days"))
+    series = days.groupBy(*keys).agg(in_date_order["units"].alias("units"), F.count("*").cast("int").alias("n_days"))
+    # The shops' series are the longest, but so few that Spark would give them all to one task.
+    return spread(series) if tuple(keys) == SHOP_KEY else series
 
 
 def correlograms(series: DataFrame, keys: Sequence[str], methods: Mapping[str, Correlogram]) -> DataFrame:
@@ -53,7 +56,7 @@ def correlograms(series: DataFrame, keys: Sequence[str], methods: Mapping[str, C
     """
     long_enough = F.col("n_days") >= min(kind.min_days for kind in methods.values())
     return (
-        spread(series.where(long_enough & (F.array_min("units") < F.array_max("units"))))
+        series.where(long_enough & (F.array_min("units") < F.array_max("units")))
         .withColumns({method: _curve(kind) for method, kind in methods.items()})
         .unpivot([*keys, "n_days"], list(methods), "method", "curve")
         .select(*keys, "method", "n_days", F.posexplode("curve").alias("lag_days", "point"))

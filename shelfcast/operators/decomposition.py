@@ -12,7 +12,6 @@ from shelfcast.errors import ConfigurationError
 from shelfcast.kernels.arrow import flat_values, record_lists
 from shelfcast.kernels.stl import decompose
 from shelfcast.operators.densify import pack
-from shelfcast.operators.partitioning import spread
 
 
 @dataclass(frozen=True)
@@ -58,10 +57,9 @@ def seasonal_parts(series: DataFrame, keys: Sequence[str], seasonality: Seasonal
             parts[:, equally_long] = decompose(values[equally_long].astype(float), *settings)
         return record_lists(lengths, observed=values, trend=parts[0], seasonal=parts[1], weight=parts[2])
 
+    # Series of one length are fitted together, so a batch should hold as few lengths as possible.
     return (
-        spread(series)
-        # Series of one length are fitted together, so a batch should hold as few lengths as possible.
-        .sortWithinPartitions(F.size("observed"))
+        series.sortWithinPartitions(F.size("observed"))
         .select(*keys, "first_month", F.posexplode(fit("observed")).alias("month_no", "parts"))
         .select(*keys, (F.col("first_month") + F.col("month_no")).alias("month_block"), "parts.*")
         .withColumn("resid", F.col("observed") - F.col("trend") - F.col("seasonal"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.partitioning import spread
+from shelfcast.operators.partitioning import task_count
 from shelfcast.sources.staging import checkpoint, checkpoint_counted, lookup_table
 
 ROWS_PER_SLICE = 1_000_000
@@ -47,11 +47,15 @@ def number_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     group nor a huge run of copies passes through one task.
     """
     columns = [*keys, *order]
-    counted = running_total(rows.groupBy(*columns).count(), keys, order, F.col("count"))
+    counts, n_rows = checkpoint_counted(rows.groupBy(*columns).count(), weight=F.col("count"))
     first_place, last_place = F.col("weight_before") + 1, F.col("weight_before") + F.col("count")
-    chunks = counted.withColumn("chunk_start", F.explode(F.sequence(first_place, last_place, F.lit(COPIES_PER_CHUNK))))
     chunk_end = F.least(F.col("chunk_start") + (COPIES_PER_CHUNK - 1), last_place)
-    return spread(chunks).select(*columns, F.explode(F.sequence("chunk_start", chunk_end)).alias("place"))
+    return (
+        running_total(counts, keys, order, F.col("count"))
+        .withColumn("chunk_start", F.explode(F.sequence(first_place, last_place, F.lit(COPIES_PER_CHUNK))))
+        .repartition(task_count(rows.sparkSession, n_rows), *keys, "chunk_start")
+        .select(*columns, F.explode(F.sequence("chunk_start", chunk_end)).alias("place"))
+    )
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
+# Beyond this, tasks that spill are cheaper than more tasks.
+MAX_TASKS = 500_000
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks for each to sort its share of the rows in memory, and for all cores if that is worthwhile."""
     worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
-    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    return max(1, worthwhile, min(math.ceil(n_rows / MAX_ROWS_PER_TASK), MAX_TASKS))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that are small, but much work each, evenly over all cores."""
+    """Deal a few rows that are much work each, such as one series per shop, evenly over all cores."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

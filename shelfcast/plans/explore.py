@@ -1,6 +1,6 @@
 """The exploratory reports as jobs: one at a time, or the core of them in a single run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -178,11 +178,19 @@ def top_items_per_shop(spark: SparkSession, data_dir: str, count: int = 5) -> Da
 
 @job
 def sales_window_lookup(
-    spark: SparkSession, data_dir: str, first_day: date = date(2015, 2, 12), n_days: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2015, 2, 12),
+    n_days: int = 100,
+    pairs: Sequence[tuple[int, int]] = (),
 ) -> DataFrame:
-    """The transactions of each shop's busiest item within a window of days, in date order."""
+    """The transactions of each shop's busiest item within a window of days, in date order.
+
+    To look up other items, list them in `pairs` of shop id and item id.
+    """
     sales = read_sales(spark, data_dir)
-    return items.transactions_in_window(sales, items.busiest_items(sales, count=1), first_day, n_days)
+    wanted = local_frame(spark, pairs, "shop_id bigint, item_id bigint") if pairs else items.busiest_items(sales, 1)
+    return items.transactions_in_window(sales, wanted, first_day, n_days)
 
 
 @job

@@ -7,7 +7,7 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -20,7 +20,7 @@ from shelfcast.concurrency import run_together
 from shelfcast.errors import DataError
 from shelfcast.functions.frames import local_frame
 from shelfcast.sources.files import Folder
-from shelfcast.sources.staging import counting, distinct_values
+from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted, counting, distinct_values
 
 MAX_PARTITIONS = 100_000
 
@@ -56,8 +56,8 @@ class VersionedTable:
 
     def manifest_file(self) -> str | None:
         """The latest manifest's name inside the table's folder; None if nothing was published."""
-        published = [name for name in self.folder.names("manifests") if name.endswith(".json")]
-        return f"manifests/{published[-1]}" if published else None
+        latest = self.folder.last_name("manifests/*.json")
+        return f"manifests/{latest}" if latest else None
 
     def manifest(self) -> Manifest:
         name = self.manifest_file()
@@ -86,6 +86,14 @@ class VersionedTable:
         replaced = set(map(str, partitions))
         self._publish(rows, {key: folder for key, folder in current.items() if key not in replaced}, properties)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], properties: Mapping | None = None) -> None:
+        """Put `rows` in place of the stored rows with their `key`; only partitions with either are rewritten."""
+        rows, n_rows = checkpoint_counted(rows)
+        keys = broadcast_if_small(rows.select(*key), n_rows)
+        touched = self.partitions_of(rows.unionByName(self.read().join(keys, list(key), "left_semi")))
+        unchanged = self.read(touched).join(keys, list(key), "left_anti")
+        self.replace_partitions(rows.unionByName(unchanged), touched, properties)
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which these rows belong."""
         return distinct_values(rows.withColumn(_PARTITION, self.partition_by), _PARTITION, MAX_PARTITIONS)

@@ -1,7 +1,5 @@
 """The tables that streams maintain. Each is called with a micro-batch and its id, and may be called again with it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,22 +12,10 @@ from shelfcast.operators.corrections import latest_records
 from shelfcast.operators.history import pair_history
 from shelfcast.operators.validation import rejected_sales, usable_sales
 from shelfcast.sources.schemas import DAY_KEY, MONTH_KEY, PAIR_KEY
+from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted
 from shelfcast.sources.versioned import VersionedTable
 
 
-def fold_into(
-    table: VersionedTable, batch_id: int, update: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace the partitions that `update` touches by `combine` of their rows and its rows, once per batch."""
-    if not table.exists():
-        table.write(combine(update), {"batch_id": batch_id})
-    elif table.manifest().properties["batch_id"] < batch_id:
-        with _cached(update):
-            touched = table.partitions_of(update)
-            rows = update.unionByName(table.read(touched).select(*update.columns))
-            table.replace_partitions(combine(rows), touched, {"batch_id": batch_id})
-
-
 class MonthlyTotals:
     """Units, revenue, mean price and transactions per month, shop and item, from batches of usable sales."""
 
@@ -37,36 +23,55 @@ class MonthlyTotals:
         self.totals = VersionedTable(spark, f"{folder}/monthly_sales", F.col("date_block_num"))
 
     def __call__(self, sales: DataFrame, batch_id: int) -> None:
-        update = sales.groupBy(*MONTH_KEY).agg(
+        arrived = sales.groupBy(*MONTH_KEY).agg(
             F.sum("item_cnt_day").alias("item_sales"),
             F.sum(revenue()).alias("item_revenue"),
-            F.sum("item_price").alias("price_sum"),
+            F.avg("item_price").alias("item_price"),
             F.count("*").alias("transactions"),
         )
-        fold_into(self.totals, batch_id, update, self._add_up)
+        if not self.totals.exists():
+            self.totals.write(arrived, {"batch_id": batch_id})
+        elif _is_new(batch_id, self.totals):
+            arrived, n_arrived = checkpoint_counted(arrived)
+            months = self.totals.partitions_of(arrived)
+            stored, keys = self.totals.read(months), broadcast_if_small(arrived.select(*MONTH_KEY), n_arrived)
+            changed = self._add_up(arrived.unionByName(stored.join(keys, list(MONTH_KEY), "left_semi")))
+            unchanged = stored.join(keys, list(MONTH_KEY), "left_anti")
+            self.totals.replace_partitions(changed.unionByName(unchanged), months, {"batch_id": batch_id})
 
     def read(self) -> DataFrame:
-        return self.totals.read().select(*MONTH_KEY, "item_sales", "item_revenue", "item_price", "transactions")
+        return self.totals.read()
 
     @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in MONTH_KEY]
-        return rows.groupBy(*MONTH_KEY).agg(*sums).withColumn("item_price", F.col("price_sum") / F.col("transactions"))
+    def _add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*MONTH_KEY).agg(
+            F.sum("item_sales").alias("item_sales"),
+            F.sum("item_revenue").alias("item_revenue"),
+            (F.sum(F.col("item_price") * F.col("transactions")) / F.sum("transactions")).alias("item_price"),
+            F.sum("transactions").alias("transactions"),
+        )
 
 
 class FirstSales:
     """When each item first sold in each shop and in the chain, from batches of usable sales.
 
-    A late row can move the item's first day for all its shops, so the table is divided by item.
-    `n_buckets` must stay the same for the life of the table.
+    A late row can move the item's first day for all its shops, so all stored rows of a batch's items
+    are reconsidered. Few of them change, and only the months of those are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int):
-        self.firsts = VersionedTable(spark, f"{folder}/first_sales", F.pmod(F.xxhash64("item_id"), F.lit(n_buckets)))
+    def __init__(self, spark: SparkSession, folder: str):
+        self.firsts = VersionedTable(spark, f"{folder}/first_sales", month_number("first_date"))
 
     def __call__(self, sales: DataFrame, batch_id: int) -> None:
         days = sales.groupBy(*PAIR_KEY, F.col("sale_date").alias("first_date"))
-        fold_into(self.firsts, batch_id, days.agg(F.sum("item_cnt_day").alias("first_day_units")), self._keep_earliest)
+        arrived = self._keep_earliest(days.agg(F.sum("item_cnt_day").alias("first_day_units")))
+        if not self.firsts.exists():
+            self.firsts.write(arrived, {"batch_id": batch_id})
+        elif _is_new(batch_id, self.firsts):
+            arrived, n_arrived = checkpoint_counted(arrived)
+            known = self.firsts.read().join(broadcast_if_small(arrived, n_arrived), "item_id", "left_semi")
+            changed = self._keep_earliest(arrived.unionByName(known)).subtract(known.select(*arrived.columns))
+            self.firsts.upsert(changed, PAIR_KEY, {"batch_id": batch_id})
 
     def read(self) -> DataFrame:
         return self.firsts.read()
@@ -74,11 +79,12 @@ class FirstSales:
     @staticmethod
     def _keep_earliest(days: DataFrame) -> DataFrame:
         return (
-            days.withColumn("item_first_date", F.min("first_date").over(Window.partitionBy("item_id")))
+            days.repartition("item_id")
             .withColumn("day_no", F.rank().over(pair_history("first_date")))
             .where(F.col("day_no") == 1)
             .groupBy(*PAIR_KEY, "first_date")
-            .agg(F.sum("first_day_units").alias("first_day_units"), F.min("item_first_date").alias("item_first_date"))
+            .agg(F.sum("first_day_units").alias("first_day_units"))
+            .withColumn("item_first_date", F.min("first_date").over(Window.partitionBy("item_id")))
             .withColumn("is_launch_shop", F.col("first_date") == F.col("item_first_date"))
         )
 
@@ -120,9 +126,6 @@ class LatestFigures:
         self.latest.replace_partitions(figures, months)
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _is_new(batch_id: int, table: VersionedTable) -> bool:
+    """Whether the table has yet to take this batch in. The id is published together with the batch's rows."""
+    return batch_id > table.manifest().properties["batch_id"]

@@ -29,8 +29,8 @@ def sales(varied_dir) -> pd.DataFrame:
 
 
 def _has_rank(prices: pd.Series, estimate: float, share: float, slack: float) -> bool:
-    n = len(prices)
-    return (prices < estimate).sum() <= (share + slack) * n + 1 and (prices <= estimate).sum() >= (share - slack) * n - 1
+    below, at_or_below = (prices < estimate).sum(), (prices <= estimate).sum()
+    return below <= (share + slack) * len(prices) + 1 and at_or_below >= (share - slack) * len(prices) - 1
 
 
 def test_estimated_fences(spark, varied_dir, sales):
@@ -75,8 +75,11 @@ def test_estimated_item_counts(spark, varied_dir):
 
 
 def test_the_lookup_window_includes_its_first_day_and_no_day_past_its_length(spark, tmp_path):
-    found = explore.sales_window_lookup(spark, write_tables(tmp_path, TINY_TABLES), date(2013, 1, 2), n_days=7)
-    assert rows_of(found) == [(5, 1, 100, date(2013, 1, 2), 10, 2), (5, 2, 100, date(2013, 1, 2), 14, 1)]
+    data_dir, first_day = write_tables(tmp_path, TINY_TABLES), date(2013, 1, 2)
+    busiest = explore.sales_window_lookup(spark, data_dir, first_day, n_days=7)
+    assert rows_of(busiest) == [(5, 1, 100, first_day, 10, 2), (5, 2, 100, first_day, 14, 1)]
+    chosen = explore.sales_window_lookup(spark, data_dir, first_day, n_days=8, pairs=[(6, 100)])
+    assert rows_of(chosen) == [(6, 1, 100, date(2013, 1, 9), 12, 3)]
 
 
 def test_the_combined_report_replaces_an_earlier_one_with_what_the_single_jobs_return(spark, awkward_dir, tmp_path):

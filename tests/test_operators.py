@@ -26,7 +26,10 @@ from tests.sample_data import TINY_TABLES, write_tables
 
 def test_grid_and_history_of_a_hand_worked_example(spark, tmp_path):
     grid = read_grid(spark, write_tables(tmp_path, TINY_TABLES)).rows
-    averages = [PeerAverage("units", "item_sales", "company", whole=True), PeerAverage("price", "item_price", "company")]
+    averages = [
+        PeerAverage("units", "item_sales", "company", whole=True),
+        PeerAverage("price", "item_price", "company"),
+    ]
     rows = add_peer_averages(flag_first_shop_sales(flag_new_items(grid, MONTH), MONTH), MONTH, averages)
     rows = add_lags(rows, MONTH, [Lag("item_sales", 1), Lag("item_sales", 2)]).drop("item_category_id")
 

@@ -42,6 +42,13 @@ def test_replacing_partitions_leaves_other_files_and_earlier_readers_alone(spark
     assert by_month.superseded_folders() == [f"{by_month.folder.path}/{old_folders[key]}" for key in "12"]
 
 
+def test_an_upsert_moves_a_row_between_partitions_and_rewrites_no_other(spark, by_month):
+    untouched = by_month.manifest().folders["-1"]
+    by_month.upsert(_months(spark, (2, "b"), (3, "d")), key=["value"])
+    assert rows_of(by_month.read()) == [(-1, "a"), (2, "b"), (2, "c"), (3, "d")]
+    assert by_month.manifest().folders["-1"] == untouched
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(spark, by_month):
     with pytest.raises(DataError, match="not being replaced"):
         by_month.replace_partitions(_months(spark, (2, "stray")), [1])
