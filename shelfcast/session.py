@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature table generates about 200 classes, twice what Spark keeps for reuse by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 SQL_DEFAULTS = {
