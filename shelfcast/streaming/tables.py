@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
+from shelfcast.errors import DataError
 from shelfcast.functions.dates import month_number
 from shelfcast.functions.numbers import revenue
 from shelfcast.operators.corrections import latest_records
@@ -23,6 +24,7 @@ class MonthlyTotals:
         self.totals = VersionedTable(spark, f"{folder}/monthly_sales", F.col("date_block_num"))
 
     def __call__(self, sales: DataFrame, batch_id: int) -> None:
+        position = _position(sales, batch_id)
         arrived = sales.groupBy(*MONTH_KEY).agg(
             F.sum("item_cnt_day").alias("item_sales"),
             F.sum(revenue()).alias("item_revenue"),
@@ -30,14 +32,14 @@ class MonthlyTotals:
             F.count("*").alias("transactions"),
         )
         if not self.totals.exists():
-            self.totals.write(arrived, {"batch_id": batch_id})
-        elif _is_new(batch_id, self.totals):
+            self.totals.write(arrived, position)
+        elif _is_new(position, self.totals):
             arrived, n_arrived = checkpoint_counted(arrived)
             months = self.totals.partitions_of(arrived)
             stored, keys = self.totals.read(months), broadcast_if_small(arrived.select(*MONTH_KEY), n_arrived)
             changed = self._add_up(arrived.unionByName(stored.join(keys, list(MONTH_KEY), "left_semi")))
             unchanged = stored.join(keys, list(MONTH_KEY), "left_anti")
-            self.totals.replace_partitions(changed.unionByName(unchanged), months, {"batch_id": batch_id})
+            self.totals.replace_partitions(changed.unionByName(unchanged), months, position)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -63,15 +65,16 @@ class FirstSales:
         self.firsts = VersionedTable(spark, f"{folder}/first_sales", month_number("first_date"))
 
     def __call__(self, sales: DataFrame, batch_id: int) -> None:
+        position = _position(sales, batch_id)
         days = sales.groupBy(*PAIR_KEY, F.col("sale_date").alias("first_date"))
         arrived = self._keep_earliest(days.agg(F.sum("item_cnt_day").alias("first_day_units")))
         if not self.firsts.exists():
-            self.firsts.write(arrived, {"batch_id": batch_id})
-        elif _is_new(batch_id, self.firsts):
+            self.firsts.write(arrived, position)
+        elif _is_new(position, self.firsts):
             arrived, n_arrived = checkpoint_counted(arrived)
             known = self.firsts.read().join(broadcast_if_small(arrived, n_arrived), "item_id", "left_semi")
             changed = self._keep_earliest(arrived.unionByName(known)).subtract(known.select(*arrived.columns))
-            self.firsts.upsert(changed, PAIR_KEY, {"batch_id": batch_id})
+            self.firsts.upsert(changed, PAIR_KEY, position)
 
     def read(self) -> DataFrame:
         return self.firsts.read()
@@ -126,6 +129,15 @@ class LatestFigures:
         self.latest.replace_partitions(figures, months)
 
 
-def _is_new(batch_id: int, table: VersionedTable) -> bool:
-    """Whether the table has yet to take this batch in. The id is published together with the batch's rows."""
-    return batch_id > table.manifest().properties["batch_id"]
+def _position(batch: DataFrame, batch_id: int) -> dict:
+    """Which batch of which stream this is. A stream keeps its id for as long as it keeps its checkpoint."""
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return {"stream_id": stream_id, "batch_id": batch_id}
+
+
+def _is_new(position: dict, table: VersionedTable) -> bool:
+    """Whether the table has yet to take a batch in. Its position is published together with its rows."""
+    reached = table.manifest().properties
+    if reached.get("stream_id") != position["stream_id"]:
+        raise DataError(f"{table.folder.path} was filled under another checkpoint; restore it or use a new folder")
+    return position["batch_id"] > reached["batch_id"]

@@ -57,6 +57,13 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, awkward_dir,
         assert_same_rows(read_stored(spark, tmp_path / "rejected_feed_records").drop("batch_id"), unusable)
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_rather_than_skip_or_double_rows(spark, tmp_path, deliver):
+    jobs.stream_monthly_sales(spark, deliver(2), tmp_path)
+    (tmp_path / "checkpoints").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="under another checkpoint"):
+        jobs.stream_monthly_sales(spark, deliver(0), tmp_path)
+
+
 def test_appended_rows_are_written_once_though_a_batch_is_replayed(spark, awkward_dir, tmp_path, deliver):
     jobs.stream_sales_load(spark, deliver(0), tmp_path, FILE_BY_FILE)
     # Made up for the test: a stop after the batch was written, but before the stream had recorded that.
