@@ -1,6 +1,7 @@
 """One local Spark session for all tests, and the folders of source tables that they share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -28,7 +29,9 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the Python workers cannot import the package, just like executors on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     yield session
     session.stop()
 

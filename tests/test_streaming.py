@@ -1,5 +1,8 @@
 """Batch boundaries, arrival order, crashes and restarts don't change what a stream arrives at."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -27,8 +30,9 @@ def deliver(tmp_path):
 
     def deliver_file(no: int) -> str:
         for name in ("daily_sales", "sales_feed"):
-            rows = tables[name]
-            write_table(inbox / f"{name}.parquet" / f"{no}.parquet", name, [rows[5::2], rows[6::2], rows[:5]][no])
+            rows, hidden = tables[name], inbox / f"{name}.parquet" / ".incomplete"
+            write_table(hidden, name, [rows[5::2], rows[6::2], rows[:5]][no])
+            hidden.rename(hidden.with_name(f"{no}.parquet"))
         return str(inbox)
 
     return deliver_file
@@ -57,6 +61,24 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, awkward_dir,
         assert_same_rows(read_stored(spark, tmp_path / "rejected_feed_records").drop("batch_id"), unusable)
 
 
+def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, awkward_dir, tmp_path, deliver):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_shop_moving_average, spark, deliver(0), tmp_path, Pace(interval="1 second"))
+        try:
+            for batch_id in range(3):
+                deadline = time.monotonic() + 120
+                while not (tmp_path / f"checkpoints/shop_levels/commits/{batch_id}").exists():
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+                if batch_id < 2:
+                    deliver(batch_id + 1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert_same_rows(running.result(), run_sql(jobs_sql.STREAM_SHOP_MOVING_AVERAGE, awkward_dir))
+
+
 def test_a_stream_that_lost_its_checkpoint_fails_rather_than_skip_or_double_rows(spark, tmp_path, deliver):
     jobs.stream_monthly_sales(spark, deliver(2), tmp_path)
     (tmp_path / "checkpoints").rename(tmp_path / "lost")
