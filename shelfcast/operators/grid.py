@@ -49,8 +49,9 @@ def build_grid(sales: DataFrame, catalog: Catalog) -> MonthlyGrid:
 
     months = checkpoint(
         item_months.select("date_block_num", F.explode(F.map_keys("packed")).alias("shop_id"))
+        .distinct()
         .groupBy("date_block_num")
-        .agg(F.sort_array(F.collect_set("shop_id")).alias("shop_ids"))
+        .agg(F.sort_array(F.collect_list("shop_id")).alias("shop_ids"))
     )
     shop_counts = [n_shops for (n_shops,) in collect_small(months.select(F.size("shop_ids")), "months")]
 

@@ -55,7 +55,7 @@ def rejected_sales(raw: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     """
     rows, checks = with_parsed_day(raw), _value_checks()
     if catalog is not None:
-        rows, checks = look_up_catalog(rows, catalog), checks | _catalog_checks()
+        rows, checks = flag_shops(flag_items(rows, catalog), catalog.shops), checks | _catalog_checks()
     reason = first_label({fault: ~passed for fault, passed in checks.items()})
     return rows.select(*raw.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
@@ -70,29 +70,33 @@ def named_shops(shops: DataFrame) -> DataFrame:
     return shops.where(has_name("shop_name"))
 
 
-def look_up_catalog(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every row with the flags `item_named`, `category_named` and `shop_named`; null where the id is unlisted."""
+def flag_items(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Every row with the flags `item_named` and `category_named`; null where the id is not listed."""
     items = catalog.items.withColumn("item_named", F.isnotnull("item_name"))
     categories = catalog.categories.withColumn("category_named", F.isnotnull("item_category_name"))
-    shops = catalog.shops.withColumn("shop_named", has_name("shop_name"))
-    return (
-        rows.join(items, "item_id", "left").join(categories, "item_category_id", "left").join(shops, "shop_id", "left")
-    )
+    return rows.join(items, "item_id", "left").join(categories, "item_category_id", "left")
 
 
-def attach_names(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every row with its names and category. An item without a listed category counts as unlisted."""
-    return (
-        rows.join(catalog.items.join(catalog.categories, "item_category_id", "left_semi"), "item_id", "left")
-        .join(catalog.categories, "item_category_id", "left")
-        .join(catalog.shops, "shop_id", "left")
-        .select(*rows.columns, *NAME_COLUMNS)
-    )
+def flag_shops(rows: DataFrame, shops: DataFrame) -> DataFrame:
+    """Every row with the flag `shop_named`; null where the id is not listed."""
+    return rows.join(shops.withColumn("shop_named", has_name("shop_name")), "shop_id", "left")
+
+
+def describe_items(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Every row with its item's name and category. An item without a listed category counts as unlisted."""
+    items = catalog.items.join(catalog.categories, "item_category_id", "left_semi")
+    return rows.join(items, "item_id", "left").join(catalog.categories, "item_category_id", "left")
+
+
+def with_empty_target(pairs: DataFrame) -> DataFrame:
+    """The pairs to forecast with the column that is to be forecast, `item_cnt_month`."""
+    return pairs.withColumn("item_cnt_month", F.lit(None).cast("double"))
 
 
 def describe_forecast_pairs(pairs: DataFrame, catalog: Catalog) -> DataFrame:
-    """The pairs to forecast with their names, and the still empty target `item_cnt_month`."""
-    return attach_names(pairs, catalog).withColumn("item_cnt_month", F.lit(None).cast("double"))
+    """The pairs to forecast with their names, their category and the empty target."""
+    described = describe_items(pairs, catalog).join(catalog.shops, "shop_id", "left")
+    return with_empty_target(described.select(*pairs.columns, *NAME_COLUMNS))
 
 
 def require_unique_ids(catalog: Catalog) -> None:
@@ -118,7 +122,7 @@ def _value_checks() -> dict[str, Column]:
 
 
 def _catalog_checks() -> dict[str, Column]:
-    """What the flags of `look_up_catalog` must satisfy, under the reason given when they don't."""
+    """What the flags of `flag_items` and `flag_shops` must satisfy, under the reason given when they don't."""
     checks = {}
     for kind in ("item", "category", "shop"):
         is_named = F.col(f"{kind}_named")

@@ -224,7 +224,7 @@ def explore_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     reports = {
         "dataset_profile": partial(audits.dataset_extent, raw, pairs, catalog.items),
         "price_units_describe": partial(distributions.describe, raw),
-        "null_audit": partial(audits.joined_missing_values, raw, pairs, catalog),
+        "null_audit": partial(audits.missing_values, raw, pairs, catalog),
         "twin_transactions": partial(twins.twins, sales),
         "outlier_box_stats": partial(distributions.box_statistics, sales),
         "explore_monthly_table": partial(trade.monthly_table, sales, catalog.items, catalog.shops),

@@ -94,7 +94,7 @@ def sales_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 def null_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Missing values per column of the joined sales and forecast pairs. `strict` fails on any in the sales."""
     raw, pairs = read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "forecast_pairs")
-    audit = audits.joined_missing_values(raw, pairs, read_catalog(spark, data_dir))
+    audit = audits.missing_values(raw, pairs, read_catalog(spark, data_dir))
     if strict:
         audit = checkpoint(audit)
         audits.require_complete(audit.where(F.col("dataset") == "train"), "the sales")

@@ -1,6 +1,7 @@
 """How large the source data is, and how far it can be trusted. Every row counts, faulty or repeated."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,33 +13,21 @@ from shelfcast.functions.numbers import is_finite
 from shelfcast.functions.shops import TWICE_LISTED_SHOPS
 from shelfcast.operators.geography import shop_cities
 from shelfcast.operators.validation import (
-    attach_names,
-    describe_forecast_pairs,
-    look_up_catalog,
+    NAME_COLUMNS,
+    describe_items,
+    flag_items,
+    flag_shops,
     merge_shops,
     rejected_sales,
+    with_empty_target,
     with_parsed_day,
 )
 from shelfcast.sources.tables import Catalog
 
 
-def missing_values(rows: DataFrame) -> DataFrame:
-    """Per column of any table, how many values are null or NaN; `passed` if none is."""
-
-    def n_missing(name: str, kind: str) -> Column:
-        return F.count_if(F.isnull(name) | F.isnan(name) if kind in ("double", "float") else F.isnull(name)).alias(name)
-
-    return (
-        rows.agg(F.count("*").alias("n_rows"), *(n_missing(name, kind) for name, kind in rows.dtypes))
-        .unpivot("n_rows", rows.columns, "column_name", "n_missing")
-        .select("column_name", "n_rows", "n_missing", (F.col("n_missing") == 0).alias("passed"))
-    )
-
-
-def joined_missing_values(raw: DataFrame, pairs: DataFrame, catalog: Catalog) -> DataFrame:
-    """`missing_values` of the sales ('train') and the forecast pairs ('test'), both with their names."""
-    train, test = attach_names(raw, catalog), describe_forecast_pairs(pairs, catalog)
-    return stack({"train": missing_values(train), "test": missing_values(test)}, "dataset")
+def missing_values(raw: DataFrame, pairs: DataFrame, catalog: Catalog) -> DataFrame:
+    """Nulls and NaNs per column of the sales ('train') and the forecast pairs ('test'), both with their names."""
+    return stack({"train": _missing(raw, catalog), "test": _missing(with_empty_target(pairs), catalog)}, "dataset")
 
 
 def require_complete(audit: DataFrame, what: str) -> None:
@@ -49,21 +38,21 @@ def require_complete(audit: DataFrame, what: str) -> None:
 
 def broken_assumptions(raw: DataFrame, catalog: Catalog, city_coords: DataFrame) -> DataFrame:
     """How many sales rows break each rule about dates, ids, cities and counts. A row may break several."""
-    on_the_map = shop_cities(catalog.shops).join(city_coords, "city_name", "left_semi")
-    rows = look_up_catalog(with_parsed_day(raw), catalog).join(on_the_map, "shop_id", "left")
-    rules = {
+    row_rules = {
         "bad_date": F.isnotnull("sale_date") & F.isnull("parsed_day"),
         "block_mismatch": F.col("date_block_num") != month_number("parsed_day"),
-        "unknown_item": F.isnotnull("item_id") & F.isnull("item_named"),
-        "unknown_category": F.isnotnull("item_named") & F.isnull("category_named"),
         "unknown_shop": F.isnotnull("shop_id") & F.isnull("shop_named"),
         "unknown_city": F.isnotnull("shop_named") & F.isnull("city_name"),
         "fractional_count": is_finite("item_cnt_day") & (F.col("item_cnt_day") != F.rint("item_cnt_day")),
     }
-    return (
-        rows.agg(*(F.count_if(broken).alias(rule) for rule, broken in rules.items()))
-        .unpivot([], list(rules), "rule", "n_rows")
-        .withColumn("passed", F.col("n_rows") == 0)
+    item_rules = {
+        "unknown_item": F.isnotnull("item_id") & F.isnull("item_named"),
+        "unknown_category": F.isnotnull("item_named") & F.isnull("category_named"),
+    }
+    on_the_map = shop_cities(catalog.shops).join(city_coords, "city_name", "left_semi")
+    rows = flag_shops(with_parsed_day(raw), catalog.shops).join(on_the_map, "shop_id", "left")
+    return _count_matches(rows, row_rules, partial(flag_items, catalog=catalog), item_rules).select(
+        "rule", F.col("n_matches").alias("n_rows"), "passed"
     )
 
 
@@ -131,6 +120,37 @@ def shop_merge_account(datasets: Mapping[str, DataFrame], mapping: Mapping[int,
     )
 
 
+def _missing(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    rows = rows.join(catalog.shops, "shop_id", "left")
+    own = {name: F.isnull(name) | F.isnan(name) if kind == "double" else F.isnull(name) for name, kind in rows.dtypes}
+    of_items = {name: F.isnull(name) for name in NAME_COLUMNS if name not in own}
+    counted = _count_matches(rows, own, partial(describe_items, catalog=catalog), of_items)
+    return counted.withColumnsRenamed({"rule": "column_name", "n_matches": "n_missing"})
+
+
+def _count_matches(
+    rows: DataFrame,
+    row_rules: Mapping[str, Column],
+    look_up_items: Callable[[DataFrame], DataFrame],
+    item_rules: Mapping[str, Column],
+) -> DataFrame:
+    """Per `rule`: `n_rows` in all, the `n_matches` among them, and `passed` if there is none.
+
+    The rows are counted by item before `look_up_items` joins the catalog, so no single row is shuffled.
+    """
+    own_counts = F.struct(*(F.count_if(rule).alias(name) for name, rule in row_rules.items()))
+    by_item = rows.groupBy("item_id").agg(F.count("*").alias("n_rows"), own_counts.alias("matches"))
+    matches = {name: F.col("matches")[name] for name in row_rules}
+    matches |= {name: F.when(rule, F.col("n_rows")) for name, rule in item_rules.items()}
+    return (
+        look_up_items(by_item)
+        .agg(F.sum("n_rows").alias("n_rows"), *(F.sum(count).alias(name) for name, count in matches.items()))
+        .fillna(0)
+        .unpivot("n_rows", None, "rule", "n_matches")
+        .select("rule", "n_rows", "n_matches", (F.col("n_matches") == 0).alias("passed"))
+    )
+
+
 def _extent(raw: DataFrame, items: DataFrame) -> DataFrame:
     # One pass leaves a row per item and a row per shop and day; only those are parsed and counted distinctly.
     shop_day = ["shop_id", "date_block_num", "sale_date"]

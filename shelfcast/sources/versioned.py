@@ -6,6 +6,7 @@ the table as it was, and nothing that an earlier run wrote is overwritten or rem
 A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -22,6 +23,8 @@ from shelfcast.functions.frames import local_frame
 from shelfcast.sources.files import Folder
 from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted, counting, distinct_values
 
+log = logging.getLogger(__name__)
+
 MAX_PARTITIONS = 100_000
 
 _PARTITION = "part"
@@ -119,6 +122,7 @@ class VersionedTable:
         now = datetime.now(UTC).isoformat(timespec="seconds")
         manifest = Manifest(rows.schema.jsonValue(), kept | written, n_rows, now, dict(properties or {}))
         self.folder.publish_json(f"manifests/{number:08d}.json", asdict(manifest))
+        log.info("Wrote %d rows to %s as version %d", n_rows, self.folder.path, number)
 
     def _write_files(self, rows: DataFrame, version: str) -> tuple[dict[str, str], int]:
         path = f"{self.folder.path}/{version}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from shelfcast.features.base import FeatureInputs
 from shelfcast.features.monthly import MonthlyTableConfig, build_monthly_table
 from shelfcast.operators.history import MONTH
-from shelfcast.operators.validation import attach_names, keep_listed, rejected_sales
+from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales
 from shelfcast.plans import explore, monthly, monthly_sql
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.session import SQL_DEFAULTS, apply_sql_defaults
@@ -33,7 +33,7 @@ def test_the_dense_grid_is_sorted_once_and_never_shuffled(spark, awkward_dir, tm
 
 def test_sales_are_not_shuffled_to_meet_a_small_catalog(spark, sample_dir):
     raw, catalog = read_table(spark, sample_dir, "daily_sales"), read_catalog(spark, sample_dir)
-    for join in (keep_listed, attach_names, rejected_sales):
+    for join in (keep_listed, describe_items, rejected_sales):
         assert "Exchange hashpartitioning" not in _plan(join(raw, catalog))
 
 
