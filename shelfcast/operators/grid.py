@@ -21,44 +21,47 @@ _ITEM_MONTH = ("item_id", "date_block_num", "item_category_id")
 
 @dataclass(frozen=True)
 class MonthlyGrid:
-    """The grid's `rows`, and the small table `trading` of the months and shops that occur in them."""
+    """The grid's `rows`, its `months` in order, and the small table `trading` of each month's shops."""
 
     rows: DataFrame
+    months: list[int]
     trading: DataFrame
 
 
-def build_grid(sales: DataFrame, catalog: Catalog) -> MonthlyGrid:
+def build_grid(sales: DataFrame, catalog: Catalog, from_month: int | None = None) -> MonthlyGrid:
     """Total the listed `ordinary_sales` by month, shop and item, and add the zero rows.
 
+    Months before `from_month` count toward the price fences but get no rows.
+
     Only the months in which an item sold are checkpointed and shuffled, as one row each; the dense
     rows are unfolded from them whenever the grid is read. They come partitioned by item, and an item
     has at most one row per month and shop, so lags and first appearances need only a local sort.
     """
-    totals = (
-        ordinary_sales(sales, catalog)
-        .groupBy(*MONTH_KEY)
-        .agg(
-            F.avg("item_price").alias("item_price"),
-            F.sum("item_cnt_day").alias("item_sales"),
-            F.sum(revenue()).alias("item_revenue"),
-        )
+    ordinary = ordinary_sales(sales, catalog)
+    if from_month is not None:
+        ordinary = ordinary.where(F.col("date_block_num") >= from_month)
+    totals = ordinary.groupBy(*MONTH_KEY).agg(
+        F.avg("item_price").alias("item_price"),
+        F.sum("item_cnt_day").alias("item_sales"),
+        F.sum(revenue()).alias("item_revenue"),
     )
     # One shuffle by item serves the packing and, if the catalog is too large to broadcast, its join.
     listed = keep_listed(totals.repartition("item_id"), catalog)
     item_months, n_item_months = checkpoint_counted(pack(listed, _ITEM_MONTH, "shop_id", GRID_MEASURES))
 
-    months = checkpoint(
+    month_shops = checkpoint(
         item_months.select("date_block_num", F.explode(F.map_keys("packed")).alias("shop_id"))
         .distinct()
         .groupBy("date_block_num")
         .agg(F.sort_array(F.collect_list("shop_id")).alias("shop_ids"))
     )
-    shop_counts = [n_shops for (n_shops,) in collect_small(months.select(F.size("shop_ids")), "months")]
+    shop_counts = dict(collect_small(month_shops.select("date_block_num", F.size("shop_ids")), "months"))
 
-    n_tasks = task_count(sales.sparkSession, n_item_months * max(shop_counts, default=0))
-    with_shops = item_months.join(broadcast_if_small(months, sum(shop_counts)), "date_block_num")
+    n_tasks = task_count(sales.sparkSession, n_item_months * max(shop_counts.values(), default=0))
+    with_shops = item_months.join(broadcast_if_small(month_shops, sum(shop_counts.values())), "date_block_num")
     dense = unfold(with_shops.repartition(n_tasks, "item_id"), _ITEM_MONTH, "shop_id", F.col("shop_ids"))
     return MonthlyGrid(
         rows=dense.fillna(0, GRID_MEASURES).select(*MONTH_KEY, "item_category_id", *GRID_MEASURES),
-        trading=months.select("date_block_num", F.explode("shop_ids").alias("shop_id")),
+        months=sorted(shop_counts),
+        trading=month_shops.select("date_block_num", F.explode("shop_ids").alias("shop_id")),
     )

@@ -16,8 +16,9 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_sales(read_table(spark, data_dir, "daily_sales"))
 
 
-def read_grid(spark: SparkSession, data_dir: str) -> MonthlyGrid:
-    return build_grid(read_sales(spark, data_dir), read_catalog(spark, data_dir))
+def read_grid(spark: SparkSession, data_dir: str, from_month: int | None = None) -> MonthlyGrid:
+    """The monthly grid of the daily sales."""
+    return build_grid(read_sales(spark, data_dir), read_catalog(spark, data_dir), from_month)
 
 
 def quarantine_sales(spark: SparkSession, data_dir: str, folder: str) -> None:

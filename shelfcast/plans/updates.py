@@ -56,14 +56,21 @@ def grid_month_append(
 ) -> DataFrame:
     """Append the grid's latest month to `grid_history`, and return that month as stored.
 
-    A history that does not exist yet is first filled with the earlier months. Each further attempt
-    replaces the month, as a rerun after a crash does; one is enough in routine use.
+    An empty history is first filled with the earlier months, and one that has missed some catches up.
+    Each further attempt replaces the month, as a rerun after a crash does; one is enough in routine use.
     """
     folder = output_folder(spark, "grid_month_append", output_dir)
-    grid = read_grid(spark, data_dir)
-    (latest,) = grid.trading.agg(F.zeroifnull(F.max(MONTH))).first()
     history = VersionedTable(spark, f"{folder}/grid_history", F.col(MONTH))
-    if not history.exists():
+    stored = history.partitions()
+    grid = read_grid(spark, data_dir, from_month=max(stored, default=None))
+    if not grid.months:
+        return add_history_features(grid.rows)
+
+    *earlier, latest = grid.months
+    if stored:
+        for missed in sorted(set(earlier) - set(stored)):
+            append_month(history, grid.rows, missed)
+    else:
         history.write(add_history_features(grid.rows.where(F.col(MONTH) < latest)))
     for _ in range(attempts):
         append_month(history, grid.rows, latest)

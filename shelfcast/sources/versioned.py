@@ -97,6 +97,10 @@ class VersionedTable:
         unchanged = self.read(touched).join(keys, list(key), "left_anti")
         self.replace_partitions(rows.unionByName(unchanged), touched, properties)
 
+    def partitions(self) -> list[int]:
+        """The partitions that a divided table has rows in; none before its first write."""
+        return sorted(map(int, self.manifest().folders)) if self.exists() else []
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which these rows belong."""
         return distinct_values(rows.withColumn(_PARTITION, self.partition_by), _PARTITION, MAX_PARTITIONS)

@@ -1,6 +1,5 @@
 """Stored tables stay whole through crashes, and the update jobs can be repeated."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +9,7 @@ from shelfcast.errors import ConfigurationError, DataError
 from shelfcast.functions.frames import local_frame
 from shelfcast.operators.corrections import monthly_totals
 from shelfcast.plans import updates, updates_sql
+from shelfcast.plans.inputs import read_grid
 from shelfcast.sources.files import Folder
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import VersionedTable, read_stored
@@ -101,15 +101,15 @@ def test_a_refresh_is_completed_by_a_rerun_and_then_changes_nothing(spark, awkwa
     assert totals.manifest_file() == refreshed
 
 
-def test_appending_a_month_does_not_touch_the_earlier_ones(spark, tmp_path):
-    without_march = TINY_TABLES | {"daily_sales": [row for row in TINY_TABLES["daily_sales"] if row[1] < 2]}
-    updates.grid_month_append(spark, write_tables(tmp_path / "february", without_march), tmp_path, attempts=1)
+def test_appending_catches_up_on_a_missed_month_and_does_not_touch_the_stored_ones(spark, tmp_path):
+    only_january = TINY_TABLES | {"daily_sales": [row for row in TINY_TABLES["daily_sales"] if row[1] == 0]}
+    updates.grid_month_append(spark, write_tables(tmp_path / "january", only_january), tmp_path, attempts=1)
     history = VersionedTable(spark, tmp_path / "grid_history")
-    earlier = history.manifest().folders
+    january = history.manifest().folders["0"]
 
     march_dir = write_tables(tmp_path / "march", TINY_TABLES)
     march = updates.grid_month_append(spark, march_dir, tmp_path)
 
     assert_same_rows(march, run_sql(updates_sql.GRID_MONTH_APPEND, march_dir))
-    assert earlier.keys() == {"0", "1"} and earlier.items() < history.manifest().folders.items()
-    assert all(Path(history.folder.path, folder).is_dir() for folder in earlier.values())
+    assert_same_rows(history.read(), updates.add_history_features(read_grid(spark, march_dir).rows))
+    assert history.partitions() == [0, 1, 2] and history.manifest().folders["0"] == january
