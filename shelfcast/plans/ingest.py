@@ -1,6 +1,6 @@
 """Jobs that bring source data in and say whether it can be trusted."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +36,18 @@ def csv_folder_profile(spark: SparkSession, data_dir: str, layout: CsvLayout = C
 
 @job
 def csv_folder_import(
-    spark: SparkSession, data_dir: str, layout: CsvLayout = CsvLayout(), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    layout: CsvLayout = CsvLayout(),
+    table_names: Sequence[str] = CSV_TABLES,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Convert a folder of the five CSV source files into the Parquet tables that all other jobs read.
+    """Convert a folder of CSV source files into the Parquet tables that all other jobs read.
 
     Returns each table's number of rows. Tables that exist in `output_dir` are not replaced; the job fails.
     """
     folder = output_folder(spark, "csv_folder_import", output_dir)
-    tables = read_csv_folder(spark, data_dir, layout)
+    tables = read_csv_folder(spark, data_dir, layout, table_names)
     run_together(spark, *(partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()))
     sizes = {name: read_table(spark, folder, name).agg(F.count("*").alias("n_rows")) for name in tables}
     return stack(sizes, "table_name")

@@ -47,7 +47,7 @@ def monthly_sales_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     if not totals.exists():
         steps.append(partial(totals.write, corrections.monthly_totals(days.read())))
     run_together(spark, *steps)
-    return refresh_totals(totals, days.read(), usable_sales(feed)).where(~F.equal_null("old_units", "new_units"))
+    return refresh_totals(totals, days.read()).where(~F.equal_null("old_units", "new_units"))
 
 
 @job
@@ -99,12 +99,12 @@ def merge_feed(days: VersionedTable, feed: DataFrame, folder: str) -> None:
     run_together(days.spark, merge, partial(store, rejected_sales(feed), f"{folder}/rejected_records"))
 
 
-def refresh_totals(totals: VersionedTable, days: DataFrame, corrected: DataFrame) -> DataFrame:
-    """Bring the stored totals of the `corrected` shop and item pairs in line with `days`; return the changes.
+def refresh_totals(totals: VersionedTable, days: DataFrame) -> DataFrame:
+    """Bring the stored totals in line with `days`, whichever run corrected those; return the changes.
 
-    All months of those pairs are compared, as a correction can take a day out of any of them.
+    Only pairs with a corrected day are compared, but in all months, as a correction can take a day out of any.
     """
-    pairs = lookup_table(corrected.select(*PAIR_KEY).distinct())
+    pairs = lookup_table(days.where(F.isnotnull("record_id")).select(*PAIR_KEY).distinct())
     old, new = (rows.join(pairs, list(PAIR_KEY), "left_semi") for rows in (totals.read(), days))
     changes = stage(corrections.changed_totals(old, corrections.monthly_totals(new)), "changed-totals")
     if months := totals.partitions_of(changes):

@@ -9,7 +9,8 @@ from py4j.protocol import Py4JJavaError
 
 from shelfcast.errors import DataError
 from shelfcast.plans import ingest
-from shelfcast.sources.csv_folder import CSV_TABLES, CsvLayout, read_csv_table, write_csv_folder
+from shelfcast.sources.csv_folder import CsvLayout, read_csv_table, write_csv_folder
+from shelfcast.sources.schemas import TABLE_COLUMNS
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import read_stored
 from tests.compare import assert_same_rows, rows_of
@@ -23,12 +24,12 @@ def test_every_value_survives_csv(spark, tmp_path):
     tables = awkward_tables() | {"item_catalog": [(2**63 - 1 - no, text, None) for no, text in enumerate(HARD_TEXTS)]}
     tables["daily_sales"] += [(text, None, None, None, 0.1 + 0.2, math.nan) for text in HARD_TEXTS]
     source, csv_dir, copy = write_tables(tmp_path / "source", tables), str(tmp_path / "csv"), str(tmp_path / "copy")
-    write_csv_folder(spark, {name: read_table(spark, source, name) for name in CSV_TABLES}, csv_dir)
+    write_csv_folder(spark, {name: read_table(spark, source, name) for name in TABLE_COLUMNS}, csv_dir)
 
-    sizes = ingest.csv_folder_import(spark, csv_dir, output_dir=copy)
+    sizes = ingest.csv_folder_import(spark, csv_dir, table_names=list(TABLE_COLUMNS), output_dir=copy)
 
-    assert dict(sizes.collect()) == {name: len(tables[name]) for name in CSV_TABLES}
-    for name in CSV_TABLES:
+    assert dict(sizes.collect()) == {name: len(tables[name]) for name in TABLE_COLUMNS}
+    for name in TABLE_COLUMNS:
         assert_same_rows(read_table(spark, copy, name), read_table(spark, source, name), tolerance=0)
 
 

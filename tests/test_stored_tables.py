@@ -1,5 +1,6 @@
 """Stored tables stay whole through crashes, and the update jobs can be repeated."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -101,6 +102,18 @@ def test_a_refresh_is_completed_by_a_rerun_and_then_changes_nothing(spark, awkwa
     assert totals.manifest_file() == refreshed
 
 
+def test_a_refresh_picks_up_corrections_that_an_earlier_feed_brought(spark, tmp_path):
+    rebooked = (1, datetime(2013, 4, 1), "01.03.2013", 3, 5, 101, 22.0, 5.0)
+    without_feed = write_tables(tmp_path / "quiet", TINY_TABLES)
+    updates.monthly_sales_refresh(spark, without_feed, tmp_path)
+    with_feed = write_tables(tmp_path / "busy", TINY_TABLES | {"sales_feed": [rebooked]})
+    updates.daily_sales_upsert(spark, with_feed, tmp_path)
+
+    moved = updates.monthly_sales_refresh(spark, without_feed, tmp_path)
+
+    assert rows_of(moved) == [(2, 5, 101, 4, None, 88, None), (3, 5, 101, None, 5, None, 110)]
+
+
 def test_appending_catches_up_on_a_missed_month_and_does_not_touch_the_stored_ones(spark, tmp_path):
     only_january = TINY_TABLES | {"daily_sales": [row for row in TINY_TABLES["daily_sales"] if row[1] == 0]}
     updates.grid_month_append(spark, write_tables(tmp_path / "january", only_january), tmp_path, attempts=1)
