@@ -56,7 +56,7 @@ def add_lags(rows: DataFrame, period: str, lags: Iterable[Lag]) -> DataFrame:
         return history.rangeBetween(-distance, -distance)
 
     def lagged(lag: Lag) -> Column:
-        return F.coalesce(F.max(lag.column).over(earlier(lag.distance)), F.lit(lag.fill_value).cast(types[lag.column]))
+        return F.coalesce(F.last(lag.column).over(earlier(lag.distance)), F.lit(lag.fill_value).cast(types[lag.column]))
 
     return rows.withColumns({lag.name: lagged(lag) for lag in lags})
 

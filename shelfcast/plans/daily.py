@@ -31,28 +31,42 @@ FIRST_COMPLETE_DAY = date(2013, 1, 7)
 def daily_clean_threshold(
     spark: SparkSession, data_dir: str, limits: Limits = DAILY_LIMITS, output_dir: str | None = None
 ) -> DataFrame:
-    """One row per day, shop and item whose units and price lie inside fixed limits."""
+    """One row per day, shop and item whose units and price lie inside fixed limits.
+
+    Same-day rows are merged first, so returns offset sales. `limits` maps a column to its two ends, both excluded.
+    Invalid and unlisted rows go to `rejected_sales`.
+    """
     folder = output_folder(spark, "daily_clean_threshold", output_dir)
     return with_quarantine(spark, data_dir, folder, lambda: _read_clean_days(spark, data_dir, "threshold", limits))
 
 
 @job
 def daily_clean_iqr(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One row per day, shop and item whose units and price lie inside their interquartile fences."""
+    """One row per day, shop and item whose units and price lie inside their interquartile fences.
+
+    The alternative to fixed limits, for data whose plausible range is not known. Same-day rows are merged first.
+    Invalid and unlisted rows go to `rejected_sales`.
+    """
     folder = output_folder(spark, "daily_clean_iqr", output_dir)
     return with_quarantine(spark, data_dir, folder, lambda: _read_clean_days(spark, data_dir, "iqr"))
 
 
 @job
 def daily_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units per day, shop and item, with the day's place in the calendar."""
+    """Units per day, shop and item, with the day's place in the calendar.
+
+    Trade peaks on weekends, on holidays and at the year's end; these fourteen columns let a model see that.
+    """
     days = read_sales(spark, data_dir).groupBy(*DAY_KEY).agg(F.sum("item_cnt_day").alias("units"))
     return add_day_features(days, read_table(spark, data_dir, "holiday_dates"))
 
 
 @job
 def daily_novelty_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, shop and item, whether it is the item's first day in the chain and in that shop."""
+    """Per day, shop and item, whether it is the item's first day in the chain and in that shop.
+
+    A first day has no history, which zero lags alone would not tell from days without sales.
+    """
     days = read_sales(spark, data_dir).groupBy(*DAY_KEY).agg(F.count("*").alias("n_rows"))
     return flag_first_shop_sales(flag_new_items(days, DAY), DAY)
 

@@ -21,61 +21,95 @@ from shelfcast.sources.workspace import output_folder
 
 @job
 def price_units_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact summary statistics of the prices and counts as stored."""
+    """Exact summary statistics of the prices and counts as stored.
+
+    A first look at how far the raw values stray, before any cleaning. Each column uses all of its finite values,
+    whatever the rest of the row holds.
+    """
     return distributions.describe(read_table(spark, data_dir, "daily_sales"))
 
 
 @job
 def outlier_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box plots of price and units before cleaning and after each outlier rule."""
+    """Box plots of price and units before cleaning and after each outlier rule.
+
+    Shows what the fixed limits and the interquartile fences would each remove, to choose between them.
+    """
     return distributions.box_statistics(read_sales(spark, data_dir))
 
 
 @job
 def shop_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shop's price histogram, with bins that suit its data."""
+    """Every shop's price histogram, with bins that suit its data.
+
+    Shows which price ranges a shop trades in. Outliers stay, so most bins are empty; those are left out.
+    """
     return distributions.price_histograms(read_sales(spark, data_dir))
 
 
 @job
 def price_units_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of the price against quantity chart."""
+    """The points of the price against quantity chart.
+
+    The chart shows whether cheaper items sell in larger numbers. Prices from 100,000 and counts from 1000 are off
+    it.
+    """
     return distributions.price_quantity_points(read_sales(spark, data_dir))
 
 
 @job
 def monthly_means_and_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a shop's item typically sells and costs in each month."""
+    """What a shop's item typically sells and costs in each month.
+
+    Every shop and item with rows in the month weighs the same. The 95% bands tell a shift from noise, and the
+    median price resists the outliers that pull the mean.
+    """
     return distributions.typical_month(read_sales(spark, data_dir))
 
 
 @job
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated price fences, and the exact number of rows they keep."""
+    """Estimated price fences, and the exact number of rows they keep.
+
+    A cheap preview, on very large input, of what price cleaning would do. Returns and extreme counts are left out.
+    """
     return estimates.estimated_fences(read_sales(spark, data_dir))
 
 
 @job
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different items sold, by shop and year and rolled up."""
+    """The estimated number of different items sold, by shop and year and rolled up.
+
+    Follows the breadth of the range without shuffling item ids. An item counts once at each level.
+    """
     return estimates.estimated_item_counts(read_sales(spark, data_dir))
 
 
 @job
 def approx_shop_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated price quartiles per shop and month."""
+    """Estimated price quartiles per shop and month.
+
+    Follows price levels on very large input. Every row weighs the same, whatever its units.
+    """
     return estimates.estimated_price_quartiles(read_sales(spark, data_dir))
 
 
 @job
 def shop_units_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each shop's daily revenue follows its units."""
+    """How closely each shop's daily revenue follows its units.
+
+    Where the two move together, revenue adds little as a feature. Null for a shop in which either is constant.
+    """
     return correlations.units_revenue_by_shop(read_sales(spark, data_dir))
 
 
 @job
 def pair_price_units_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each shop and item's units respond to its price."""
+    """How each shop and item's units respond to its price.
+
+    The correlation of a day's mean price with its mean units; a negative one suggests that offers work. Null where
+    either never varies.
+    """
     return correlations.price_units_by_pair(read_sales(spark, data_dir))
 
 
@@ -87,7 +121,10 @@ def raw_price_units_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def twin_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items that one shop recorded more than once on one day."""
+    """Items that one shop recorded more than once on one day.
+
+    Such twins have to be merged before daily features are built. Their prices tell repeats from price changes.
+    """
     return twins.twins(read_sales(spark, data_dir))
 
 
@@ -99,13 +136,20 @@ def twin_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def twin_price_history(spark: SparkSession, data_dir: str, n_days: int = 100) -> DataFrame:
-    """How the price moved in the days after each same-day double entry."""
+    """How the price moved in the days after each same-day double entry.
+
+    Tells whether a twin marks a lasting price change. The window of `n_days` starts on the twin's own day.
+    """
     return twins.prices_after_twins(read_sales(spark, data_dir), n_days)
 
 
 @job
 def explore_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uncleaned monthly figures per city, shop and item."""
+    """Uncleaned monthly figures per city, shop and item.
+
+    The base table for ad hoc analysis: with city code, category, revenue and calendar labels, and with twice-listed
+    shops merged. Returns and outliers stay.
+    """
     catalog_items, shops = read_table(spark, data_dir, "item_catalog"), read_table(spark, data_dir, "shops")
     return trade.monthly_table(read_sales(spark, data_dir), catalog_items, shops)
 
@@ -118,19 +162,29 @@ def shop_item_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def full_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly figures for all months, shops and items, zero where nothing sold."""
+    """Monthly figures for all months, shops and items, zero where nothing sold.
+
+    Gives every pair an unbroken series, also before its first sale and after its shop closed. It is several times
+    the size of `monthly_grid`.
+    """
     return trade.continuous_months(read_sales(spark, data_dir))
 
 
 @job
 def company_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain's units and revenue per month."""
+    """The chain's units and revenue per month.
+
+    Each month is labelled with its year and its place in the year, for the time line and the year-on-year overlay.
+    """
     return trade.company_months(read_sales(spark, data_dir))
 
 
 @job
 def category_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units and breadth of range per category and year, idle years included."""
+    """Units and breadth of range per category and year, idle years included.
+
+    Shows which categories grow and which die out. `n_cells` counts months, shops and items with rows.
+    """
     return trade.category_years(read_sales(spark, data_dir), read_table(spark, data_dir, "item_catalog"))
 
 
@@ -148,31 +202,46 @@ def shop_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def city_shop_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trading shops of each city."""
+    """The trading shops of each city.
+
+    The key to the city codes in other reports, with each city's amount of monthly activity.
+    """
     return trade.city_directory(read_sales(spark, data_dir), read_table(spark, data_dir, "shops"))
 
 
 @job
 def new_items_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many items the chain launches each month."""
+    """How many items the chain launches each month.
+
+    New items have no history to forecast from. Those on sale when the data begins count as new at their first row.
+    """
     return items.launches_by_month(read_sales(spark, data_dir))
 
 
 @job
 def shop_first_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many items each shop sells for the first time each month."""
+    """How many items each shop sells for the first time each month.
+
+    Shows how quickly a shop renews its range. A second listing's first sales are found before it is merged.
+    """
     return items.shop_launches_by_month(read_sales(spark, data_dir))
 
 
 @job
 def frequent_items(spark: SparkSession, data_dir: str, frequent_from: int = 30000) -> DataFrame:
-    """Each item's transactions and share of all, with the very frequent ones marked."""
+    """Each item's transactions and share of all, with the very frequent ones marked.
+
+    Finds items such as carrier bags, which dominate the row counts without being typical.
+    """
     return items.item_frequencies(read_sales(spark, data_dir), frequent_from)
 
 
 @job
 def top_items_per_shop(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The items with the most transactions in each shop."""
+    """The items with the most transactions in each shop.
+
+    Their series are the longest, and so the best ones to study. Rows count, not units; ties go to the smaller id.
+    """
     return items.busiest_items(read_sales(spark, data_dir), count)
 
 
@@ -195,19 +264,29 @@ def sales_window_lookup(
 
 @job
 def item_shop_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's daily price in each shop, against the cheapest and dearest shop."""
+    """Each item's daily price in each shop, against the cheapest and dearest shop.
+
+    Shows whether prices are set by the chain or by the shops.
+    """
     return items.prices_across_shops(read_sales(spark, data_dir))
 
 
 @job
 def item_daily_price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's daily price and units over all shops."""
+    """Each item's daily price and units over all shops.
+
+    Shows how sales fade with age and respond to offers. The price is the plain mean of the day's rows.
+    """
     return items.item_days(read_sales(spark, data_dir))
 
 
 @job
 def forecast_pair_coverage(spark: SparkSession, data_dir: str, last_month: int = 33) -> DataFrame:
-    """How much history there is to go on for each pair to forecast."""
+    """How much history there is to go on for each pair to forecast.
+
+    A pair is a 'seen_pair', 'new_in_shop' if only other shops have sold the item, or a 'new_item'. Lag features can
+    help only the first two.
+    """
     return items.pair_coverage(read_sales(spark, data_dir), read_table(spark, data_dir, "forecast_pairs"), last_month)
 
 

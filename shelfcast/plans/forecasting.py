@@ -22,7 +22,10 @@ from shelfcast.sources.workspace import output_folder
 def persistence_metrics(
     spark: SparkSession, data_dir: str, months: SplitMonths = SplitMonths(), output_dir: str | None = None
 ) -> DataFrame:
-    """How well predicting last month's sales again does on each split. Writes `persistence/results.json`."""
+    """How well predicting last month's sales again does on each split. Writes `persistence/results.json`.
+
+    This is the baseline that a fitted model has to beat. The first three months are left out, as in training.
+    """
     folder = output_folder(spark, "persistence_metrics", output_dir)
     predicted = _with_last_month_again(read_grid(spark, data_dir).rows).where(F.col(MONTH) >= WARM_UP_MONTHS)
     metrics = error_metrics(months.assign(predicted), ["split"], LABEL)
@@ -34,7 +37,10 @@ def persistence_metrics(
 
 @job
 def forecast_error_by_segment(spark: SparkSession, data_dir: str, month: int = SplitMonths().test) -> DataFrame:
-    """The last-month baseline's error in one month by shop, by category, and for new (1) and established (0) items."""
+    """The last-month baseline's error in one month by shop, by category, and for new (1) and established (0) items.
+
+    Shows where a better model has most to gain.
+    """
     rows = _with_last_month_again(flag_new_items(read_grid(spark, data_dir).rows, MONTH))
     segments = {"shop": "shop_id", "category": "item_category_id", "new_item": "is_new_item"}
     return segment_errors(rows.where(F.col(MONTH) == month), segments, LABEL)
@@ -42,7 +48,10 @@ def forecast_error_by_segment(spark: SparkSession, data_dir: str, month: int = S
 
 @job
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every month, the error of the last-month baseline and of a line on three lags fitted on earlier months."""
+    """For every month, the error of the last-month baseline and of a line on three lags fitted on earlier months.
+
+    One held-out month can flatter or wrong a model; this shows how the comparison varies through the year.
+    """
     rows = add_lags(read_grid(spark, data_dir).rows, MONTH, SALES_LAGS).where(F.col(MONTH) >= WARM_UP_MONTHS)
     return rolling_errors(rows, [lag.name for lag in SALES_LAGS], LABEL)
 

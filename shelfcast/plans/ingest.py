@@ -75,7 +75,10 @@ def sales_load(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 @job
 def forecast_pairs_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair to forecast, with its names, its category and an empty target column."""
+    """Every pair to forecast, with its names, its category and an empty target column.
+
+    No pair is dropped: one with an unlisted item or shop gets null names.
+    """
     return describe_forecast_pairs(read_table(spark, data_dir, "forecast_pairs"), read_catalog(spark, data_dir))
 
 
@@ -107,7 +110,11 @@ def null_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
 
 @job
 def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sales rows break each assumption about dates, ids, cities and counts."""
+    """How many sales rows break each assumption about dates, ids, cities and counts.
+
+    The preparation jobs set such rows aside or work around them, so this is where a change in the sources shows
+    first.
+    """
     raw, city_coords = read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "city_coords")
     return audits.broken_assumptions(raw, read_catalog(spark, data_dir), city_coords)
 

@@ -38,7 +38,11 @@ FEATURE_TABLE = "monthly_features"
 
 @job
 def monthly_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The single sales rows that count toward the monthly totals: no returns, extreme counts or price outliers."""
+    """The single sales rows that count toward the monthly totals: no returns, extreme counts or price outliers.
+
+    The price fences are exact and come from the listed rows with plausible units. Invalid and unlisted rows go to
+    `rejected_sales`.
+    """
     folder = output_folder(spark, "monthly_clean", output_dir)
     catalog = read_catalog(spark, data_dir)
     ordinary = with_quarantine(spark, data_dir, folder, lambda: ordinary_sales(read_sales(spark, data_dir), catalog))
@@ -47,14 +51,20 @@ def monthly_clean(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 @job
 def monthly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned monthly totals for every shop and item that were active in the same month, zeros included."""
+    """Cleaned monthly totals for every shop and item that were active in the same month, zeros included.
+
+    The sales record only what sold. Without the zero rows, a model would never see an item that does not sell.
+    """
     first_day = month_start("date_block_num").alias("month_start")
     return read_grid(spark, data_dir).rows.select(*MONTH_KEY, first_day, "item_category_id", *GRID_MEASURES)
 
 
 @job
 def month_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booked month's place in the year and its shares of business days and holidays."""
+    """Each booked month's place in the year and its shares of business days and holidays.
+
+    The shares are of all the month's calendar days. Business days are Monday to Friday, holiday or not.
+    """
     return month_calendar(read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "holiday_dates"))
 
 
@@ -73,14 +83,22 @@ def shop_city_features(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def grid_novelty_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each grid row, whether it is the item's first month in the chain and in that shop."""
+    """For each grid row, whether it is the item's first month in the chain and in that shop.
+
+    A first month has no history, which zero lags alone would not tell from months without sales. Zero rows count,
+    so a flagged row may have no sale.
+    """
     rows = read_grid(spark, data_dir).rows.select(*MONTH_KEY, "item_sales")
     return flag_first_shop_sales(flag_new_items(rows, MONTH), MONTH)
 
 
 @job
 def grid_category_averages(spark: SparkSession, data_dir: str, levels: Sequence[str] = tuple(LEVEL_KEYS)) -> DataFrame:
-    """For each grid row, its category's mean sales and price that month in the chain, the city and the shop."""
+    """For each grid row, its category's mean sales and price that month in the chain, the city and the shop.
+
+    These stand in for an item's own history where it is thin. Zero rows count, and mean sales are cut to whole
+    units.
+    """
     averages = MonthCategoryAverages(levels)
     return _grid_with_averages(spark, data_dir, averages).select(*MONTH_KEY, "item_category_id", *averages.adds)
 
@@ -98,7 +116,10 @@ def grid_lag_features(spark: SparkSession, data_dir: str, lags: Mapping[str, Map
 
 @job
 def grid_sparse_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each grid row, the positions of its item, category and shop in one long indicator vector."""
+    """For each grid row, the positions of its item, category and shop in one long indicator vector.
+
+    The ids are too many for a column each, so a row names just its three indicators that are 1.
+    """
     slots = {"item_id": "item_slot", "item_category_id": "category_slot", "shop_id": "shop_slot"}
     rows = read_grid(spark, data_dir).rows.select(*MONTH_KEY, "item_category_id")
     return add_indicator_slots(rows, slots).drop("item_category_id")

@@ -33,19 +33,28 @@ def shop_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def shop_acf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole autocorrelation curve of each shop's daily units, with its 95% band."""
+    """The whole autocorrelation curve of each shop's daily units, with its 95% band.
+
+    Its peaks show the weekly and yearly rhythm. Days without rows are left out, so a lag counts trading days.
+    """
     return _curves(spark, data_dir, SHOP_KEY, "acf", FULL_ACF)
 
 
 @job
 def shop_pacf_yule_walker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Yule-Walker partial autocorrelation of each shop's daily units, for whole months of lags."""
+    """The Yule-Walker partial autocorrelation of each shop's daily units, for whole months of lags.
+
+    Shows what each lag adds to the shorter ones, and so which lags are worth a feature.
+    """
     return _curves(spark, data_dir, SHOP_KEY, "pacf", WHOLE_MONTHS_PACF)
 
 
 @job
 def shop_pacf_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regression partial autocorrelation of each shop's daily units, up to half the series."""
+    """The regression partial autocorrelation of each shop's daily units, up to half the series.
+
+    Less biased than the Yule-Walker form, but unstable at the longest lags, where it can leave the range -1 to 1.
+    """
     return _curves(spark, data_dir, SHOP_KEY, "pacf", REGRESSION_PACF)
 
 
@@ -63,7 +72,10 @@ def pair_pacf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def shop_top_lags(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The autocorrelation and partial autocorrelation lags that matter most for each shop."""
+    """The autocorrelation and partial autocorrelation lags that matter most for each shop.
+
+    A lag scores its absolute correlation plus its band. The lag of one day is left out, as it nearly always wins.
+    """
     return rhythms.shop_lags(read_sales(spark, data_dir), count)
 
 
@@ -92,7 +104,10 @@ def lag_consensus(
 
 @job
 def shop_moving_averages(spark: SparkSession, data_dir: str, spans: Sequence[int] = SPANS) -> DataFrame:
-    """Exponentially weighted means and deviations of each shop's units and revenue, day by day."""
+    """Exponentially weighted means and deviations of each shop's units and revenue, day by day.
+
+    Shows level and volatility without the weekly swing. A day without rows has null measures and no weight.
+    """
     return rhythms.shop_levels(read_sales(spark, data_dir), spans)
 
 

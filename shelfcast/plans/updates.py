@@ -28,7 +28,11 @@ from shelfcast.sources.workspace import output_folder
 
 @job
 def daily_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge late reports and corrections into the stored table `days`, and return that table."""
+    """Merge late reports and corrections into the stored table `days`, and return that table.
+
+    Per day, shop and item the record received last wins, and `origin` says whether the day was kept, updated or
+    inserted. Unusable records go to `rejected_records`.
+    """
     folder = output_folder(spark, "daily_sales_upsert", output_dir)
     days = open_days(spark, data_dir, folder)
     merge_feed(days, read_table(spark, data_dir, "sales_feed"), folder)
