@@ -11,6 +11,8 @@ import numpy as np
 # Robust fits alternate short inner loops with new outlier weights; plain fits run one longer loop.
 _PLAIN_PASSES = [5]
 _ROBUST_PASSES = [2] * 16
+# With fewer periods, the season can pass through a spike, which then never shows up as an outlier.
+_PERIODS_TO_EXPOSE_A_SPIKE = 5
 
 
 def decompose(observed: np.ndarray, period: int, seasonal_window: int, robust: bool) -> tuple[np.ndarray, ...]:
@@ -23,6 +25,9 @@ def decompose(observed: np.ndarray, period: int, seasonal_window: int, robust: b
     if observed.shape[1] < 2 * period:
         return trend + np.median(observed, axis=1, keepdims=True), seasonal, weights
 
+    if robust and observed.shape[1] < _PERIODS_TO_EXPOSE_A_SPIKE * period:
+        weights[_towers_over_the_rest(observed)] = 0
+
     neighbourhoods = cache(_neighbourhoods)
     trend_window = math.ceil(1.5 * period / (1 - 1.5 / seasonal_window)) | 1
     low_pass_window = (period + 1) | 1
@@ -74,6 +79,12 @@ def _moving_mean(values: np.ndarray, width: int) -> np.ndarray:
     return sum(values[:, start : start + length] for start in range(width)) / width
 
 
+def _towers_over_the_rest(observed: np.ndarray) -> np.ndarray:
+    """Whether a value lies over six times as far from its series' median as any other."""
+    distance = np.abs(observed - np.median(observed, axis=1, keepdims=True))
+    return distance > 6 * np.sort(distance, axis=1)[:, -2:-1]
+
+
 def _outlier_weights(observed: np.ndarray, fitted: np.ndarray) -> np.ndarray:
     """Bisquare weights that reach zero at six times the median absolute remainder.
 

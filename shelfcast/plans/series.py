@@ -127,8 +127,8 @@ def shop_season_strength(spark: SparkSession, data_dir: str, periods: Sequence[i
 def pair_stl_robust(spark: SparkSession, data_dir: str, period: int = 4, seasonal_window: int = 7) -> DataFrame:
     """Trend, season and remainder of each shop and item's monthly units, with spikes left in the remainder.
 
-    It takes about five periods of history to tell a spike from the season. Pairs with less than two
-    get their median as the trend, and no season.
+    With less than five periods of history, only a spike that towers over all other months is told from the season.
+    Pairs with less than two get their median as the trend, and no season.
     """
     return rhythms.pair_seasons(read_sales(spark, data_dir), Seasonality(period, seasonal_window, robust=True))
 

@@ -154,6 +154,14 @@ def test_a_robust_fit_leaves_a_spike_in_the_remainder():
     assert weights[17] == 0
 
 
+@pytest.mark.parametrize("n_months", [8, 11, 16])
+def test_a_short_series_does_not_take_a_towering_spike_for_its_season(n_months):
+    ordinary = np.random.default_rng(4).integers(2, 7, n_months)
+    one_spike_each = ordinary + 500 * np.eye(n_months)
+    trend, seasonal, _ = decompose(one_spike_each, 4, 7, robust=True)
+    assert np.diag(one_spike_each - trend - seasonal) == pytest.approx(500, abs=10)
+
+
 def test_every_pair_is_decomposed_as_if_it_were_alone(spark, awkward_dir, sales):
     expected = []
     for (shop_id, item_id), rows in sales.groupby(PAIR):
