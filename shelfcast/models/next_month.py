@@ -80,6 +80,9 @@ def _features() -> list[Column]:
         F.col("item_sales"),
         item_mean,
         *(F.col(lag.name) for lag in _LAGS),
+        # Small counts are mostly chance and fall back; large ones persist.
+        F.sqrt("item_sales"),
+        F.sqrt(item_mean),
         # Launches fade at another pace than steady sellers.
         F.when(F.col("item_mean_lag_1") + F.col("item_mean_lag_2") == 0, item_mean).otherwise(0),
         # Trade swells in December and falls back in January, in proportion to an item's level.
