@@ -1,5 +1,8 @@
 """Small NumPy idioms for ragged data and hashing, used inside tasks."""
 
+import math
+from itertools import accumulate
+
 import numpy as np
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -74,3 +77,9 @@ def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def least_successes(trials: int, chance: float, confidence: float) -> int:
+    """The largest number of successes that independent trials reach with at least the given confidence."""
+    exactly = (math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials))
+    return sum(at_most <= 1 - confidence for at_most in accumulate(exactly))

@@ -74,15 +74,3 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among those of `dropped`, with their columns as they are."""
     ids = store_lookup(dropped.select("doc_id"), "dropped-ids")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """`doc_id`, `text` and `label` of the documents whose labels in that column are all 0 or all 1, nulls aside."""
-    agreed = (
-        labels.where(F.col(label).isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
-        .where("label = highest")
-        .select("doc_id", "label")
-    )
-    return docs.select("doc_id", text_or_empty()).join(store_lookup(agreed, "labels"), "doc_id")
