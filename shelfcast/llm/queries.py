@@ -1,16 +1,80 @@
-"""Each corpus operator applied, with production settings, to the whole of its table in a data folder."""
+"""Each corpus operator applied, with production settings, to the whole of its table in a data folder.
 
-from pyspark.sql import DataFrame, SparkSession
+The classifiers learn from all but one fold of the documents and mark that fold as `held_out`, so their accuracy can
+be measured from their own results.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import read_corpus_table, tokenizer_file
 from shelfcast.llm.exact_dedup import duplicate_groups
+from shelfcast.llm.html_extraction import extract_main_text
+from shelfcast.llm.jaccard_join import similarity_classes
+from shelfcast.llm.language import fit_languages
 from shelfcast.llm.mixing import mix_sources
+from shelfcast.llm.nearest_neighbours import nearest_neighbours
 from shelfcast.llm.packing import pack_pieces
+from shelfcast.llm.quality import QualityModel, fit_quality
+from shelfcast.llm.repeated_strings import remove_repeats
 from shelfcast.llm.tokenizing import token_pieces
+from shelfcast.llm.toxicity import fit_toxicity
 
+TOXIC_FROM, GOOD_FROM = 0.7, 0.3
+# The number of folds, and the fold that is held out.
+TOXICITY_FOLDS, QUALITY_FOLDS, LANGUAGE_FOLDS = (3, 1), (5, 0), (3, 1)
+QUERY_EVERY, N_NEIGHBOURS = 50, 5
 SEQUENCE_LENGTH = 2048
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the site's template, furniture and markup."""
+    articles = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors of largest cosine for each vector whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), N_NEIGHBOURS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_FOLDS))
+    return _decisions(model.score(docs), TOXICITY_FOLDS, TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good prose."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _decisions(quality_model(docs, data_dir).score(docs), QUALITY_FOLDS, GOOD_FROM)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest language of each document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(~_held_out(LANGUAGE_FOLDS)), tokenizer_file(LANGUAGE_VOCABULARY))
+    return model.predict(docs).select("doc_id", _held_out(LANGUAGE_FOLDS), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 between five-word shingles."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents")).drop("copy_of")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more from earlier in the corpus, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +92,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_corpus_table(spark, data_dir, "documents"))
 
 
+def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """The quality classifier that the documents and the data folder's labels teach."""
+    return fit_quality(docs, _training_labels(docs.sparkSession, data_dir, "quality", QUALITY_FOLDS))
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The packed pieces of the documents, with a checksum in place of their token ids."""
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_LENGTH)
+
+
+def _held_out(folds: tuple[int, int]) -> Column:
+    """Whether a row is in the held-out fold; one without a doc_id is in none."""
+    n_folds, held_out_fold = folds
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(held_out_fold).alias("held_out")
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, folds: tuple[int, int]) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out(folds))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _decisions(scores: DataFrame, folds: tuple[int, int], threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", _held_out(folds), "score", predicted.alias("predicted"))
