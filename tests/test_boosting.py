@@ -1,19 +1,21 @@
 """Boosted trees against a literal, single-machine version of the same method."""
 
 from itertools import product
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.kernels.trees import predict
+from shelfcast.kernels.trees import Probe, is_sampled
 from shelfcast.models import tree_rows
 from shelfcast.models.boosting import DepthwiseTrees, LeafwiseTrees
 from shelfcast.models.dataset import Dataset, SplitMonths, Splits
-from shelfcast.models.tree_growing import BoostingSettings, stopping_point
+from shelfcast.models.tree_growing import BoostingSettings, GrowingTree, stopping_point
 
 FEATURES = ["a", "b", "c", "constant"]
 
@@ -72,26 +74,79 @@ def test_training_errors_equal_those_of_mllib_on_the_settings_that_both_can_take
     assert [train_rmse**2 for train_rmse, _ in errors] == pytest.approx(stock.evaluateEachIteration(train, "squared"))
 
 
-def test_trees_that_share_a_pass_still_fit_the_exact_residuals_of_all_earlier_steps(spark, table):
-    settings = {"learning_rate": 0.05, "row_fraction": 1, "max_leaves": 11, "steps_per_sample": 2}
-    ensemble = LeafwiseTrees(**settings, samples_per_pass=4, max_steps=16).fit(_dataset(spark, table)).ensemble
-    train = table[table.date_block_num == 0]
-    scaled, residuals = train[FEATURES].to_numpy() / 8 * [1, 1, 1, 0], train.sold - train.sold.mean()
+def _literal_tree(values: np.ndarray, residuals: np.ndarray, probe: Probe, settings: BoostingSettings) -> list:
+    """The leaves, as lists of (feature, cut, goes left), of a tree that is grown row by row on the given sample."""
+
+    def best_split(leaf: list, features) -> tuple:
+        rows = _rows_in(values, leaf)
+        sides = {(feature, cut): rows & (values[:, feature] <= cut) for feature in features for cut in range(8)}
+        gains = {
+            split: sum(residuals[side].sum() ** 2 / side.sum() for side in (left, rows & ~left))
+            - residuals[rows].sum() ** 2 / rows.sum()
+            for split, left in sides.items()
+            if min(left.sum(), (rows & ~left).sum()) >= settings.min_leaf_rows
+        }
+        split = max(gains, key=gains.get, default=None)
+        return gains.get(split, 0), leaf, split
+
+    leaves = [[]]
+    while True:
+        offers = [best_split(leaf, probe.candidates) for leaf in leaves]
+        while len(offers) < min(settings.max_leaves, settings.growth_per_pass * len(leaves)):
+            gain, leaf, split = best = max(offers, key=itemgetter(0))
+            if gain <= 1e-9:
+                break
+            offers.remove(best)
+            again = [split[0]] if settings.growth_per_pass > 2 else []
+            offers += [best_split([*leaf, (*split, goes_left)], again) for goes_left in (True, False)]
+        if len(offers) == len(leaves):
+            return leaves
+        leaves = [leaf for _, leaf, _ in offers]
+
+
+def _rows_in(values: np.ndarray, leaf: list) -> np.ndarray:
+    sides = ((values[:, feature] <= cut) == goes_left for feature, cut, goes_left in leaf)
+    return np.logical_and.reduce([np.ones(len(values), bool), *sides])
+
+
+@pytest.mark.parametrize("growth_per_pass", [2, 4])
+def test_every_step_grows_one_sampled_tree_on_the_current_residuals(spark, table, growth_per_pass):
+    dataset = _dataset(spark, table)
+    model = LeafwiseTrees(learning_rate=0.3, max_leaves=21, max_steps=7, growth_per_pass=growth_per_pass).fit(dataset)
+    train = dataset.get("train").withColumn("row_hash", F.hash("id")).toPandas()
+    values, residuals = train[FEATURES].to_numpy(), train.sold.to_numpy() - train.sold.mean()
+
+    random, errors, sizes = np.random.default_rng(model.settings.seed), [], []
+    for _ in range(7):
+        probe = GrowingTree(model.settings, np.array([9, 9, 9, 1]), random).probe
+        seen = is_sampled(train.row_hash.to_numpy().view(np.uint32), probe)
+        leaves = _literal_tree(values[seen], residuals[seen], probe, model.settings)
+        for rows in (_rows_in(values, leaf) for leaf in leaves):
+            residuals[rows] -= 0.3 * residuals[rows & seen].mean()
+        errors.append((residuals**2).mean() ** 0.5)
+        sizes.append(len(leaves))
+        assert len(probe.candidates) == 3 and seen.mean() == pytest.approx(0.75, abs=0.04)
+
+    assert [len(leaf_values) for _, leaf_values in model.ensemble.trees] == sizes == [21] * 7
+    np.testing.assert_allclose([train_rmse for train_rmse, _ in model.ensemble.errors], errors, atol=1e-5)
+
+
+@pytest.mark.parametrize("n_other_values", [2, 500])
+def test_values_that_differ_in_a_late_digit_are_told_apart(spark, table, n_other_values):
+    close = np.resize([*[0.900, 0.901] * 100, *np.linspace(0, 1, n_other_values)], len(table))
+    dataset = _dataset(spark, table.assign(a=close, sold=(close > 0.900) * 10))
+    assert DepthwiseTrees(max_steps=1, leaf_penalty=0).fit(dataset).fitted.rmse["validation"] < 1e-6
 
-    errors = []
-    for features, cuts in zip(ensemble.features, ensemble.cuts):
-        leaves = predict(scaled, np.array([features]), np.array([cuts]), np.arange(len(cuts))[None])
-        assert len(set(leaves)) == 11 and pd.Series(leaves).value_counts().min() >= 20
-        for _ in range(2):
-            residuals -= 0.05 * residuals.groupby(leaves).transform("mean")
-            errors.append((residuals**2).mean() ** 0.5)
 
-    assert len(errors) == 16
-    np.testing.assert_allclose([train_rmse for train_rmse, _ in ensemble.errors], errors, atol=1e-5)
+def test_without_patience_all_steps_are_kept_whatever_the_validation_month_says(spark, table):
+    misleading = table.assign(sold=table.sold.where(table.date_block_num != 1, -table.sold))
+    ensemble = DepthwiseTrees(max_steps=9, patience=0, learning_rate=0.2).fit(_dataset(spark, misleading)).ensemble
+    train_errors, validation_errors = np.transpose(ensemble.errors)
+    assert len(ensemble.trees) == 9 and validation_errors.argmin() == 0 and (np.diff(train_errors) <= 0).all()
 
 
 def test_the_model_depends_neither_on_test_labels_nor_on_partitions_nor_on_lost_blocks(spark, table, monkeypatch):
-    settings = {"max_depth": 2, "samples_per_pass": 2, "max_steps": 40}
+    settings = {"max_leaves": 20, "max_steps": 12}
     undisturbed = LeafwiseTrees(**settings).fit(_dataset(spark, table)).ensemble
 
     def advance_and_lose_the_cache(rows, *arguments):
@@ -108,8 +163,7 @@ def test_the_model_depends_neither_on_test_labels_nor_on_partitions_nor_on_lost_
     other_test_labels = table.assign(sold=table.sold.where(table.date_block_num < 2, 999))
     disturbed = LeafwiseTrees(**settings).fit(_dataset(spark, other_test_labels, n_partitions=7)).ensemble
 
-    assert (disturbed.features, disturbed.cuts) == (undisturbed.features, undisturbed.cuts)
-    assert disturbed.leaf_values == undisturbed.leaf_values
+    assert (disturbed.edges, disturbed.trees) == (undisturbed.edges, undisturbed.trees)
 
 
 @pytest.mark.parametrize(
@@ -126,7 +180,7 @@ def test_boosting_stops_when_patience_or_steps_run_out(errors, expected):
     assert stopping_point(errors, BoostingSettings(1.0, 3, max_steps=6, patience=2)) == expected
 
 
-@pytest.mark.parametrize("settings", [{"learning_rate": 0}, {"max_depth": 0}, {"row_fraction": 2}, {"max_bins": 256}])
+@pytest.mark.parametrize("settings", [{"learning_rate": 0}, {"max_depth": -1}, {"row_fraction": 2}, {"max_bins": 257}])
 def test_settings_out_of_range_are_refused(settings):
     with pytest.raises(ConfigurationError):
         LeafwiseTrees(**settings)
