@@ -23,6 +23,12 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
 
 
+def number_for(column: str, numbers: Mapping[int, float], default: float) -> Column:
+    """The number that a small table holds for a row's id, or else the default."""
+    ids, values = F.lit(list(numbers)).cast("array<bigint>"), F.lit(list(numbers.values())).cast("array<double>")
+    return F.coalesce(F.try_element_at(F.map_from_arrays(ids, values), F.col(column).cast("bigint")), F.lit(default))
+
+
 def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into one row per record of named expressions."""
     return F.inline(F.array(*(F.struct(*named(record)) for record in records)))

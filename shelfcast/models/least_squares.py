@@ -47,13 +47,14 @@ class CrossProducts:
     def n_rows(self) -> int:
         return round(self.matrix[0, 0])
 
-    def best_line(self) -> Line:
+    def best_line(self, fit_intercept: bool = True) -> Line:
         """The least-squares fit whose slopes have the least Euclidean norm."""
-        means = self.matrix[0, 1:] / self.matrix[0, 0]
+        means = self.matrix[0, 1:] / self.matrix[0, 0] if fit_intercept else np.zeros(len(self.matrix) - 1)
         scatter = self.matrix[1:, 1:] - np.outer(self.matrix[0, 1:], means)
         varying = np.flatnonzero(np.diag(scatter)[:-1] > _NO_VARIANCE * np.diag(self.matrix)[1:-1])
         slopes = np.zeros(len(means) - 1)
-        slopes[varying] = _least_norm_solution(scatter[np.ix_(varying, varying)], scatter[varying, -1])
+        spread = np.sqrt(np.diag(scatter)[varying])
+        slopes[varying], _ = all_solutions(scatter[np.ix_(varying, varying)], scatter[varying, -1], spread)
         return Line(float(means[-1] - means[:-1] @ slopes), slopes.tolist())
 
     def rmse(self, line: Line) -> float:
@@ -98,12 +99,14 @@ def cross_products(
     return {group_no: CrossProducts(matrices[group_no]) for group_no in sorted(matrices)}
 
 
-def _least_norm_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
-    # The rank is judged on correlations, where a feature with a tiny spread is not mistaken for noise.
-    spread = np.sqrt(np.diag(scatter))
+def all_solutions(scatter: np.ndarray, target: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The solution of least norm of normal equations, and an orthonormal basis of the directions they leave open.
+
+    The rank is judged relative to each feature's `spread`, so that a feature with a tiny one is not taken for noise.
+    """
     eigenvalues, directions = np.linalg.eigh(scatter / np.outer(spread, spread))
     directions = directions / spread[:, None]
     determined = eigenvalues > _NO_EIGENVALUE * eigenvalues.max(initial=0)
     solution = directions[:, determined] @ (directions[:, determined].T @ target / eigenvalues[determined])
     undetermined, _ = np.linalg.qr(directions[:, ~determined])
-    return solution - undetermined @ (undetermined.T @ solution)
+    return solution - undetermined @ (undetermined.T @ solution), undetermined
