@@ -11,22 +11,18 @@ import numpy as np
 # Robust fits alternate short inner loops with new outlier weights; plain fits run one longer loop.
 _PLAIN_PASSES = [5]
 _ROBUST_PASSES = [2] * 16
-# With fewer periods, the season can pass through a spike, which then never shows up as an outlier.
-_PERIODS_TO_EXPOSE_A_SPIKE = 5
+# Sales are whole units, so a remainder below this is never a spike.
+_LEAST_CUTOFF = 3.0
 
 
 def decompose(observed: np.ndarray, period: int, seasonal_window: int, robust: bool) -> tuple[np.ndarray, ...]:
-    """Trend, seasonal part and the weight that each point had in the fit.
+    """Trend, seasonal part and the weight that each point had in the fit, for series of two periods or more.
 
-    Under two full periods no season can be told from the trend, which is then the series' median.
+    A robust fit starts without the points that are outliers even when nothing is fitted. A first fit through them
+    would smear them over their neighbours, which then could not be told from them.
     """
-    weights = np.ones_like(observed)
     trend, seasonal = np.zeros_like(observed), np.zeros_like(observed)
-    if observed.shape[1] < 2 * period:
-        return trend + np.median(observed, axis=1, keepdims=True), seasonal, weights
-
-    if robust and observed.shape[1] < _PERIODS_TO_EXPOSE_A_SPIKE * period:
-        weights[_towers_over_the_rest(observed)] = 0
+    weights = np.ceil(_outlier_weights(observed, trend)) if robust else np.ones_like(observed)
 
     neighbourhoods = cache(_neighbourhoods)
     trend_window = math.ceil(1.5 * period / (1 - 1.5 / seasonal_window)) | 1
@@ -79,18 +75,15 @@ def _moving_mean(values: np.ndarray, width: int) -> np.ndarray:
     return sum(values[:, start : start + length] for start in range(width)) / width
 
 
-def _towers_over_the_rest(observed: np.ndarray) -> np.ndarray:
-    """Whether a value lies over six times as far from its series' median as any other."""
-    distance = np.abs(observed - np.median(observed, axis=1, keepdims=True))
-    return distance > 6 * np.sort(distance, axis=1)[:, -2:-1]
-
-
 def _outlier_weights(observed: np.ndarray, fitted: np.ndarray) -> np.ndarray:
-    """Bisquare weights that reach zero at six times the median absolute remainder.
+    """Bisquare weights that reach zero at six times the median absolute remainder of the months with or beside sales.
 
-    Sparse series are often fitted exactly; the floor keeps rounding noise from counting as outliers.
+    Long stretches of zeros are fitted exactly. Were they counted, the median would be zero and every sale a spike.
     """
     remainder = np.abs(observed - fitted)
-    floor = 1e-9 * np.maximum(np.abs(observed).max(axis=1, keepdims=True), 1)
-    cutoff = np.maximum(6 * np.median(remainder, axis=1, keepdims=True), floor)
-    return np.clip(1 - (remainder / cutoff) ** 2, 0, None) ** 2
+    sold = np.pad(observed != 0, ((0, 0), (1, 1)))
+    is_active = sold[:, :-2] | sold[:, 1:-1] | sold[:, 2:]
+    n_active = is_active.sum(axis=1, keepdims=True)
+    ordered = np.sort(np.where(is_active, remainder, np.inf), axis=1)
+    median = np.take_along_axis(ordered, np.hstack([(n_active - 1) // 2, n_active // 2]), axis=1).mean(axis=1)
+    return np.clip(1 - (remainder / np.maximum(6 * median, _LEAST_CUTOFF)[:, None]) ** 2, 0, None) ** 2

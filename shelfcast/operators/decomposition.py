@@ -5,11 +5,12 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
 from shelfcast.kernels.arrow import flat_values, record_lists
+from shelfcast.kernels.seasons import held_out_errors
 from shelfcast.kernels.stl import decompose
 from shelfcast.operators.densify import pack
 
@@ -27,15 +28,11 @@ class Seasonality:
             raise ConfigurationError("The period must be 2 or more, and the seasonal window odd and 3 or more")
 
 
-def monthly_series(months: DataFrame, keys: Sequence[str], span: tuple[int, int] | None = None) -> DataFrame:
-    """Pack one row of `units` per key and month into gap-free arrays `observed` that start at `first_month`.
-
-    `span` gives the first and last month of all series; without it each series has its own.
-    """
-    own_months = F.map_keys("packed")
-    first, last = map(F.lit, span) if span else (F.array_min(own_months), F.array_max(own_months))
+def monthly_series(months: DataFrame, keys: Sequence[str], span: tuple[int, int]) -> DataFrame:
+    """Pack one row of `units` per key and month into arrays `observed` over the `span`, with zeros in the gaps."""
+    first, last = map(F.lit, span)
     observed = F.transform(F.sequence(first, last), lambda month: F.zeroifnull(F.col("packed")[month]["units"]))
-    return pack(months.repartition(*keys), keys, "date_block_num", ["units"]).select(
+    return pack(months, keys, "date_block_num", ["units"]).select(
         *keys, first.alias("first_month"), observed.alias("observed")
     )
 
@@ -50,18 +47,37 @@ def seasonal_parts(series: DataFrame, keys: Sequence[str], seasonality: Seasonal
     @F.arrow_udf("array<struct<observed: bigint, trend: double, seasonal: double, weight: double>>")
     def fit(observed: pa.Array) -> pa.Array:
         values, lengths = flat_values(observed)
-        starts = lengths.cumsum() - lengths
-        parts = np.empty((3, len(values)))
-        for length in np.unique(lengths).tolist():
-            equally_long = starts[lengths == length, None] + np.arange(length)
-            parts[:, equally_long] = decompose(values[equally_long].astype(float), *settings)
-        return record_lists(lengths, observed=values, trend=parts[0], seasonal=parts[1], weight=parts[2])
-
-    # Series of one length are fitted together, so a batch should hold as few lengths as possible.
+        different, which = np.unique(values.reshape(len(lengths), -1), axis=0, return_inverse=True)
+        trend, seasonal, weight = (part[which].ravel() for part in decompose(different.astype(float), *settings))
+        return record_lists(lengths, observed=values, trend=trend, seasonal=seasonal, weight=weight)
+
     return (
-        series.sortWithinPartitions(F.size("observed"))
-        .select(*keys, "first_month", F.posexplode(fit("observed")).alias("month_no", "parts"))
+        series.select(*keys, "first_month", F.posexplode(fit("observed")).alias("month_no", "parts"))
         .select(*keys, (F.col("first_month") + F.col("month_no")).alias("month_block"), "parts.*")
         .withColumn("resid", F.col("observed") - F.col("trend") - F.col("seasonal"))
         .select(*keys, "month_block", "observed", "trend", "seasonal", "resid", "weight")
     )
+
+
+def part_strengths(series: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
+    """Per series: the `held_out_rmse` of a trend and a cycle of this period, and the strength of either part.
+
+    A part's strength, from 0 to 1, is the share of the squared error on held-out months that it removes from what the
+    other part leaves. It is null for a series that never varies.
+    """
+
+    @F.arrow_udf("struct<both: double, trend: double, cycle: double>")
+    def errors_of(observed: pa.Array) -> pa.Array:
+        errors = held_out_errors(flat_values(observed)[0].reshape(len(observed), -1), period)
+        return pa.StructArray.from_arrays(list(errors), ["both", "trend", "cycle"])
+
+    def strength(other_part: str) -> Column:
+        removed = 1 - F.try_divide("errors.both", f"errors.{other_part}")
+        return F.when(F.array_min("observed") < F.array_max("observed"), F.greatest(removed, F.lit(0.0)))
+
+    return series.withColumn("errors", errors_of("observed")).select(
+        *keys,
+        F.sqrt("errors.both").alias("held_out_rmse"),
+        strength("cycle").alias("trend_strength"),
+        strength("trend").alias("seasonal_strength"),
+    )

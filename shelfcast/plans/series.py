@@ -119,7 +119,7 @@ def shop_stl(spark: SparkSession, data_dir: str, period: int = 4, seasonal_windo
 
 @job
 def shop_season_strength(spark: SparkSession, data_dir: str, periods: Sequence[int] = (2, 4, 12)) -> DataFrame:
-    """How well cycles of different lengths explain each shop's monthly units, to choose the period by."""
+    """How well cycles of different lengths predict each shop's held-out months; `place` 1 is the period to choose."""
     return rhythms.season_strengths(read_sales(spark, data_dir), periods)
 
 
@@ -127,8 +127,8 @@ def shop_season_strength(spark: SparkSession, data_dir: str, periods: Sequence[i
 def pair_stl_robust(spark: SparkSession, data_dir: str, period: int = 4, seasonal_window: int = 7) -> DataFrame:
     """Trend, season and remainder of each shop and item's monthly units, with spikes left in the remainder.
 
-    With less than five periods of history, only a spike that towers over all other months is told from the season.
-    Pairs with less than two get their median as the trend, and no season.
+    Every pair is decomposed over all the chain's months, with zeros where it did not sell. What counts as a spike is
+    judged by the months with or beside sales, so a short-lived item keeps its trend.
     """
     return rhythms.pair_seasons(read_sales(spark, data_dir), Seasonality(period, seasonal_window, robust=True))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.frames import local_frame, stack
@@ -16,12 +16,13 @@ from shelfcast.operators.correlograms import (
     is_significant,
     strongest_lags,
 )
-from shelfcast.operators.decomposition import Seasonality, monthly_series, seasonal_parts
+from shelfcast.operators.decomposition import Seasonality, monthly_series, part_strengths, seasonal_parts
+from shelfcast.operators.partitioning import task_count
 from shelfcast.operators.smoothing import SPANS, add_moving_statistics, pad_calendar
 from shelfcast.operators.validation import merge_shops
 from shelfcast.reports.trade import shop_days
 from shelfcast.sources.schemas import MONTH_KEY, PAIR_KEY, SHOP_KEY
-from shelfcast.sources.staging import checkpoint
+from shelfcast.sources.staging import checkpoint, checkpoint_counted
 
 CANDIDATE_METHODS = {"acf": FULL_ACF, "pacf": REGRESSION_PACF}
 
@@ -74,35 +75,29 @@ def shop_levels(sales: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
 
 def shop_seasons(sales: DataFrame, seasonality: Seasonality) -> DataFrame:
     """Trend and season of each merged shop over the chain's months; no rows under two full periods."""
-    return _shop_parts(_shop_months(sales), seasonality).drop("weight")
+    return seasonal_parts(_long_enough(_shop_months(sales), seasonality), SHOP_KEY, seasonality).drop("weight")
 
 
 def season_strengths(sales: DataFrame, periods: Sequence[int]) -> DataFrame:
-    """Per candidate period and merged shop: what a decomposition leaves unexplained, and how marked its parts are.
-
-    A part's strength is the share of variance that it removes from itself plus the remainder
-    (Wang, Smith and Hyndman, 2006), from 0 to 1; null for a shop whose sales never vary.
-    """
-
-    def strength(part: str) -> Column:
-        removed = 1 - F.try_divide(F.var_pop("resid"), F.var_pop(F.col(part) + F.col("resid")))
-        return F.when(F.var_pop("observed") > 0, F.greatest(removed, F.lit(0.0))).alias(f"{part}_strength")
-
+    """Per merged shop and candidate period: the `part_strengths`, and the period's `place` by its held-out error."""
     series = _shop_months(sales)
-    return (
-        stack({period: _shop_parts(series, Seasonality(period)) for period in periods}, "period")
-        .groupBy(*SHOP_KEY, "period")
-        .agg(F.sqrt(F.avg(F.col("resid") ** 2)).alias("resid_rms"), strength("trend"), strength("seasonal"))
-    )
+    by_period = {n: part_strengths(_long_enough(series, Seasonality(n)), SHOP_KEY, n) for n in periods}
+    place = F.row_number().over(Window.partitionBy(*SHOP_KEY).orderBy(F.round("held_out_rmse", 9), "period"))
+    return stack(by_period, "period").withColumn("place", place)
 
 
 def pair_seasons(sales: DataFrame, seasonality: Seasonality) -> DataFrame:
-    """Trend and season of each merged shop and item, from its first to its last month with rows.
+    """Trend and season of each merged shop and item over all the chain's months.
 
-    A month in which returns outweigh sales counts as a month without demand.
+    A month without rows, or in which returns outweigh sales, is a month without demand. So are those before the
+    chain began, if it is too young to have two periods.
     """
     months = merge_shops(sales).groupBy(*MONTH_KEY).agg(F.greatest(F.sum("item_cnt_day"), F.lit(0)).alias("units"))
-    return seasonal_parts(monthly_series(months, PAIR_KEY), PAIR_KEY, seasonality)
+    months, n_rows = checkpoint_counted(months)
+    first, last = _span(months)
+    by_pair = months.repartition(task_count(sales.sparkSession, n_rows), *PAIR_KEY)
+    series = monthly_series(by_pair, PAIR_KEY, (min(first, last + 1 - 2 * seasonality.period), last))
+    return seasonal_parts(series, PAIR_KEY, seasonality).where(F.col("month_block") >= first)
 
 
 def _shop_curves(sales: DataFrame) -> DataFrame:
@@ -114,9 +109,13 @@ def _shop_months(sales: DataFrame) -> DataFrame:
     """Each merged shop's `monthly_series` over the chain's months but the last, which may be incomplete."""
     months = merge_shops(sales).groupBy(*SHOP_KEY, "date_block_num").agg(F.sum("item_cnt_day").alias("units"))
     months = checkpoint(months)
-    first, last = months.agg(F.min("date_block_num"), F.max("date_block_num")).fillna(0).first()
+    first, last = _span(months)
     return monthly_series(months, SHOP_KEY, (first, max(first, last - 1)))
 
 
-def _shop_parts(series: DataFrame, seasonality: Seasonality) -> DataFrame:
-    return seasonal_parts(series.where(F.size("observed") >= 2 * seasonality.period), SHOP_KEY, seasonality)
+def _span(months: DataFrame) -> tuple[int, int]:
+    return tuple(months.agg(F.min("date_block_num"), F.max("date_block_num")).fillna(0).first())
+
+
+def _long_enough(series: DataFrame, seasonality: Seasonality) -> DataFrame:
+    return series.where(F.size("observed") >= 2 * seasonality.period)

@@ -46,7 +46,12 @@ def least_norm_line(features: np.ndarray, label: np.ndarray) -> tuple[float, np.
 def stl(observed: np.ndarray, robust: bool) -> tuple[np.ndarray, np.ndarray]:
     """Trend and season for period 4 and the windows 7 (season), 9 (trend) and 5 (low pass), point by point."""
     n = len(observed)
-    trend, weights = np.zeros(n), np.ones(n)
+    active = [month for month in range(n) if observed[max(month - 1, 0) : month + 2].any()] or [0]
+
+    def cutoff(remainder: np.ndarray) -> float:
+        return max(6 * np.median(remainder[active]), 3)
+
+    trend, weights = np.zeros(n), (abs(observed) < cutoff(abs(observed))) * 1.0 if robust else np.ones(n)
     for _ in range(16 if robust else 1):
         for _ in range(2 if robust else 5):
             cycles = np.zeros(n + 8)
@@ -60,7 +65,7 @@ def stl(observed: np.ndarray, robust: bool) -> tuple[np.ndarray, np.ndarray]:
             trend = np.array([_local_line(observed - seasonal, weights, 9, at) for at in range(n)])
         if robust:
             remainder = np.abs(observed - trend - seasonal)
-            weights = np.clip(1 - (remainder / (6 * np.median(remainder))) ** 2, 0, 1) ** 2
+            weights = np.clip(1 - (remainder / cutoff(remainder)) ** 2, 0, 1) ** 2
     return trend, seasonal
 
 
@@ -68,7 +73,12 @@ def _local_line(values: np.ndarray, weights: np.ndarray, window: int, at: int) -
     offsets = np.arange(len(values)) - at
     radius = sorted(abs(offsets))[min(window, len(values)) - 1] + max(window - len(values), 0) // 2
     nearness = np.clip(1 - (abs(offsets) / radius) ** 3, 0, 1) ** 3
-    return np.polyfit(offsets, values, 1, w=np.sqrt(nearness * weights))[1]
+    weighted = nearness * weights
+    if not weighted.any():
+        inside = min(max(at, 0), len(values) - 1)
+        return values[at] if at == inside else _local_line(values, weights, window, inside)
+    is_one_point = np.cov(offsets, aweights=weighted, ddof=0) <= (0.001 * (len(values) - 1)) ** 2
+    return np.polyfit(offsets, values, 0 if is_one_point else 1, w=np.sqrt(weighted))[-1]
 
 
 def _partial_curve(values: list[float], n: int) -> pd.DataFrame:

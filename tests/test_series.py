@@ -8,12 +8,15 @@ import pandas as pd
 import pytest
 
 from shelfcast.errors import ConfigurationError
+from shelfcast.functions.frames import local_frame
 from shelfcast.kernels.correlograms import pacf_least_squares
+from shelfcast.kernels.seasons import held_out_errors
 from shelfcast.kernels.stl import decompose
 from shelfcast.operators.decomposition import Seasonality
 from shelfcast.plans import daily, series
 from shelfcast.plans.daily_sql import DAILY_CLEAN_THRESHOLD
 from shelfcast.plans.inputs_sql import WITH_SALES
+from shelfcast.reports.rhythms import pair_seasons, season_strengths
 from shelfcast.sources.versioned import read_stored
 from tests import brute_force
 from tests.compare import assert_matches, run_sql
@@ -125,15 +128,30 @@ def test_decomposition_of_shops(spark, awkward_dir, shop_parts):
     assert_matches(series.shop_stl(spark, awkward_dir), shop_parts, tolerance=1e-4)
 
 
-def test_strength_of_the_parts(spark, awkward_dir, shop_parts):
-    variances = shop_parts.eval("with_trend = trend + resid\nwith_season = seasonal + resid").groupby("shop_id").var()
-    expected = variances.assign(
-        period=4,
-        resid_rms=(shop_parts.resid**2).groupby(shop_parts.shop_id).mean() ** 0.5,
-        trend_strength=(1 - variances.resid / variances.with_trend).clip(0),
-        seasonal_strength=(1 - variances.resid / variances.with_season).clip(0),
-    )
-    assert_matches(series.shop_season_strength(spark, awkward_dir).where("period = 4"), expected.reset_index())
+def test_the_planted_period_usually_ranks_first_and_noise_has_no_season(spark):
+    random, planted = np.random.default_rng(1), dict(enumerate([1, 2, 4, 12] * 25, start=100))
+    months = np.arange(34)
+    rows = [
+        (shop_id, int(month), int(units))
+        for shop_id, period in planted.items()
+        for month, units in zip(months, random.normal(500 + 3 * months + 30 * np.cos(2 * np.pi * months / period), 10))
+    ]
+    sales = local_frame(spark, rows, "shop_id bigint, date_block_num int, item_cnt_day bigint")
+
+    found = season_strengths(sales, [2, 4, 12]).toPandas().assign(planted=lambda rows: rows.shop_id.map(planted))
+
+    chosen = found.query("place == 1 and planted > 1")
+    assert (chosen.period == chosen.planted).groupby(chosen.planted).mean().min() >= 0.7
+    assert found.query("period == planted").seasonal_strength.min() > 0.4
+    assert found.query("planted == 1").groupby("period").seasonal_strength.mean().max() < 0.05
+
+
+def test_held_out_errors_equal_refitting_without_each_month():
+    observed = np.random.default_rng(2).poisson(20, 12).astype(float)
+    design = np.column_stack([np.arange(12), np.eye(4)[np.arange(12) % 4]])
+    fits = (np.linalg.lstsq(np.delete(design, month, 0), np.delete(observed, month))[0] for month in range(12))
+    expected = np.mean([(observed[month] - design[month] @ fit) ** 2 for month, fit in enumerate(fits)])
+    assert held_out_errors(observed[None], 4)[0] == pytest.approx([expected])
 
 
 def test_fewer_than_two_periods_are_not_decomposed(spark, tmp_path):
@@ -162,14 +180,39 @@ def test_a_short_series_does_not_take_a_towering_spike_for_its_season(n_months):
     assert np.diag(one_spike_each - trend - seasonal) == pytest.approx(500, abs=10)
 
 
-def test_every_pair_is_decomposed_as_if_it_were_alone(spark, awkward_dir, sales):
-    expected = []
-    for (shop_id, item_id), rows in sales.groupby(PAIR):
-        months = range(rows.date_block_num.min(), rows.date_block_num.max() + 1)
-        observed = rows.groupby("date_block_num").units.sum().clip(0).reindex(months, fill_value=0).to_numpy()
-        trend, seasonal, weight = (part[0] for part in decompose(observed[None].astype(float), 4, 7, robust=True))
-        columns = {"month_block": months, "observed": observed, "trend": trend, "seasonal": seasonal, "weight": weight}
-        expected.append(pd.DataFrame(columns).assign(shop_id=shop_id, item_id=item_id))
-    expected = pd.concat(expected, ignore_index=True).eval("resid = observed - trend - seasonal")
+@pytest.mark.parametrize("n_active", [8, 12, 16, 34])
+def test_two_spikes_stay_in_the_remainder_however_short_the_items_life(n_active):
+    random = np.random.default_rng(n_active)
+    spikes = 500 * random.permuted(np.tile(np.arange(n_active) < 2, (200, 1)), axis=1)
+    spikes, ordinary = np.pad([spikes, random.poisson(3, spikes.shape)], ((0, 0), (0, 0), (34 - n_active, 0)))
+    trend, seasonal, _ = decompose(ordinary + spikes * 1.0, 4, 7, robust=True)
+    assert (ordinary + spikes - trend - seasonal)[spikes > 0].mean() == pytest.approx(500, rel=0.02)
+
+
+def test_sparse_short_lived_and_spiky_pairs_equal_brute_force(spark):
+    units = np.zeros((6, 20), int)
+    units[0] = np.random.default_rng(5).poisson(9, 20) + 300 * np.isin(np.arange(20), [6, 13])
+    units[1, [2, 9, 15]] = [1, 2, 1]
+    units[2, 13:] = [1, 2, 3, 4, 5, 6, 500]
+    units[3, 5:12] = [14, 12, 9, 7, 4, 2, 1]
+    units[4:, 7] = 80
+    rows = [(5, item, month, int(sold)) for (item, month), sold in np.ndenumerate(units) if sold]
+    sales = local_frame(spark, rows, "shop_id bigint, item_id bigint, date_block_num int, item_cnt_day bigint")
+
+    found = pair_seasons(sales, Seasonality(robust=True)).toPandas().pivot(index="item_id", columns="month_block")
+
+    expected = np.array([brute_force.stl(observed, robust=True) for observed in units])
+    np.testing.assert_allclose([found.trend, found.seasonal], expected.swapaxes(0, 1), atol=1e-4)
+    assert found.resid.to_numpy()[units > 50] == pytest.approx([300, 300, 493, 80, 80], rel=0.05)
+    assert found.trend.loc[3].max() > 5
+
+
+def test_every_pair_is_decomposed_over_all_months(spark, awkward_dir, sales, tmp_path):
+    months = range(sales.date_block_num.min(), sales.date_block_num.max() + 1)
+    totals = sales.groupby([*PAIR, "date_block_num"]).units.sum().clip(0)
+    expected = totals.unstack().reindex(columns=months).fillna(0).rename_axis(columns="month_block").stack()
+
+    parts = series.pair_stl_robust(spark, awkward_dir).where("abs(observed - trend - seasonal - resid) < 1e-6")
 
-    assert_matches(series.pair_stl_robust(spark, awkward_dir), expected, tolerance=1e-3)
+    assert_matches(parts.select(*PAIR, "month_block", "observed"), expected.rename("observed").reset_index())
+    assert series.pair_stl_robust(spark, write_tables(tmp_path, TINY_TABLES)).count() == 4 * 3
