@@ -28,19 +28,27 @@ def starting_days(sales: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(days: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored days after merging usable feed records, with each day's `origin` relative to the start.
+def corrected_days(days: DataFrame, latest: DataFrame) -> DataFrame:
+    """The days that `latest_records` change, with their `origin` relative to the start and their `old_month`.
 
     A day remembers the record it came from and yields only to a later one. Merging records again,
-    or out of order, therefore gives the same table.
+    or out of order, therefore changes nothing.
     """
-    offers = latest_records(records).select(*DAY_KEY, F.struct(*_RECORD).alias("offer"))
-    offer, origin = F.col("offer"), F.col("origin")
-    is_later = F.struct(*(f"offer.{name}" for name in _PRECEDENCE)) > F.struct(*_PRECEDENCE)
-    wins = offer.isNotNull() & (F.isnull("record_id") | is_later)
-    merged = {name: F.when(wins, offer[name]).otherwise(F.col(name)) for name in _RECORD}
-    merged["origin"] = F.when(origin.isNull(), "inserted").when(wins & (origin == "kept"), "updated").otherwise(origin)
-    return days.join(offers, list(DAY_KEY), "full").withColumns(merged).select(*days.columns)
+    stored = days.select(*DAY_KEY, F.struct("origin", "date_block_num", *_PRECEDENCE).alias("stored"))
+    is_later = F.struct(*_PRECEDENCE) > F.struct(*(f"stored.{name}" for name in _PRECEDENCE))
+    origin = F.when(F.col("stored.origin").isin("kept", "updated"), "updated").otherwise("inserted")
+    return (
+        latest.join(stored, list(DAY_KEY), "left")
+        .where(F.isnull("stored.record_id") | is_later)
+        .withColumn("origin", origin)
+        .select(*days.columns, F.col("stored.date_block_num").alias("old_month"))
+    )
+
+
+def affected_cells(corrected: DataFrame) -> DataFrame:
+    """The monthly totals that `corrected_days` leave or enter."""
+    month = F.explode(F.array_compact(F.array("old_month", "date_block_num")))
+    return corrected.withColumn("date_block_num", month).select(*MONTH_KEY).distinct()
 
 
 def monthly_totals(days: DataFrame) -> DataFrame:
@@ -57,11 +65,3 @@ def changed_totals(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.where(~F.equal_null("old_units", "new_units") | revenue_moved).select(
         *MONTH_KEY, "old_units", "new_units", "old_revenue", "new_revenue"
     )
-
-
-def apply_changed_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    """Insert, update and delete monthly totals as `changed_totals` says."""
-    current = changes.where(F.isnotnull("new_units")).select(
-        *MONTH_KEY, F.col("new_units").alias("units"), F.col("new_revenue").alias("revenue")
-    )
-    return totals.join(changes, list(MONTH_KEY), "left_anti").unionByName(current)

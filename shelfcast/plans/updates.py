@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current. Each rewrites only the months it touches and is safe to rerun."""
+"""Jobs that keep stored tables current. Each writes only what changed and is safe to rerun."""
 
 from functools import partial
 
@@ -19,8 +19,9 @@ from shelfcast.operators.history import (
 from shelfcast.operators.validation import rejected_sales, usable_sales
 from shelfcast.plans import job
 from shelfcast.plans.inputs import read_grid, read_sales
-from shelfcast.sources.schemas import MONTH_KEY, PAIR_KEY
-from shelfcast.sources.staging import lookup_table, stage
+from shelfcast.sources.keyed import KeyedTable
+from shelfcast.sources.schemas import DAY_KEY, MONTH_KEY
+from shelfcast.sources.staging import checkpoint, stage
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import VersionedTable, store
 from shelfcast.sources.workspace import output_folder
@@ -45,74 +46,110 @@ def monthly_sales_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, "monthly_sales_refresh", output_dir)
     feed = read_table(spark, data_dir, "sales_feed")
     days = open_days(spark, data_dir, folder)
-    totals = VersionedTable(spark, f"{folder}/monthly_totals", F.col(MONTH))
+    totals = KeyedTable(spark, f"{folder}/monthly_totals", MONTH_KEY, F.col(MONTH))
 
     steps = [partial(merge_feed, days, feed, folder)]
     if not totals.exists():
         steps.append(partial(totals.write, corrections.monthly_totals(days.read())))
     run_together(spark, *steps)
-    return refresh_totals(totals, days.read()).where(~F.equal_null("old_units", "new_units"))
+    return refresh_totals(totals, days, folder).where(~F.equal_null("old_units", "new_units"))
 
 
 @job
-def grid_month_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, attempts: int = 2
-) -> DataFrame:
+def grid_month_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the grid's latest month to `grid_history`, and return that month as stored.
 
-    An empty history is first filled with the earlier months, and one that has missed some catches up.
-    Each further attempt replaces the month, as a rerun after a crash does; one is enough in routine use.
+    An empty history is first filled with the earlier months, and one that has missed some catches up. A month that
+    was stored while it was still open is completed, and a repeated append replaces its month. Months before those
+    keep their files, and with them the price fences of their day.
     """
-    folder = output_folder(spark, "grid_month_append", output_dir)
-    history = VersionedTable(spark, f"{folder}/grid_history", F.col(MONTH))
-    stored = history.partitions()
-    grid = read_grid(spark, data_dir, from_month=max(stored, default=None))
+    history = GridHistory(spark, output_folder(spark, "grid_month_append", output_dir))
+    last_stored = max(history.months.partitions(), default=None)
+    grid = read_grid(spark, data_dir, from_month=last_stored)
     if not grid.months:
         return add_history_features(grid.rows)
 
     *earlier, latest = grid.months
-    if stored:
-        for missed in sorted(set(earlier) - set(stored)):
-            append_month(history, grid.rows, missed)
+    if last_stored is None:
+        history.start(grid.rows.where(F.col(MONTH) < latest))
     else:
-        history.write(add_history_features(grid.rows.where(F.col(MONTH) < latest)))
-    for _ in range(attempts):
-        append_month(history, grid.rows, latest)
-    return history.read([latest])
-
-
-def open_days(spark: SparkSession, data_dir: str, folder: str) -> VersionedTable:
+        for month in earlier:
+            if month != last_stored or not history.holds(grid.rows, month):
+                history.append(grid.rows, month)
+    history.append(grid.rows, latest)
+    return history.months.read([latest])
+
+
+class GridHistory:
+    """The stored grid with its history features, and beside it the month in which each pair first had a row."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.months = VersionedTable(spark, f"{folder}/grid_history", F.col(MONTH))
+        self.first_months = VersionedTable(spark, f"{folder}/first_months", F.col(MONTH))
+
+    def start(self, grid: DataFrame) -> None:
+        rows = add_history_features(grid)
+        self.first_months.write(self._first_rows(rows))
+        self.months.write(rows)
+
+    def holds(self, grid: DataFrame, month: int) -> bool:
+        """Whether `month` is stored with the very rows and sales that the grid has for it."""
+        both = self.months.read([month]).unionByName(grid.where(F.col(MONTH) == month), allowMissingColumns=True)
+        return both.groupBy(*MONTH_KEY, "item_sales").count().where("count = 1").isEmpty()
+
+    def append(self, grid: DataFrame, month: int) -> None:
+        """Store `month` in place of any earlier attempt, reading only the months within the lags' reach."""
+        reach, is_new_month = range(month - WARM_UP_MONTHS, month), F.col(MONTH) == month
+        context = (
+            self.months.read(reach)
+            .unionByName(self.first_months.read().where(F.col(MONTH) < reach.start), allowMissingColumns=True)
+            .unionByName(grid.where(is_new_month), allowMissingColumns=True)
+        )
+        rows = stage(add_history_features(context).where(is_new_month), "new-month")
+        self.first_months.replace_partitions(self._first_rows(rows), [month])
+        self.months.replace_partitions(rows, [month])
+
+    @staticmethod
+    def _first_rows(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("is_first_shop_transaction") == 1).select(*MONTH_KEY)
+
+
+def open_days(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
     """The stored table of days, started from the daily sales if it does not exist yet.
 
     A correction may rebook a day to another month but cannot change its date, so the date divides the table.
     """
-    days = VersionedTable(spark, f"{folder}/days", month_number("sale_date"))
+    days = KeyedTable(spark, f"{folder}/days", DAY_KEY, month_number("sale_date"))
     if not days.exists():
         days.write(corrections.starting_days(read_sales(spark, data_dir)))
     return days
 
 
-def merge_feed(days: VersionedTable, feed: DataFrame, folder: str) -> None:
-    """Apply the usable feed records to the stored days, and put the others in `rejected_records`."""
+def merge_feed(days: KeyedTable, feed: DataFrame, folder: str) -> None:
+    """Apply the usable feed records to the stored days, and put the others in `rejected_records`.
+
+    The monthly totals that this outdates are noted first, so that a later refresh cannot miss them.
+    """
 
     def merge() -> None:
-        records = usable_sales(feed)
-        months = days.partitions_of(records)
-        days.replace_partitions(corrections.apply_corrections(days.read(months), records), months)
+        latest = checkpoint(corrections.latest_records(usable_sales(feed)))
+        corrected = checkpoint(corrections.corrected_days(days.lookup(latest.select(*DAY_KEY)), latest))
+        _stale_cells(days.spark, folder).upsert(corrections.affected_cells(corrected))
+        days.upsert(corrected.drop("old_month"))
 
     run_together(days.spark, merge, partial(store, rejected_sales(feed), f"{folder}/rejected_records"))
 
 
-def refresh_totals(totals: VersionedTable, days: DataFrame) -> DataFrame:
-    """Bring the stored totals in line with `days`, whichever run corrected those; return the changes.
-
-    Only pairs with a corrected day are compared, but in all months, as a correction can take a day out of any.
-    """
-    pairs = lookup_table(days.where(F.isnotnull("record_id")).select(*PAIR_KEY).distinct())
-    old, new = (rows.join(pairs, list(PAIR_KEY), "left_semi") for rows in (totals.read(), days))
-    changes = stage(corrections.changed_totals(old, corrections.monthly_totals(new)), "changed-totals")
-    if months := totals.partitions_of(changes):
-        totals.replace_partitions(corrections.apply_changed_totals(totals.read(months), changes), months)
+def refresh_totals(totals: KeyedTable, days: KeyedTable, folder: str) -> DataFrame:
+    """Add up again the totals that merges have outdated since the last refresh, and return the changes."""
+    stale = _stale_cells(days.spark, folder)
+    cells = stale.read()
+    changes = corrections.changed_totals(totals.lookup(cells), corrections.monthly_totals(days.lookup(cells)))
+    changes = stage(changes, "changed-totals")
+    current = changes.select(*MONTH_KEY, F.col("new_units").alias("units"), F.col("new_revenue").alias("revenue"))
+    totals.upsert(current, deletes=F.isnull("units"))
+    if not cells.isEmpty():
+        stale.write(cells.limit(0))
     return changes
 
 
@@ -124,13 +161,5 @@ def add_history_features(grid: DataFrame) -> DataFrame:
     )
 
 
-def append_month(history: VersionedTable, grid: DataFrame, month: int) -> None:
-    """Store `month` of the grid with its history features, in place of any earlier attempt.
-
-    Of the past, only the rows within reach of the lags and each pair's first row are needed.
-    """
-    within_reach = F.col(MONTH) >= month - WARM_UP_MONTHS
-    past = history.read().where((F.col(MONTH) < month) & (within_reach | (F.col("is_first_shop_transaction") == 1)))
-    is_new_month = F.col(MONTH) == month
-    context = past.unionByName(grid.where(is_new_month), allowMissingColumns=True)
-    history.replace_partitions(add_history_features(context).where(is_new_month), [month])
+def _stale_cells(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/stale_cells", MONTH_KEY)

@@ -23,11 +23,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The file name that sorts last among the matches of a glob pattern; None without a match."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def read_json(self, name: str):
         stream = self._fs.open(self._child(name))
         try:

@@ -8,24 +8,27 @@ A table has one writer at a time.
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.concurrency import run_together
 from shelfcast.errors import DataError
 from shelfcast.functions.frames import local_frame
 from shelfcast.sources.files import Folder
-from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted, counting, distinct_values
+from shelfcast.sources.staging import broadcast_if_small, counting
 
 log = logging.getLogger(__name__)
 
-MAX_PARTITIONS = 100_000
+# The further columns of a changed row: whether it removes its key, and the version that brought it.
+DELETED, VERSION = "_deleted", "_version"
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
@@ -37,30 +40,50 @@ class UnreadableManifestError(DataError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """One state of a table. `folders` maps each partition to its folder inside the table."""
+    """One state of a table. `folders` maps each partition to its folder inside the table.
+
+    `changes` maps folders of changed rows, oldest first, to their sizes. They replace the rows with their `key` among
+    the `base_rows` that were last written in full.
+    """
 
     schema: dict
     folders: dict[str, str]
     rows_written: int
-    written_at: str
-    properties: dict
+    written_at: str = ""
+    properties: dict = field(default_factory=dict)
+    base_rows: int = 0
+    key: list[str] = field(default_factory=list)
+    changes: dict[str, int] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A Parquet table at `path`, optionally divided by the whole-number expression `partition_by`."""
+    """A Parquet table at `path`, optionally divided by the whole-number expression `partition_by` and sorted within."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
+        self.sort_by = sort_by
+        self._last_seen = 0
+
+    def version(self) -> int:
+        """The number of the latest manifest; 0 without any. The numbers have no gaps, so none need be listed."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_manifest_name(number))
+
+        reach = 1
+        while not is_free(self._last_seen + reach):
+            reach *= 2
+        self._last_seen += bisect_left(range(self._last_seen + 1, self._last_seen + reach), True, key=is_free)
+        return self._last_seen
 
     def exists(self) -> bool:
-        return self.manifest_file() is not None
+        return self.version() > 0
 
     def manifest_file(self) -> str | None:
         """The latest manifest's name inside the table's folder; None if nothing was published."""
-        latest = self.folder.last_name("manifests/*.json")
-        return f"manifests/{latest}" if latest else None
+        return _manifest_name(number) if (number := self.version()) else None
 
     def manifest(self) -> Manifest:
         name = self.manifest_file()
@@ -77,37 +100,35 @@ class VersionedTable:
         wanted = manifest.folders.keys() if partitions is None else set(map(str, partitions))
         paths = [f"{self.folder.path}/{folder}" for key, folder in manifest.folders.items() if key in wanted]
         schema = StructType.fromJson(manifest.schema)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
+        if not manifest.changes:
+            return rows
+        changes = self._read_changes(manifest, manifest.changes)
+        latest = latest_changes(changes, manifest.key) if len(manifest.changes) > 1 else changes
+        rows = with_changes(rows, latest, sum(manifest.changes.values()), manifest.key)
+        return rows if partitions is None else rows.where(self.partition_by.isin(*map(int, wanted)))
 
     def write(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Make `rows` the whole table."""
-        self._publish(rows, {}, properties)
+        self._write_beside(rows, {}, properties)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[int], properties: Mapping | None = None) -> None:
         """Make `rows` the content of the given partitions. The files of all others stay as they are."""
-        current = self.manifest().folders if self.exists() else {}
+        current = self.manifest() if self.exists() else Manifest({}, {}, 0)
+        if current.changes:
+            raise DataError(f"{self.folder.path} is updated by key, not by partition")
         replaced = set(map(str, partitions))
-        self._publish(rows, {key: folder for key, folder in current.items() if key not in replaced}, properties)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], properties: Mapping | None = None) -> None:
-        """Put `rows` in place of the stored rows with their `key`; only partitions with either are rewritten."""
-        rows, n_rows = checkpoint_counted(rows)
-        keys = broadcast_if_small(rows.select(*key), n_rows)
-        touched = self.partitions_of(rows.unionByName(self.read().join(keys, list(key), "left_semi")))
-        unchanged = self.read(touched).join(keys, list(key), "left_anti")
-        self.replace_partitions(rows.unionByName(unchanged), touched, properties)
+        kept = {key: folder for key, folder in current.folders.items() if key not in replaced}
+        self._write_beside(rows, kept, properties)
 
     def partitions(self) -> list[int]:
         """The partitions that a divided table has rows in; none before its first write."""
         return sorted(map(int, self.manifest().folders)) if self.exists() else []
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions in which these rows belong."""
-        return distinct_values(rows.withColumn(_PARTITION, self.partition_by), _PARTITION, MAX_PARTITIONS)
-
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses, for a retention job to clear while no writer runs."""
-        in_use = set(self.manifest().folders.values())
+        manifest = self.manifest()
+        in_use = {*manifest.folders.values(), *manifest.changes}
         superseded = []
         for version in (f"data/{name}" for name in self.folder.names("data")):
             parts = set(self._partition_folders(version).values())
@@ -117,16 +138,26 @@ class VersionedTable:
                 superseded.append(version)
         return [f"{self.folder.path}/{folder}" for folder in superseded]
 
-    def _publish(self, rows: DataFrame, kept: dict[str, str], properties: Mapping | None) -> None:
-        latest = self.manifest_file()
-        number = int(latest.removeprefix("manifests/").removesuffix(".json")) + 1 if latest else 1
-        written, n_rows = self._write_files(rows, f"data/{number:08d}-{uuid.uuid4().hex[:8]}")
+    def _read_changes(self, manifest: Manifest, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add(DELETED, "boolean").add(VERSION, "integer")
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
+
+    def _write_beside(self, rows: DataFrame, kept: dict[str, str], properties: Mapping | None) -> None:
+        number = self.version() + 1
+        written, n_rows = self._write_files(rows, self._new_folder(number))
         if clashing := sorted(written.keys() & kept.keys()):
             raise DataError(f"Rows belong to partitions that are not being replaced: {clashing}")
+        self._publish(number, Manifest(rows.schema.jsonValue(), kept | written, n_rows, base_rows=n_rows), properties)
+
+    def _publish(self, number: int, manifest: Manifest, properties: Mapping | None) -> None:
         now = datetime.now(UTC).isoformat(timespec="seconds")
-        manifest = Manifest(rows.schema.jsonValue(), kept | written, n_rows, now, dict(properties or {}))
-        self.folder.publish_json(f"manifests/{number:08d}.json", asdict(manifest))
-        log.info("Wrote %d rows to %s as version %d", n_rows, self.folder.path, number)
+        dated = replace(manifest, written_at=now, properties=dict(properties or {}))
+        self.folder.publish_json(_manifest_name(number), asdict(dated))
+        log.info("Wrote %d rows to %s as version %d", manifest.rows_written, self.folder.path, number)
+
+    @staticmethod
+    def _new_folder(number: int) -> str:
+        return f"data/{number:08d}-{uuid.uuid4().hex[:8]}"
 
     def _write_files(self, rows: DataFrame, version: str) -> tuple[dict[str, str], int]:
         path = f"{self.folder.path}/{version}"
@@ -136,7 +167,7 @@ class VersionedTable:
             return {_WHOLE_TABLE: version}, observation.get["total"]
         # Rebalancing gives each partition few, well-sized files and spreads a huge one over many tasks.
         observed, observation = counting(rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION))
-        observed.write.partitionBy(_PARTITION).parquet(path)
+        observed.sortWithinPartitions(_PARTITION, *self.sort_by).write.partitionBy(_PARTITION).parquet(path)
         return self._partition_folders(version), observation.get["total"]
 
     def _partition_folders(self, version: str) -> dict[str, str]:
@@ -145,6 +176,18 @@ class VersionedTable:
         return {name.removeprefix(prefix): f"{version}/{name}" for name in names}
 
 
+def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last change to each key. A key has at most one in each folder, and the folders are few."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(VERSION)))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def with_changes(rows: DataFrame, changes: DataFrame, n_changes: int, key: Sequence[str]) -> DataFrame:
+    """The rows after at most `n_changes` changes to different keys."""
+    unchanged = rows.join(broadcast_if_small(changes.select(*key), n_changes), list(key), "left_anti")
+    return changes.where(~F.col(DELETED)).select(*rows.columns).unionByName(unchanged)
+
+
 def store(rows: DataFrame, path: str) -> VersionedTable:
     """Write `rows` as the new content of the table at `path`."""
     table = VersionedTable(rows.sparkSession, path)
@@ -160,3 +203,7 @@ def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str)
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table that one of the jobs wrote."""
     return VersionedTable(spark, path).read()
+
+
+def _manifest_name(number: int) -> str:
+    return f"manifests/{number:08d}.json"

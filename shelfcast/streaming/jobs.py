@@ -5,7 +5,9 @@ and returns its table. A `Pace` with an interval keeps it running instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.functions.frames import local_frame
 from shelfcast.functions.numbers import revenue
 from shelfcast.operators.cleaning import UNIT_LIMITS, within_limits
 from shelfcast.operators.geography import shop_cities
@@ -38,10 +40,7 @@ def stream_sales_load(
         .select(*SALES_COLUMNS, "item_category_id", "city_name", revenue().alias("item_revenue_day"))
     )
     outputs = {"loaded_sales": valid, "refused_sales": rejected_sales(arriving, catalog)}
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", f"{folder}/{name}") for name, rows in outputs.items()
-    }
-    run_streams(writers, folder, pace)
+    run_streams({name: _appending(rows, f"{folder}/{name}") for name, rows in outputs.items()}, folder, pace)
     return spark.read.schema(valid.schema).parquet(f"{folder}/loaded_sales")
 
 
@@ -54,7 +53,7 @@ def stream_monthly_sales(
     sales = usable_sales(read_arriving(spark, data_dir, "daily_sales", pace)).where(within_limits(UNIT_LIMITS))
     totals = MonthlyTotals(spark, folder)
     run_streams({"monthly_sales": sales.writeStream.foreachBatch(totals)}, folder, pace)
-    return totals.read()
+    return totals.read(sales)
 
 
 @job
@@ -66,7 +65,7 @@ def stream_first_sales(
     sales = usable_sales(read_arriving(spark, data_dir, "daily_sales", pace))
     firsts = FirstSales(spark, folder)
     run_streams({"first_sales": sales.writeStream.foreachBatch(firsts)}, folder, pace)
-    return firsts.read()
+    return firsts.read(sales)
 
 
 @job
@@ -86,16 +85,27 @@ def stream_shop_moving_average(
 
     days = shop_days(usable_sales(read_arriving(spark, data_dir, "daily_sales", pace)))
     run_streams({"shop_levels": days.writeStream.outputMode("complete").foreachBatch(write_levels)}, folder, pace)
-    return levels.read()
+    return levels.read() if levels.exists() else latest_levels(local_frame(spark, [], days.schema), SHOP_KEY)
 
 
 @job
 def stream_feed_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each day's latest reported figures in `latest_figures`; unusable records go to `rejected_feed_records`."""
+    """Keep each day's latest reported figures in `latest_figures`.
+
+    Unusable records go to `rejected_feed_records`, a plain Parquet folder that Spark's file sink writes exactly once.
+    """
     folder = output_folder(spark, "stream_feed_upsert", output_dir)
     feed = read_arriving(spark, data_dir, "sales_feed", pace)
-    figures = LatestFigures(spark, folder)
-    run_streams({"latest_figures": feed.writeStream.foreachBatch(figures)}, folder, pace)
-    return figures.read()
+    records, figures = usable_sales(feed), LatestFigures(spark, folder)
+    writers = {
+        "latest_figures": records.writeStream.foreachBatch(figures),
+        "rejected_feed_records": _appending(rejected_sales(feed), f"{folder}/rejected_feed_records"),
+    }
+    run_streams(writers, folder, pace)
+    return figures.read(records)
+
+
+def _appending(rows: DataFrame, path: str) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").option("path", path)

@@ -1,52 +1,79 @@
-"""The tables that streams maintain. Each is called with a micro-batch and its id, and may be called again with it."""
+"""The tables that streams maintain. Each is called with a micro-batch and its id, and may be called again with it.
 
-from functools import partial
+A batch looks up the stored rows of its own keys and publishes only those that change.
+"""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import run_together
 from shelfcast.errors import DataError
 from shelfcast.functions.dates import month_number
+from shelfcast.functions.frames import local_frame
 from shelfcast.functions.numbers import revenue
 from shelfcast.operators.corrections import latest_records
 from shelfcast.operators.history import pair_history
-from shelfcast.operators.validation import rejected_sales, usable_sales
+from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.schemas import DAY_KEY, MONTH_KEY, PAIR_KEY
-from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted
-from shelfcast.sources.versioned import VersionedTable
+from shelfcast.sources.staging import checkpoint
+
 
+class StreamTable(ABC):
+    """A table that takes each batch in once: the batch's position is published together with its rows."""
 
-class MonthlyTotals:
+    table: KeyedTable
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream keeps its id for as long as it keeps its checkpoint.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        position = {"stream_id": stream_id, "batch_id": batch_id}
+        if not self.table.exists():
+            self.table.write(self.first_rows(batch), position)
+            return
+        reached = self.table.manifest().properties
+        if reached.get("stream_id") != stream_id:
+            path = self.table.folder.path
+            raise DataError(f"{path} was filled under another checkpoint; restore it or use a new folder")
+        if batch_id > reached["batch_id"]:
+            self.table.upsert(self.changed_rows(batch), position)
+
+    def read(self, stream: DataFrame) -> DataFrame:
+        """The table that the stream has filled; an empty one if nothing has arrived yet."""
+        if self.table.exists():
+            return self.table.read()
+        return self.summarise(local_frame(stream.sparkSession, [], stream.schema))
+
+    def first_rows(self, batch: DataFrame) -> DataFrame:
+        return self.summarise(batch)
+
+    @abstractmethod
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        """The table that this batch alone would give."""
+
+    @abstractmethod
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows that the batch adds to the stored table or changes in it."""
+
+
+class MonthlyTotals(StreamTable):
     """Units, revenue, mean price and transactions per month, shop and item, from batches of usable sales."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.totals = VersionedTable(spark, f"{folder}/monthly_sales", F.col("date_block_num"))
+        self.table = KeyedTable(spark, f"{folder}/monthly_sales", MONTH_KEY, F.col("date_block_num"))
 
-    def __call__(self, sales: DataFrame, batch_id: int) -> None:
-        position = _position(sales, batch_id)
-        arrived = sales.groupBy(*MONTH_KEY).agg(
+    def summarise(self, batch):
+        return batch.groupBy(*MONTH_KEY).agg(
             F.sum("item_cnt_day").alias("item_sales"),
             F.sum(revenue()).alias("item_revenue"),
             F.avg("item_price").alias("item_price"),
             F.count("*").alias("transactions"),
         )
-        if not self.totals.exists():
-            self.totals.write(arrived, position)
-        elif _is_new(position, self.totals):
-            arrived, n_arrived = checkpoint_counted(arrived)
-            months = self.totals.partitions_of(arrived)
-            stored, keys = self.totals.read(months), broadcast_if_small(arrived.select(*MONTH_KEY), n_arrived)
-            changed = self._add_up(arrived.unionByName(stored.join(keys, list(MONTH_KEY), "left_semi")))
-            unchanged = stored.join(keys, list(MONTH_KEY), "left_anti")
-            self.totals.replace_partitions(changed.unionByName(unchanged), months, position)
-
-    def read(self) -> DataFrame:
-        return self.totals.read()
 
-    @staticmethod
-    def _add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*MONTH_KEY).agg(
+    def changed_rows(self, batch):
+        arrived = checkpoint(self.summarise(batch))
+        both = arrived.unionByName(self.table.lookup(arrived.select(*MONTH_KEY)))
+        return both.groupBy(*MONTH_KEY).agg(
             F.sum("item_sales").alias("item_sales"),
             F.sum("item_revenue").alias("item_revenue"),
             (F.sum(F.col("item_price") * F.col("transactions")) / F.sum("transactions")).alias("item_price"),
@@ -54,30 +81,23 @@ class MonthlyTotals:
         )
 
 
-class FirstSales:
+class FirstSales(StreamTable):
     """When each item first sold in each shop and in the chain, from batches of usable sales.
 
-    A late row can move the item's first day for all its shops, so all stored rows of a batch's items
-    are reconsidered. Few of them change, and only the months of those are rewritten.
+    A late row can move the item's first day for all its shops, so all stored rows of a batch's items are reconsidered.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.firsts = VersionedTable(spark, f"{folder}/first_sales", month_number("first_date"))
-
-    def __call__(self, sales: DataFrame, batch_id: int) -> None:
-        position = _position(sales, batch_id)
-        days = sales.groupBy(*PAIR_KEY, F.col("sale_date").alias("first_date"))
-        arrived = self._keep_earliest(days.agg(F.sum("item_cnt_day").alias("first_day_units")))
-        if not self.firsts.exists():
-            self.firsts.write(arrived, position)
-        elif _is_new(position, self.firsts):
-            arrived, n_arrived = checkpoint_counted(arrived)
-            known = self.firsts.read().join(broadcast_if_small(arrived, n_arrived), "item_id", "left_semi")
-            changed = self._keep_earliest(arrived.unionByName(known)).subtract(known.select(*arrived.columns))
-            self.firsts.upsert(changed, PAIR_KEY, position)
-
-    def read(self) -> DataFrame:
-        return self.firsts.read()
+        self.table = KeyedTable(spark, f"{folder}/first_sales", PAIR_KEY, month_number("first_date"))
+
+    def summarise(self, batch):
+        days = batch.groupBy(*PAIR_KEY, F.col("sale_date").alias("first_date"))
+        return self._keep_earliest(days.agg(F.sum("item_cnt_day").alias("first_day_units")))
+
+    def changed_rows(self, batch):
+        arrived = checkpoint(self.summarise(batch))
+        known = checkpoint(self.table.lookup(arrived.select("item_id")))
+        return self._keep_earliest(arrived.unionByName(known)).subtract(known)
 
     @staticmethod
     def _keep_earliest(days: DataFrame) -> DataFrame:
@@ -92,52 +112,28 @@ class FirstSales:
         )
 
 
-class LatestFigures:
-    """The latest feed record per day, shop and item, from batches of raw feed records.
+class LatestFigures(StreamTable):
+    """The latest feed record per day, shop and item, from batches of usable feed records.
 
-    Every usable record is kept once in `feed_records`, and the months that a batch touches are
-    derived from there again. Both steps give the same result however often they are repeated.
+    Every record is kept once in `feed_records`, which a repeat does not change, and the days that a batch touches are
+    derived from there again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.records = VersionedTable(spark, f"{folder}/feed_records", month_number("sale_date"))
-        self.latest = VersionedTable(spark, f"{folder}/latest_figures", month_number("sale_date"))
-        self.rejected = VersionedTable(spark, f"{folder}/rejected_feed_records", F.col("batch_id"))
+        self.records = KeyedTable(spark, f"{folder}/feed_records", ("record_id", *DAY_KEY), month_number("sale_date"))
+        self.table = KeyedTable(spark, f"{folder}/latest_figures", DAY_KEY, month_number("sale_date"))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rejected = rejected_sales(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        run_together(
-            self.spark,
-            partial(self._upsert, usable_sales(batch)),
-            partial(self.rejected.replace_partitions, rejected, [batch_id]),
-        )
-
-    def read(self) -> DataFrame:
-        return self.latest.read()
-
-    def _upsert(self, records: DataFrame) -> None:
-        months = self.records.partitions_of(records)
-        if self.records.exists():
-            records = records.unionByName(self.records.read(months))
-        self.records.replace_partitions(records.distinct(), months)
-        figures = latest_records(self.records.read(months)).select(
+    def summarise(self, batch):
+        return latest_records(batch).select(
             *(*DAY_KEY, "record_id", "date_block_num", "item_price", "item_cnt_day"),
             F.datediff(F.to_date("received_at"), "sale_date").alias("days_late"),
             F.col("n_records").alias("n_versions"),
         )
-        self.latest.replace_partitions(figures, months)
-
-
-def _position(batch: DataFrame, batch_id: int) -> dict:
-    """Which batch of which stream this is. A stream keeps its id for as long as it keeps its checkpoint."""
-    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return {"stream_id": stream_id, "batch_id": batch_id}
 
+    def first_rows(self, batch):
+        self.records.write(batch.distinct())
+        return self.summarise(self.records.read())
 
-def _is_new(position: dict, table: VersionedTable) -> bool:
-    """Whether the table has yet to take a batch in. Its position is published together with its rows."""
-    reached = table.manifest().properties
-    if reached.get("stream_id") != position["stream_id"]:
-        raise DataError(f"{table.folder.path} was filled under another checkpoint; restore it or use a new folder")
-    return position["batch_id"] > reached["batch_id"]
+    def changed_rows(self, batch):
+        self.records.upsert(batch.distinct())
+        return self.summarise(self.records.lookup(batch.select(*DAY_KEY)))

@@ -11,6 +11,7 @@ from shelfcast.functions.frames import local_frame
 from shelfcast.operators.corrections import monthly_totals
 from shelfcast.plans import updates, updates_sql
 from shelfcast.plans.inputs import read_grid
+from shelfcast.sources import keyed
 from shelfcast.sources.files import Folder
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import VersionedTable, read_stored
@@ -43,11 +44,24 @@ def test_replacing_partitions_leaves_other_files_and_earlier_readers_alone(spark
     assert by_month.superseded_folders() == [f"{by_month.folder.path}/{old_folders[key]}" for key in "12"]
 
 
-def test_an_upsert_moves_a_row_between_partitions_and_rewrites_no_other(spark, by_month):
-    untouched = by_month.manifest().folders["-1"]
-    by_month.upsert(_months(spark, (2, "b"), (3, "d")), key=["value"])
-    assert rows_of(by_month.read()) == [(-1, "a"), (2, "b"), (2, "c"), (3, "d")]
-    assert by_month.manifest().folders["-1"] == untouched
+def test_upserts_write_only_their_rows_until_they_are_merged_and_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
+    table, expected = keyed.KeyedTable(spark, tmp_path, ["value"], F.col("month")), {f"v{n}": n % 4 for n in range(40)}
+    table.upsert(_months(spark, *((month, value) for value, month in expected.items())))
+    updates_and_sizes = [
+        ({"v0": 9, "v1": None, "new": 2}, [3]),
+        ({"v0": 3, "v2": None}, [3, 2]),
+        ({"v1": 1}, [4]),
+        (dict.fromkeys([f"v{n}" for n in range(10, 17)], 5), []),
+    ]
+    for update, folder_sizes in updates_and_sizes:
+        table.upsert(_months(spark, *((month, value) for value, month in update.items())), deletes=F.isnull("month"))
+        expected = {value: month for value, month in (expected | update).items() if month is not None}
+
+        assert list(table.manifest().changes.values()) == folder_sizes
+        assert rows_of(read_stored(spark, tmp_path), "value", "month") == sorted(expected.items())
+    assert rows_of(table.lookup(_months(spark, (0, "v0"), (0, "v2")).select("value"))) == [(3, "v0")]
+    assert VersionedTable(spark, tmp_path).version() == 5 and len(table.superseded_folders()) == 4
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, by_month):
@@ -114,15 +128,30 @@ def test_a_refresh_picks_up_corrections_that_an_earlier_feed_brought(spark, tmp_
     assert rows_of(moved) == [(2, 5, 101, 4, None, 88, None), (3, 5, 101, None, 5, None, 110)]
 
 
-def test_appending_catches_up_on_a_missed_month_and_does_not_touch_the_stored_ones(spark, tmp_path):
-    only_january = TINY_TABLES | {"daily_sales": [row for row in TINY_TABLES["daily_sales"] if row[1] == 0]}
-    updates.grid_month_append(spark, write_tables(tmp_path / "january", only_january), tmp_path, attempts=1)
+def test_scattered_corrections_write_no_more_rows_than_they_change(spark, tmp_path):
+    days = [(f"05.{month + 1:02d}.2013", month, 5, item) for month in range(12) for item in range(20)]
+    feed = [(no, datetime(2014, 1, 1), *day, 9.0, 2.0) for no, day in enumerate(days[::20])]
+    tables = TINY_TABLES | {"daily_sales": [(*day, 9.0, 1.0) for day in days], "sales_feed": feed}
+
+    assert updates.monthly_sales_refresh(spark, write_tables(tmp_path / "data", tables), tmp_path).count() == 12
+
+    for name in ("days", "monthly_totals"):
+        assert VersionedTable(spark, tmp_path / name).manifest().rows_written == 12
+    assert read_stored(spark, tmp_path / "stale_cells").isEmpty()
+
+
+@pytest.mark.parametrize("n_rows_at_first", [4, 5], ids=["a month is missed", "a month was open"])
+def test_appending_equals_a_rebuild_and_does_not_touch_complete_months(spark, tmp_path, n_rows_at_first):
+    at_one_price = [(*row[:4], 20.0, row[5]) for row in TINY_TABLES["daily_sales"]]
+    at_first = TINY_TABLES | {"daily_sales": at_one_price[:n_rows_at_first]}
+    updates.grid_month_append(spark, write_tables(tmp_path / "first", at_first), tmp_path)
     history = VersionedTable(spark, tmp_path / "grid_history")
     january = history.manifest().folders["0"]
 
-    march_dir = write_tables(tmp_path / "march", TINY_TABLES)
-    march = updates.grid_month_append(spark, march_dir, tmp_path)
+    september = TINY_TABLES | {"daily_sales": [*at_one_price, ("02.09.2013", 8, 6, 102, 20.0, 1.0)]}
+    september_dir = write_tables(tmp_path / "september", september)
+    appended = updates.grid_month_append(spark, september_dir, tmp_path)
 
-    assert_same_rows(march, run_sql(updates_sql.GRID_MONTH_APPEND, march_dir))
-    assert_same_rows(history.read(), updates.add_history_features(read_grid(spark, march_dir).rows))
-    assert history.partitions() == [0, 1, 2] and history.manifest().folders["0"] == january
+    assert_same_rows(appended, run_sql(updates_sql.GRID_MONTH_APPEND, september_dir))
+    assert_same_rows(history.read(), updates.add_history_features(read_grid(spark, september_dir).rows))
+    assert history.partitions() == [0, 1, 2, 8] and history.manifest().folders["0"] == january

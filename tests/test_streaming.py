@@ -2,13 +2,15 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.operators.validation import rejected_sales
 from shelfcast.sources.tables import CATALOG_TABLES, read_catalog, read_table
-from shelfcast.sources.versioned import read_stored
+from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming import jobs, jobs_sql
 from shelfcast.streaming.runner import Pace
 from tests.compare import assert_same_rows, run_sql
@@ -58,7 +60,32 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, awkward_dir,
     assert_same_rows(result, run_sql(getattr(jobs_sql, name.upper()), awkward_dir))
     if name == "stream_feed_upsert":
         unusable = rejected_sales(read_table(spark, awkward_dir, "sales_feed"))
-        assert_same_rows(read_stored(spark, tmp_path / "rejected_feed_records").drop("batch_id"), unusable)
+        assert_same_rows(spark.read.parquet(str(tmp_path / "rejected_feed_records")), unusable)
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("stream_monthly_sales", ["monthly_sales"]),
+        ("stream_first_sales", ["first_sales"]),
+        ("stream_shop_moving_average", []),
+        ("stream_feed_upsert", ["feed_records", "latest_figures"]),
+    ],
+)
+def test_an_empty_inbox_gives_an_empty_table_and_a_small_batch_writes_few_rows(spark, tmp_path, name, tables):
+    def deliver_day(day: int, n_items: int) -> None:
+        sales = [(f"{day}.{item % 12 + 1:02d}.2013", item % 12, 5, item, 9.0, 1.0) for item in range(n_items)]
+        feed = [(day * 1000 + no, datetime(2014, 1, 1), *row) for no, row in enumerate(sales)]
+        write_table(tmp_path / f"daily_sales.parquet/{day}.parquet", "daily_sales", sales)
+        write_table(tmp_path / f"sales_feed.parquet/{day}.parquet", "sales_feed", feed)
+
+    run = partial(getattr(jobs, name), spark, str(tmp_path), tmp_path)
+    nothing = run()
+    deliver_day(20, n_items=240)
+    assert nothing.isEmpty() and nothing.dtypes == run().dtypes
+    deliver_day(10, n_items=12)
+    run()
+    assert [VersionedTable(spark, tmp_path / table).manifest().rows_written for table in tables] == [12] * len(tables)
 
 
 def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, awkward_dir, tmp_path, deliver):
