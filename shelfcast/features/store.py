@@ -1,5 +1,6 @@
 """Keeping a feature table between runs, and deciding from its manifest whether it can serve again."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -55,9 +56,17 @@ class TableRequest:
 
 @dataclass(frozen=True)
 class ServedTable:
+    """The requested columns of one `version` of the stored table."""
+
     rows: DataFrame
+    version: int
     reused: bool
 
+    @property
+    def edition(self) -> str:
+        """A name that only these columns of this version have."""
+        return f"{self.version:08d}-{hashlib.sha256(','.join(self.rows.columns).encode()).hexdigest()[:16]}"
+
 
 class FeatureStore:
     """The latest build of one feature table. The source data is not watched: rebuild when it has changed."""
@@ -72,7 +81,7 @@ class FeatureStore:
             self.table.write(_failing_on_nulls(build()), request.properties())
         log.info("%s the feature table in %s", "Reusing" if reused else "Built", self.table.folder.path)
         rows = self.table.read()
-        return ServedTable(rows.selectExpr(*request.pick_columns(rows.columns)), reused)
+        return ServedTable(rows.selectExpr(*request.pick_columns(rows.columns)), self.table.version(), reused)
 
     def _can_serve(self, request: TableRequest) -> bool:
         try:

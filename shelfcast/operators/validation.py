@@ -1,6 +1,6 @@
 """Typing raw sales rows, matching them to the catalog and telling why the others were set aside.
 
-The item catalog grows with the data, so no join here forces a broadcast. Spark broadcasts a table
+The item catalog grows with the data, so no join here forces its broadcast. Spark broadcasts a table
 that is below its size limit, and otherwise splits the partitions of best-selling items adaptively.
 The sales meet each table as it is stored: Spark overestimates the join of two small tables so
 much that it would shuffle all sales for it.
@@ -18,6 +18,7 @@ from shelfcast.functions.frames import stack
 from shelfcast.functions.numbers import is_finite, whole_units
 from shelfcast.functions.shops import TWICE_LISTED_SHOPS, has_name, merged_shop_id
 from shelfcast.sources.schemas import SALES_COLUMNS
+from shelfcast.sources.staging import lookup_table
 from shelfcast.sources.tables import Catalog
 
 NAME_COLUMNS = ("item_name", "item_category_id", "item_category_name", "shop_name")
@@ -51,13 +52,20 @@ def keep_listed(rows: DataFrame, catalog: Catalog, attach: Sequence[str] = ("ite
 def rejected_sales(raw: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     """The rows that `usable_sales` drops, unchanged, each with the first `reason` that applies.
 
-    Given a catalog, also those that `keep_listed` drops.
+    Given a catalog, also those that `keep_listed` drops. The catalog is joined to the ids that were sold, and the
+    rows only to the faulty ones among those. A stream, which cannot be read twice, joins the catalog itself.
     """
-    rows, checks = with_parsed_day(raw), _value_checks()
+    rows, reasons = with_parsed_day(raw), [_first_fault(_value_checks())]
     if catalog is not None:
-        rows, checks = flag_shops(flag_items(rows, catalog), catalog.shops), checks | _catalog_checks()
-    reason = first_label({fault: ~passed for fault, passed in checks.items()})
-    return rows.select(*raw.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+        item_fault = _first_fault(_catalog_checks("item", "category")).alias("item_fault")
+        if raw.isStreaming:
+            rows = flag_items(rows, catalog).select("*", item_fault)
+        else:
+            sold = flag_items(raw.select("item_id").distinct(), catalog).select("item_id", item_fault)
+            rows = rows.join(lookup_table(sold.where(F.isnotnull("item_fault"))), "item_id", "left")
+        rows = flag_shops(rows, catalog.shops)
+        reasons += [F.col("item_fault"), _first_fault(_catalog_checks("shop"))]
+    return rows.select(*raw.columns, F.coalesce(*reasons).alias("reason")).where(F.isnotnull("reason"))
 
 
 def named_items(catalog: Catalog) -> DataFrame:
@@ -121,10 +129,14 @@ def _value_checks() -> dict[str, Column]:
     }
 
 
-def _catalog_checks() -> dict[str, Column]:
+def _first_fault(checks: Mapping[str, Column]) -> Column:
+    return first_label({fault: ~passed for fault, passed in checks.items()})
+
+
+def _catalog_checks(*kinds: str) -> dict[str, Column]:
     """What the flags of `flag_items` and `flag_shops` must satisfy, under the reason given when they don't."""
     checks = {}
-    for kind in ("item", "category", "shop"):
+    for kind in kinds:
         is_named = F.col(f"{kind}_named")
         checks |= {f"unknown_{kind}": is_named.isNotNull(), f"unnamed_{kind}": is_named}
     return checks

@@ -21,6 +21,7 @@ from shelfcast.plans.inputs import quarantine_sales, read_sales
 from shelfcast.reports import audits
 from shelfcast.sources.csv_folder import CSV_TABLES, CsvLayout, read_csv_folder
 from shelfcast.sources.csv_lines import parse_export_lines
+from shelfcast.sources.export_files import ExportLoader
 from shelfcast.sources.schemas import SALES_COLUMNS
 from shelfcast.sources.staging import checkpoint, stage
 from shelfcast.sources.tables import CATALOG_TABLES, check_stored_schema, read_catalog, read_table, table_path
@@ -53,6 +54,18 @@ def csv_folder_import(
     return stack(sizes, "table_name")
 
 
+@job
+def export_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the new files of a folder of monthly sales exports, and return the ledger that accounts for every line.
+
+    Accepted rows are appended to `exported_sales` and malformed lines to `rejected_export_lines`. Lines may end in LF
+    or CRLF. Each file name is loaded once, however often the job is run or stopped.
+    """
+    loader = ExportLoader(spark, output_folder(spark, "export_folder_load", output_dir))
+    loader.load_new_files(data_dir)
+    return loader.ledger.read().drop("load_no")
+
+
 @job
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and characters of each column of the five core tables."""

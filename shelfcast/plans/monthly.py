@@ -27,7 +27,7 @@ from shelfcast.operators.peers import LEVEL_KEYS, add_peer_averages
 from shelfcast.operators.validation import keep_listed
 from shelfcast.plans import job
 from shelfcast.plans.inputs import read_grid, read_sales, with_quarantine
-from shelfcast.sources.csv_folder import export_csv
+from shelfcast.sources.csv_folder import export_csv_once
 from shelfcast.sources.schemas import MONTH_KEY
 from shelfcast.sources.staging import checkpoint
 from shelfcast.sources.tables import read_catalog, read_table
@@ -134,12 +134,12 @@ def monthly_feature_table(
     rebuild: bool = False,
     csv_copy: bool = True,
 ) -> DataFrame:
-    """The models' training table, stored in `monthly_features` and reused from there, with a CSV copy."""
+    """The models' training table, stored in `monthly_features` and reused from there, with one CSV copy per build."""
     folder = output_folder(spark, "monthly_feature_table", output_dir)
-    table = serve_monthly_table(spark, data_dir, config, folder, rebuild).rows
+    served, path = serve_monthly_table(spark, data_dir, config, folder, rebuild), f"{folder}/{FEATURE_TABLE}"
     if csv_copy:
-        export_csv(table, f"{folder}/{FEATURE_TABLE}_csv")
-    return table
+        export_csv_once(served.rows, f"{path}_csv", receipt=f"{path}/exports/{served.edition}.json")
+    return served.rows
 
 
 @job

@@ -118,6 +118,7 @@ def test_a_monthly_table_is_written_with_its_reports_and_reused_without_the_sour
         (2, 1, 100, 6),
         (2, 1, 101, 6),
     ]
+    monthly.monthly_feature_table(spark, data_dir, config, out)
     (csv_copy,) = (out / "monthly_features_csv").iterdir()
     assert_same_rows(spark.read.csv(str(csv_copy), table.schema, header=True), table)
     manifest = VersionedTable(spark, out / "monthly_features").manifest()

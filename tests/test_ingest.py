@@ -1,6 +1,8 @@
 """What the loading jobs write, refuse and set aside. All names and corrupted files are made up for the test."""
 
 import math
+from datetime import date
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from shelfcast.sources.schemas import TABLE_COLUMNS
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import read_stored
 from tests.compare import assert_same_rows, rows_of
+from tests.crashes import SimulatedCrash, crash_before_publishing
 from tests.sample_data import TINY_TABLES, awkward_tables, write_tables
 
 HARD_TEXTS = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "\n", "\r", "a\r\nb", " x ", "#x", "null", "\\N", "\0"]
@@ -33,11 +36,42 @@ def test_every_value_survives_csv(spark, tmp_path):
         assert_same_rows(read_table(spark, copy, name), read_table(spark, source, name), tolerance=0)
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_a_layout_names_other_files_headers_and_line_ends(spark, tmp_path, line_breaks):
-    (tmp_path / "stores.txt").write_bytes('title,shop_id\r\n"Ясногорье, ""ТЦ""",5\r\n'.encode())
-    layout = CsvLayout({"shops": "stores.txt"}, {"title": "shop_name"}, "\r\n", line_breaks)
-    assert rows_of(read_csv_table(spark, str(tmp_path), "shops", layout)) == [(5, 'Ясногорье, "ТЦ"')]
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("name", ['Ясногорье, "ТЦ"', "one\r\ntwo\nthree"])
+def test_other_files_headers_and_either_line_end(spark, tmp_path, line_end, name):
+    lines = ["shop_id,title", '5,"' + name.replace('"', '""') + '"', "6,plain", "7,", ""]
+    (tmp_path / "stores.txt").write_bytes(line_end.join(lines).encode())
+    shops = read_csv_table(spark, str(tmp_path), "shops", CsvLayout({"shops": "stores.txt"}, {"title": "shop_name"}))
+    assert rows_of(shops) == [(5, name), (6, "plain"), (7, None)]
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, spark_settings):
+    spark_settings({"spark.sql.files.maxPartitionBytes": "16k"})
+    lines = [",".join(TABLE_COLUMNS["daily_sales"]), *(f'"02.01.2013",0,5,{item},9.5,1' for item in range(3000))]
+    (tmp_path / "daily_sales.csv").write_bytes("\r\n".join(lines).encode())
+    sales = read_csv_table(spark, str(tmp_path), "daily_sales")
+    assert sales.rdd.getNumPartitions() > 3 and rows_of(sales, "item_id") == list(zip(range(3000)))
+
+
+def test_export_files_are_loaded_once_across_runs_and_a_crash(spark, tmp_path):
+    exports, sale = tmp_path / "exports", "02.01.2013,0,5,100,9.5,2.9"
+    exports.mkdir()
+    load = partial(ingest.export_folder_load, spark, str(exports), tmp_path)
+    assert load().isEmpty()
+
+    (exports / "a [1]+%20 я.csv").write_bytes(f"\ufeffsale_date,\r\n{sale}\r\n{sale}\n{sale}\r{sale}\n\n".encode())
+    (exports / ".arriving.csv").write_text(sale)
+    load()
+    (exports / "b.csv").write_text(sale)
+    with crash_before_publishing("export_ledger", version=3), pytest.raises(SimulatedCrash):
+        load()
+    (exports / "empty.csv").touch()
+
+    day = date(2013, 1, 2)
+    expected = [("a [1]+%20 я.csv", 5, 2, 2, 1, 2, 4, day, day), ("b.csv", 1, 0, 1, 0, 0, 2, day, day)]
+    assert rows_of(load()) == rows_of(load()) == [*expected, ("empty.csv", 0, 0, 0, 0, 0, 0, None, None)]
+    assert read_stored(spark, tmp_path / "exported_sales").count() == 3
+    assert rows_of(read_stored(spark, tmp_path / "rejected_export_lines"), "line_text") == [(f"{sale}\r{sale}",)]
 
 
 def test_a_missing_file_a_wrong_header_and_a_malformed_row_all_fail(spark, tmp_path):

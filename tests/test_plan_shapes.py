@@ -1,6 +1,7 @@
 """The properties of the query plans that the jobs rely on at scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -37,6 +38,13 @@ def test_sales_are_not_shuffled_to_meet_a_small_catalog(spark, sample_dir):
         assert "Exchange hashpartitioning" not in _plan(join(raw, catalog))
 
 
+def test_the_quarantine_shuffles_no_sales_when_the_catalog_is_too_large_to_broadcast(spark, sample_dir, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    catalog = read_catalog(spark, sample_dir)
+    few_shops = replace(catalog, shops=catalog.shops.hint("broadcast"))
+    assert "Exchange hashpart" not in _plan(rejected_sales(read_table(spark, sample_dir, "daily_sales"), few_shops))
+
+
 def test_a_best_seller_is_split_over_tasks_when_the_catalog_is_large(spark, awkward_dir, spark_settings):
     low_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
