@@ -2,34 +2,39 @@
 
 The grid holds an item only in months in which it sold, so a model of a grid row's own month would
 take a sale for granted. Here each grid row predicts the month after it, which may bring none.
-A pair without a grid row in the month before gets the rate at which such idle pairs last sold.
+A pair without a grid row in the month before gets the rate at which such idle pairs last sold,
+scaled by how its shop and its category have done with idle pairs over all earlier months.
 """
 
 from collections.abc import Mapping
 from functools import reduce
-from operator import add
+from operator import add, mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataError
+from shelfcast.functions.columns import number_for
 from shelfcast.functions.dates import month_index
 from shelfcast.functions.numbers import is_finite
 from shelfcast.models.least_squares import CrossProducts, cross_products
 from shelfcast.operators.densify import pack
 from shelfcast.operators.history import MONTH, Lag, add_lags, pair_history
 from shelfcast.sources.schemas import PAIR_KEY
-from shelfcast.sources.staging import checkpoint
+from shelfcast.sources.staging import checkpoint, collect_small
 
 _REACH = 2
 _LAGS = [Lag(column, distance) for column in ("item_sales", "item_mean") for distance in range(1, _REACH + 1)]
 _NOVEMBER, _DECEMBER = 10, 11
+_IDLE_GROUPS = ("shop_id", "item_category_id")
+# A group's own record counts half once this many units were to be expected of it.
+_PRIOR_UNITS = 50
 
 
-def forecast(grid: DataFrame, pairs: DataFrame, month: int) -> DataFrame:
+def forecast(grid: DataFrame, pairs: DataFrame, items: DataFrame, month: int) -> DataFrame:
     """Each requested pair with its forecast for `month`, and the month before as sold and as it was forecast.
 
-    Either forecast uses only grid rows of the months before the one it predicts.
+    `items` gives the categories. Either forecast uses only grid rows of the months before the one it predicts.
     """
     last_month, features = month - 1, _features()
     by_month = _learn_by_month(grid.where(F.col(MONTH) <= last_month), features)
@@ -39,7 +44,9 @@ def forecast(grid: DataFrame, pairs: DataFrame, month: int) -> DataFrame:
         "expected_next", F.when(F.col(MONTH) == last_month, outlook).otherwise(backtest)
     )
     months_by_pair = pack(recent, PAIR_KEY, MONTH, ["item_sales", "expected_next"])
-    requested = checkpoint(pairs.join(months_by_pair, list(PAIR_KEY), "left"))
+    categorised = pairs.join(items.select("item_id", "item_category_id"), "item_id", "left")
+    requested = checkpoint(categorised.join(months_by_pair, list(PAIR_KEY), "left"))
+    idle_sales = checkpoint(_idle_sales(grid.where(F.col(MONTH) <= last_month)))
 
     def grid_row(number: int) -> Column:
         return F.try_element_at("packed", F.lit(number))
@@ -48,8 +55,10 @@ def forecast(grid: DataFrame, pairs: DataFrame, month: int) -> DataFrame:
         return F.zeroifnull(grid_row(number)["item_sales"])
 
     def expected(target: int) -> Column:
-        idle_rate = requested.where(grid_row(target - 2).isNull()).agg(F.avg(units(target - 1))).scalar()
-        return F.greatest(F.coalesce(grid_row(target - 1)["expected_next"], idle_rate), F.lit(0.0))
+        pace = reduce(mul, (_relative_pace(idle_sales.where(F.col(MONTH) < target), key) for key in _IDLE_GROUPS))
+        last_idle = requested.where(grid_row(target - 2).isNull())
+        rate = last_idle.agg(F.try_divide(F.sum(units(target - 1)), F.sum(pace))).scalar()
+        return F.greatest(F.coalesce(grid_row(target - 1)["expected_next"], rate * pace), F.lit(0.0))
 
     return requested.select(
         "pair_id",
@@ -68,6 +77,25 @@ def require_one_forecast_each(forecasts: DataFrame, pairs: DataFrame) -> None:
         raise DataError(f"Pair {wrong.pair_id} has {wrong.n} usable forecasts")
 
 
+def _idle_sales(grid: DataFrame) -> DataFrame:
+    """Rows and units, per month, shop and category, of the pairs that had no grid row in the month before."""
+    had_row = F.count("*").over(pair_history(MONTH).rangeBetween(-1, -1)) > 0
+    return (
+        grid.withColumn("had_row", had_row)
+        .where(~F.col("had_row") & (F.col(MONTH) > 0))
+        .groupBy(MONTH, *_IDLE_GROUPS)
+        .agg(F.count("*").alias("n_rows"), F.sum("item_sales").alias("units"))
+    )
+
+
+def _relative_pace(idle_sales: DataFrame, key: str) -> Column:
+    """How much the idle pairs of a row's shop or category have sold compared with all; 1 where little is known."""
+    groups = collect_small(idle_sales.groupBy(key).sum("n_rows", "units"), f"values of {key}")
+    overall = sum(units for _, _, units in groups) / max(sum(n_rows for _, n_rows, _ in groups), 1)
+    paces = {value: (units + _PRIOR_UNITS) / (n_rows * overall + _PRIOR_UNITS) for value, n_rows, units in groups}
+    return number_for(key, paces, default=1.0)
+
+
 def _with_history(grid: DataFrame) -> DataFrame:
     """Add `item_mean`, the item's units in the average shop, and the lags of it and of the pair's own units."""
     item_mean = F.avg("item_sales").over(Window.partitionBy("item_id", MONTH))

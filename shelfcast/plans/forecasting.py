@@ -65,8 +65,9 @@ def next_month_forecast(
     Writes the table `forecast`, and each pair's id and forecast under `forecast_csv`.
     """
     folder = output_folder(spark, "next_month_forecast", output_dir)
-    pairs = read_table(spark, data_dir, "forecast_pairs")
-    forecasts = store(next_month.forecast(read_grid(spark, data_dir).rows, pairs, month), f"{folder}/forecast").read()
+    pairs, items = read_table(spark, data_dir, "forecast_pairs"), read_table(spark, data_dir, "item_catalog")
+    forecasts = next_month.forecast(read_grid(spark, data_dir).rows, pairs, items, month)
+    forecasts = store(forecasts, f"{folder}/forecast").read()
     next_month.require_one_forecast_each(forecasts, pairs)
     export_csv(forecasts.select("pair_id", "item_cnt_month"), f"{folder}/forecast_csv")
     return forecasts

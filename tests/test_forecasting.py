@@ -52,9 +52,10 @@ def test_the_forecast_beats_the_mean_on_the_held_out_month_and_is_exported(spark
 
 def test_the_backtest_does_not_see_its_month_and_unknown_pairs_get_a_forecast(spark, awkward_dir):
     grid, pairs = read_grid(spark, awkward_dir).rows, read_table(spark, awkward_dir, "forecast_pairs")
+    items = read_table(spark, awkward_dir, "item_catalog")
 
-    informed = next_month.forecast(grid, pairs, 34)
-    blind = next_month.forecast(grid.where(F.col("date_block_num") < 33), pairs, 33)
+    informed = next_month.forecast(grid, pairs, items, 34)
+    blind = next_month.forecast(grid.where(F.col("date_block_num") < 33), pairs, items, 33)
 
     next_month.require_one_forecast_each(informed, pairs)
     assert_same_rows(
@@ -63,6 +64,21 @@ def test_the_backtest_does_not_see_its_month_and_unknown_pairs_get_a_forecast(sp
     )
 
 
+def test_idle_pairs_follow_their_shop_and_category_and_beat_the_common_rate(spark):
+    # Each month launches one item in either category, which sells its category's number times the shop's.
+    launches = [(m, shop, 2 * m + c, c, 10 * shop * c) for m in range(12) for shop in (1, 3) for c in (1, 2)]
+    schema = "date_block_num int, shop_id bigint, item_id bigint, item_category_id bigint, item_sales bigint"
+    grid = local_frame(spark, launches, schema)
+    pairs = grid.where("date_block_num >= 10").select(F.expr("item_id * 9 + shop_id AS pair_id"), "shop_id", "item_id")
+
+    forecast = next_month.forecast(grid, pairs, grid.select("item_id", "item_category_id").distinct(), 12)
+
+    idle = forecast.where("item_id > 22").toPandas()
+    errors = [((guess - idle.last_month_units) ** 2).mean() for guess in (idle.backtest_cnt_month, 15)]
+    assert idle.backtest_cnt_month.mean() == pytest.approx(15) and errors[0] < errors[1]
+    assert idle.backtest_cnt_month.corr(idle.last_month_units) > 0.99
+
+
 def test_without_history_to_learn_from_last_month_is_repeated(spark, tmp_path):
     forecast = forecasting.next_month_forecast(spark, write_tables(tmp_path, TINY_TABLES), month=1)
     assert rows_of(forecast, "pair_id", "item_cnt_month") == [(0, 3), (1, 0), (2, 1)]
