@@ -8,6 +8,8 @@ one, and texts without words go at the latest when mixing. Null sources are mixe
 ties go to the smaller doc_id, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.corpus import read_corpus_table, store
@@ -15,6 +17,7 @@ from shelfcast.llm.exact_dedup import drop_exact_copies
 from shelfcast.llm.jaccard_join import drop_near_copies
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.queries import GOOD_FROM, packing_layout, quality_model
+from shelfcast.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         rows = store(apply_stage(spark, rows, sf_dir), name)
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--result-dir", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.result_dir)

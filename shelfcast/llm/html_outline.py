@@ -38,8 +38,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Class names such as "has-sidebar" describe the layout around an element, not the element.
 _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|category|tag)[-_]\S*")
-# Decimal references that are out of range; Python refuses to convert the longest of them.
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Numeric entities that are out of range; Python refuses to convert the longest of them.
+_HUGE_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
@@ -80,7 +80,7 @@ Token = Path | Text
 def outline(html: str, root: Path) -> list[Token]:
     """The page's block elements and texts, in order. Scripts, styles and comments are left out."""
     reader, position = _Reader(root), 0
-    html = _HUGE_REFERENCE.sub("�", html.removeprefix("﻿"))
+    html = _HUGE_ENTITY.sub("\ufffd", html.removeprefix("\ufeff"))
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             reader.text(html[position : markup.start()])

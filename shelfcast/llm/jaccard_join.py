@@ -1,10 +1,9 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, through a MinHash LSH forest.
 
-Documents with the same shingles are joined as one. The forest's nodes say which of the others may be similar. So
-that a pair is judged once, however many trees find it, each document is put in one *cell* of bounded size with its
-likely partners, and takes a seat at a *table* for each cell that it shares a node with. A table's signatures are
-screened first; only documents that pass bring their text, and are verified exactly, all of a table's pairs in one
-matrix product. Pairs never become rows: a table reports a number of links and one connection per document.
+Documents with the same shingles are joined as one. The forest's nodes say which of the others may be similar, and
+`seating` arranges those at tables of bounded size, so that a pair is judged once however many trees find it. A table's
+signatures are screened first; only documents that pass bring their text, and are verified exactly, all of a table's
+pairs in one matrix product. Pairs never become rows: a table reports a number of links and one connection per seat.
 
 Odd rows: words are separated by white space and keep their case. A text with fewer words than a shingle is one
 shingle; a null or blank one is linked to nothing. Texts may have any length. A pair exactly at the threshold is
@@ -13,7 +12,6 @@ Other columns play no part.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Batches, binary_array, flat_bytes, sized_batches, whole_groups
+from shelfcast.llm.batches import Batches, binary_array, sized_batches
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.corpus import identified, store, store_lookup, text_or_empty, without
+from shelfcast.llm.jaccard_tables import screen_seats, verify_seats
 from shelfcast.llm.lsh_forest import Forest
-from shelfcast.llm.shingles import minhash_signatures, overlaps, shingle_sets
-
-ROWS_IN_STEP = 16
+from shelfcast.llm.seating import all_seats, assign_homes, rehouse, spanning_seats
+from shelfcast.llm.shingles import minhash_signatures, shingle_sets
 
 
 @dataclass(frozen=True)
@@ -42,41 +40,74 @@ class JoinSettings:
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Per document: doc_id, class_id, n_links and copy_of.
+    """Per document: doc_id, class_id and n_links.
 
-    `n_links` counts the other documents at or above the threshold, copies included. `class_id` is the least doc_id
-    that links lead to, and `copy_of` the least with the very same shingles.
+    `n_links` counts the other documents at or above the threshold, copies included, and `class_id` is the least doc_id
+    that links lead to. To count links, all different texts of a group are compared with each other, table by table.
     """
-    texts = identified(docs).select(F.col("doc_id").cast("long"), text_or_empty())
-    sketches = store(_sketches(texts, settings), "sketches")
-    originals = sketches.groupBy("fingerprint", "size", "signature").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
-    )
-    originals = store(originals, "originals")
-    seats = _screened(_seats(originals, settings), settings)
-    verdicts = store(_verified(texts.join(store_lookup(seats, "seats"), "doc_id"), settings), "verdicts")
-
-    roots = connected_components(verdicts.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
-    linked = (
-        originals.join(verdicts.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
-        .withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1)
-        .where("n_links > 0")
-        .join(roots, "doc_id", "left")
-        .select("fingerprint", F.col("doc_id").alias("copy_of"), "root", "n_links")
-    )
-    members = sketches.select("doc_id", "fingerprint").join(store_lookup(linked, "linked"), "fingerprint")
-    return texts.join(members, "doc_id", "left").select(
-        "doc_id",
-        F.coalesce("root", "copy_of", "doc_id").alias("class_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-        F.coalesce("copy_of", "doc_id").alias("copy_of"),
+    join = _ForestJoin(identified(docs), settings)
+    verdicts = join.judge(all_seats(join.members, join.homes))
+    n_links = verdicts.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    classes = join.classes(verdicts).join(n_links, "doc_id", "left")
+    linked = join.with_copies(classes.withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1))
+    return join.texts.join(linked, "doc_id", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
     )
 
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The document with the least doc_id of each class, with all its columns."""
+    """The document with the least doc_id of each class of `similarity_classes`, with all its columns.
+
+    Here links need no counting. A large group is first connected through a few tables for each of its cells, and
+    what is connected is not compared again, so the work on a group of near copies follows its size, not its pairs.
+    """
     docs = identified(docs)
-    return without(docs, similarity_classes(docs, settings).where("class_id != doc_id"))
+    join = _ForestJoin(docs, settings)
+    crowded = join.homes.where("home.n_parts > 1")
+    if crowded.isEmpty():
+        verdicts = join.judge(all_seats(join.members, join.homes))
+    else:
+        spanning = join.judge(spanning_seats(join.members, crowded))
+        homes = rehouse(join.homes, connected_components(spanning.select("doc_id", "root")))
+        verdicts = join.judge(all_seats(join.members, homes)).union(spanning)
+    return without(docs, join.with_copies(join.classes(verdicts)).where("class_id != doc_id"))
+
+
+class _ForestJoin:
+    """The sketches of some texts, one `original` for each set of shingles, and those originals' nodes and homes."""
+
+    def __init__(self, docs: DataFrame, settings: JoinSettings):
+        self.settings = settings
+        self.texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
+        self.sketches = store(_sketches(self.texts, settings), "sketches")
+        copies = self.sketches.groupBy("fingerprint", "size", "signature")
+        self.originals = store(copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")), "originals")
+        self.members = store(settings.forest.node_members(self.originals, settings.threshold), "node-members")
+        load = F.greatest(F.col("size") / settings.cell_shingles, F.lit(1 / settings.cell_documents))
+        self.homes = assign_homes(self.members, self.originals.select("doc_id", load.alias("load")))
+
+    def judge(self, seats: DataFrame) -> DataFrame:
+        """doc_id, n_links and root for each seat with links."""
+        threshold, forest = self.settings.threshold, self.settings.forest
+        likely = screen_seats(seats.join(self.originals, "doc_id"), threshold, forest.required_agreement(threshold))
+        with_texts = self.texts.join(store_lookup(likely, "seats"), "doc_id")
+        return store(verify_seats(with_texts, threshold, self.settings.shingle_words), "verdicts")
+
+    def classes(self, verdicts: DataFrame) -> DataFrame:
+        """doc_id, fingerprint, n_copies and class_id of the originals that have copies or links."""
+        roots = connected_components(verdicts.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
+        linked = verdicts.select("doc_id", F.lit(True).alias("is_linked")).distinct()
+        return (
+            self.originals.join(linked, "doc_id", "left")
+            .where("is_linked OR n_copies > 1")
+            .join(roots, "doc_id", "left")
+            .select("doc_id", "fingerprint", "n_copies", F.coalesce("root", "doc_id").alias("class_id"))
+        )
+
+    def with_copies(self, originals: DataFrame) -> DataFrame:
+        """The originals' rows once for every document with their shingles, under its doc_id."""
+        by_fingerprint = store_lookup(originals.drop("doc_id"), "classes")
+        return self.sketches.select("doc_id", "fingerprint").join(by_fingerprint, "fingerprint")
 
 
 def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -98,106 +129,3 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
                 )
 
     return texts.mapInArrow(sketch, "doc_id long, fingerprint binary, size long, signature binary")
-
-
-def _seats(originals: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row for each document and cell that it shares a node with: its sketch, the `table` and its `side` of it."""
-    members = store(settings.forest.node_members(originals, settings.threshold), "node-members")
-    cells = store(_cells(members, originals, settings), "cells")
-    cells_at_node = members.join(cells, "doc_id").groupBy("node").agg(F.collect_set("cell").alias("partners"))
-    partners = (
-        members.join(store(cells_at_node, "node-cells"), "node")
-        .groupBy("doc_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
-    )
-    table = F.concat_ws(" ", F.least("cell", "partner"), F.greatest("cell", "partner"))
-    return (
-        partners.join(cells, "doc_id")
-        .join(originals, "doc_id")
-        .withColumn("partner", F.explode("partners"))
-        .select(table.alias("table"), F.expr("cell > partner").alias("side"), "doc_id", "n_copies", "size", "signature")
-    )
-
-
-def _cells(members: DataFrame, originals: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each document goes with the least document of its largest node; a gathering that is too large is split."""
-    nodes = members.groupBy("node").agg(F.count("*").alias("n_members"), F.min("doc_id").alias("head"))
-    load = F.greatest(F.col("size") / settings.cell_shingles, F.lit(1 / settings.cell_documents))
-    gathered = (
-        members.join(store_lookup(nodes.where("n_members > 1"), "nodes"), "node")
-        .groupBy("doc_id")
-        .agg(F.min_by("head", F.struct(-F.col("n_members"), "head")).alias("head"))
-        .join(originals.select("doc_id", load.alias("load")), "doc_id")
-    )
-    gathered = store(gathered, "gatherings")
-    split = gathered.groupBy("head").agg(F.ceil(F.sum("load")).alias("n_parts")).where("n_parts > 1")
-    cell = F.xxhash64("head", F.pmod(F.xxhash64("doc_id"), "n_parts"))
-    return gathered.join(store_lookup(split, "split-gatherings"), "head", "left").select("doc_id", cell.alias("cell"))
-
-
-def _screened(seats: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The seats of documents with a partner at the table whose size and signature allow a link."""
-    required = settings.forest.required_agreement(settings.threshold)
-
-    def screen(batches: Batches) -> Batches:
-        for batch, bounds in whole_groups(batches, "table"):
-            signatures = flat_bytes(batch["signature"])[0].view(np.uint16).reshape(len(batch), -1)
-            sizes, passes = batch["size"].to_numpy(), np.zeros(len(batch), bool)
-            for left, right in _sides(batch, bounds):
-                others = np.arange(right.start, right.stop)
-                for start in range(left.start, left.stop, ROWS_IN_STEP):
-                    own = np.arange(start, min(start + ROWS_IN_STEP, left.stop))[:, None]
-                    agree = (signatures[own] == signatures[right]).sum(axis=2, dtype=np.uint16) >= required
-                    smaller, larger = np.minimum(sizes[own], sizes[right]), np.maximum(sizes[own], sizes[right])
-                    likely = agree & (smaller / larger >= settings.threshold) & (own != others)
-                    passes[own[:, 0]] |= likely.any(axis=1)
-                    passes[right] |= likely.any(axis=0)
-            yield batch.drop_columns(["size", "signature"]).filter(passes)
-
-    return _by_table(seats).mapInArrow(screen, "table string, side boolean, doc_id long, n_copies long")
-
-
-def _verified(seats: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each seat with links: doc_id, n_links, and as `root` the least document it is connected to at the table."""
-
-    def verify(batches: Batches) -> Batches:
-        for batch, bounds in whole_groups(batches, "table"):
-            parts = (shingle_sets(part["text"], settings.shingle_words) for part in sized_batches([batch]))
-            sets = [shingles for part in parts for shingles in part]
-            sizes = np.array([len(shingles) for shingles in sets])
-            ids, n_copies = batch["doc_id"].to_numpy(), batch["n_copies"].to_numpy()
-            n_links, roots = np.zeros(len(batch), np.int64), ids.copy()
-            for left, right in _sides(batch, bounds):
-                n_left, n_right = left.stop - left.start, right.stop - right.start
-                shared = overlaps(sets[left.start : right.stop], slice(n_left), slice(-n_right, None))
-                linked = shared / (sizes[left, None] + sizes[right] - shared) >= settings.threshold
-                linked = np.triu(linked, 1) if left == right else linked
-                n_links[left] += linked @ n_copies[right]
-                n_links[right] += n_copies[left] @ linked
-                _spread_least(roots, linked, left, right)
-            yield pa.record_batch({"doc_id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
-
-    return _by_table(seats).mapInArrow(verify, "doc_id long, n_links long, root long")
-
-
-def _by_table(seats: DataFrame) -> DataFrame:
-    return seats.repartition("table").sortWithinPartitions("table", "side")
-
-
-def _sides(batch: pa.RecordBatch, bounds: np.ndarray) -> list[tuple[slice, slice]]:
-    """The rows that face each other at each table: two cells, or one cell and itself."""
-    n_second = np.append(0, np.cumsum(batch["side"].to_numpy(zero_copy_only=False)))
-    middles = bounds[1:] - np.diff(n_second[bounds])
-    return [
-        (slice(start, middle), slice(middle if middle < end else start, end))
-        for (start, end), middle in zip(pairwise(bounds.tolist()), middles.tolist())
-    ]
-
-
-def _spread_least(roots: np.ndarray, linked: np.ndarray, left: slice, right: slice) -> None:
-    """Lower each root to the least that the links of one table lead to."""
-    first, second = np.nonzero(linked)
-    first, second = first + left.start, second + right.start
-    while (differ := roots[first] != roots[second]).any():
-        np.minimum.at(roots, first[differ], roots[second[differ]])
-        np.minimum.at(roots, second[differ], roots[first[differ]])

@@ -63,7 +63,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 between five-word shingles."""
-    return similarity_classes(read_corpus_table(spark, data_dir, "documents")).drop("copy_of")
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

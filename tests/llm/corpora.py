@@ -15,8 +15,8 @@ SYLLABLES = {
     "ru": "ра но ви ка ст про ли ом ту же".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = """label score size row n_rows n_copies class_id root table cohort host n_cohorts start end anchor edges
-    kept keep_id epoch weight target length offset piece lot language width block rank _slice _salt count""".split()
+CLASHING_NAMES = """label score size row n_rows n_copies class_id root table cohort host n_cohorts start end anchor
+    edges kept keep_id epoch weight target length offset piece lot language width block rank _slice _salt""".split()
 
 
 def words(seed: int, count: int, language: str = "ka") -> list[str]:

@@ -25,7 +25,7 @@ def brute_force(rows) -> Counter:
 @pytest.fixture
 def docs(spark):
     text = prose(1, 900)
-    variants = [text, text.replace(" ", "  "), text.replace(" ", "\n\t"), text + "x", "a b", "a b", "ab", "ba"]
+    variants = [text, text.replace(" ", "  "), text.replace(" ", "\n\t"), text + "x", "a\xa0b", "a b", "ab", "ba"]
     return odd_documents(spark, documents(spark, [*variants, LONG_TEXT + "\n", prose(106, 40), *["copy"] * 40]))
 
 

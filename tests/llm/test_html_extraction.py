@@ -83,9 +83,9 @@ def test_a_class_in_changing_order_is_no_template():
         ("<nav>menu</nav><footer>legal</footer>", ""),
         ("just text", "just text"),
         ("<div>" * 5000 + "deep", "deep"),
-        ("&#" + "9" * 5000 + ";", "�"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=["references", "markup", "lists", "truncated", "no article", "plain", "deep", "huge reference"],
+    ids=["entities", "markup", "lists", "truncated", "no article", "plain", "deep", "huge entity"],
 )
 def test_single_pages(html, text):
     assert main_texts([html]) == [text]

@@ -9,8 +9,9 @@ import pytest
 
 from shelfcast.errors import ConfigurationError
 from shelfcast.functions.frames import local_frame
+from shelfcast.llm import jaccard_join
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.jaccard_join import JoinSettings, similarity_classes
+from shelfcast.llm.jaccard_join import JoinSettings, drop_near_copies, similarity_classes
 from shelfcast.llm.lsh_forest import Forest
 from shelfcast.llm.shingles import minhash_signatures, shingle_sets
 from tests.llm.corpora import LONG_TEXT, documents, odd_documents, prose, words
@@ -59,6 +60,24 @@ def test_a_large_group_split_over_cells_and_batches_loses_no_link(spark, spark_s
     assert_equals_brute_force(documents(spark, texts), JoinSettings(cell_documents=16))
 
 
+def test_dropping_spares_a_connected_group_its_pairs_but_still_finds_its_fringe(spark, monkeypatch):
+    def count_and_screen(seats, *arguments):
+        n_seats.append(seats.count())
+        return screen(seats, *arguments)
+
+    screen, n_seats, story = jaccard_join.screen_seats, [], words(3, 200)
+    monkeypatch.setattr(jaccard_join, "screen_seats", count_and_screen)
+    crowd = [edited(story, seed, 1) for seed in range(400)]
+    texts = crowd + [edited(text.split(), seed, 4 + seed % 2) for seed, text in enumerate(crowd[:8], start=500)]
+
+    kept = drop_near_copies(documents(spark, texts), JoinSettings(cell_documents=10))
+
+    roots = {root for root, _ in brute_force(dict(enumerate(texts))).values()}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(roots) and 1 < len(roots) < 9
+    # All 40 cells against each other would take 40 seats a document.
+    assert sum(n_seats) < 15 * len(texts)
+
+
 @pytest.mark.parametrize("texts", [[], [prose(1, 30), prose(2, 30)]], ids=["empty", "no links"])
 def test_tables_without_links(spark, texts):
     assert_equals_brute_force(documents(spark, texts))
