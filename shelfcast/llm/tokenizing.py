@@ -1,7 +1,7 @@
 """Turning documents into token ids and cutting them into pieces that fit a training sequence."""
 
 import json
-from itertools import chain
+from itertools import batched, chain, groupby
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ from shelfcast.llm.corpus import text_or_empty
 
 TOKEN_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
+WORDS_PER_CALL = 200
 # The bytes above 0x20 with which the UTF-8 form of a white space character can begin.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -56,6 +57,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_before_words(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level token is spelled with one character for each byte.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,14 +80,26 @@ class TextEncoder:
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             self._remembered.clear()
         new = [word for word in words if word not in self._remembered]
-        self._remembered.update(zip(new, binary_array(*self._encode_each(new)).to_numpy(zero_copy_only=False)))
+        for is_spaced, group in groupby(sorted(new, key=_is_spaced), _is_spaced):
+            alike = list(group)
+            encoded = self._encode_together(alike) if is_spaced else self._encode_each(alike)
+            self._remembered.update(zip(alike, binary_array(*encoded).to_numpy(zero_copy_only=False)))
         return pa.array([self._remembered[word] for word in words], pa.binary())
 
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words that each start a token of their own, in a few calls; their ids are told apart by their bytes."""
+        ids, _ = self._encode_each(["".join(some) for some in batched(words, WORDS_PER_CALL)])
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(pa.array(words))[1])
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(lists), TOKEN_TYPE), bounds_of([len(ids) for ids in lists])
 
 
+def _is_spaced(word: str) -> bool:
+    return len(word) > 1 and word[0] == " " and not word[1].isspace()
+
+
 def _splits_before_words(definition: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, which always starts a token at the space before a word."""
     splitter = definition.get("pre_tokenizer") or {}
