@@ -11,7 +11,10 @@ from shelfcast.sources.staging import broadcast_if_small, counting, stage
 from shelfcast.sources.tables import table_path
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,12 +38,14 @@ def text_or_empty(column: str = "text") -> Column:
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result to the shared folder, and release the shuffle files that produced it."""
     settings = rows.sparkSession.conf
-    previous = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    previous = {name: settings.get(name) for name in STORING_SETTINGS}
     try:
+        for name, value in STORING_SETTINGS.items():
+            settings.set(name, value)
         return stage(rows, label)
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, previous)
+        for name, value in previous.items():
+            settings.set(name, value)
 
 
 def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:

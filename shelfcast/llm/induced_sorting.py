@@ -227,13 +227,17 @@ class _Sweep:
         order = _stable_order(keys * 3 + origin)
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
-        nearby = np.arange(len(generations[0]), len(positions))
-        places = np.sort(rank[nearby])
+        # Nearby suffixes of one symbol follow the order of their successors, which may be nearby themselves.
+        places = np.sort(rank[len(generations[0]) :])
         for _ in successors[1:]:
-            order[places] = nearby[np.argsort(keys[nearby] * len(order) + rank[successor])]
+            nearby = order[places]
+            wanted = keys[nearby] * len(order) + rank[successor[nearby - len(generations[0])]]
+            if (wanted[:-1] < wanted[1:]).all():
+                break
+            order[places] = nearby[np.argsort(wanted, kind="stable")]
             rank[order[places]] = places
 
-        common = np.concatenate([queued[:, 2], seeds.common, np.full(len(nearby), UNKNOWN, np.int32)])
+        common = np.concatenate([queued[:, 2], seeds.common, np.full(len(places), UNKNOWN, np.int32)])
         yield positions[order], common[order], origin[order]
 
     def _inducing(self, positions: ndarray, symbols: ndarray, origin: ndarray) -> tuple[ndarray, ndarray]:

@@ -1,6 +1,6 @@
 """Removing every string of some length that occurred earlier in the corpus, with sharded suffix arrays.
 
-A *window* is a string of `min_bytes` bytes. Its *anchor* is the least hash of its substrings of a third of that
+A *window* is a string of `min_bytes` bytes. Its *anchor* is the least hash of its substrings of a quarter of that
 length, so equal windows have equal anchors, and neighbouring windows mostly do. A *segment* is a run of windows with
 one anchor. Segments whose anchor is unique in the corpus cannot repeat and stay where they are. The others are dealt
 to shards by anchor, identical ones only once. Each shard's suffix and common-prefix arrays then tell the first
@@ -83,7 +83,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, settings: ShardSetting
 
 def anchor_runs(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Text, first window, end and anchor of the runs that cover all windows of texts laid end to end, in steps."""
-    anchor_bytes = -(-width // 3)
+    anchor_bytes = -(-width // 4)
     text_edges = np.concatenate([bounds, bounds - width + 1])
     for offset in range(0, len(data) - width + 1, WINDOWS_IN_STEP):
         hashes = byte_window_hashes(data[offset : offset + WINDOWS_IN_STEP + width - 1], anchor_bytes)
@@ -159,7 +159,7 @@ def _joined(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
 
 
 def _shards(suspects: DataFrame, width: int, settings: ShardSettings) -> DataFrame:
-    """The earliest copy of each different segment, one shard to a partition, in the order of the corpus."""
+    """The earliest copy of each different segment, one shard to a partition, by anchor and then in corpus order."""
 
     def earliest(segments: DataFrame) -> DataFrame:
         places = segments.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "start")).alias("place"))
@@ -183,7 +183,7 @@ def _shards(suspects: DataFrame, width: int, settings: ShardSettings) -> DataFra
         segments.join(hot, "anchor", "left_anti")
         .unionByName(earliest(windows))
         .repartition(max(n_partitions, math.ceil(size.get["total"] / settings.shard_bytes)), "anchor")
-        .sortWithinPartitions("doc_id", "start")
+        .sortWithinPartitions("anchor", "doc_id", "start")
     )
 
 
