@@ -20,7 +20,7 @@ from shelfcast.operators.validation import rejected_sales, usable_sales
 from shelfcast.plans import job
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.sources.keyed import KeyedTable
-from shelfcast.sources.schemas import DAY_KEY, MONTH_KEY
+from shelfcast.sources.schemas import DAY_KEY, MONTH_KEY, PAIR_KEY
 from shelfcast.sources.staging import checkpoint, stage
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import VersionedTable, store
@@ -144,8 +144,9 @@ def refresh_totals(totals: KeyedTable, days: KeyedTable, folder: str) -> DataFra
     """Add up again the totals that merges have outdated since the last refresh, and return the changes."""
     stale = _stale_cells(days.spark, folder)
     cells = stale.read()
-    changes = corrections.changed_totals(totals.lookup(cells), corrections.monthly_totals(days.lookup(cells)))
-    changes = stage(changes, "changed-totals")
+    # A day's month is no part of its key, so the days are found by their pairs.
+    new = corrections.monthly_totals(days.lookup(cells.select(*PAIR_KEY))).join(cells, list(MONTH_KEY), "left_semi")
+    changes = stage(corrections.changed_totals(totals.lookup(cells), new), "changed-totals")
     current = changes.select(*MONTH_KEY, F.col("new_units").alias("units"), F.col("new_revenue").alias("revenue"))
     totals.upsert(current, deletes=F.isnull("units"))
     if not cells.isEmpty():

@@ -29,12 +29,16 @@ class KeyedTable(VersionedTable):
         self.key = list(key)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of `wanted` in all its columns."""
+        """The stored rows that agree with some row of `wanted`, whose columns are part of the key."""
         wanted, n_wanted = checkpoint_counted(wanted.distinct())
         values = zip(*wanted.collect()) if n_wanted <= MAX_PUSHED_KEYS else []
-        may_match = all_of(F.col(name).isin(*set(own)) for name, own in zip(wanted.columns, values))
-        stored = self.read().where(may_match & F.lit(n_wanted > 0))
-        return stored.join(broadcast_if_small(wanted, n_wanted), wanted.columns, "left_semi").select(*stored.columns)
+        may_match = all_of(F.col(name).isin(*set(own)) for name, own in zip(wanted.columns, values)) & (n_wanted > 0)
+        wanted = broadcast_if_small(wanted, n_wanted)
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return rows.where(may_match).join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+        return self._read(None, matching)
 
     def upsert(self, rows: DataFrame, properties: Mapping | None = None, deletes: Column | bool = False) -> None:
         """Put `rows` in place of those with their keys, in one step. Where `deletes` holds, the key is removed."""

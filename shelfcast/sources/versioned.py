@@ -9,7 +9,7 @@ A table has one writer at a time.
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -96,17 +96,7 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later writes don't affect the frame."""
-        manifest = self.manifest()
-        wanted = manifest.folders.keys() if partitions is None else set(map(str, partitions))
-        paths = [f"{self.folder.path}/{folder}" for key, folder in manifest.folders.items() if key in wanted]
-        schema = StructType.fromJson(manifest.schema)
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
-        if not manifest.changes:
-            return rows
-        changes = self._read_changes(manifest, manifest.changes)
-        latest = latest_changes(changes, manifest.key) if len(manifest.changes) > 1 else changes
-        rows = with_changes(rows, latest, sum(manifest.changes.values()), manifest.key)
-        return rows if partitions is None else rows.where(self.partition_by.isin(*map(int, wanted)))
+        return self._read(partitions, narrow=lambda rows: rows)
 
     def write(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Make `rows` the whole table."""
@@ -138,6 +128,20 @@ class VersionedTable:
                 superseded.append(version)
         return [f"{self.folder.path}/{folder}" for folder in superseded]
 
+    def _read(self, partitions: Iterable[int] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`narrow` picks rows by key before the changes are laid over them, so that the others are not joined."""
+        manifest = self.manifest()
+        wanted = manifest.folders.keys() if partitions is None else set(map(str, partitions))
+        paths = [f"{self.folder.path}/{folder}" for key, folder in manifest.folders.items() if key in wanted]
+        schema = StructType.fromJson(manifest.schema)
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
+        if not manifest.changes:
+            return narrow(rows)
+        changes = narrow(self._read_changes(manifest, manifest.changes))
+        latest = latest_changes(changes, manifest.key) if len(manifest.changes) > 1 else changes
+        rows = with_changes(narrow(rows), latest, sum(manifest.changes.values()), manifest.key)
+        return rows if partitions is None else rows.where(self.partition_by.isin(*map(int, wanted)))
+
     def _read_changes(self, manifest: Manifest, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add(DELETED, "boolean").add(VERSION, "integer")
         return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
