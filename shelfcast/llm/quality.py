@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,17 +81,19 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
     """Learn from `labels` (doc_id, label), where 1 marks a good document."""
     ratios = _log_count_ratios(labelled_texts(docs, labels), settings)
-    rows, is_good = _training_sample(labelled_texts(docs, labels, settings.max_sample_rows), ratios, settings)
-    values = [ratios[row] / (np.linalg.norm(ratios[row]) or 1) for row in rows]
+    shipped = docs.sparkSession.sparkContext.broadcast(ratios)
 
-    calibrates = np.arange(len(rows)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
-    fitted = [(rows[i], values[i]) for i in np.flatnonzero(~calibrates)]
-    weights, bias = dual_coordinate_descent(fitted, 2 * is_good[~calibrates] - 1, N_FEATURES, settings)
+    def fit(batches: Batches) -> Batches:
+        sample = [row for batch in batches for row in batch.to_pylist()]
+        rows = [np.frombuffer(row["ngrams"], np.int32) for row in sample]
+        weights, bias = _fit_sample(rows, np.array([row["label"] for row in sample], float), shipped.value, settings)
+        yield pa.record_batch({"weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
 
-    margins = np.array([weights[rows[i]] @ values[i] + bias for i in np.flatnonzero(calibrates)])
-    design = np.column_stack([margins, np.ones_like(margins)])
-    slope, shift = fit_logistic(lambda line: (design @ line, design), is_good[calibrates], np.array([4.0, 0.0]), 1.0)
-    return QualityModel(ratios, (slope * weights * ratios).astype(np.float32), float(slope * bias + shift))
+    sample = _training_sample(labelled_texts(docs, labels, settings.max_sample_rows), shipped, settings)
+    fitted = sample.repartition(1).sortWithinPartitions("lot").mapInArrow(fit, "weights binary, bias double").first()
+    if fitted is None:
+        return QualityModel(ratios, np.zeros_like(ratios), 0.0)
+    return QualityModel(ratios, np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
 
 def dual_coordinate_descent(
@@ -147,23 +150,20 @@ def _log_count_ratios(labelled: DataFrame, settings: QualitySettings) -> np.ndar
             features, counts = ngram_indicators(batch["text"])
             np.add.at(totals, np.repeat(batch["label"].to_numpy(), counts) * N_FEATURES + features, 1.0)
 
-    counts = sum_vectors(labelled, 2 * N_FEATURES, count).reshape(2, N_FEATURES)
+    counts = sum_vectors(labelled, 2 * N_FEATURES, count).astype(np.float32).reshape(2, N_FEATURES)
     class_sizes = counts.sum(axis=1, keepdims=True) + 1
     # Smoothing in proportion to the classes keeps a rare n-gram from speaking for the smaller one.
     bad, good = np.log(counts / class_sizes + 2 * settings.smoothing / class_sizes.sum())
     return np.where(counts.sum(axis=0) >= settings.min_documents, good - bad, 0).astype(np.float32)
 
 
-def _training_sample(
-    sample: DataFrame, ratios: np.ndarray, settings: QualitySettings
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The n-grams and labels of as many sampled documents as the bounds allow, in a repeatable random order."""
-    is_used = sample.sparkSession.sparkContext.broadcast(ratios != 0)
+def _training_sample(sample: DataFrame, ratios: Broadcast, settings: QualitySettings) -> DataFrame:
+    """label, ngrams and a repeatable random `lot` of as many sampled documents as the bounds allow."""
 
     def list_ngrams(batches: Batches) -> Batches:
         for batch in sized_batches(batches):
             features, counts = ngram_indicators(batch["text"])
-            used = is_used.value[features]
+            used = ratios.value[features] != 0
             ngrams = binary_array(features[used], bounds_of(used)[bounds_of(counts)])
             yield pa.record_batch({"label": batch["label"], "ngrams": ngrams})
 
@@ -171,6 +171,19 @@ def _training_sample(
     listed = store(listed.withColumn("lot", F.xxhash64("label", "ngrams")), "sample")
     sizes = listed.select("lot", F.length("ngrams") / 4).orderBy("lot").take(settings.max_sample_rows)
     n_rows = np.searchsorted(np.cumsum([size for _, size in sizes]), settings.max_sample_ngrams, side="right")
-    rows = listed.where(F.col("lot") <= sizes[n_rows - 1]["lot"]).collect() if n_rows else []
-    rows.sort(key=lambda row: row["lot"])
-    return [np.frombuffer(row["ngrams"], np.int32) for row in rows], np.array([row["label"] for row in rows], float)
+    return listed.where(F.col("lot") <= sizes[n_rows - 1]["lot"]) if n_rows else listed.limit(0)
+
+
+def _fit_sample(
+    rows: Sequence[np.ndarray], is_good: np.ndarray, ratios: np.ndarray, settings: QualitySettings
+) -> tuple[np.ndarray, float]:
+    """The n-grams' weights and the bias. Most rows fit the margin, and the others its scale as a probability."""
+    values = [ratios[row] / (np.linalg.norm(ratios[row]) or 1) for row in rows]
+    calibrates = np.arange(len(rows)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
+    fitted = [(rows[i], values[i]) for i in np.flatnonzero(~calibrates)]
+    weights, bias = dual_coordinate_descent(fitted, 2 * is_good[~calibrates] - 1, N_FEATURES, settings)
+
+    margins = np.array([weights[rows[i]] @ values[i] + bias for i in np.flatnonzero(calibrates)])
+    design = np.column_stack([margins, np.ones_like(margins)])
+    slope, shift = fit_logistic(lambda line: (design @ line, design), is_good[calibrates], np.array([4.0, 0.0]), 1.0)
+    return slope * weights * ratios, float(slope * bias + shift)
