@@ -2,8 +2,9 @@
 
 A host's pages are dealt into cohorts of bounded size, so every page is evidence and no host is too large. What a
 cohort's template leaves open are slots. The article is the element whose slots hold the most running text across the
-cohort; within it, template text, lists of links and anything marked as furniture are left out. Pages with too few
-siblings have no template and are judged by their own text and markup.
+cohort, widened to the element that its headline opens. Within it, template text, boxes that the template labels,
+appended records, lists of links and anything marked as furniture are left out. Pages with too few siblings have no
+template and are judged by their own text and markup.
 
 Odd rows: null html is an empty page, and a page without an article has empty text. Pages are read whole, however
 long or broken. Every row gets a result, repeated ones and null ids too; pages without a host count as one site. Of
@@ -12,6 +13,7 @@ equally good elements the first wins. An empty table gives an empty result. Othe
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,12 +22,14 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import Batches
 from shelfcast.llm.corpus import store_lookup, text_or_empty
 from shelfcast.llm.html_outline import CONTAINERS, HEADINGS, Path, Text, Token, outline
-from shelfcast.llm.html_template import deduce_template
+from shelfcast.llm.html_template import deduce_template, differentiate_roles
 
 HOST_PATTERN = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 MAX_COHORT_CHARS = 16 << 20
 # How much text counts toward its element: in a repeated record, and in an element marked or headed as the article.
 RECORD_WEIGHT, ARTICLE_WEIGHT = 0.1, 10.0
+# A sibling of the same kind continues the article if it holds this share of its running text.
+SEQUEL_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame, pages_per_cohort: int = 64) -> DataFrame:
@@ -53,7 +57,7 @@ def extract_main_text(pages: DataFrame, pages_per_cohort: int = 64) -> DataFrame
 def main_texts(htmls: Sequence[str]) -> list[str]:
     """The main text of each of a few pages of one host."""
     root = Path()
-    pages = [outline(html, root) for html in htmls]
+    pages = differentiate_roles([outline(html, root) for html in htmls])
     site = _Site(pages)
     return [" ".join(text.words for text in site.article(tokens)) for tokens in pages]
 
@@ -89,12 +93,20 @@ class _Site:
 
         texts = [text for text in texts if self._is_content[text.path]]
         self._fixed = self._template.tokens - self._shared_article(texts)
-        self._slot_chars = Counter()
-        self._headed = {self._holder[t.path] for t in texts if t.path.tag == "h1" and t not in self._fixed}
-        for text in texts:
-            if text not in self._fixed:
-                is_record = not self._template.records.isdisjoint(self._lineage[text.path])
-                self._slot_chars[self._holder[text.path]] += text.n_plain * (RECORD_WEIGHT if is_record else 1)
+        slots = [text for text in texts if text not in self._fixed]
+        slot_paths = {text.path for text in slots}
+        headed = {self._holder[path] for path in slot_paths if path.tag == "h1"}
+        with_prose = {place for path in slot_paths if path.tag not in HEADINGS for place in self._lineage[path]}
+        self._headed = {holder for holder in headed & with_prose if holder.tag not in ("body", "html")}
+        self._boxes = self._labelled(pages) - self._wrappers
+        self._is_record = {path: self._lies_in_record(path) for path in self._lineage}
+
+        path_chars, self._slot_chars, self._chars_within = Counter(), Counter(), Counter()
+        for text in slots:
+            path_chars[text.path] += text.n_plain * (RECORD_WEIGHT if self._is_record[text.path] else 1)
+        for path, n_chars in path_chars.items():
+            self._slot_chars[self._holder[path]] += n_chars
+            self._chars_within.update(dict.fromkeys(self._lineage[path], n_chars))
 
     def article(self, tokens: Sequence[Token]) -> list[Text]:
         """The texts of the page's article, led by its headline if that stands before it."""
@@ -103,21 +115,61 @@ class _Site:
         if not slots:
             return []
         elements = [token for token in tokens if isinstance(token, Path) and token in self._slot_chars]
-        core = max([*(self._holder[text.path] for text in slots), *elements], key=self._promise)
-        region = next((place for place in core.lineage() if place.tag == "article"), core)
-        is_inside = {path: self._is_inside(path, core, region) for path in {text.path for text in slots}}
-        article = [text for text in slots if is_inside[text.path]]
+        core = max(dict.fromkeys([*(self._holder[text.path] for text in slots), *elements]), key=self._promise)
+        parts, boxes = self._parts(self._marked_around(core) or core), self._boxes.difference(core.lineage())
+        lineages = {text.path: self._lineage[text.path] for text in slots}
+        inside = {path for path, places in lineages.items() if boxes.isdisjoint(places) and parts.intersection(places)}
+        article = [text for text in slots if text.path in inside]
+        while article and self._is_appended(article[-1].path, core):
+            article.pop()
         if not article or any(text.path.tag == "h1" for text in article):
             return article
         return [text for text in slots[: slots.index(article[0])] if text.path.tag == "h1"][-1:] + article
 
     def _promise(self, holder: Path) -> float:
-        is_article = holder.tag == "article" or holder in self._headed and holder.tag not in ("body", "html")
-        return self._slot_chars[holder] / max(self._n_pages[holder], 1) * (ARTICLE_WEIGHT if is_article else 1)
-
-    def _is_inside(self, path: Path, core: Path, region: Path) -> bool:
-        places = self._lineage[path]
-        return core in places or (region in places and self._template.records.isdisjoint(places))
+        places = holder.lineage()
+        n_marks = any(place.tag == "article" for place in places) + (not self._headed.isdisjoint(places))
+        return self._slot_chars[holder] / max(self._n_pages[holder], 1) * ARTICLE_WEIGHT**n_marks
+
+    def _marked_around(self, core: Path) -> Path | None:
+        """The nearest article element around the core, or else the nearest that holds a headline."""
+        places = core.lineage()
+        marked = [place for place in places if place.tag == "article"] or [p for p in places if p in self._headed]
+        return marked[0] if marked else None
+
+    def _parts(self, region: Path) -> set[Path]:
+        """The region, and the siblings in which an interrupted article goes on."""
+        if region.tag == "article" or region.parent is None:
+            return {region}
+        alike = (p for p in region.parent.children.values() if p.tag == region.tag and p.stem == region.stem)
+        return {place for place in alike if self._chars_within[place] >= SEQUEL_SHARE * self._chars_within[region]}
+
+    def _labelled(self, pages: Sequence[Sequence[Token]]) -> set[Path]:
+        """The elements that open with template text of their own wherever they occur, such as "Readers write"."""
+        labelled, others = set(), set()
+        for tokens in pages:
+            opened = set()
+            for text in (token for token in tokens if isinstance(token, Text) and self._is_content[token.path]):
+                for place in takewhile(lambda place: place not in opened, self._lineage[text.path]):
+                    opened.add(place)
+                    is_label = text in self._fixed and text.n_plain and place is self._holder[text.path]
+                    (labelled if is_label else others).add(place)
+        return {place for place in labelled - others if place.tag not in ("article", "body", "html")}
+
+    def _lies_in_record(self, path: Path) -> bool:
+        """Whether the place is in a repeated class of the template, or in one of several entries of a labelled box."""
+        places, holder = self._lineage[path], self._holder[path]
+        is_entry = any(place.tag in CONTAINERS for place in places[: places.index(holder)])
+        return (holder in self._boxes and is_entry) or not self._template.records.isdisjoint(places)
+
+    def _is_appended(self, path: Path, core: Path) -> bool:
+        """Whether text at an article's end is in records set apart from it, which tables and sections are not."""
+        places, holder = self._lineage[path], self._holder[path]
+        if not self._is_record[path] or holder in core.lineage():
+            return False
+        record = places[: places.index(holder)]
+        has_subheading = any(child.tag in ("h2", "h3") for place in record for child in place.children.values())
+        return any(place.tag in ("article", "div") for place in record) and not has_subheading
 
     def _can_hold(self, path: Path) -> bool:
         return path.tag in CONTAINERS and path not in self._repeated
@@ -126,9 +178,9 @@ class _Site:
         """Furniture is no content, but for the headings in an article's own header; a wrapper's name says nothing."""
         is_title = places[0].tag in HEADINGS and any(place.tag in ("article", "main") for place in places)
         return not any(
-            (place.is_furniture and not (is_title and place.tag == "header"))
-            or (place.is_suspect and place not in self._wrappers)
+            place.is_furniture or (place.is_suspect and place not in self._wrappers)
             for place in places
+            if not (is_title and place.tag == "header")
         )
 
     def _shared_article(self, texts: Sequence[Text]) -> set[Text]:

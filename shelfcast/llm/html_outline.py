@@ -38,6 +38,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Class names such as "has-sidebar" describe the layout around an element, not the element.
 _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|category|tag)[-_]\S*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
+_NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])")
 # Numeric entities that are out of range; Python refuses to convert the longest of them.
 _HUGE_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
@@ -50,14 +52,21 @@ class Path:
     parent: "Path | None" = None
     is_furniture: bool = False
     is_suspect: bool = False
+    name: str = ""
     children: dict[tuple, "Path"] = field(default_factory=dict, repr=False)
 
-    def child(self, tag: str, name: str, is_hidden: bool, is_named_furniture: bool) -> "Path":
-        key = (tag, name, is_hidden, is_named_furniture)
+    def child(self, tag: str, name: str, is_hidden: bool, is_named_furniture: bool, role: str = "") -> "Path":
+        key = (tag, name, is_hidden, is_named_furniture, role)
         if key not in self.children:
-            self.children[key] = Path(tag, self, is_hidden or tag in FURNITURE, is_named_furniture or tag == "form")
+            is_furniture, is_suspect = is_hidden or tag in FURNITURE, is_named_furniture or tag == "form"
+            self.children[key] = Path(tag, self, is_furniture, is_suspect, name)
         return self.children[key]
 
+    @property
+    def stem(self) -> str:
+        """The name without its digits."""
+        return re.sub(r"\d+", "", self.name)
+
     def lineage(self) -> list["Path"]:
         """This place and those around it, innermost first."""
         places = [self]
@@ -154,11 +163,11 @@ class _Reader:
 
 
 def _describe(attributes: str) -> tuple[str, bool, bool]:
-    """An element's first class or id without digits, whether it is hidden, and whether it is named as furniture."""
+    """An element's first class or id, whether it is hidden, and whether it is named as furniture."""
     if not attributes:
         return "", False, False
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = _LAYOUT_NAME.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-    is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    first_name = re.sub(r"\d+", "", "".join(names.split()[:1]))
-    return first_name, is_hidden, not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    names = _LAYOUT_NAME.sub("", _CAMEL_HUMP.sub("-", names).lower())
+    is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "").lower()))
+    return "".join(names.split()[:1]), is_hidden, not FURNITURE_WORDS.isdisjoint(_NAME_WORD.findall(names))

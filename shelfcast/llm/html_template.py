@@ -2,10 +2,11 @@
 
 Tokens that occur equally often as each other on every page form a class. Chance rarely makes a class that is large,
 frequent, always in the same order and properly nested in the others, so those classes are taken for the template.
+Elements that look alike but play different roles are told apart first, or their counts would hide the classes.
 """
 
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -24,6 +25,19 @@ class Template:
     records: set[Path] = field(default_factory=set)
 
 
+def differentiate_roles(pages: Sequence[Sequence[Token]]) -> list[list[Token]]:
+    """The pages again, with one place for each role in their layout.
+
+    Digits in a name count unless they are one page's own, as in "post-17". Articles and unnamed containers are told
+    apart by the kind of block that they open with, which separates the headed column from those beside it.
+    """
+    different = dict.fromkeys(map(tuple, pages))
+    n_pages = Counter(name for tokens in different for name in {t.name for t in tokens if isinstance(t, Path)})
+    shared_names = {name for name, count in n_pages.items() if count >= min(2, len(different))}
+    root = Path()
+    return [_with_roles(tokens, shared_names, root) for tokens in pages]
+
+
 def deduce_template(pages: Sequence[Sequence[Token]]) -> Template:
     """The template of pages that were read under one root; it is empty if they are too few to tell."""
     positions = [_positions(tokens) for tokens in dict.fromkeys(map(tuple, pages))]
@@ -40,6 +54,24 @@ def deduce_template(pages: Sequence[Sequence[Token]]) -> Template:
     return template
 
 
+def _with_roles(tokens: Sequence[Token], shared_names: set[str], root: Path) -> list[Token]:
+    next_text_tags = [""]
+    for token in reversed(tokens):
+        next_text_tags.append(token.path.tag if isinstance(token, Text) else next_text_tags[-1])
+
+    latest, placed = {}, []
+    for token, opening in zip(tokens, reversed(next_text_tags)):
+        if isinstance(token, Text):
+            placed.append(Text(latest.get(token.path, root), token.words, token.n_plain))
+        else:
+            name = token.name if token.name in shared_names else token.stem
+            role = opening if token.tag == "article" or (token.tag in ("div", "td") and not name) else ""
+            parent = latest.get(token.parent, root)
+            latest[token] = parent.child(token.tag, name, token.is_furniture, token.is_suspect, role)
+            placed.append(latest[token])
+    return placed
+
+
 def _positions(tokens: Sequence[Token]) -> dict[Token, list[int]]:
     positions = defaultdict(list)
     for position, token in enumerate(tokens):

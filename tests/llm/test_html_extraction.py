@@ -24,6 +24,26 @@ LAYOUTS = {
         </div><div class="qe"><h3>Readers write</h3>{comments}</div>""",
     "table": """<table><tr><td class="l">{menu}<td class="m"><h1>{title}</h1>{first}{rest}<td class="r">{advert}
         </table><div>{fixed}</div>""",
+    "unnamed": """<div>{menu}</div><div><h1>{title}</h1>{first}{rest}</div><div><p>{advert}</p></div>
+        <div>All rights ours.</div>""",
+    "unnamed cells": "<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{advert}<tr><td>All rights ours.",
+    "numbered": """<div class="k1">{menu}</div><div class="k2"><h1>{title}</h1>{first}{rest}</div>
+        <div class="k3"><p>{advert}</p></div><div class="k4"><h3>Readers write</h3>{comments}</div>""",
+    "own number": """<div id="post-{seed}"><h1>{title}</h1>{first}<p>Please support our work.</p>{rest}</div>
+        <div><p>{advert}</p></div>""",
+    "lead": """<div class="qa"><h1>{title}</h1><div class="qb">{first}</div><div class="qc">{rest}</div></div>
+        <div class="qd">{advert}</div>""",
+    "interrupted": """<div class="qa"><h1>{title}</h1></div><div class="part1">{first}</div>
+        <div class="ad">{advert}</div><div class="part2">{rest}</div>""",
+    "labelled boxes": """<article><h1>{title}</h1>{first}<div class="qa"><p>From our partners</p><p>{advert}</p></div>
+        {rest}<div class="qb"><h3>Readers write</h3>{comments}</div></article>""",
+    "appended records": '<article><h1>{title}</h1>{first}{rest}<div class="qa">{comments}</div></article>',
+    "teasers": """<main><article><h1>{title}</h1>{first}{rest}</article><article><h3>More</h3><p>{advert}</article>
+        <article><h3>Next</h3><p>{advert}</article></main>""",
+    "entry header": """<article><header class="entry-header"><h2>{title}</h2></header>
+        <div class="c3ad9">{first}{rest}</div></article>""",
+    "camel case": """<article><h1>{title}</h1>{first}<div class="adSlot">{advert}</div>{rest}
+        <div id="userComments"><p>{advert}</p></div></article>""",
 }
 
 
@@ -50,12 +70,25 @@ def test_the_article_is_recovered_from_each_layout(layout):
     assert main_texts(htmls) == list(articles)
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named"])
+@pytest.mark.parametrize("layout", ["semantic", "named", "unnamed", "unnamed cells", "teasers", "camel case"])
 def test_a_lone_page_is_judged_by_its_markup(layout):
     html, article = page(layout, 3)
     assert main_texts([html]) == [article]
 
 
+@pytest.mark.parametrize(
+    "record", ["<div><h2>{}</h2><p>{}</p></div>", "<table><tr><th>{}<td>{}</table>"], ids=["sections", "tables"]
+)
+def test_repeated_structure_at_the_end_of_an_article_is_content(record):
+    htmls, articles = [], []
+    for seed in range(8):
+        title, lead, *blocks = [prose(seed * 20 + n, 40 if n % 2 else 3) for n in range(4 + 2 * (seed % 3))]
+        records = "".join(map(record.format, blocks[::2], blocks[1::2]))
+        htmls.append(f'<article><h1>{title}</h1><p>{lead}</p><div class="qa">{records}</div></article>')
+        articles.append(" ".join([title, lead, *blocks]))
+    assert main_texts(htmls) == articles
+
+
 def test_shared_lines_and_copied_articles_are_content():
     shared = [[prose(seed, 4), "A common line." if seed else "Another.", prose(seed + 50, 30)] for seed in range(8)]
     for articles in (shared, [shared[1]] * 8):
