@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.sources.staging import lookup_table
+from shelfcast.sources.staging import numeric_lookup_table
 
 # What peers share at each level, besides period and category.
 LEVEL_KEYS = {"company": (), "city": ("city_id",), "shop": ("shop_id",)}
@@ -46,4 +46,4 @@ def add_peer_averages(rows: DataFrame, period: str, averages: Sequence[PeerAvera
         return (exact.cast("bigint") if average.whole else exact).alias(average.name)
 
     means = sums.repartition(*shared).sortWithinPartitions(*finest).select(*finest, *map(mean, averages))
-    return rows.join(lookup_table(means), finest).select(*rows.columns, *(average.name for average in averages))
+    return rows.join(numeric_lookup_table(means), finest).select(*rows.columns, *(average.name for average in averages))

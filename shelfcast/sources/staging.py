@@ -12,6 +12,8 @@ from shelfcast.sources.workspace import shared_folder
 
 BROADCAST_ROWS_SETTING = "spark.shelfcast.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_BYTES_SETTING = "spark.shelfcast.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 << 20
 MAX_COLLECTED_ROWS = 200_000
 
 
@@ -55,6 +57,13 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(*checkpoint_counted(rows))
 
 
+def numeric_lookup_table(rows: DataFrame) -> DataFrame:
+    """`lookup_table` for rows of numbers and dates, whose size is known: eight bytes a column, and eight for nulls."""
+    rows, n_bytes = checkpoint_counted(rows, 8 * (len(rows.columns) + 1))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(rows) if n_bytes <= limit else rows
+
+
 def collect_small(rows: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """All rows of a result that is meant to be small; fail rather than fetch more than `max_rows`."""
     found = rows.take(max_rows + 1)

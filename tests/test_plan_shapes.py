@@ -9,15 +9,28 @@ from pyspark.sql import DataFrame
 from shelfcast.features.base import FeatureInputs
 from shelfcast.features.monthly import MonthlyTableConfig, build_monthly_table
 from shelfcast.operators.history import MONTH
+from shelfcast.operators.peers import PeerAverage, add_peer_averages
 from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales
 from shelfcast.plans import explore, monthly, monthly_sql
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.session import SQL_DEFAULTS, apply_sql_defaults
-from shelfcast.sources.staging import BROADCAST_ROWS_SETTING
-from shelfcast.sources.tables import read_catalog, read_table
+from shelfcast.sources.staging import BROADCAST_BYTES_SETTING, BROADCAST_ROWS_SETTING
+from shelfcast.sources.tables import CATALOG_TABLES, read_catalog, read_table
+from shelfcast.streaming.jobs import stream_sales_load
 from tests.compare import assert_same_rows, run_sql
+from tests.sample_data import HOT_ITEM, awkward_tables, write_table
 
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_ROWS_SETTING: "0"}
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_ROWS_SETTING: "0",
+    BROADCAST_BYTES_SETTING: "0",
+}
+LOW_SKEW_THRESHOLDS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.shuffle.partitions": "10",
+}
 
 
 def _plan(rows: DataFrame) -> str:
@@ -46,18 +59,32 @@ def test_the_quarantine_shuffles_no_sales_when_the_catalog_is_too_large_to_broad
 
 
 def test_a_best_seller_is_split_over_tasks_when_the_catalog_is_large(spark, awkward_dir, spark_settings):
-    low_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.shuffle.partitions": "10",
-    }
-    spark_settings(NOTHING_IS_SMALL | low_thresholds)
+    spark_settings(NOTHING_IS_SMALL | LOW_SKEW_THRESHOLDS)
     listed = keep_listed(read_sales(spark, awkward_dir).repartition(4), read_catalog(spark, awkward_dir))
     listed.collect()
     assert re.search(r"SortMergeJoin\(skew=true\) \[item_id", _plan(listed))
 
 
+def test_a_best_seller_is_split_over_tasks_in_a_stream(spark, tmp_path, spark_settings):
+    spark_settings(NOTHING_IS_SMALL | LOW_SKEW_THRESHOLDS | {"spark.sql.files.minPartitionNum": "4"})
+    tables, inbox = awkward_tables(), tmp_path / "inbox"
+    for name in CATALOG_TABLES:
+        write_table(inbox / f"{name}.parquet", name, tables[name])
+    for no in range(4):
+        write_table(inbox / "daily_sales.parquet" / f"{no}.parquet", "daily_sales", tables["daily_sales"][no::4])
+    loaded = stream_sales_load(spark, str(inbox), tmp_path / "result")
+    assert loaded.where(loaded.item_id == HOT_ITEM).select("_metadata.file_name").distinct().count() > 1
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(320, True), (319, False)])
+def test_peer_averages_are_broadcast_up_to_a_size_in_bytes(spark, spark_settings, limit, is_broadcast):
+    spark_settings(NOTHING_IS_SMALL | {BROADCAST_BYTES_SETTING: str(limit)})
+    rows = spark.range(20).selectExpr("id % 10 AS day", "1L AS item_category_id", "id AS units")
+    averaged = add_peer_averages(rows, "day", [PeerAverage("usual", "units", "company")])
+    assert ("Broadcast" in _plan(averaged)) == is_broadcast
+    assert [row.usual - row.day for row in averaged.collect()] == [5] * 20
+
+
 @pytest.mark.parametrize("name", ["grid_lag_features", "grid_sparse_one_hot"])
 def test_nothing_has_to_be_broadcast(spark, awkward_dir, spark_settings, name):
     spark_settings(NOTHING_IS_SMALL)
