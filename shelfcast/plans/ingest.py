@@ -32,7 +32,8 @@ from shelfcast.sources.workspace import output_folder
 @job
 def csv_folder_profile(spark: SparkSession, data_dir: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read a folder of the five CSV source files with declared schemas, and describe each column as read."""
-    return audits.table_profiles(read_csv_folder(spark, data_dir, layout))
+    tables = read_csv_folder(spark, data_dir, layout)
+    return audits.table_profiles({name: stage(rows, name) for name, rows in tables.items()})
 
 
 @job

@@ -77,20 +77,22 @@ def dataset_extent(raw: DataFrame, pairs: DataFrame, items: DataFrame) -> DataFr
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column of any table: nulls, distinct values and, for text, the total number of characters."""
+    """Per column of any table: nulls, distinct values and, for text, the total number of characters.
 
-    def figures(name: str, kind: str) -> Column:
-        n_chars = F.zeroifnull(F.sum(F.char_length(name))) if kind == "string" else F.lit(None).cast("bigint")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(name)).alias("n_null"),
-            F.count_distinct(name).alias("n_distinct"),
-            n_chars.alias("n_chars"),
+    Each column is read by itself and reduced to its counted values, so `rows` should be stored by columns.
+    """
+
+    def figures(name: str, kind: str) -> DataFrame:
+        counted = rows.groupBy(F.col(name).alias("value")).count()
+        n_chars = F.zeroifnull(F.sum(F.char_length("value") * F.col("count")))
+        return counted.agg(
+            F.zeroifnull(F.sum("count")).alias("n_rows"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+            (n_chars if kind == "string" else F.lit(None).cast("bigint")).alias("n_chars"),
         )
 
-    per_column = F.array(*(figures(name, kind) for name, kind in rows.dtypes))
-    return rows.agg(per_column.alias("per_column")).select(F.inline("per_column"))
+    return stack({name: figures(name, kind) for name, kind in rows.dtypes}, "column_name")
 
 
 def table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:

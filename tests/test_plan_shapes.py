@@ -13,6 +13,7 @@ from shelfcast.operators.peers import PeerAverage, add_peer_averages
 from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales
 from shelfcast.plans import explore, monthly, monthly_sql
 from shelfcast.plans.inputs import read_grid, read_sales
+from shelfcast.reports.audits import column_profile
 from shelfcast.session import SQL_DEFAULTS, apply_sql_defaults
 from shelfcast.sources.staging import BROADCAST_BYTES_SETTING, BROADCAST_ROWS_SETTING
 from shelfcast.sources.tables import CATALOG_TABLES, read_catalog, read_table
@@ -100,6 +101,13 @@ def test_price_fences_reach_the_scan_and_dates_are_parsed_once(spark, awkward_di
     assert plan.count("concat_ws(") == 1
 
 
+def test_a_profile_reads_each_column_once_and_multiplies_no_rows(spark, awkward_dir):
+    sales = read_table(spark, awkward_dir, "daily_sales")
+    plan = _plan(column_profile(sales))
+    assert re.findall(r"ReadSchema: struct<(\w+):\w+>", plan) == sales.columns
+    assert "Expand" not in plan
+
+
 def test_top_items_are_trimmed_before_each_shops_items_are_gathered(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* 5, Partial", _plan(explore.top_items_per_shop(spark, awkward_dir)))
 
