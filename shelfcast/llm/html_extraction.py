@@ -11,7 +11,7 @@ long or broken. Every row gets a result, repeated ones and null ids too; pages w
 equally good elements the first wins. An empty table gives an empty result. Other columns play no part.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import takewhile
 
@@ -30,6 +30,8 @@ MAX_COHORT_CHARS = 16 << 20
 RECORD_WEIGHT, ARTICLE_WEIGHT = 0.1, 10.0
 # A sibling of the same kind continues the article if it holds this share of its running text.
 SEQUEL_SHARE = 0.5
+# Records with such fields are an article's own sections, tables and definitions.
+ARTICLE_FIELDS = frozenset("dd dt h2 h3 td th".split())
 
 
 def extract_main_text(pages: DataFrame, pages_per_cohort: int = 64) -> DataFrame:
@@ -95,9 +97,9 @@ class _Site:
         self._fixed = self._template.tokens - self._shared_article(texts)
         slots = [text for text in texts if text not in self._fixed]
         slot_paths = {text.path for text in slots}
-        headed = {self._holder[path] for path in slot_paths if path.tag == "h1"}
-        with_prose = {place for path in slot_paths if path.tag not in HEADINGS for place in self._lineage[path]}
-        self._headed = {holder for holder in headed & with_prose if holder.tag not in ("body", "html")}
+        self._headed = self._headed_by("h1", slot_paths)
+        self._subheaded = set() if any(path.tag == "h1" for path in slot_paths) else self._headed_by("h2", slot_paths)
+        self._threads = self._record_holders(slot_paths)
         self._boxes = self._labelled(pages) - self._wrappers
         self._is_record = {path: self._lies_in_record(path) for path in self._lineage}
 
@@ -116,12 +118,15 @@ class _Site:
             return []
         elements = [token for token in tokens if isinstance(token, Path) and token in self._slot_chars]
         core = max(dict.fromkeys([*(self._holder[text.path] for text in slots), *elements]), key=self._promise)
-        parts, boxes = self._parts(self._marked_around(core) or core), self._boxes.difference(core.lineage())
+        region = self._region_around(core)
+        parts, boxes = self._parts(region), self._boxes.difference(core.lineage())
         lineages = {text.path: self._lineage[text.path] for text in slots}
         inside = {path for path, places in lineages.items() if boxes.isdisjoint(places) and parts.intersection(places)}
         article = [text for text in slots if text.path in inside]
         while article and self._is_appended(article[-1].path, core):
             article.pop()
+        if region is not core and region.tag != "article":
+            article = self._from_headline_to_core(article, core, region)
         if not article or any(text.path.tag == "h1" for text in article):
             return article
         return [text for text in slots[: slots.index(article[0])] if text.path.tag == "h1"][-1:] + article
@@ -131,17 +136,35 @@ class _Site:
         n_marks = any(place.tag == "article" for place in places) + (not self._headed.isdisjoint(places))
         return self._slot_chars[holder] / max(self._n_pages[holder], 1) * ARTICLE_WEIGHT**n_marks
 
-    def _marked_around(self, core: Path) -> Path | None:
-        """The nearest article element around the core, or else the nearest that holds a headline."""
+    def _headed_by(self, tag: str, slot_paths: set[Path]) -> set[Path]:
+        """The elements, short of the whole page, with such a heading of their own and running text within."""
+        headed = {self._holder[path] for path in slot_paths if path.tag == tag}
+        with_prose = {place for path in slot_paths if path.tag not in HEADINGS for place in self._lineage[path]}
+        return {holder for holder in headed & with_prose if holder.tag not in ("body", "html")}
+
+    def _region_around(self, core: Path) -> Path:
+        """The nearest article element around the core, or else the nearest with a headline, or else the core."""
         places = core.lineage()
-        marked = [place for place in places if place.tag == "article"] or [p for p in places if p in self._headed]
-        return marked[0] if marked else None
+        headed = (place for place in places if place in self._headed or place in self._subheaded)
+        return next((place for place in places if place.tag == "article"), next(headed, core))
+
+    def _from_headline_to_core(self, texts: list[Text], core: Path, region: Path) -> list[Text]:
+        """An element with a headline may wrap the whole page, so the minor elements at its two ends are left out."""
+        least_chars = SEQUEL_SHARE * self._slot_chars[core]
+
+        def is_major(path: Path) -> bool:
+            holder = self._holder[path]
+            in_core = any(place.is_like(core) for place in self._lineage[path])
+            return holder is region or in_core or self._slot_chars[holder] >= least_chars
+
+        major = [no for no, text in enumerate(texts) if is_major(text.path)]
+        return texts[major[0] : major[-1] + 1] if major else texts
 
     def _parts(self, region: Path) -> set[Path]:
         """The region, and the siblings in which an interrupted article goes on."""
         if region.tag == "article" or region.parent is None:
             return {region}
-        alike = (p for p in region.parent.children.values() if p.tag == region.tag and p.stem == region.stem)
+        alike = filter(region.is_like, region.parent.children.values())
         return {place for place in alike if self._chars_within[place] >= SEQUEL_SHARE * self._chars_within[region]}
 
     def _labelled(self, pages: Sequence[Sequence[Token]]) -> set[Path]:
@@ -159,17 +182,21 @@ class _Site:
     def _lies_in_record(self, path: Path) -> bool:
         """Whether the place is in a repeated class of the template, or in one of several entries of a labelled box."""
         places, holder = self._lineage[path], self._holder[path]
-        is_entry = any(place.tag in CONTAINERS for place in places[: places.index(holder)])
+        is_entry = any(place.tag in CONTAINERS or place.tag == "li" for place in places[: places.index(holder)])
         return (holder in self._boxes and is_entry) or not self._template.records.isdisjoint(places)
 
+    def _record_holders(self, slot_paths: set[Path]) -> set[Path]:
+        """The elements whose records have several fields, as name and comment are, but are no tables or sections."""
+        fields = defaultdict(list)
+        for path in slot_paths & self._template.records:
+            fields[self._holder[path]].append(path.tag)
+        return {holder for holder, tags in fields.items() if len(tags) > 1 and ARTICLE_FIELDS.isdisjoint(tags)}
+
     def _is_appended(self, path: Path, core: Path) -> bool:
-        """Whether text at an article's end is in records set apart from it, which tables and sections are not."""
-        places, holder = self._lineage[path], self._holder[path]
-        if not self._is_record[path] or holder in core.lineage():
-            return False
-        record = places[: places.index(holder)]
-        has_subheading = any(child.tag in ("h2", "h3") for place in record for child in place.children.values())
-        return any(place.tag in ("article", "div") for place in record) and not has_subheading
+        """Whether text at an article's end belongs to a thread of records that is set apart from it."""
+        holder = self._holder[path]
+        is_apart = holder in self._threads and holder not in core.lineage()
+        return is_apart and (self._is_record[path] or path.tag in HEADINGS)
 
     def _can_hold(self, path: Path) -> bool:
         return path.tag in CONTAINERS and path not in self._repeated
@@ -190,7 +217,8 @@ class _Site:
             all_chars[self._holder[text.path]] += text.n_plain
             fixed_chars[self._holder[text.path]] += text.n_plain * (text in self._template.tokens)
         headed = {self._holder[text.path] for text in texts if text.path.tag == "h1"}
-        marked = [holder for holder in all_chars if holder in headed or holder.tag in ("article", "main")]
+        with_prose = dict.fromkeys(self._holder[text.path] for text in texts if text.path.tag not in HEADINGS)
+        marked = [holder for holder in with_prose if holder in headed or holder.tag in ("article", "main")]
         largest = max(marked, key=all_chars.get, default=None)
         if fixed_chars == all_chars:
             return set(texts)

@@ -67,6 +67,10 @@ class Path:
         """The name without its digits."""
         return re.sub(r"\d+", "", self.name)
 
+    def is_like(self, other: "Path") -> bool:
+        """Whether the two are one place, or siblings that differ only in a number or a role."""
+        return self.parent is other.parent and self.tag == other.tag and self.stem == other.stem
+
     def lineage(self) -> list["Path"]:
         """This place and those around it, innermost first."""
         places = [self]

@@ -38,6 +38,14 @@ LAYOUTS = {
     "labelled boxes": """<article><h1>{title}</h1>{first}<div class="qa"><p>From our partners</p><p>{advert}</p></div>
         {rest}<div class="qb"><h3>Readers write</h3>{comments}</div></article>""",
     "appended records": '<article><h1>{title}</h1>{first}{rest}<div class="qa">{comments}</div></article>',
+    "counted label": """<article><h1>{title}</h1>{first}{rest}<div class="qa"><h3>{seed} responses</h3>{comments}
+        </div></article>""",
+    "listed comments": """<article><h1>{title}</h1>{first}{rest}<section><h3>Readers write</h3><ol>
+        <li>{advert} {fixed}<li>{fixed} {advert}</ol></section></article>""",
+    "headed wrapper": """<div class="qa"><div class="qb">{advert}</div><h1>{title}</h1>
+        <div class="qc">{first}{rest}</div><div class="qd"><p>{advert}</p></div></div>""",
+    "numbered parts": '<div class="qa"><h2>{title}</h2><div id="p1">{first}</div><div id="p2">{rest}</div></div>',
+    "lesser headline": '<h1>Site</h1><div class="qa"><h2>{title}</h2><div class="qb">{first}{rest}</div></div>',
     "teasers": """<main><article><h1>{title}</h1>{first}{rest}</article><article><h3>More</h3><p>{advert}</article>
         <article><h3>Next</h3><p>{advert}</article></main>""",
     "entry header": """<article><header class="entry-header"><h2>{title}</h2></header>
@@ -77,7 +85,9 @@ def test_a_lone_page_is_judged_by_its_markup(layout):
 
 
 @pytest.mark.parametrize(
-    "record", ["<div><h2>{}</h2><p>{}</p></div>", "<table><tr><th>{}<td>{}</table>"], ids=["sections", "tables"]
+    "record",
+    ["<div><h2>{}</h2><p>{}</p></div>", "<table><tr><th>{}<td>{}</table>", "<div><div><p>{} {}</p></div></div>"],
+    ids=["sections", "tables", "wrapped paragraphs"],
 )
 def test_repeated_structure_at_the_end_of_an_article_is_content(record):
     htmls, articles = [], []
@@ -96,6 +106,13 @@ def test_shared_lines_and_copied_articles_are_content():
         assert main_texts(htmls) == list(expected)
 
 
+def test_a_much_copied_article_leaves_the_others_whole():
+    copied = [prose(1, 5), prose(2, 40), prose(3, 40)]
+    for layout in ("semantic", "named"):
+        htmls, articles = zip(*(page(layout, seed, copied if seed % 3 else None) for seed in range(12)))
+        assert main_texts(htmls) == list(articles)
+
+
 def test_a_class_in_changing_order_is_no_template():
     def template_texts(orders):
         root, blocks = Path(), {"a": '<div class="a">One</div>', "b": '<div class="b">Two</div>', "-": ""}
