@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, owners, scramble, sigmoid, sorted_distinct, window_hashes
 from shelfcast.llm.batches import Batches, Words, binary_array, flat_bytes, sized_batches, split_words
-from shelfcast.llm.corpus import identified, store, text_or_empty, without
+from shelfcast.llm.corpus import identified, store, text_or_empty
 from shelfcast.llm.learning import fit_logistic, labelled_texts
 from shelfcast.llm.totals import sum_vectors
 
@@ -57,25 +57,31 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: doc_id and `score`, the probability that the text is good."""
-        shipped = docs.sparkSession.sparkContext.broadcast((self.ratios, self.weights))
-        bias = self.bias
+        return docs.select(F.col("doc_id").cast("long"), self._probability(docs.sparkSession).alias("score"))
 
-        def score_texts(batches: Batches) -> Batches:
+    def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The documents that score `threshold` or more, filtered where they are read, however many are rejected.
+
+        Rows without a doc_id go, and rows that share one count once.
+        """
+        return identified(docs).where(self._probability(docs.sparkSession) >= threshold)
+
+    def _probability(self, spark: SparkSession) -> Column:
+        shipped, bias = spark.sparkContext.broadcast((self.ratios, self.weights)), self.bias
+
+        def margins(texts: pa.Array) -> np.ndarray:
             ratios, weights = shipped.value
-            for batch in sized_batches(batches):
-                features, counts = ngram_indicators(batch["text"])
-                text_of = owners(counts)
-                norms = np.sqrt(np.bincount(text_of, ratios[features] ** 2, len(batch)))
-                logits = np.bincount(text_of, weights[features], len(batch)) / np.where(norms > 0, norms, 1) + bias
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(logits)})
+            features, counts = ngram_indicators(texts)
+            text_of = owners(counts)
+            norms = np.sqrt(np.bincount(text_of, ratios[features] ** 2, len(texts)))
+            return np.bincount(text_of, weights[features], len(texts)) / np.where(norms > 0, norms, 1)
 
-        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-        return texts.mapInArrow(score_texts, "doc_id long, score double")
+        @F.arrow_udf("double")
+        def quality(texts: pa.Array) -> pa.Array:
+            parts = [margins(part["text"]) for part in sized_batches([pa.record_batch({"text": texts})])]
+            return pa.array(sigmoid(np.concatenate([[], *parts]) + bias))
 
-    def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The documents that score `threshold` or more. Rows without a doc_id go; rows that share one count once."""
-        docs = identified(docs)
-        return without(docs, self.score(docs).where(F.col("score") < threshold))
+        return quality(text_or_empty())
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:

@@ -34,6 +34,12 @@ def documents(spark, texts: Sequence[str | None] | dict[int, str | None]) -> Dat
     return local_frame(spark, [(doc_id, text, "ka", "web") for doc_id, text in numbered], DOCUMENT_SCHEMA)
 
 
+def shuffles(rows: DataFrame) -> list[str]:
+    """The steps of the physical plan that shuffle rows."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [step for step in plan.splitlines() if " Exchange " in step]
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
 

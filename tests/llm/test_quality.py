@@ -5,7 +5,8 @@ import pytest
 
 from shelfcast.functions.frames import local_frame
 from shelfcast.llm.quality import QualitySettings, dual_coordinate_descent, fit_quality
-from tests.llm.corpora import documents, odd_documents, prose, words
+from shelfcast.sources.staging import BROADCAST_ROWS_SETTING
+from tests.llm.corpora import documents, odd_documents, prose, shuffles, words
 
 LABEL_SCHEMA = "doc_id long, label int"
 
@@ -30,6 +31,12 @@ def test_held_out_documents_are_told_apart(spark, model):
     assert sorted(row.doc_id for row in model.keep_good(unseen, 0.3).collect()) == [i for i in range(600, 750) if i % 3]
 
 
+def test_filtering_shuffles_no_text_when_the_rejected_are_too_many_to_broadcast(spark, model, spark_settings):
+    spark_settings({BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = model.keep_good(documents(spark, {doc_id: text_of(doc_id) for doc_id in range(600, 630)}), 0.3)
+    assert shuffles(kept) == [] and kept.count() == 20
+
+
 def test_every_odd_row_is_scored(spark, model):
     rows = model.score(odd_documents(spark)).collect()
     scores = dict(rows)
