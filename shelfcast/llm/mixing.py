@@ -45,17 +45,29 @@ class MixSettings:
             return F.coalesce(*named, F.lit(0.0))
         return F.lit([float(weight) for weight in self.weights])[source_no % len(self.weights)]
 
+    def epochs(self) -> Column:
+        return F.explode(F.lit(list(range(self.max_epochs))))
+
+    def lot(self) -> Column:
+        """What shuffles the documents of an epoch."""
+        return F.xxhash64("doc_id", "epoch", F.lit(self.seed)).alias("lot")
+
+    def turn(self) -> Column:
+        """What orders a source's queue."""
+        return F.struct("epoch", self.lot(), "doc_id")
+
 
 @dataclass(frozen=True)
 class Mix:
     """`sizes` has a row per document, `targets` per source, and `schedule` for each time that a document is taken.
 
-    The schedule holds doc_id, epoch, size, finish_time and words_before, the document's place in the mixed stream.
+    The schedule holds doc_id, epoch, size, source_no, finish_time and words_before, the place in the mixed stream.
     """
 
     sizes: DataFrame
     targets: DataFrame
     schedule: DataFrame
+    settings: MixSettings
 
     def report(self) -> DataFrame:
         """Per document: doc_id, size, source_size, its source's target, the words taken of it, and source."""
@@ -67,25 +79,35 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of the mixed documents, each as often as the mix takes it."""
-        copies = store_lookup(self.schedule.groupBy("doc_id").agg(F.count("*").alias("n_copies")), "copies")
-        rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
-        return rows.join(copies, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
+        """The rows of the documents that the mix was planned for, each as often as it is taken.
+
+        The mix takes the head of each source's queue, so a row needs only its own turns and the last turn that its
+        source was served. Texts meet one row per source and stay where they are read.
+        """
+        last_turns = self.schedule.groupBy("source_no").agg(F.max(self.settings.turn()).alias("last_turn"))
+        last_turns = last_turns.join(self.targets, "source_no").select("source_key", "last_turn")
+        return (
+            identified(docs)
+            .where(F.col("text").rlike(WORD_PATTERN))
+            .select("doc_id", _source_key(), F.struct("*").alias("row"))
+            .join(store_lookup(last_turns, "last-turns"), "source_key")
+            .withColumn("epoch", self.settings.epochs())
+            .where(self.settings.turn() <= F.col("last_turn"))
+            .select("row.*")
+        )
 
 
 def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     """Plan the mix of documents with doc_id, text and source. Texts are read once and never shuffled."""
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long")
-    source_key = F.struct(F.col("source").isNull().alias("is_null"), text_or_empty("source"))
-    sizes = store(identified(docs).select("doc_id", source_key.alias("source_key"), size.alias("size")), "sizes")
+    sizes = store(identified(docs).select("doc_id", _source_key(), size.alias("size")), "sizes")
     targets, budget = _source_targets(sizes, settings)
 
     queued = (
         sizes.join(targets.where("target > 0"), "source_key")
         .where("size > 0")
-        .withColumn("epoch", F.explode(F.lit(list(range(settings.max_epochs)))))
-        .withColumn("lot", F.xxhash64("doc_id", "epoch", F.lit(settings.seed)))
-        .select("source_no", "epoch", "lot", "doc_id", "size", "target")
+        .withColumn("epoch", settings.epochs())
+        .select("source_no", "epoch", settings.lot(), "doc_id", "size", "target")
     )
     timed = with_sum_before(queued, ["source_no"], ["epoch", "lot", "doc_id"], served=F.col("size")).select(
         "doc_id", "epoch", "size", "source_no", F.expr("(served + size) / target").alias("finish_time")
@@ -93,7 +115,12 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     order = ["finish_time", "source_no", "epoch", "doc_id"]
     merged = with_sum_before(store(timed, "queues"), [], order, words_before=F.col("size"))
     # The document that straddles the budget is taken if most of it fits.
-    return Mix(sizes, targets, merged.where(F.expr("words_before + size / 2") <= budget).drop("source_no"))
+    return Mix(sizes, targets, merged.where(F.expr("words_before + size / 2") <= budget), settings)
+
+
+def _source_key() -> Column:
+    """The source as a join key that is never null, and that sorts by name with null last."""
+    return F.struct(F.col("source").isNull().alias("is_null"), text_or_empty("source")).alias("source_key")
 
 
 def _source_targets(sizes: DataFrame, settings: MixSettings) -> tuple[DataFrame, float]:

@@ -8,7 +8,8 @@ import pytest
 from shelfcast.errors import ConfigurationError
 from shelfcast.functions.frames import local_frame
 from shelfcast.llm.mixing import MixSettings, mix_sources
-from tests.llm.corpora import DOCUMENT_SCHEMA, documents, odd_documents
+from shelfcast.sources.staging import BROADCAST_ROWS_SETTING
+from tests.llm.corpora import DOCUMENT_SCHEMA, documents, odd_documents, shuffles
 
 # By code point the sources are Z, a, é and null, so they weigh 5, 2, 1 and 5. They have 100, 2000, 1500 and 400 words.
 DOCUMENTS_OF = {"Z": 10, "a": 200, "é": 150, None: 40}
@@ -54,6 +55,14 @@ def test_reruns_agree_however_the_rows_are_divided(docs, mix, spark_settings):
     assert sorted(mix_sources(docs.repartition(5)).schedule.collect()) == expected
 
 
+def test_the_mixed_documents_are_those_of_the_schedule_and_are_not_shuffled(docs, mix, spark_settings):
+    spark_settings({BROADCAST_ROWS_SETTING: str(len(DOCUMENTS_OF)), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for plan in (mix, mix_sources(docs, MixSettings(budget_share=0.3, seed=7))):
+        mixed = plan.documents(docs)
+        assert shuffles(mixed) == [] and mixed.dtypes == docs.dtypes
+        assert sorted(mixed.select("doc_id").collect()) == sorted(plan.schedule.select("doc_id").collect())
+
+
 def test_odd_rows_with_named_weights(spark):
     docs = odd_documents(spark)
     mix = mix_sources(docs, MixSettings({"web": 1, None: 1}))
