@@ -12,10 +12,10 @@ from functools import reduce
 
 import numpy as np
 
-# A word has one role, and may open or close a quotation and end its clause. ATTACK is written by the grammar.
-PLAIN, INSULT, HARM, INTENT, TARGET, NEGATION, SAYING = range(7)
-ROLE, OPENS_QUOTE, CLOSES_QUOTE, ENDS_CLAUSE, ATTACK = 7, 8, 16, 32, 64
-N_INPUT_TAGS = 64
+# A word has one role, and may open or close a quotation and end its phrase or clause. The grammar writes ATTACK.
+PLAIN, INSULT, HARM, INTENT, TARGET, NEGATION, SAYING, SPEAKER = range(8)
+ROLE, OPENS_QUOTE, CLOSES_QUOTE, ENDS_PHRASE, ENDS_CLAUSE, ATTACK = 7, 8, 16, 32, 64, 128
+N_INPUT_TAGS = 128
 
 # The named weights; a set of them is the sum of their bits.
 WEIGHT_NAMES = ("threat", "negated", "reported", "targeted")
@@ -59,13 +59,18 @@ def _threat(state: tuple[int, int], tags: int) -> tuple[tuple[int, int], int, in
 
 
 def _negation(words_left: int, tags: int) -> tuple[int, int, int]:
-    weights = NEGATED if words_left and tags & ATTACK else 0
-    return NEGATION_REACH if tags & ROLE == NEGATION else max(words_left - 1, 0), tags, weights
+    """A negation holds for a few words of its own phrase, and anew after each attack that it denies."""
+    is_denied = bool(words_left and tags & ATTACK)
+    words_left = NEGATION_REACH if is_denied or tags & ROLE == NEGATION else max(words_left - 1, 0)
+    return 0 if tags & ENDS_PHRASE else words_left, tags, NEGATED * is_denied
 
 
-def _reported_speech(is_reported: bool, tags: int) -> tuple[bool, int, int]:
-    is_reported = is_reported or bool(tags & OPENS_QUOTE) or tags & ROLE == SAYING
-    return is_reported and not tags & CLOSES_QUOTE, tags, REPORTED if is_reported and tags & ATTACK else 0
+def _reported_speech(state: tuple[bool, bool], tags: int) -> tuple[tuple[bool, bool], int, int]:
+    """What is quoted or follows a verb of saying is someone else's, unless it is the speaker who says it: "I said"."""
+    is_reported, after_speaker = state
+    is_reported = is_reported or bool(tags & OPENS_QUOTE) or (tags & ROLE == SAYING and not after_speaker)
+    weights = REPORTED if is_reported and tags & ATTACK else 0
+    return (is_reported and not tags & CLOSES_QUOTE, tags & ROLE == SPEAKER), tags, weights
 
 
 def _target(is_addressed: bool, tags: int) -> tuple[bool, int, int]:
@@ -77,7 +82,7 @@ CASCADE = (
     Transducer(None, _insult),
     Transducer((1, 0), _threat),
     Transducer(0, _negation),
-    Transducer(False, _reported_speech),
+    Transducer((False, False), _reported_speech),
     Transducer(False, _target),
 )
 

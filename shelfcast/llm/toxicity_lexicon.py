@@ -10,17 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of
+from shelfcast.llm.arrays import bounds_of, ranges
 from shelfcast.llm.batches import Batches, Words, sized_batches, split_words
 from shelfcast.llm.toxicity_grammar import (
     CLOSES_QUOTE,
     ENDS_CLAUSE,
+    ENDS_PHRASE,
     HARM,
     INSULT,
     INTENT,
     NEGATION,
     OPENS_QUOTE,
     SAYING,
+    SPEAKER,
     TARGET,
 )
 
@@ -32,9 +34,12 @@ ENGLISH_ROLES = {
     TARGET: "you you're your yourself yourselves",
     NEGATION: "ain't aren't don't isn't never no nobody not wasn't won't wouldn't",
     SAYING: "alleged called claimed claims quoted said says shouted told wrote yelled",
+    SPEAKER: "i i've we we've",
 }
+# Signs that are written in place of letters to slip past filters.
+LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "!": "i", "$": "s", "@": "a"}
 OPENING_QUOTES, CLOSING_QUOTES = '"“„«', '"”“»'
-CLAUSE_ENDS = ".!?;…"
+PHRASE_ENDS, CLAUSE_ENDS = ",:–—", ".!?;…"
 OUTER_MARKS = string.punctuation + OPENING_QUOTES + CLOSING_QUOTES + CLAUSE_ENDS + "¡¿‘’"
 
 STEM_LENGTHS = range(3, 11)
@@ -48,7 +53,10 @@ MIN_NEW_TEXTS, EXPLAINED_AT = 3, 4
 
 @dataclass(frozen=True)
 class Lexicon:
-    """`roles` lists the words of each role. A word that begins with one of the `stems` is an insult of that weight."""
+    """`roles` lists the words of each role. A word that begins with one of the `stems` is an insult of that weight.
+
+    Listed words also count when spelled with LOOKALIKES, and listed insults with a plural s.
+    """
 
     stems: Mapping[str, float] = field(default_factory=dict)
     roles: Mapping[int, str] = field(default_factory=ENGLISH_ROLES.copy)
@@ -59,7 +67,9 @@ class Lexicon:
         stem_weights = np.zeros(len(bare))
         for length in {len(stem) for stem in self.stems}:
             stem_weights = np.maximum(stem_weights, _look_up(pc.utf8_slice_codeunits(bare, 0, length), self.stems))
-        listed = _look_up(bare, {word: role for role, text in self.roles.items() for word in text.split()})
+        role_of = {f"{word}s": INSULT for word in self.roles.get(INSULT, "").split()}
+        role_of |= {word: role for role, text in self.roles.items() for word in text.split()}
+        listed = _look_up(_in_letters(bare), role_of)
         roles = np.where(listed > 0, listed, INSULT * (stem_weights > 0))
 
         def marked(pattern: str) -> np.ndarray:
@@ -69,9 +79,11 @@ class Lexicon:
             roles
             | OPENS_QUOTE * marked(f"^[{OPENING_QUOTES}]")
             | CLOSES_QUOTE * marked(rf"[{CLOSING_QUOTES}][,{CLAUSE_ENDS}]*$")
+            | ENDS_PHRASE * marked(rf"[{PHRASE_ENDS}][){CLOSING_QUOTES}]*$")
             | ENDS_CLAUSE * marked(rf"[{CLAUSE_ENDS}][){CLOSING_QUOTES}]*$")
         ).astype(np.uint8)[words.codes]
         tags[bounds_of(words.counts)[1:][words.counts > 0] - 1] |= ENDS_CLAUSE
+        tags[_quoted_words(tags, words.text_of)] |= OPENS_QUOTE
         return tags, np.where(listed > 0, 1.0, stem_weights)
 
 
@@ -141,6 +153,20 @@ def _stem_uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarr
         yield stems.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(uses, MAX_USES)
 
 
+def _quoted_words(tags: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """The words of the quotations that close in their own text. Only those hold beyond their first clause."""
+    marks = np.flatnonzero(tags & (OPENS_QUOTE | CLOSES_QUOTE))
+    kinds = tags[marks] & (OPENS_QUOTE | CLOSES_QUOTE)
+    is_pair = (kinds[:-1] == OPENS_QUOTE) & (kinds[1:] == CLOSES_QUOTE) & (np.diff(text_of[marks]) == 0)
+    return ranges(marks[:-1][is_pair], np.diff(marks)[is_pair] + 1)
+
+
+def _in_letters(words: pa.Array) -> pa.Array:
+    for sign, letter in LOOKALIKES.items():
+        words = pc.replace_substring(words, sign, letter)
+    return words
+
+
 def _bare(words: pa.Array) -> pa.Array:
     return pc.replace_substring(pc.utf8_trim(pc.utf8_lower(words), OUTER_MARKS), "’", "'").cast(pa.string())
 

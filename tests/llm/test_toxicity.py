@@ -18,6 +18,14 @@ ABUSIVE = [
     "That is not true. You idiot.",
     "She said hello\nyou’re a jerk",
     '"Nice work", you imbecile.',
+    "No, you idiot.",
+    "That is not funny, you moron.",
+    "I told you that you are a jerk.",
+    "You idiots!",
+    "You are a m0r0n.",
+    "I will k!ll y0u.",
+    'An "unclosed quotation shields nothing. You are an idiot.',
+    'You are an idiot, whatever the text before left open."',
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -28,6 +36,10 @@ HARMLESS = [
     "The sun can burn you.",
     "The Idiot is a novel. Have you read it?",
     "Thank you.",
+    "You are not a complete idiot or a moron.",
+    'The note read "Go away. You are an idiot. I will hurt you." in red.',
+    "I heard he said you are a jerk.",
+    "You owe $105 at 3.",
 ]
 
 
