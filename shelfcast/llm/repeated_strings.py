@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import ConfigurationError
 from shelfcast.kernels.arrow import record_lists
 from shelfcast.llm.arrays import bounds_of, byte_window_hashes, owners, ranges, run_bounds, run_starts
-from shelfcast.llm.batches import Batches, binary_array, flat_bytes, sized_batches
+from shelfcast.llm.batches import Batches, binary_array, flat_bytes, sized_batches, whole_groups
 from shelfcast.llm.corpus import identified, store, store_lookup, text_or_empty
 from shelfcast.llm.induced_sorting import sort_suffixes
 from shelfcast.llm.spilling import Scratch, SpillingQueue
@@ -35,6 +35,8 @@ WINDOWS_IN_STEP = 1 << 17
 MAX_SEGMENT_WINDOWS = 128
 MAX_REMEMBERED_ANCHORS = 1 << 14
 POSITION_BITS = 24
+# About what sorting takes for each byte of text if nothing can be spilled.
+SORTING_BYTES = 24
 # The two kinds of rows that wait on disk while a shard is loaded.
 BYTES, PLACES = range(2)
 
@@ -45,7 +47,8 @@ class ShardSettings:
 
     There is a shard for each shuffle partition, or more to keep them near `shard_bytes`. The windows of an anchor with
     more than `hot_anchor_bytes` of different segments are dealt out one by one. What outgrows `memory_bytes`
-    moves to `spill_dir`, by default the shared folder if executors see it as a path; else it stays in memory.
+    moves to `spill_dir`, by default the shared folder if executors see it as a path. Without either, as on an object
+    store, a shard is sorted in parts that take about `memory_bytes` each, or what their largest anchor needs.
     """
 
     shard_bytes: int = 64 << 20
@@ -202,7 +205,24 @@ def _first_occurrences(shards: DataFrame, width: int, scratch: Scratch) -> DataF
                 pairs = pa.ListArray.from_arrays(np.arange(0, len(edges) + 1, 2), in_text)
                 yield pa.record_batch({"doc_id": doc_id[segment[::2]], "edges": pairs})
 
-    return shards.mapInArrow(search, "doc_id long, edges array<int>")
+    def search_in_parts(batches: Batches) -> Batches:
+        for part in _whole_anchors(batches, scratch.memory_bytes // SORTING_BYTES):
+            yield from search(part)
+
+    return shards.mapInArrow(search if scratch.folder else search_in_parts, "doc_id long, edges array<int>")
+
+
+def _whole_anchors(batches: Batches, enough_bytes: int) -> Iterator[Batches]:
+    """A shard in parts that split no anchor, so that equal windows stay together."""
+    part, n_bytes = [], 0
+    for batch, _ in whole_groups(batches, "anchor"):
+        part.append(batch)
+        n_bytes += batch["segment"].nbytes
+        if n_bytes >= enough_bytes:
+            yield part
+            part, n_bytes = [], 0
+    if part:
+        yield part
 
 
 def _load_shard(batches: Batches, width: int, scratch: Scratch, spool: SpillingQueue) -> tuple[np.ndarray, np.ndarray]:

@@ -97,6 +97,16 @@ def test_hot_anchors_small_shards_and_spills_change_nothing(spark):
     assert_equals_brute_force(documents(spark, texts), 10, shards)
 
 
+def test_shards_that_cannot_spill_are_sorted_in_parts(spark, spark_settings, monkeypatch):
+    # An address that is made up for the test; it stands for a shared folder that is no mounted path.
+    monkeypatch.setattr("shelfcast.llm.repeated_strings.shared_folder", lambda spark: "hdfs://cluster/scratch")
+    spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    chooser, shards = random.Random(1), ShardSettings(hot_anchor_bytes=4000, memory_bytes=48 << 10)
+    texts = ["".join(chooser.choices("abé", k=size)) for size in range(0, 160, 2)]
+    assert shards.scratch(spark).folder is None
+    assert_equals_brute_force(documents(spark, texts), 10, shards)
+
+
 def test_a_lone_copy_meets_those_that_another_task_holds_twice(spark):
     passage = prose(1, 60)
     assert_equals_brute_force(documents(spark, {1: passage * 2}).union(documents(spark, {2: passage})), 100)
