@@ -2,6 +2,8 @@
 
 The plan is best-fit decreasing, but it moves counts of equal pieces into runs of equally full sequences, so its size
 depends on the sequence length and not on the corpus. Pieces then find their slots by their rank within their length.
+Neighbouring ranks are dealt to different sequences of their run, so the copies of a piece that a mix took twice share
+a sequence only if their run has no other, or if they fall on both sides of a run's end.
 
 Odd rows: every row is packed, repeated ones and those with null ids too. Equal lengths are ranked by `order`. A
 length that is null, below 1 or above the capacity is an error. An empty table gives an empty result. Other columns
@@ -68,13 +70,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, order: Sequence[str] =
     plan = plan_best_fit(histogram, capacity)
     slots = local_frame(pieces.sparkSession, plan, ", ".join(f"{name} long" for name in Slots._fields))
     takes_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
+    n_sequences = "((end_rank - first_rank) div per_sequence)"
     return (
         with_sum_before(pieces, ["length"], ["turn"], rank=F.lit(1))
         .join(broadcast_if_small(slots, len(plan)), takes_slot)
         .select(
             "row.*",
-            F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            F.expr("first_offset + (rank - first_rank) % per_sequence * slot_length").alias("offset"),
+            F.expr(f"first_sequence + (rank - first_rank) % {n_sequences}").alias("sequence_id"),
+            F.expr(f"first_offset + (rank - first_rank) div {n_sequences} * slot_length").alias("offset"),
         )
     )
 
