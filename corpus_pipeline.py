@@ -9,6 +9,7 @@ ties go to the smaller doc_id, and an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from shelfcast.llm.corpus import read_corpus_table, store
 from shelfcast.llm.exact_dedup import drop_exact_copies
 from shelfcast.llm.jaccard_join import drop_near_copies
 from shelfcast.llm.mixing import mix_sources
-from shelfcast.llm.queries import GOOD_FROM, packing_layout, quality_model
+from shelfcast.llm.queries import GOOD_FROM, packing_layout, quality_model, training_sequences
 from shelfcast.session import build_session
 
 
@@ -56,8 +57,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def run_to_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As `run`, but with one row of token ids for each sequence instead of the places of its pieces."""
+    return training_sequences(_apply(STAGES[:-1], spark, sf_dir))
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
+    for name, apply_stage in stages:
         rows = store(apply_stage(spark, rows, sf_dir), name)
     return rows
 
@@ -66,5 +76,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("--result-dir", required=True, help="a new folder for the packed pieces")
+    parser.add_argument("--token-ids", action="store_true", help="write whole sequences of token ids instead")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.result_dir)
+    job = run_to_sequences if options.token_ids else run
+    job(build_session(), options.data_dir).write.parquet(options.result_dir)

@@ -14,7 +14,7 @@ from shelfcast.llm.jaccard_join import similarity_classes
 from shelfcast.llm.language import fit_languages
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.nearest_neighbours import nearest_neighbours
-from shelfcast.llm.packing import pack_pieces
+from shelfcast.llm.packing import assemble_sequences, pack_pieces
 from shelfcast.llm.quality import QualityModel, fit_quality
 from shelfcast.llm.repeated_strings import remove_repeats
 from shelfcast.llm.tokenizing import token_pieces
@@ -103,6 +103,12 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_LENGTH)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences of `packing_layout` with their token ids, ready for a training job."""
+    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_LENGTH)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_LENGTH))
+
+
 def _held_out(folds: tuple[int, int]) -> Column:
     """Whether a row is in the held-out fold; one without a doc_id is in none."""
     n_folds, held_out_fold = folds

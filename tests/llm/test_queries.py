@@ -9,6 +9,7 @@ import pytest
 
 from shelfcast.llm import queries, queries_sql
 from tests.compare import assert_same_rows
+from tests.llm.corpora import odd_documents
 from tests.llm.test_repeated_strings import brute_force
 
 
@@ -50,6 +51,15 @@ def test_held_out_labels_and_sources_never_reach_a_score(spark, sample_dir, tmp_
     assert len(found) == len(docs) and found.held_out.equals(is_held_out(found)) and found.score.between(0, 1).all()
 
 
+def test_training_sequences_hold_the_ids_that_the_layout_places(spark):
+    docs = odd_documents(spark)
+    sequences = {row.sequence_id: row.token_ids for row in queries.training_sequences(docs).collect()}
+    pieces = queries.packing_layout(docs).collect()
+    stored = [sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)] for row in pieces]
+    assert list(map(zlib.crc32, stored)) == [row.ids_crc32 for row in pieces]
+    assert sum(map(len, sequences.values())) == sum(map(len, stored))
+
+
 def test_every_page_has_its_text_counted_in_code_points(spark, sample_dir):
     articles = queries.main_text(spark, sample_dir).collect()
     assert len(articles) == len(pd.read_parquet(f"{sample_dir}/pages.parquet"))
