@@ -60,12 +60,11 @@ def fit_toxicity(
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     max_sample_rows: int = 20_000,
-    max_candidate_stems: int = 5_000,
 ) -> ToxicityModel:
     """Learn from at most `max_sample_rows` of the documents in `labels` (doc_id, label), where 1 marks a toxic one."""
     sample = labelled_texts(docs, labels, max_sample_rows).select("text", "label").distinct()
     sample = store(sample, "toxicity-sample")
-    lexicon = replace(start.lexicon, stems={**start.lexicon.stems, **learn_stems(sample, max_candidate_stems)})
+    lexicon = replace(start.lexicon, stems={**start.lexicon.stems, **learn_stems(sample)})
     table = compile_grammar()
 
     def profile_texts(batches: Batches) -> Batches:

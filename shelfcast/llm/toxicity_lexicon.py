@@ -1,7 +1,8 @@
 """The words that the toxicity grammar knows: fixed lists for its roles, and stems of insults learned from labels."""
 
 import string
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -10,8 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.frames import local_frame
 from shelfcast.llm.arrays import bounds_of, ranges
 from shelfcast.llm.batches import Batches, Words, sized_batches, split_words
+from shelfcast.llm.corpus import store, store_lookup
 from shelfcast.llm.toxicity_grammar import (
     CLOSES_QUOTE,
     ENDS_CLAUSE,
@@ -49,6 +52,7 @@ MAX_USES = 3
 MIN_LIFT, MIN_EVIDENCE = 8.0, 20.0
 # It must also occur in this many toxic texts that the better stems hit fewer than EXPLAINED_AT times.
 MIN_NEW_TEXTS, EXPLAINED_AT = 3, 4
+STEMS_PER_PAGE = 500
 
 
 @dataclass(frozen=True)
@@ -87,40 +91,60 @@ class Lexicon:
         return tags, np.where(listed > 0, 1.0, stem_weights)
 
 
-def learn_stems(sample: DataFrame, max_candidates: int) -> dict[str, float]:
+def learn_stems(sample: DataFrame) -> dict[str, float]:
     """Word beginnings that mark the toxic texts of a bounded sample (text, label), each with a weight up to 1.
 
     Candidates are taken in order of evidence, unless they extend or shorten a chosen stem or occur only in texts that
     are explained already. That keeps out the ordinary words of a toxic text with many near copies.
+
+    All candidates stay in a table and are fetched a page at a time. One that is chosen or passed over can never
+    qualify again, so each page is the head of those that still do, and its size does not affect the result.
     """
-    candidates = _candidate_stems(sample, max_candidates)
-    stems = pa.array(list(candidates), pa.string())
+    sizes = dict(sample.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        return {}
 
     def find(batches: Batches) -> Batches:
         for batch in sized_batches(batches):
             for found, text, stem, uses in _stem_uses(batch["text"]):
-                hits = pa.record_batch({"text_no": batch["text_no"].take(text), "stem": found.take(stem), "uses": uses})
-                yield hits.filter(pc.is_in(found, stems).take(stem))
+                yield pa.record_batch({"text_no": batch["text_no"].take(text), "stem": found.take(stem), "uses": uses})
 
+    candidates = store_lookup(_candidate_stems(sample, sizes), "candidate-stems")
     toxic = sample.where("label = 1").select(F.xxhash64("text").alias("text_no"), "text")
-    hits = toxic.mapInArrow(find, "text_no long, stem string, uses long").groupBy("stem")
-    uses_by_text = dict(hits.agg(F.map_from_entries(F.collect_list(F.struct("text_no", "uses")))).collect())
-
-    chosen, explained = {}, {}
-    for stem, weight in candidates.items():
-        is_nested = any(stem.startswith(other) or other.startswith(stem) for other in chosen)
-        n_new = sum(explained.get(text, 0) < EXPLAINED_AT for text in uses_by_text[stem])
-        if n_new >= MIN_NEW_TEXTS and not is_nested:
-            chosen[stem] = weight
-            explained |= {text: explained.get(text, 0) + uses for text, uses in uses_by_text[stem].items()}
-    return chosen
+    hits = store(toxic.mapInArrow(find, "text_no long, stem string, uses long").join(candidates, "stem"), "stem-hits")
+
+    chosen, explained = {}, Counter()
+    while True:
+        page = _open_candidates(hits, chosen, explained).take(STEMS_PER_PAGE)
+        for stem, weight, uses_by_text in page:
+            n_new = sum(explained[text] < EXPLAINED_AT for text in uses_by_text)
+            if n_new >= MIN_NEW_TEXTS and not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
+                chosen[stem] = weight
+                explained.update(uses_by_text)
+        if len(page) < STEMS_PER_PAGE:
+            return chosen
+
+
+def _open_candidates(hits: DataFrame, chosen: Iterable[str], explained: Mapping[int, int]) -> DataFrame:
+    """The stems that may still be chosen, best and then longest first, with weights and uses in unexplained texts."""
+    spark, stem, other = hits.sparkSession, F.col("stem"), F.col("other")
+    done = local_frame(spark, [(text,) for text, uses in explained.items() if uses >= EXPLAINED_AT], "text_no long")
+    others = local_frame(spark, [(taken,) for taken in chosen], "other string")
+    # Nested stems begin alike, which gives the join a key.
+    begin_alike = stem.substr(1, STEM_LENGTHS[0]) == other.substr(1, STEM_LENGTHS[0])
+    return (
+        hits.join(F.broadcast(done), "text_no", "left_anti")
+        .join(F.broadcast(others), begin_alike & (stem.startswith(other) | other.startswith(stem)), "left_anti")
+        .groupBy("stem", "weight", "evidence")
+        .agg(F.map_from_entries(F.collect_list(F.struct("text_no", "uses"))).alias("uses_by_text"))
+        .where(F.size("uses_by_text") >= MIN_NEW_TEXTS)
+        .orderBy(F.desc("evidence"), -F.length("stem"), "stem")
+        .select("stem", "weight", "uses_by_text")
+    )
 
 
-def _candidate_stems(sample: DataFrame, limit: int) -> dict[str, float]:
-    """The stems that are clearly more frequent in toxic texts, best and then longest first, with their weights."""
-    sizes = dict(sample.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        return {}
+def _candidate_stems(sample: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """The stems that are clearly more frequent in toxic texts, with weight and evidence. `sizes` counts each label."""
 
     def count(batches: Batches) -> Batches:
         for batch in sized_batches(batches, max_bytes=4 << 20):
@@ -136,8 +160,8 @@ def _candidate_stems(sample: DataFrame, limit: int) -> dict[str, float]:
         F.when(seen > 0, seen * F.log(seen / ((clean + toxic) * expected))).otherwise(0.0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    best = counts.where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE)).orderBy(-evidence, -F.length("stem"), "stem")
-    return dict(best.select("stem", 1 - 1 / lift).take(limit))
+    frequent = counts.where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
+    return frequent.select("stem", (1 - 1 / lift).alias("weight"), evidence.alias("evidence"))
 
 
 def _stem_uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:

@@ -1,10 +1,12 @@
 """The toxicity grammar on single clauses, and its learning by held-out accuracy. All abuse is made up for the test."""
 
 import random
+import string
 
 import pytest
 
 from shelfcast.functions.frames import local_frame
+from shelfcast.llm import toxicity_lexicon
 from shelfcast.llm.toxicity import ToxicityModel, fit_toxicity
 from shelfcast.llm.toxicity_grammar import ATTACK, CASCADE, N_INPUT_TAGS, compile_grammar
 from tests.llm.corpora import LONG_TEXT, documents, odd_documents, prose
@@ -82,6 +84,26 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_text(model):
     assert model.lexicon.stems.keys() == {"zorg", "blex"}
 
 
+def test_stems_are_learned_behind_thousands_of_candidates_from_near_copies(spark):
+    # Two long texts of words made up for the test. Their 8,000 or so stems all have more evidence than the insults.
+    chooser, texts = random.Random(0), {doc_id: text_of(doc_id) for doc_id in range(2000) if doc_id % 5 or doc_id < 100}
+    for first_id in (10_000, 20_000):
+        text = " ".join("".join(chooser.choices(string.ascii_lowercase, k=10)) for _ in range(500))
+        texts |= {first_id + 5 * copy: f"{text} {copy}" for copy in range(60)}
+    labels = local_frame(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in texts], LABEL_SCHEMA)
+
+    stems = fit_toxicity(documents(spark, texts), labels).lexicon.stems
+
+    assert stems.keys() >= {"zorg", "blex"} and len(stems) <= 2 + 2 * toxicity_lexicon.EXPLAINED_AT
+
+
+def test_the_size_of_a_page_does_not_affect_the_stems(spark, monkeypatch):
+    sample = local_frame(spark, [(text_of(i), int(i % 5 == 0)) for i in range(400)], "text string, label int")
+    at_once = toxicity_lexicon.learn_stems(sample)
+    monkeypatch.setattr(toxicity_lexicon, "STEMS_PER_PAGE", 1)
+    assert toxicity_lexicon.learn_stems(sample) == at_once and len(at_once) == 2
+
+
 def test_held_out_documents_are_told_apart(spark, model):
     unseen = documents(spark, {doc_id: text_of(doc_id) for doc_id in range(700, 900)})
     assert sorted(row.doc_id for row in model.score(unseen).collect() if row.score >= 0.7) == list(range(700, 900, 5))
