@@ -4,7 +4,7 @@ A host's pages are dealt into cohorts of bounded size, so every page is evidence
 cohort's template leaves open are slots. The article is the element whose slots hold the most running text across the
 cohort, widened to the element that its headline opens. Within it, template text, boxes that the template labels,
 appended records, lists of links and anything marked as furniture are left out. Pages with too few siblings have no
-template and are judged by their own text and markup.
+template and are judged by their own text and markup. Pages that carry the same article count as one.
 
 Odd rows: null html is an empty page, and a page without an article has empty text. Pages are read whole, however
 long or broken. Every row gets a result, repeated ones and null ids too; pages without a host count as one site. Of
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Batches
 from shelfcast.llm.corpus import store_lookup, text_or_empty
-from shelfcast.llm.html_outline import CONTAINERS, HEADINGS, Path, Text, Token, outline
+from shelfcast.llm.html_copies import article_numbers
+from shelfcast.llm.html_outline import CONTAINERS, HEADINGS, Path, Text, Token, may_be_content, outline, wrappers_among
 from shelfcast.llm.html_template import deduce_template, differentiate_roles
 
 HOST_PATTERN = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -59,8 +60,10 @@ def extract_main_text(pages: DataFrame, pages_per_cohort: int = 64) -> DataFrame
 def main_texts(htmls: Sequence[str]) -> list[str]:
     """The main text of each of a few pages of one host."""
     root = Path()
-    pages = differentiate_roles([outline(html, root) for html in htmls])
-    site = _Site(pages)
+    outlines = [outline(html, root) for html in htmls]
+    articles = article_numbers(outlines)
+    pages = differentiate_roles(outlines, articles)
+    site = _Site(pages, articles)
     return [" ".join(text.words for text in site.article(tokens)) for tokens in pages]
 
 
@@ -80,17 +83,16 @@ def _cohorts(rows: Iterable[dict], max_pages: int) -> Iterator[list[dict]]:
 class _Site:
     """What a cohort's pages tell about their layout: its template, and how much text each element's slots hold."""
 
-    def __init__(self, pages: Sequence[Sequence[Token]]):
-        self._template = deduce_template(pages)
+    def __init__(self, pages: Sequence[Sequence[Token]], articles: Sequence[int]):
+        self._template = deduce_template(pages, articles)
         counts = [Counter(token for token in tokens if isinstance(token, Path)) for tokens in pages]
         self._n_pages = Counter(path for page in counts for path in page)
         self._repeated = {path for page in counts for path, count in page.items() if count > 1}
         texts = [token for tokens in pages for token in tokens if isinstance(token, Text)]
         self._lineage = {path: path.lineage() for path in {text.path for text in texts}}
 
-        landmarks = [path for path in self._n_pages if path.tag in ("h1", "main")]
-        self._wrappers = {place for path in landmarks for place in path.lineage()}
-        self._is_content = {path: self._may_be_content(places) for path, places in self._lineage.items()}
+        self._wrappers = wrappers_among(self._n_pages)
+        self._is_content = {path: may_be_content(places, self._wrappers) for path, places in self._lineage.items()}
         self._holder = {path: next(filter(self._can_hold, places)) for path, places in self._lineage.items()}
 
         texts = [text for text in texts if self._is_content[text.path]]
@@ -201,15 +203,6 @@ class _Site:
     def _can_hold(self, path: Path) -> bool:
         return path.tag in CONTAINERS and path not in self._repeated
 
-    def _may_be_content(self, places: Sequence[Path]) -> bool:
-        """Furniture is no content, but for the headings in an article's own header; a wrapper's name says nothing."""
-        is_title = places[0].tag in HEADINGS and any(place.tag in ("article", "main") for place in places)
-        return not any(
-            place.is_furniture or (place.is_suspect and place not in self._wrappers)
-            for place in places
-            if not (is_title and place.tag == "header")
-        )
-
     def _shared_article(self, texts: Sequence[Text]) -> set[Text]:
         """If all pages carry one article, it looks like template: a headed or marked element with little else."""
         fixed_chars, all_chars = Counter(), Counter()
@@ -222,11 +215,22 @@ class _Site:
         largest = max(marked, key=all_chars.get, default=None)
         if fixed_chars == all_chars:
             return set(texts)
-        if 2 * fixed_chars[largest] > all_chars[largest] and not any(
-            text.path.tag == "h1" and text not in self._template.tokens for text in texts
-        ):
-            return {text for text in texts if self._holder[text.path] is largest}
-        return set()
+        own_tags = {text.path.tag for text in texts if text not in self._template.tokens}
+        if 2 * fixed_chars[largest] > all_chars[largest] and "h1" not in own_tags:
+            cells = {holder for holder in all_chars if holder.tag == "td" and largest in holder.lineage()}
+            return {text for text in texts if self._holder[text.path] is largest or self._holder[text.path] in cells}
+        if not own_tags.isdisjoint(HEADINGS):
+            return set()
+
+        # The running text of the pages' only headline may also lie in elements of its own.
+        titled = {self._holder[text.path] for text in texts if text.path.tag in HEADINGS}
+        shared = set()
+        for region in titled.difference(with_prose):
+            if region.tag == "article" or (region in headed and region.tag not in ("body", "html")):
+                within = [holder for holder in with_prose if region in holder.lineage()]
+                if 2 * sum(map(fixed_chars.get, within)) > sum(map(all_chars.get, within)):
+                    shared.update([region, *within])
+        return {text for text in texts if self._holder[text.path] in shared}
 
 
 def _is_link_list(text: Text) -> bool:

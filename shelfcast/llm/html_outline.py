@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -108,6 +109,21 @@ def outline(html: str, root: Path) -> list[Token]:
     return reader.tokens
 
 
+def wrappers_among(paths: Iterable[Path]) -> set[Path]:
+    """The headlines and main elements among the places, and all places around them."""
+    return {place for path in paths if path.tag in ("h1", "main") for place in path.lineage()}
+
+
+def may_be_content(places: Sequence[Path], wrappers: Container[Path]) -> bool:
+    """Furniture is no content, but for the headings in an article's own header; a wrapper's name says nothing."""
+    is_title = places[0].tag in HEADINGS and any(place.tag in ("article", "main") for place in places)
+    return not any(
+        place.is_furniture or (place.is_suspect and place not in wrappers)
+        for place in places
+        if not (is_title and place.tag == "header")
+    )
+
+
 class _Reader:
     # As in browsers, elements that are nested deeper than this become siblings.
     MAX_DEPTH = 256

@@ -3,6 +3,7 @@
 Tokens that occur equally often as each other on every page form a class. Chance rarely makes a class that is large,
 frequent, always in the same order and properly nested in the others, so those classes are taken for the template.
 Elements that look alike but play different roles are told apart first, or their counts would hide the classes.
+A class is frequent by the different articles that it occurs with, so copying an article does not make it template.
 """
 
 from bisect import bisect_left
@@ -10,6 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from shelfcast.llm.html_copies import article_numbers
 from shelfcast.llm.html_outline import Path, Text, Token
 
 MIN_PAGES, MIN_PAGE_SHARE = 3, 0.1
@@ -25,24 +27,25 @@ class Template:
     records: set[Path] = field(default_factory=set)
 
 
-def differentiate_roles(pages: Sequence[Sequence[Token]]) -> list[list[Token]]:
-    """The pages again, with one place for each role in their layout.
+def differentiate_roles(pages: Sequence[Sequence[Token]], articles: Sequence[int]) -> list[list[Token]]:
+    """The pages again, with one place for each role in their layout. `articles` numbers the article of each.
 
-    Digits in a name count unless they are one page's own, as in "post-17". Articles and unnamed containers are told
+    Digits in a name count unless they are one article's own, as in "post-17". Articles and unnamed containers are told
     apart by the kind of block that they open with, which separates the headed column from those beside it.
     """
-    different = dict.fromkeys(map(tuple, pages))
-    n_pages = Counter(name for tokens in different for name in {t.name for t in tokens if isinstance(t, Path)})
-    shared_names = {name for name, count in n_pages.items() if count >= min(2, len(different))}
+    uses = {(t.name, article) for tokens, article in zip(pages, articles) for t in tokens if isinstance(t, Path)}
+    least_articles = min(2, len(set(articles)))
+    shared_names = {name for name, count in Counter(name for name, _ in uses).items() if count >= least_articles}
     root = Path()
     return [_with_roles(tokens, shared_names, root) for tokens in pages]
 
 
-def deduce_template(pages: Sequence[Sequence[Token]]) -> Template:
+def deduce_template(pages: Sequence[Sequence[Token]], articles: Sequence[int] | None = None) -> Template:
     """The template of pages that were read under one root; it is empty if they are too few to tell."""
-    positions = [_positions(tokens) for tokens in dict.fromkeys(map(tuple, pages))]
+    different = dict(zip(map(tuple, pages), articles or article_numbers(pages)))
+    positions = [_positions(tokens) for tokens in different]
     template, taken = Template(), [[] for _ in positions]
-    for vector, members in _frequent_classes(positions):
+    for vector, members in _frequent_classes(positions, list(different.values())):
         found = {page: list(zip(*(positions[page][token] for token in members))) for page, _ in vector}
         if all(_is_valid(occurrences, taken[page]) for page, occurrences in found.items()):
             template.tokens.update(members)
@@ -79,17 +82,22 @@ def _positions(tokens: Sequence[Token]) -> dict[Token, list[int]]:
     return positions
 
 
-def _frequent_classes(positions: Sequence[dict[Token, list[int]]]) -> list[tuple[tuple, list[Token]]]:
+def _frequent_classes(
+    positions: Sequence[dict[Token, list[int]]], articles: Sequence[int]
+) -> list[tuple[tuple, list[Token]]]:
     """Occurrence vectors, as (page, count) pairs, with their tokens; outer classes come before those nested in them.
 
-    A class needs an element of its own: texts that merely recur together are content that the pages share.
+    A class needs an element of its own: texts that merely recur together are content that the pages share. Copies of
+    an article support a class once, unless they repeat it a different number of times, as they may their comments.
     """
     vectors, classes = defaultdict(list), defaultdict(list)
     for page, tokens in enumerate(positions):
         for token, places in tokens.items():
             vectors[token].append((page, len(places)))
+    n_articles = len(set(articles))
+    least_support = max(min(MIN_PAGES, n_articles), MIN_PAGE_SHARE * n_articles)
     for token, vector in vectors.items():
-        if len(vector) >= max(MIN_PAGES, MIN_PAGE_SHARE * len(positions)):
+        if len(vector) >= MIN_PAGES and len({(articles[page], count) for page, count in vector}) >= least_support:
             classes[tuple(vector)].append(token)
     candidates = [
         (vector, members)

@@ -113,6 +113,46 @@ def test_a_much_copied_article_leaves_the_others_whole():
         assert main_texts(htmls) == list(articles)
 
 
+def copied_page(layout: str, seed: int, own: str, title: str = "Haro kimu") -> tuple[str, str]:
+    """One article, with an element that other articles lack, amid the menus, adverts and comments of page `seed`."""
+    html, article = page(layout, seed, [title, prose(9001, 40), "Kato rimu", prose(9002, 40)])
+    old, new = {
+        "table": ("<p>Kato rimu", "<table><tr><th>Kato<td>rimu</table>"),
+        "quotation": ("<p>Kato rimu", "<blockquote>Kato rimu</blockquote>"),
+        "post id": (f"post-{seed}", "post-17"),
+    }[own]
+    return html.replace(old, new), article
+
+
+@pytest.mark.parametrize("own", ["table", "quotation", "post id"])
+@pytest.mark.parametrize(("n_copies", "n_others"), [(3, 1), (3, 27), (7, 57), (40, 24)])
+def test_a_copied_article_with_an_element_of_its_own_is_no_template(own, n_copies, n_others):
+    for layout in ("semantic", "named", "opaque", "unnamed", "numbered", "own number", "labelled boxes", "teasers"):
+        pages = [copied_page(layout, seed, own) for seed in range(n_copies)]
+        htmls, articles = zip(*pages, *(page(layout, 100 + seed) for seed in range(n_others)))
+        assert main_texts(htmls) == list(articles)
+
+
+@pytest.mark.parametrize("layout", ["semantic", "opaque", "unnamed", "teasers"])
+def test_copies_under_new_titles_are_no_template(layout):
+    pages = [copied_page(layout, seed, "table", prose(seed, 5)) for seed in range(4)]
+    htmls, articles = zip(*pages, *(page(layout, 100 + seed) for seed in range(8)))
+    assert main_texts(htmls) == list(articles)
+
+
+@pytest.mark.parametrize("layout", ["unnamed", "lead", "headed wrapper"])
+def test_a_host_of_nothing_but_copies_keeps_the_whole_article(layout):
+    htmls, articles = zip(*(copied_page(layout, seed, "table") for seed in range(8)))
+    assert main_texts(htmls) == list(articles)
+
+
+def test_a_notice_beside_some_of_the_articles_is_still_template():
+    notice = f'<div class="qz"><h2>On sport</h2><p>{prose(9003, 200)}</p></div>'
+    htmls, articles = zip(*(page("own number", seed) for seed in range(12)))
+    with_notice = [html.replace("</h1>", f"</h1>{notice}") for html in htmls[:5]]
+    assert main_texts([*with_notice, *htmls[5:]]) == list(articles)
+
+
 def test_a_class_in_changing_order_is_no_template():
     def template_texts(orders):
         root, blocks = Path(), {"a": '<div class="a">One</div>', "b": '<div class="b">Two</div>', "-": ""}
