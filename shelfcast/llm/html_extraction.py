@@ -13,7 +13,8 @@ equally good elements the first wins. An empty table gives an empty result. Othe
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import takewhile
+from itertools import batched, groupby, takewhile
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,10 +24,12 @@ from shelfcast.llm.batches import Batches
 from shelfcast.llm.corpus import store_lookup, text_or_empty
 from shelfcast.llm.html_copies import article_numbers
 from shelfcast.llm.html_outline import CONTAINERS, HEADINGS, Path, Text, Token, may_be_content, outline, wrappers_among
-from shelfcast.llm.html_template import deduce_template, differentiate_roles
+from shelfcast.llm.html_template import MIN_PAGES, deduce_template, differentiate_roles
 
 HOST_PATTERN = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 MAX_COHORT_CHARS = 16 << 20
+# Long pages lower a host's mean cohort to this many at least, or dealing by hash would leave some without siblings.
+MIN_MEAN_COHORT = 32
 # How much text counts toward its element: in a repeated record, and in an element marked or headed as the article.
 RECORD_WEIGHT, ARTICLE_WEIGHT = 0.1, 10.0
 # A sibling of the same kind continues the article if it holds this share of its running text.
@@ -39,14 +42,18 @@ def extract_main_text(pages: DataFrame, pages_per_cohort: int = 64) -> DataFrame
     """Per page: page_id, url and `text`, the article's blocks in page order, joined by single spaces."""
     host = F.regexp_extract(F.lower(text_or_empty("url")), HOST_PATTERN, 1)
     pages = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html"), host.alias("host"))
-    large_hosts = pages.groupBy("host").agg(F.ceil(F.count("*") / pages_per_cohort).alias("n_cohorts"))
+    by_count = F.ceil(F.count("*") / pages_per_cohort)
+    by_size = F.least(F.ceil(F.sum(F.length("html")) / MAX_COHORT_CHARS), F.floor(F.count("*") / MIN_MEAN_COHORT))
+    large_hosts = pages.groupBy("host").agg(F.greatest(by_count, by_size).alias("n_cohorts"))
     cohort_no = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_cohorts", F.lit(1)))
 
     def extract(batches: Batches) -> Batches:
         schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
         for cohort in _cohorts((row for batch in batches for row in batch.to_pylist()), 4 * pages_per_cohort):
             texts = main_texts([row["html"] for row in cohort])
-            yield pa.RecordBatch.from_pylist([row | {"text": text} for row, text in zip(cohort, texts)], schema)
+            results = (row | {"text": text} for row, text in zip(cohort, texts))
+            for rows in batched(results, 1 + MAX_COHORT_CHARS // max(1, *map(len, texts))):
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     return (
         pages.join(store_lookup(large_hosts.where("n_cohorts > 1"), "large-hosts"), "host", "left")
@@ -59,25 +66,28 @@ def extract_main_text(pages: DataFrame, pages_per_cohort: int = 64) -> DataFrame
 
 def main_texts(htmls: Sequence[str]) -> list[str]:
     """The main text of each of a few pages of one host."""
-    root = Path()
-    outlines = [outline(html, root) for html in htmls]
+    root, different = Path(), dict.fromkeys(htmls)
+    outlines = [outline(html, root) for html in different]
     articles = article_numbers(outlines)
     pages = differentiate_roles(outlines, articles)
     site = _Site(pages, articles)
-    return [" ".join(text.words for text in site.article(tokens)) for tokens in pages]
+    text_of = {html: " ".join(text.words for text in site.article(tokens)) for html, tokens in zip(different, pages)}
+    return [text_of[html] for html in htmls]
 
 
 def _cohorts(rows: Iterable[dict], max_pages: int) -> Iterator[list[dict]]:
-    """The runs of rows of one cohort, cut further if repeated rows or long pages make them too large."""
-    cohort, n_chars = [], 0
-    for row in rows:
-        if cohort and (row["cohort"] != cohort[0]["cohort"] or len(cohort) == max_pages or n_chars > MAX_COHORT_CHARS):
-            yield cohort
-            cohort, n_chars = [], 0
-        cohort.append(row)
-        n_chars += len(row["html"])
-    if cohort:
-        yield cohort
+    """The runs of rows of one cohort, in parts. A remainder too small for a template joins the part before it."""
+    for _, run in groupby(rows, itemgetter("cohort")):
+        previous, part, htmls, n_chars = [], [], {}, 0
+        for row in run:
+            if len(part) == max_pages or (n_chars > MAX_COHORT_CHARS and len(htmls) >= MIN_PAGES):
+                if previous:
+                    yield previous
+                previous, part, htmls, n_chars = part, [], {}, 0
+            # Repeats of a page share one string, as a part may have to hold many while it waits for different pages.
+            part.append(row | {"html": htmls.setdefault(row["html"], row["html"])})
+            n_chars += len(row["html"])
+        yield from (previous, part) if previous and len(htmls) >= MIN_PAGES else (previous + part,)
 
 
 class _Site:

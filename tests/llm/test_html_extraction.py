@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.functions.frames import local_frame
-from shelfcast.llm.html_extraction import extract_main_text, main_texts
+from shelfcast.llm.html_extraction import MAX_COHORT_CHARS, extract_main_text, main_texts
 from shelfcast.llm.html_outline import Path, Text, outline
 from shelfcast.llm.html_template import deduce_template
 from tests.llm.corpora import LONG_TEXT, prose, with_clashing_columns
@@ -196,5 +196,17 @@ def test_hosts_are_split_into_cohorts_and_odd_rows_get_results(spark):
     assert sorted(found, key=str) == sorted([(page_id, url, text) for page_id, url, _, text in cases], key=str)
 
 
+@pytest.mark.parametrize(
+    ("seeds", "huge"),
+    [(range(6), 0), (range(6), 3), (range(6), 4), ([0, 1, 2, 3, 4, 4, 4], 3)],
+    ids=["first page", "two left", "one left", "repeats left"],
+)
+def test_a_huge_page_leaves_no_page_of_its_host_without_a_template(spark, seeds, huge):
+    padding = {huge: f"<!--{' ' * MAX_COHORT_CHARS}-->"}
+    rows = [(seed, f"https://example.com/{seed}", page("opaque", seed)[0] + padding.get(seed, "")) for seed in seeds]
+    found = extract_main_text(local_frame(spark, rows, PAGE_SCHEMA)).select("page_id", "text").collect()
+    assert sorted(map(tuple, found)) == [(seed, page("opaque", seed)[1]) for seed in seeds]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert extract_main_text(local_frame(spark, [], PAGE_SCHEMA)).collect() == []
