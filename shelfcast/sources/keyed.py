@@ -1,8 +1,7 @@
-"""Stored tables whose rows are updated by key, at a cost that follows the update rather than the table.
+"""Stored tables whose rows are updated by key, writing what changed rather than the whole table.
 
-An update is published as a folder of just the changed rows, which readers lay over the table's base. Small folders
-are merged when they become many, and all are folded into the base once they amount to a good part of it. Each changed
-row is thus rewritten only a few times, however the changes are scattered.
+An update is published as a folder of just the changed rows, which readers lay over the table's base. When the folders
+become many they are rewritten as one, and they are folded into the base once they amount to a good part of it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,14 +10,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import all_of
 from shelfcast.sources.staging import broadcast_if_small, checkpoint_counted, counting
 from shelfcast.sources.versioned import DELETED, VERSION, VersionedTable, latest_changes, with_changes
 
 MAX_CHANGED_SHARE = 0.25
 MAX_CHANGE_FOLDERS = 8
-# Up to this many keys are handed to the Parquet reader, which then skips the pages without them.
-MAX_PUSHED_KEYS = 1000
 
 
 class KeyedTable(VersionedTable):
@@ -31,12 +27,10 @@ class KeyedTable(VersionedTable):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of `wanted`, whose columns are part of the key."""
         wanted, n_wanted = checkpoint_counted(wanted.distinct())
-        values = zip(*wanted.collect()) if n_wanted <= MAX_PUSHED_KEYS else []
-        may_match = all_of(F.col(name).isin(*set(own)) for name, own in zip(wanted.columns, values)) & (n_wanted > 0)
         wanted = broadcast_if_small(wanted, n_wanted)
 
         def matching(rows: DataFrame) -> DataFrame:
-            return rows.where(may_match).join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+            return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 
         return self._read(None, matching)
 
@@ -54,12 +48,9 @@ class KeyedTable(VersionedTable):
         elif n_rows + sum(folders.values()) > MAX_CHANGED_SHARE * manifest.base_rows:
             self.write(with_changes(self.read(), changes, n_rows, self.key), properties)
         else:
-            merged = []
-            while len(manifest.changes) >= MAX_CHANGE_FOLDERS and folders and [*folders.values()][-1] <= 2 * n_rows:
-                folder, n_older = folders.popitem()
-                merged, n_rows = [*merged, folder], n_rows + n_older
-            if merged:
-                changes = latest_changes(changes.unionByName(self._read_changes(manifest, merged)), self.key)
+            if len(folders) >= MAX_CHANGE_FOLDERS:
+                changes = latest_changes(changes.unionByName(self._read_changes(manifest, folders)), self.key)
+                folders = {}
             folder = self._new_folder(number)
             observed, observation = counting(changes.hint("rebalance"))
             observed.write.parquet(f"{self.folder.path}/{folder}")

@@ -64,6 +64,30 @@ def test_upserts_write_only_their_rows_until_they_are_merged_and_folded_in(spark
     assert VersionedTable(spark, tmp_path).version() == 5 and len(table.superseded_folders()) == 4
 
 
+def test_change_folders_of_any_sizes_are_compacted_into_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
+    table = keyed.KeyedTable(spark, tmp_path, ["id"])
+    table.write(spark.range(100))
+    for start, end in ((0, 12), (100, 103), (103, 104)):
+        table.upsert(spark.range(start, end), deletes=F.col("id") < 100)
+
+    assert list(table.manifest().changes.values()) == [16]
+    assert rows_of(table.read()) == [(n,) for n in range(12, 104)]
+
+
+@pytest.mark.parametrize("wanted", [[], [3, 3, 5, 20, 99]])
+def test_a_lookup_joins_its_keys_without_collecting_them(spark, tmp_path, monkeypatch, wanted):
+    table, keys = keyed.KeyedTable(spark, tmp_path, ["id"]), local_frame(spark, zip(wanted), "id long")
+    table.write(spark.range(20))
+    table.upsert(spark.range(5, 21, 15), deletes=F.col("id") == 5)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(keys), "collect", lambda rows: pytest.fail("The keys were collected"))
+        found = table.lookup(keys)
+
+    assert rows_of(found) == [(n,) for n in (3, 20) if n in wanted]
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(spark, by_month):
     with pytest.raises(DataError, match="not being replaced"):
         by_month.replace_partitions(_months(spark, (2, "stray")), [1])
