@@ -2,6 +2,7 @@
 
 from itertools import product
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
+from shelfcast.kernels.blocks import to_blocks, to_pieces
 from shelfcast.kernels.trees import Probe, is_sampled
-from shelfcast.models import tree_rows
+from shelfcast.models import tree_rows, tree_training
 from shelfcast.models.boosting import DepthwiseTrees, LeafwiseTrees
 from shelfcast.models.dataset import Dataset, SplitMonths, Splits
 from shelfcast.models.tree_growing import BoostingSettings, GrowingTree, stopping_point
@@ -184,3 +186,62 @@ def test_boosting_stops_when_patience_or_steps_run_out(errors, expected):
 def test_settings_out_of_range_are_refused(settings):
     with pytest.raises(ConfigurationError):
         LeafwiseTrees(**settings)
+
+
+def _watch_steps(monkeypatch, measure) -> list:
+    """A list that receives what `measure` finds after each boosting step."""
+    found, advance = [], tree_rows.TrainingRows.advance
+
+    def advance_and_measure(rows, *arguments):
+        outcome = advance(rows, *arguments)
+        found.append(measure())
+        return outcome
+
+    monkeypatch.setattr(tree_rows.TrainingRows, "advance", advance_and_measure)
+    return found
+
+
+def test_a_fit_keeps_one_checkpoint_at_a_time_and_removes_only_its_own(spark, table, monkeypatch):
+    dataset, shared = _dataset(spark, table), Path(spark.conf.get("spark.checkpoint.dir"))
+    edges = tree_training.bin_edges(dataset, DepthwiseTrees.defaults.max_bins)
+    monkeypatch.setattr(tree_training, "bin_edges", lambda *_: edges)
+    others = set(shared.glob("*/rdd-*"))
+    monkeypatch.setattr(tree_rows, "TREES_PER_CACHE", 1)
+    monkeypatch.setattr(tree_rows, "CACHES_PER_CHECKPOINT", 2)
+    n_checkpoints = _watch_steps(monkeypatch, lambda: len(set(shared.glob("*/rdd-*")) - others))
+
+    DepthwiseTrees(max_steps=6, patience=0, max_depth=1).fit(dataset)
+
+    assert max(n_checkpoints) == 1 and set(shared.glob("*/rdd-*")) <= others
+    assert dataset.get().count() == len(table)
+
+
+def test_equal_rows_are_cached_once(spark, table, monkeypatch):
+    repeated = pd.concat([table.head(300)] * 200).assign(id=range(60_000))
+    dataset, context = _dataset(spark, repeated), spark.sparkContext
+    first_id = context.emptyRDD().id()
+
+    def cached_bytes() -> int:
+        cached = context._jsc.sc().getRDDStorageInfo()
+        return sum(rdd.memSize() + rdd.diskSize() for rdd in cached if rdd.id() > first_id)
+
+    sizes = _watch_steps(monkeypatch, cached_bytes)
+    DepthwiseTrees(max_steps=2).fit(dataset)
+    assert 0 < max(sizes) < len(repeated)
+
+
+def test_blocks_hold_every_row_with_its_bins_residual_and_hash():
+    random = np.random.default_rng(3)
+    free = np.array(np.unravel_index(random.choice(256**3, 9000, replace=False), [256] * 3), np.uint8)
+    bins = np.tile(np.vstack([free, free // 4, np.zeros((1, 9000), np.uint8)]), 2)
+    residuals, row_hashes = bins[0] / 8 - 3, np.arange(18_000, dtype=np.int32)
+    pieces = [piece.to_pylist()[0].values() for piece in to_pieces(bins, residuals, row_hashes, row_hashes % 3)]
+
+    blocks = list(to_blocks(pieces, len(bins), True, enough_rows=10_000))
+
+    assert [(len(block.residuals), len(block.codes)) for block in blocks] == [(6000, 3), (3000, 1)]
+    assert sorted(np.concatenate([block.row_hashes for block in blocks])) == row_hashes.tolist()
+    for block in blocks:
+        restored = [own[block.codes[bundle]] for own, bundle in zip(block.bins, block.bundle_of)]
+        np.testing.assert_array_equal(np.repeat(restored, block.copies, axis=1), bins[:, block.row_hashes])
+        np.testing.assert_array_equal(np.repeat(block.residuals, block.copies), residuals[block.row_hashes])
