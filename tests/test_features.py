@@ -1,5 +1,6 @@
 """Configuring feature tables, and when a stored one is reused."""
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import date
@@ -143,3 +144,12 @@ def test_daily_splits_follow_their_parameters_and_lags_reach_across_them(spark,
     assert rows_of(train, "day_of_month", "is_new_item", "is_first_shop_transaction") == [(5, 1, 1), (9, 0, 1)]
     assert rows_of(validation, "item_id", "item_cnt_day", "item_cnt_day_lag_32") == [(100, 1, 3), (102, 2, -1)]
     assert test.count() == 2
+
+
+def test_the_csv_copy_is_compressed_and_holds_every_row(spark, awkward_dir, tmp_path):
+    table = monthly.monthly_feature_table(spark, awkward_dir, output_dir=tmp_path)
+    stored = [file.read_bytes() for file in tmp_path.glob("monthly_features_csv/*/part-*")]
+    texts = list(map(gzip.decompress, stored))
+
+    assert sum(len(text.splitlines()) - 1 for text in texts) == table.count() > 0
+    assert 4 * sum(map(len, stored)) < sum(map(len, texts))
