@@ -1,8 +1,11 @@
 """Boosted trees against a literal, single-machine version of the same method."""
 
+import threading
+from dataclasses import replace
 from itertools import product
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -18,6 +21,7 @@ from shelfcast.models import tree_rows, tree_training
 from shelfcast.models.boosting import DepthwiseTrees, LeafwiseTrees
 from shelfcast.models.dataset import Dataset, SplitMonths, Splits
 from shelfcast.models.tree_growing import BoostingSettings, GrowingTree, stopping_point
+from shelfcast.plans import training
 
 FEATURES = ["a", "b", "c", "constant"]
 
@@ -245,3 +249,21 @@ def test_blocks_hold_every_row_with_its_bins_residual_and_hash():
         restored = [own[block.codes[bundle]] for own, bundle in zip(block.bins, block.bundle_of)]
         np.testing.assert_array_equal(np.repeat(restored, block.copies, axis=1), bins[:, block.row_hashes])
         np.testing.assert_array_equal(np.repeat(block.residuals, block.copies), residuals[block.row_hashes])
+
+
+def test_models_of_one_data_set_bin_it_once_and_learn_what_they_learn_alone(spark, table, monkeypatch):
+    def models() -> list:
+        return [DepthwiseTrees(max_steps=3), LeafwiseTrees(max_steps=3)]
+
+    alone = [model.fit(_dataset(spark, table)).ensemble.trees for model in models()]
+    monkeypatch.setattr(tree_training, "bin_edges", Mock(wraps=tree_training.bin_edges))
+
+    assert [model.ensemble.trees for model in training.fit_models(_dataset(spark, table), models())] == alone
+    assert tree_training.bin_edges.call_count == 1
+
+
+@pytest.mark.parametrize(("n_rows", "in_turn"), [(10**3, False), (10**9, True)])
+def test_models_of_a_large_data_set_are_fitted_in_turn(spark, table, n_rows, in_turn):
+    dataset = replace(_dataset(spark, table), sizes={"train": n_rows})
+    threads = training.fit_models(dataset, [Mock(fit=lambda _: threading.current_thread())] * 2)
+    assert (threads == [threading.current_thread()] * 2) == in_turn
