@@ -10,7 +10,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import apply_sql_defaults
+from shelfcast.session import apply_sql_defaults, fit_shuffles
+from shelfcast.sources.files import Folder
 
 Job = Callable[..., DataFrame]
 
@@ -18,10 +19,12 @@ JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line under its own name, and run it with the library's SQL defaults."""
+    """Offer a function on the command line under its own name, and run it with settings that suit its sales."""
 
     @wraps(function)
     def tuned(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if data_dir := arguments[0] if arguments else options.get("data_dir"):
+            fit_shuffles(spark, Folder(spark, data_dir).size("daily_sales.parquet"))
         return function(apply_sql_defaults(spark), *arguments, **options)
 
     JOBS[function.__name__] = tuned

@@ -20,6 +20,9 @@ SQL_DEFAULTS = {
     # Sales compress to a few bytes a row, so an input that is small in bytes is still worth spreading.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, Spark's usual 128 MB of a file or 64 MB of a shuffle are gigabytes in a task's memory.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # The code generated for fifty feature columns outgrows what the JVM compiles, and would be interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One sketch per shop and month fits in memory. Beyond this many, Spark sorts the rest of a task's input.
@@ -28,6 +31,11 @@ SQL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
 }
 
+INPUT_BYTES_PER_PARTITION = 4 << 20
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FITTED_PARTITIONS = "spark.shelfcast.fittedPartitionNum"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -41,3 +49,18 @@ def apply_sql_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for this much Parquet, unless the caller has chosen how they start.
+
+    Spark merges partitions that turn out small, but cannot divide those of an aggregation or a window.
+    """
+    if spark.conf.get(_INITIAL_PARTITIONS, None) not in (None, spark.conf.get(_FITTED_PARTITIONS, None)):
+        return
+    needed = input_bytes // INPUT_BYTES_PER_PARTITION
+    for name in (_INITIAL_PARTITIONS, _FITTED_PARTITIONS):
+        if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(name, needed)
+        else:
+            spark.conf.unset(name)

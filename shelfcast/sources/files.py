@@ -23,6 +23,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder; 0 if it does not exist."""
+        return self._fs.getContentSummary(self._child(name)).getLength() if self.exists(name) else 0
+
     def read_json(self, name: str):
         stream = self._fs.open(self._child(name))
         try:

@@ -2,16 +2,18 @@
 
 import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfcast import session
 from shelfcast.features.base import FeatureInputs
 from shelfcast.features.monthly import MonthlyTableConfig, build_monthly_table
 from shelfcast.operators.history import MONTH
 from shelfcast.operators.peers import PeerAverage, add_peer_averages
 from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales
-from shelfcast.plans import explore, monthly, monthly_sql
+from shelfcast.plans import daily, explore, monthly, monthly_sql
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.reports.audits import column_profile
 from shelfcast.session import SQL_DEFAULTS, apply_sql_defaults
@@ -116,3 +118,24 @@ def test_a_setting_of_the_caller_wins_over_the_default(spark, spark_settings):
     spark_settings({"spark.sql.files.openCostInBytes": "4m"})
     found = {name: apply_sql_defaults(spark).conf.get(name) for name in SQL_DEFAULTS}
     assert found == SQL_DEFAULTS | {"spark.sql.files.openCostInBytes": "4m"}
+
+
+def test_shuffles_widen_with_the_sales_unless_the_caller_has_chosen(spark, awkward_dir, spark_settings, monkeypatch):
+    def partitions() -> int:
+        plan = _plan(daily.daily_clean_threshold(spark, awkward_dir))
+        return int(re.search(r"hashpartitioning\(sale_date[^)]*, (\d+)\)", plan)[1])
+
+    with monkeypatch.context() as patched:
+        patched.setattr(session, "INPUT_BYTES_PER_PARTITION", 100)
+        assert partitions() == Path(awkward_dir, "daily_sales.parquet").stat().st_size // 100 > 3
+    assert partitions() == 3
+    spark_settings({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "5"})
+    assert partitions() == 5
+
+
+def test_a_task_reads_a_bounded_part_of_a_large_file(spark, tmp_path, spark_settings):
+    spark_settings({"spark.sql.files.minPartitionNum": "1"})
+    path = str(tmp_path / "large")
+    spark.range(0, 2_500_000, 1, 1).selectExpr("xxhash64(id)").write.option("parquet.block.size", 2**20).parquet(path)
+    per_task = spark.read.parquet(path).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in per_task.collect()) < 1_250_000
