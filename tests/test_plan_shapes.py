@@ -13,7 +13,7 @@ from shelfcast.features.monthly import MonthlyTableConfig, build_monthly_table
 from shelfcast.operators.history import MONTH
 from shelfcast.operators.peers import PeerAverage, add_peer_averages
 from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales
-from shelfcast.plans import daily, explore, monthly, monthly_sql
+from shelfcast.plans import JOBS, daily, explore, monthly, monthly_sql
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.reports.audits import column_profile
 from shelfcast.session import SQL_DEFAULTS, apply_sql_defaults
@@ -139,3 +139,18 @@ def test_a_task_reads_a_bounded_part_of_a_large_file(spark, tmp_path, spark_sett
     spark.range(0, 2_500_000, 1, 1).selectExpr("xxhash64(id)").write.option("parquet.block.size", 2**20).parquet(path)
     per_task = spark.read.parquet(path).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(row["count"] for row in per_task.collect()) < 1_250_000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_clean_threshold",
+    ],
+)
+def test_a_job_returns_the_same_rows_from_wider_shuffles(spark, awkward_dir, monkeypatch, name):
+    with monkeypatch.context() as patched:
+        n_bytes = Path(awkward_dir, "daily_sales.parquet").stat().st_size
+        patched.setattr(session, "INPUT_BYTES_PER_PARTITION", n_bytes // 7)
+        from_wide = JOBS[name](spark, awkward_dir).localCheckpoint()
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "7"
+    assert_same_rows(from_wide, JOBS[name](spark, awkward_dir))
