@@ -147,6 +147,7 @@ def test_a_task_reads_a_bounded_part_of_a_large_file(spark, tmp_path, spark_sett
         "daily_clean_threshold",
         "pair_price_units_corr",
         "sales_load",
+        "explore_monthly_table",
     ],
 )
 def test_a_job_returns_the_same_rows_from_wider_shuffles(spark, awkward_dir, monkeypatch, name):
