@@ -51,8 +51,10 @@ def seasonal_parts(series: DataFrame, keys: Sequence[str], seasonality: Seasonal
         trend, seasonal, weight = (part[which].ravel() for part in decompose(different.astype(float), *settings))
         return record_lists(lengths, observed=values, trend=trend, seasonal=seasonal, weight=weight)
 
+    # Equal series that lie side by side are fitted once, and their parts take next to no space when they are stored.
     return (
-        series.select(*keys, "first_month", F.posexplode(fit("observed")).alias("month_no", "parts"))
+        series.sortWithinPartitions(F.xxhash64("observed"))
+        .select(*keys, "first_month", F.posexplode(fit("observed")).alias("month_no", "parts"))
         .select(*keys, (F.col("first_month") + F.col("month_no")).alias("month_block"), "parts.*")
         .withColumn("resid", F.col("observed") - F.col("trend") - F.col("seasonal"))
         .select(*keys, "month_block", "observed", "trend", "seasonal", "resid", "weight")

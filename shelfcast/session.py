@@ -27,6 +27,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One sketch per shop and month fits in memory. Beyond this many, Spark sorts the rest of a task's input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Derived tables are many times the size of the sales, and Snappy leaves much of their repetition in place.
+    "spark.sql.parquet.compression.codec": "zstd",
     # A few years of monthly partitions are listed faster without a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
 }

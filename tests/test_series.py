@@ -12,7 +12,7 @@ from shelfcast.functions.frames import local_frame
 from shelfcast.kernels.correlograms import pacf_least_squares
 from shelfcast.kernels.seasons import held_out_errors
 from shelfcast.kernels.stl import decompose
-from shelfcast.operators.decomposition import Seasonality
+from shelfcast.operators.decomposition import Seasonality, seasonal_parts
 from shelfcast.plans import daily, series
 from shelfcast.plans.daily_sql import DAILY_CLEAN_THRESHOLD
 from shelfcast.plans.inputs_sql import WITH_SALES
@@ -216,3 +216,11 @@ def test_every_pair_is_decomposed_over_all_months(spark, awkward_dir, sales, tmp
 
     assert_matches(parts.select(*PAIR, "month_block", "observed"), expected.rename("observed").reset_index())
     assert series.pair_stl_robust(spark, write_tables(tmp_path, TINY_TABLES)).count() == 4 * 3
+
+
+def test_equal_series_come_out_side_by_side(spark):
+    sales = spark.range(0, 60, 1, 1).selectExpr("id", "0 AS first_month", "array_repeat(id % 3, 8) AS observed")
+    parts = seasonal_parts(sales, ["id"], Seasonality(robust=True)).collect()
+
+    assert sorted((row.id, row.observed) for row in parts) == [(no, no % 3) for no in range(60) for _ in range(8)]
+    assert np.count_nonzero(np.diff([row.observed for row in parts])) == 2
