@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.errors import ConfigurationError
 from shelfcast.operators.geography import CITY_COLUMNS, add_cities, report_unknown_cities, shop_places
-from shelfcast.operators.history import Lag, add_lags, flag_first_shop_sales, flag_new_items
+from shelfcast.operators.history import PAIR_GROUP, Lag, add_lags, flag_first_shop_sales, flag_new_items
 from shelfcast.operators.peers import LEVEL_KEYS, PeerAverage, add_peer_averages
 from shelfcast.sources.tables import read_table
 
@@ -151,4 +151,4 @@ def columns_after(base_columns: Sequence[str], features: Iterable[Feature]) -> l
 def apply_features(rows: DataFrame, features: Sequence[Feature], inputs: FeatureInputs) -> DataFrame:
     for feature in features:
         rows = rows.transform(feature.apply, inputs)
-    return rows
+    return rows.drop(PAIR_GROUP)

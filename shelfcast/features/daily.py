@@ -17,7 +17,7 @@ from shelfcast.functions.numbers import revenue
 from shelfcast.operators.calendar import DAY_FEATURES, add_day_features
 from shelfcast.operators.cleaning import CLEAN_COLUMNS, DAILY_LIMITS, Limits, require_outlier_rule
 from shelfcast.operators.history import Lag
-from shelfcast.operators.peers import PeerAverage
+from shelfcast.operators.peers import PeerAverage, add_peer_averages_by_pair
 
 LABEL = "item_cnt_day"
 
@@ -49,6 +49,9 @@ class DayCategoryAverages(CategoryAverages):
         yield PeerAverage(f"{level}_category_cnt_day", "item_cnt_day", level)
         yield PeerAverage(f"{level}_category_item_price", "item_price", level)
 
+    def apply(self, rows, inputs):
+        return add_peer_averages_by_pair(rows, inputs.period, self.averages)
+
 
 class DayLags(LagFeature):
     """Each of the `columns`, each of the `lags` calendar days earlier."""

@@ -15,6 +15,8 @@ from shelfcast.errors import ConfigurationError
 
 MONTH = "date_block_num"
 DAY = "sale_date"
+# An optional column that is the same on all rows of a pair. Rows partitioned by it need no shuffle for their lags.
+PAIR_GROUP = "pair_group"
 
 
 @dataclass(frozen=True)
@@ -41,15 +43,15 @@ WARM_UP_MONTHS = 3
 SALES_LAGS = tuple(Lag("item_sales", distance) for distance in range(1, WARM_UP_MONTHS + 1))
 
 
-def pair_history(period: Column | str) -> WindowSpec:
-    """The rows of one shop and item in time order."""
-    return Window.partitionBy("item_id", "shop_id").orderBy(period)
+def pair_history(period: Column | str, within: Iterable[str] = ()) -> WindowSpec:
+    """The rows of one shop and item in time order. `within` names further columns that those rows agree in."""
+    return Window.partitionBy(*within, "item_id", "shop_id").orderBy(period)
 
 
 def add_lags(rows: DataFrame, period: str, lags: Iterable[Lag]) -> DataFrame:
     """Add all lags in one sorted pass. A period without a row gives the fill value, never an older row."""
     types = dict(rows.dtypes)
-    history = pair_history(F.unix_date(period) if types[period] == "date" else period)
+    history = pair_history(F.unix_date(period) if types[period] == "date" else period, types.keys() & {PAIR_GROUP})
 
     @cache
     def earlier(distance: int) -> WindowSpec:

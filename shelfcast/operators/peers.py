@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
-from shelfcast.sources.staging import numeric_lookup_table
+from shelfcast.operators.history import PAIR_GROUP
+from shelfcast.sources.staging import lookup_table, numeric_lookup_table
 
 # What peers share at each level, besides period and category.
 LEVEL_KEYS = {"company": (), "city": ("city_id",), "shop": ("shop_id",)}
 
+ROWS_PER_SLICE = 250_000
+
 
 @dataclass(frozen=True)
 class PeerAverage:
@@ -33,8 +36,44 @@ def add_peer_averages(rows: DataFrame, period: str, averages: Sequence[PeerAvera
     A few categories hold most items, so no window runs over the rows themselves. One aggregation
     sums them at the finest level, the coarser levels add up those sums, and one join brings all back.
     """
-    shared = [period, "item_category_id"]
-    finest = [*shared, *sorted({key for average in averages for key in LEVEL_KEYS[average.level]})]
+    means = numeric_lookup_table(_peer_means(rows, period, averages))
+    names = [average.name for average in averages]
+    return rows.join(means, [period, *_peer_keys(averages)]).select(*rows.columns, *names)
+
+
+def add_peer_averages_by_pair(rows: DataFrame, period: str, averages: Sequence[PeerAverage]) -> DataFrame:
+    """`add_peer_averages` for means too many to broadcast, in one shuffle that also serves `add_lags`.
+
+    Rows and means meet by category and shop, whatever their period. Where those are many rows, they are
+    sliced by item and each slice gets a copy of the means. The result is partitioned by its further column
+    `PAIR_GROUP`; `rows` is read three times.
+    """
+    keys, n_slices = _peer_keys(averages), F.col("n_slices")
+    sizes = lookup_table(rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("n_slices")))
+    sliced = rows.join(sizes, keys).withColumn("slice", F.pmod(F.xxhash64("item_id"), n_slices))
+    means = _peer_means(rows, period, averages).join(sizes, keys).withColumn("is_mean", F.lit(True))
+    copies = means.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+
+    # A join would shuffle by period as well, and so scatter each pair's history.
+    peers = Window.partitionBy(period, PAIR_GROUP, *keys)
+    filled = {average.name: F.first(average.name, ignorenulls=True).over(peers) for average in averages}
+    return (
+        sliced.unionByName(copies, allowMissingColumns=True)
+        .withColumn(PAIR_GROUP, F.xxhash64(*keys, "slice"))
+        .repartition(PAIR_GROUP)
+        .withColumns(filled)
+        .where(F.isnull("is_mean"))
+        .select(*rows.drop(PAIR_GROUP).columns, *filled, PAIR_GROUP)
+    )
+
+
+def _peer_keys(averages: Sequence[PeerAverage]) -> list[str]:
+    """What the peers at the finest of the levels share, besides the period."""
+    return ["item_category_id", *sorted({key for average in averages for key in LEVEL_KEYS[average.level]})]
+
+
+def _peer_means(rows: DataFrame, period: str, averages: Sequence[PeerAverage]) -> DataFrame:
+    shared, finest = [period, "item_category_id"], [period, *_peer_keys(averages)]
     measures = sorted({average.measure for average in averages})
     sums = rows.groupBy(*finest).agg(F.count("*").alias("n_peers"), *(F.sum(name).alias(name) for name in measures))
 
@@ -45,5 +84,4 @@ def add_peer_averages(rows: DataFrame, period: str, averages: Sequence[PeerAvera
         exact = total(average.measure, average.level) / total("n_peers", average.level)
         return (exact.cast("bigint") if average.whole else exact).alias(average.name)
 
-    means = sums.repartition(*shared).sortWithinPartitions(*finest).select(*finest, *map(mean, averages))
-    return rows.join(numeric_lookup_table(means), finest).select(*rows.columns, *(average.name for average in averages))
+    return sums.repartition(*shared).sortWithinPartitions(*finest).select(*finest, *map(mean, averages))

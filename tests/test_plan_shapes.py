@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfcast import session
-from shelfcast.features.base import FeatureInputs
+from shelfcast.features.base import FeatureInputs, apply_features
+from shelfcast.features.daily import DailyTableConfig
 from shelfcast.features.monthly import MonthlyTableConfig, build_monthly_table
-from shelfcast.operators.history import MONTH
-from shelfcast.operators.peers import PeerAverage, add_peer_averages
+from shelfcast.operators.cleaning import clean_days
+from shelfcast.operators.history import DAY, MONTH, PAIR_GROUP, Lag, add_lags
+from shelfcast.operators.peers import PeerAverage, add_peer_averages, add_peer_averages_by_pair
 from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales
 from shelfcast.plans import JOBS, daily, explore, monthly, monthly_sql
 from shelfcast.plans.inputs import read_grid, read_sales
@@ -20,7 +22,7 @@ from shelfcast.session import SQL_DEFAULTS, apply_sql_defaults
 from shelfcast.sources.staging import BROADCAST_BYTES_SETTING, BROADCAST_ROWS_SETTING
 from shelfcast.sources.tables import CATALOG_TABLES, read_catalog, read_table
 from shelfcast.streaming.jobs import stream_sales_load
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.sample_data import HOT_ITEM, awkward_tables, write_table
 
 NOTHING_IS_SMALL = {
@@ -48,6 +50,27 @@ def test_the_dense_grid_is_sorted_once_and_never_shuffled(spark, awkward_dir, tm
     assert "Exchange hashpartitioning" not in above_unfolding
 
 
+def test_days_are_shuffled_once_for_both_their_averages_and_their_lags(spark, awkward_dir, tmp_path, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "0"})
+    days, config = clean_days(read_sales(spark, awkward_dir), read_catalog(spark, awkward_dir)), DailyTableConfig()
+    table = apply_features(days.localCheckpoint(), config.features, FeatureInputs(DAY, days, awkward_dir, tmp_path))
+    above_days = _plan(table).split("Scan ExistingRDD")[0]
+    assert above_days.count("Exchange hashpartitioning") == 1
+    assert table.columns == config.columns
+
+
+def test_a_large_category_is_sliced_without_changing_its_averages_or_lags(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.peers.ROWS_PER_SLICE", 50)
+    columns = ("id % 5 AS day", "id DIV 5 AS item_id", "1L AS shop_id", "IF(id < 200, 1L, NULL) AS item_category_id")
+    rows = spark.range(210).selectExpr(*columns, "IF(id % 5 = 3, NULL, id) AS units")
+    averages, lags = [PeerAverage("usual", "units", "shop")], [Lag("usual", 1), Lag("units", 2)]
+
+    sliced = add_lags(add_peer_averages_by_pair(rows, "day", averages), "day", lags)
+
+    assert len(set(rows_of(sliced, PAIR_GROUP))) == 4
+    assert_same_rows(sliced.drop(PAIR_GROUP), add_lags(add_peer_averages(rows, "day", averages), "day", lags))
+
+
 def test_sales_are_not_shuffled_to_meet_a_small_catalog(spark, sample_dir):
     raw, catalog = read_table(spark, sample_dir, "daily_sales"), read_catalog(spark, sample_dir)
     for join in (keep_listed, describe_items, rejected_sales):
