@@ -1,42 +1,28 @@
 """Which items sell where, since when, how often and at what price."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.densify import pack
-from shelfcast.operators.history import DAY, flag_first_shop_sales
+from shelfcast.operators.history import DAY
 from shelfcast.operators.ordering import number_copies, top_rows
 from shelfcast.operators.validation import merge_shops
-from shelfcast.sources.schemas import DAY_KEY, PAIR_KEY
+from shelfcast.sources.schemas import PAIR_KEY
 from shelfcast.sources.staging import checkpoint_counted, lookup_table
 
 
 def launches_by_month(sales: DataFrame) -> DataFrame:
     """Per month, the rows dated on their item's first day in the chain, and the items they belong to."""
-    first_day = F.min("sale_date").over(Window.partitionBy("item_id"))
-    return (
-        sales.groupBy("item_id", "sale_date", "date_block_num")
-        .count()
-        .withColumn("launch_rows", F.when(F.col("sale_date") == first_day, F.col("count")))
-        .groupBy("date_block_num")
-        .agg(F.zeroifnull(F.sum("launch_rows")).alias("launch_rows"), F.count("launch_rows").alias("new_items"))
-    )
+    return _count_launches(_first_rows(sales, ["item_id"]), sales, ["date_block_num"], "launch_rows", "new_items")
 
 
 def shop_launches_by_month(sales: DataFrame) -> DataFrame:
     """Per merged shop and month, the rows dated on their item's first day under that listing, and their items."""
-    days = flag_first_shop_sales(sales.groupBy(*DAY_KEY, "date_block_num").count(), DAY)
-    is_first = F.col("is_first_shop_transaction")
-    return (
-        merge_shops(days)
-        .groupBy("shop_id", "date_block_num")
-        .agg(
-            F.sum(is_first * F.col("count")).alias("first_rows"),
-            F.count_distinct(F.when(is_first == 1, F.col("item_id"))).alias("first_items"),
-        )
-    )
+    first_rows, keys = merge_shops(_first_rows(sales, ["item_id", "shop_id"])), ["shop_id", "date_block_num"]
+    return _count_launches(first_rows, merge_shops(sales), keys, "first_rows", "first_items")
 
 
 def pair_transactions(sales: DataFrame) -> DataFrame:
@@ -120,3 +106,18 @@ def pair_coverage(sales: DataFrame, pairs: DataFrame, last_month: int) -> DataFr
         .select("pair_id", *PAIR_KEY, history.alias("history"), "own.*")
         .fillna(0, ["pair_rows", "last_month_units"])
     )
+
+
+def _first_rows(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows dated on the first day of their `keys`. Each task drops its later ones before the shuffle."""
+    return sales.withColumn("place", F.rank().over(Window.partitionBy(*keys).orderBy(DAY))).where("place = 1")
+
+
+def _count_launches(first_rows: DataFrame, sales: DataFrame, keys: Sequence[str], rows: str, items: str) -> DataFrame:
+    """The numbers of first `rows` and of their `items` for all values that `keys` take in the sales."""
+    marked = first_rows.select(*keys, "item_id", F.lit(True).alias("is_first"))
+    return (
+        marked.unionByName(sales.select(*keys).distinct(), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.count("is_first").alias(rows), F.count_distinct("item_id").alias(items))
+    )

@@ -69,7 +69,8 @@ def shop_days(sales: DataFrame) -> DataFrame:
 
 def category_years(sales: DataFrame, items: DataFrame) -> DataFrame:
     """Units and breadth of range per year and category."""
-    return _years_of(_pair_years(sales).join(_item_categories(items), "item_id"), "item_category_id", ["item_cnt"])
+    item_years = _item_years(_pair_years(sales)).join(_item_categories(items), "item_id")
+    return _years_of(item_years, "item_category_id", ["item_cnt"])
 
 
 def city_years(sales: DataFrame, shops: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def city_years(sales: DataFrame, shops: DataFrame) -> DataFrame:
 
 def shop_years(sales: DataFrame) -> DataFrame:
     """Units, revenue and breadth of range per year and merged shop."""
-    return _years_of(_pair_years(sales), "shop_id", ["item_cnt", "item_revenue"])
+    return _years_of(_pair_years(sales), "shop_id", ["item_cnt", "item_revenue"], items_repeat=False)
 
 
 def city_directory(sales: DataFrame, shops: DataFrame) -> DataFrame:
@@ -116,9 +117,18 @@ def _pair_years(sales: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _years_of(pair_years: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
-    """Totals per year and group, with zeros for the years in which a group sold nothing."""
+def _item_years(pair_years: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("item_cnt", "n_cells"))
+    return pair_years.groupBy("sale_year", "item_id").agg(*totals)
+
+
+def _years_of(pair_years: DataFrame, group: str, measures: Sequence[str], items_repeat: bool = True) -> DataFrame:
+    """Totals per year and group, with zeros for the years in which a group sold nothing.
+
+    Unless `items_repeat` within a year and group, they are counted without a shuffle of their own.
+    """
+    n_items = F.count_distinct("item_id") if items_repeat else F.count("item_id")
     years = pair_years.groupBy("sale_year", group).agg(
-        *(F.sum(name).alias(name) for name in (*measures, "n_cells")), F.count_distinct("item_id").alias("n_items")
+        *(F.sum(name).alias(name) for name in (*measures, "n_cells")), n_items.alias("n_items")
     )
     return zero_fill(checkpoint(years), [group], ["sale_year"])

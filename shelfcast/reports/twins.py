@@ -11,14 +11,16 @@ from shelfcast.sources.schemas import DAY_KEY, PAIR_KEY
 
 def twins(sales: DataFrame) -> DataFrame:
     """One row per twin, with its number of rows, their prices and their net units."""
-    days = sales.groupBy(*DAY_KEY).agg(
+    # Nearly all days have one row. Leaving them out first spares them the shuffle for the distinct prices.
+    is_twin = F.count("*").over(Window.partitionBy("item_id", "shop_id", "sale_date")) > 1
+    days = sales.withColumn("is_twin", is_twin).where("is_twin").groupBy(*DAY_KEY)
+    return days.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("item_price").alias("n_prices"),
         F.min("item_price").alias("min_price"),
         F.max("item_price").alias("max_price"),
         F.sum("item_cnt_day").alias("units"),
     )
-    return days.where(F.col("n_rows") > 1)
 
 
 def twin_rows(sales: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The estimates keep their error bounds, and the combined report equals its parts."""
 
+import re
 from datetime import date
 
 import numpy as np
@@ -97,3 +98,16 @@ def test_the_combined_report_replaces_an_earlier_one_with_what_the_single_jobs_r
             expected = run_sql(statements[name.upper()], awkward_dir)
         assert (n_rows, n_columns) == expected.shape
         assert_same_rows(read_stored(spark, tmp_path / name), expected, tolerance=1e-7)
+
+
+@pytest.mark.parametrize("name", ["new_items_by_month", "shop_first_sales_by_month"])
+def test_later_sales_are_dropped_before_first_days_are_gathered(spark, awkward_dir, name):
+    launches = getattr(explore, name)(spark, awkward_dir)
+    assert re.search(r"WindowGroupLimit .* 1, Partial", launches._jdf.queryExecution().executedPlan().toString())
+    assert_same_rows(launches, run_sql(getattr(explore_sql, name.upper()), awkward_dir))
+
+
+def test_twins_take_one_shuffle_of_the_sales(spark, awkward_dir):
+    twins = explore.twin_transactions(spark, awkward_dir)
+    assert twins._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same_rows(twins, run_sql(explore_sql.TWIN_TRANSACTIONS, awkward_dir))
