@@ -121,7 +121,9 @@ def open_days(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
     """
     days = KeyedTable(spark, f"{folder}/days", DAY_KEY, month_number("sale_date"))
     if not days.exists():
-        days.write(corrections.starting_days(read_sales(spark, data_dir)))
+        # One shuffle into ranges of days serves both the merging of same-day rows and the division into months.
+        sales = read_sales(spark, data_dir).repartitionByRange(*DAY_KEY)
+        days.write(corrections.starting_days(sales), arranged=True)
     return days
 
 

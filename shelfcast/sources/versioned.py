@@ -98,9 +98,9 @@ class VersionedTable:
         """The table as it is now, or only the given partitions. Later writes don't affect the frame."""
         return self._read(partitions, narrow=lambda rows: rows)
 
-    def write(self, rows: DataFrame, properties: Mapping | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._write_beside(rows, {}, properties)
+    def write(self, rows: DataFrame, properties: Mapping | None = None, arranged: bool = False) -> None:
+        """Make `rows` the whole table. Rows `arranged` so that a task holds few partitions are not shuffled again."""
+        self._write_beside(rows, {}, properties, arranged)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[int], properties: Mapping | None = None) -> None:
         """Make `rows` the content of the given partitions. The files of all others stay as they are."""
@@ -146,9 +146,11 @@ class VersionedTable:
         schema = StructType.fromJson(manifest.schema).add(DELETED, "boolean").add(VERSION, "integer")
         return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
 
-    def _write_beside(self, rows: DataFrame, kept: dict[str, str], properties: Mapping | None) -> None:
+    def _write_beside(
+        self, rows: DataFrame, kept: dict[str, str], properties: Mapping | None, arranged: bool = False
+    ) -> None:
         number = self.version() + 1
-        written, n_rows = self._write_files(rows, self._new_folder(number))
+        written, n_rows = self._write_files(rows, self._new_folder(number), arranged)
         if clashing := sorted(written.keys() & kept.keys()):
             raise DataError(f"Rows belong to partitions that are not being replaced: {clashing}")
         self._publish(number, Manifest(rows.schema.jsonValue(), kept | written, n_rows, base_rows=n_rows), properties)
@@ -163,14 +165,15 @@ class VersionedTable:
     def _new_folder(number: int) -> str:
         return f"data/{number:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _write_files(self, rows: DataFrame, version: str) -> tuple[dict[str, str], int]:
+    def _write_files(self, rows: DataFrame, version: str, arranged: bool) -> tuple[dict[str, str], int]:
         path = f"{self.folder.path}/{version}"
         if self.partition_by is None:
             observed, observation = counting(rows)
             observed.write.parquet(path)
             return {_WHOLE_TABLE: version}, observation.get["total"]
+        divided = rows.withColumn(_PARTITION, self.partition_by)
         # Rebalancing gives each partition few, well-sized files and spreads a huge one over many tasks.
-        observed, observation = counting(rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION))
+        observed, observation = counting(divided if arranged else divided.hint("rebalance", _PARTITION))
         observed.sortWithinPartitions(_PARTITION, *self.sort_by).write.partitionBy(_PARTITION).parquet(path)
         return self._partition_folders(version), observation.get["total"]
 

@@ -13,6 +13,7 @@ from shelfcast.plans import updates, updates_sql
 from shelfcast.plans.inputs import read_grid
 from shelfcast.sources import keyed
 from shelfcast.sources.files import Folder
+from shelfcast.sources.staging import counting
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import VersionedTable, read_stored
 from shelfcast.sources.workspace import shared_folder
@@ -179,3 +180,18 @@ def test_appending_equals_a_rebuild_and_does_not_touch_complete_months(spark, tm
     assert_same_rows(appended, run_sql(updates_sql.GRID_MONTH_APPEND, september_dir))
     assert_same_rows(history.read(), updates.add_history_features(read_grid(spark, september_dir).rows))
     assert history.partitions() == [0, 1, 2, 8] and history.manifest().folders["0"] == january
+
+
+def test_the_first_days_are_merged_and_divided_into_months_by_one_shuffle(spark, awkward_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def explained(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return counting(rows)
+
+    monkeypatch.setattr("shelfcast.sources.versioned.counting", explained)
+    days = updates.open_days(spark, awkward_dir, str(tmp_path))
+
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    n_tasks = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "3"))
+    assert len(days.read().inputFiles()) < len(days.partitions()) + n_tasks
