@@ -79,7 +79,7 @@ def require_one_forecast_each(forecasts: DataFrame, pairs: DataFrame) -> None:
 
 def _idle_sales(grid: DataFrame) -> DataFrame:
     """Rows and units, per month, shop and category, of the pairs that had no grid row in the month before."""
-    had_row = F.count("*").over(pair_history(MONTH).rangeBetween(-1, -1)) > 0
+    had_row = F.equal_null(F.lag(MONTH).over(pair_history(MONTH)) + 1, F.col(MONTH))
     return (
         grid.withColumn("had_row", had_row)
         .where(~F.col("had_row") & (F.col(MONTH) > 0))
@@ -121,13 +121,42 @@ def _features() -> list[Column]:
 
 def _learn_by_month(grid: DataFrame, features: list[Column]) -> dict[int, CrossProducts]:
     """For each month, the cross products of its units with the features of the month before."""
-    next_units = F.zeroifnull(F.max("item_sales").over(pair_history(MONTH).rangeBetween(1, 1)))
     # The variance of counts grows with their level; unweighted, a few best sellers would decide the fit.
-    weight = 1 / (1 + F.col("item_sales") + F.col("item_mean"))
-    rows = _with_history(grid).withColumn("next_units", next_units).where(F.col(MONTH) >= _REACH)
+    weight = F.col("n_shops") / (1 + F.col("item_sales") + F.col("item_mean"))
+    rows = _distinct_histories(grid).where(F.col(MONTH) >= _REACH)
     return cross_products(rows, features, "next_units", group=F.col(MONTH) + 1, weight=weight)
 
 
+def _distinct_histories(grid: DataFrame) -> DataFrame:
+    """The columns of `_with_history` and `next_units`, once for the `n_shops` of an item and month that agree in them.
+
+    Most shops sell none or one of an item, so these rows are far fewer than the grid's.
+    """
+    distances, n_shops = range(1, _REACH + 1), F.col("n_shops")
+    earlier = {distance: Lag("item_sales", distance).name for distance in distances}
+    units = {name: _units_at(-distance) for distance, name in earlier.items()} | {"next_units": _units_at(1)}
+    alike = grid.withColumns(units).groupBy("item_id", MONTH, "item_sales", *units).agg(F.count("*").alias("n_shops"))
+
+    def item_mean(distance: int) -> Column:
+        month = Window.partitionBy("item_id").orderBy(MONTH).rangeBetween(-distance, -distance)
+        return F.sum(F.col("item_sales") * n_shops).over(month) / F.sum(n_shops).over(month)
+
+    means = {
+        Lag("item_mean", distance).name: F.when(F.isnotnull(name), item_mean(distance))
+        for distance, name in earlier.items()
+    }
+    return alike.withColumns({"item_mean": item_mean(0), **means}).fillna(0, [*units, *means])
+
+
+def _units_at(distance: int) -> Column:
+    """The pair's units `distance` months on, or back if that is negative; null without a grid row then."""
+    history, month = pair_history(MONTH), F.col(MONTH).cast("bigint") + distance
+    steps = range(distance, 0, -1 if distance > 0 else 1)
+    return F.coalesce(
+        *(F.when(F.lead(MONTH, n).over(history) == month, F.lead("item_sales", n).over(history)) for n in steps)
+    )
+
+
 def _fitted_before(target: int, by_month: Mapping[int, CrossProducts], features: list[Column]) -> Column:
     """Next month's units by a line fitted on the months before `target`; without any, this month's again."""
     known = [products for month, products in by_month.items() if month < target]

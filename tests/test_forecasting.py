@@ -89,3 +89,26 @@ def test_a_missing_unusable_or_doubled_forecast_is_noticed(spark, forecasts):
     rows = local_frame(spark, forecasts, "pair_id bigint, item_cnt_month double")
     with pytest.raises(DataError, match="Pair 1"):
         next_month.require_one_forecast_each(rows, local_frame(spark, [[1]], "pair_id bigint"))
+
+
+def test_shops_with_the_same_history_are_learned_from_as_one_weighted_row(spark, monkeypatch):
+    # Item 2 is off the shelves in month 3, and shop 0 is closed in month 5.
+    cells = [(m, s, i) for m in range(8) for s in range(30) for i in (1, 2) if (m, i) != (3, 2) and (m, s) != (5, 0)]
+    schema = "date_block_num int, shop_id bigint, item_id bigint, item_sales bigint"
+    grid = local_frame(spark, [(m, s, i, (m + s) * i if s < 3 else 0) for m, s, i in cells], schema)
+    features, multiply, n_rows = next_month._features(), next_month.cross_products, []
+    ahead = grid.selectExpr("date_block_num - 1 AS date_block_num", "shop_id", "item_id", "item_sales AS next_units")
+    single = next_month._with_history(grid).join(ahead, grid.columns[:3], "left").fillna(0).where("date_block_num >= 2")
+    month, weight = F.expr("date_block_num + 1"), F.expr("1 / (1 + item_sales + item_mean)")
+    expected = multiply(single, features, "next_units", month, weight)
+
+    def counted(rows, *arguments, **options):
+        n_rows.append(rows.count())
+        return multiply(rows, *arguments, **options)
+
+    monkeypatch.setattr(next_month, "cross_products", counted)
+    found = next_month._learn_by_month(grid, features)
+
+    assert list(found) == list(expected)
+    np.testing.assert_allclose([own.matrix for own in found.values()], [own.matrix for own in expected.values()], 1e-12)
+    assert n_rows[0] < single.count() / 5
