@@ -15,7 +15,7 @@ from shelfcast.operators.cleaning import clean_days
 from shelfcast.operators.history import DAY, MONTH, PAIR_GROUP, Lag, add_lags
 from shelfcast.operators.peers import PeerAverage, add_peer_averages, add_peer_averages_by_pair
 from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales
-from shelfcast.plans import JOBS, daily, explore, monthly, monthly_sql
+from shelfcast.plans import JOBS, daily, explore, monthly, monthly_sql, updates
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.reports.audits import column_profile
 from shelfcast.session import SQL_DEFAULTS, apply_sql_defaults
@@ -171,7 +171,7 @@ def test_a_task_reads_a_bounded_part_of_a_large_file(spark, tmp_path, spark_sett
         "pair_price_units_corr",
         "sales_load",
         "explore_monthly_table",
-        "daily_sales_upsert",
+        updates.daily_sales_upsert.__name__,
     ],
 )
 def test_a_job_returns_the_same_rows_from_wider_shuffles(spark, awkward_dir, monkeypatch, name):
