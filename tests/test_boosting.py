@@ -267,3 +267,19 @@ def test_models_of_a_large_data_set_are_fitted_in_turn(spark, table, n_rows, in_
     dataset = replace(_dataset(spark, table), sizes={"train": n_rows})
     threads = training.fit_models(dataset, [Mock(fit=lambda _: threading.current_thread())] * 2)
     assert (threads == [threading.current_thread()] * 2) == in_turn
+
+
+def test_a_root_on_the_expected_feature_saves_a_pass_and_no_guess_changes_a_tree(spark, table, monkeypatch):
+    dataset, opening, measure = _dataset(spark, table), GrowingTree.opening, tree_rows.TrainingRows._measure
+
+    def fit() -> tuple[list, int]:
+        passes = Mock(wraps=measure)
+        monkeypatch.setattr(tree_rows.TrainingRows, "_measure", lambda *arguments: passes(*arguments))
+        model = LeafwiseTrees(max_leaves=20, max_steps=6, feature_fraction=1).fit(dataset)
+        return model.ensemble.trees, passes.call_count
+
+    trees, n_passes = fit()
+    always_the_constant = np.array([0, 0, 0, 1])
+    monkeypatch.setattr(GrowingTree, "opening", lambda tree, _, divided: opening(tree, always_the_constant, divided))
+
+    assert n_passes == 2 + 6 and fit() == (trees, 1 + 2 * 6)
