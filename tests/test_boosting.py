@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
 from shelfcast.kernels.blocks import to_blocks, to_pieces
-from shelfcast.kernels.trees import Probe, is_sampled
+from shelfcast.kernels.trees import Probe, histograms, is_sampled, leaves_of, predict, subtract_trees
 from shelfcast.models import tree_rows, tree_training
 from shelfcast.models.boosting import DepthwiseTrees, LeafwiseTrees
 from shelfcast.models.dataset import Dataset, SplitMonths, Splits
@@ -283,3 +283,23 @@ def test_a_root_on_the_expected_feature_saves_a_pass_and_no_guess_changes_a_tree
     monkeypatch.setattr(GrowingTree, "opening", lambda tree, _, divided: opening(tree, always_the_constant, divided))
 
     assert n_passes == 2 + 6 and fit() == (trees, 1 + 2 * 6)
+
+
+@pytest.mark.parametrize("is_open", [[True] * 5, [True, False, True, True, False]])
+def test_a_block_is_summed_in_stretches_as_it_would_be_row_by_row(monkeypatch, is_open):
+    monkeypatch.setattr("shelfcast.kernels.trees.ROWS_PER_STRETCH", 700)
+    bins = np.tile(np.random.default_rng(4).integers(0, 40, (5, 6000), np.uint8), 2)
+    residuals, row_hashes = bins[0] / 8 - 3, np.arange(12_000, dtype=np.uint32)
+    pieces = [piece.to_pylist()[0].values() for piece in to_pieces(bins, residuals, row_hashes, row_hashes * 0)]
+    (block,) = to_blocks(pieces, len(bins), True, enough_rows=20_000)
+    layers = [[[3], [0, 25]], [[0, 4], [0, 10, 256, 260, 290]]]
+    trees = [(layers, [1.0, -2.0, 0.5, 4.0, 8.0])]
+    probe = Probe(layers, 2_654_435_761, 0.75, np.array([1, 4]), np.array(is_open))
+
+    found = histograms(subtract_trees(block, trees), probe, np.full(5, 40))
+
+    leaves, seen = leaves_of(bins, layers), is_sampled(row_hashes, probe)
+    for sums, terms in zip(found, (1, residuals - predict(bins, trees)), strict=True):
+        for own, leaf in zip(sums, np.flatnonzero(is_open), strict=True):
+            by_feature = [np.bincount(bins[feature], terms * (seen & (leaves == leaf)), 40) for feature in (1, 4)]
+            np.testing.assert_array_equal(own, np.concatenate(by_feature))
