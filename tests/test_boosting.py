@@ -303,3 +303,19 @@ def test_a_block_is_summed_in_stretches_as_it_would_be_row_by_row(monkeypatch, i
         for own, leaf in zip(sums, np.flatnonzero(is_open), strict=True):
             by_feature = [np.bincount(bins[feature], terms * (seen & (leaves == leaf)), 40) for feature in (1, 4)]
             np.testing.assert_array_equal(own, np.concatenate(by_feature))
+
+
+def test_a_task_hands_on_each_value_once_for_many_batches(spark, table, spark_settings, monkeypatch):
+    dataset = _dataset(spark, table, n_partitions=1)
+    edges, frame_type = tree_training.bin_edges(dataset, 4), type(dataset.splits.table)
+    map_in_arrow, handed_on = frame_type.mapInArrow, []
+
+    def watched(*arguments):
+        handed_on.append(map_in_arrow(*arguments))
+        return handed_on[-1]
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+
+    assert tree_training.bin_edges(dataset, 4) == edges
+    assert handed_on[0].agg(F.count("*"), F.sum("n")).first() == (3 * 9 + 1, 4 * dataset.sizes["train"])
