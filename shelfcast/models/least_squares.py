@@ -83,8 +83,10 @@ def cross_products(
             terms = as_matrix(batch["terms"], width)
             for group_no in np.unique(groups).tolist():
                 in_group = groups == group_no
-                own = terms[in_group]
-                sums[group_no] = sums.get(group_no, 0) + own.T @ (own * weights[in_group, None])
+                own = terms if in_group.all() else terms[in_group]
+                # NumPy computes only half of a matrix's product with itself.
+                weighted = own if (weights == 1).all() else own * weights[in_group, None]
+                sums[group_no] = sums.get(group_no, 0) + own.T @ weighted
         for group_no, matrix in sums.items():
             yield pa.record_batch({"group_no": [group_no], "cells": [matrix.ravel()]})
 
