@@ -5,6 +5,7 @@ is its rows' mean residual, so the others follow from the variation within the w
 ones from a table of group sums that stays distributed. Among equally good fits, that of least norm is taken.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,7 @@ class IndicatorModel:
     narrow: Mapping[str, Mapping[int, float]]
     wide: str
     wide_coefficients: DataFrame
+    train_rmse: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`. A value that was not seen in training has the coefficient 0."""
@@ -74,7 +76,10 @@ def fit_indicators(dataset: Dataset, categorical: Sequence[str]) -> IndicatorMod
     coefficients = iter(fit)
     line = Line(next(coefficients), [next(coefficients) for _ in scaler.features])
     narrow = {column: {value: next(coefficients) for value in values} for column, values in levels.items()}
-    return IndicatorModel(scaler, line, narrow, wide, wide_coefficients)
+    # The wide coefficients take up each group's mean error, so only the error within the groups is left.
+    terms = np.array([*fit, -1])
+    train_rmse = math.sqrt(max(terms @ (products - between.matrix) @ terms, 0) / products[0, 0])
+    return IndicatorModel(scaler, line, narrow, wide, wide_coefficients, train_rmse)
 
 
 def _products_and_group_sums(
