@@ -57,7 +57,8 @@ def clean_days(sales: DataFrame, catalog: Catalog, rule: str = "threshold", limi
     Rule 'threshold' applies `limits`; rule 'iqr' applies the fences of units and price.
     """
     require_outlier_rule(rule)
-    days = keep_listed(merge_same_day(sales), catalog).select(*CLEAN_COLUMNS)
+    # Few rows merge, so merging before the shuffle would hold all that a task reads: at least a whole row group.
+    days = keep_listed(merge_same_day(sales.repartition(*DAY_KEY)), catalog).select(*CLEAN_COLUMNS)
     if rule == "threshold":
         return days.where(within_limits(limits))
     days = stage(days, "merged-days")

@@ -181,3 +181,12 @@ def test_a_job_returns_the_same_rows_from_wider_shuffles(spark, awkward_dir, mon
         from_wide = JOBS[name](spark, awkward_dir).localCheckpoint()
         assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "7"
     assert_same_rows(from_wide, JOBS[name](spark, awkward_dir))
+
+
+def _before_the_first_shuffle(rows: DataFrame) -> str:
+    """The steps that the tasks reading the sales perform."""
+    return _plan(rows).split("FileScan parquet [sale_date")[0].rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_days_are_merged_only_after_their_shuffle(spark, awkward_dir):
+    assert "Aggregate" not in _before_the_first_shuffle(daily.daily_clean_threshold(spark, awkward_dir))
