@@ -13,7 +13,9 @@ _RECORD = (*_PRECEDENCE, "date_block_num", "item_price", "item_cnt_day")
 
 def latest_records(records: DataFrame) -> DataFrame:
     """Per day, shop and item, the record received last (ties go to the highest id), and `n_records`."""
-    winners = records.groupBy(*DAY_KEY).agg(F.max(F.struct(*_RECORD)).alias("latest"), F.count("*").alias("n_records"))
+    # Most days have one record, so choosing before the shuffle would sort all that a task reads and drop little.
+    by_day = records.repartition(*DAY_KEY).groupBy(*DAY_KEY)
+    winners = by_day.agg(F.max(F.struct(*_RECORD)).alias("latest"), F.count("*").alias("n_records"))
     return winners.select(*DAY_KEY, "latest.*", "n_records")
 
 

@@ -12,9 +12,10 @@ from shelfcast.features.base import FeatureInputs, apply_features
 from shelfcast.features.daily import DailyTableConfig
 from shelfcast.features.monthly import MonthlyTableConfig, build_monthly_table
 from shelfcast.operators.cleaning import clean_days
+from shelfcast.operators.corrections import latest_records
 from shelfcast.operators.history import DAY, MONTH, PAIR_GROUP, Lag, add_lags
 from shelfcast.operators.peers import PeerAverage, add_peer_averages, add_peer_averages_by_pair
-from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales
+from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales, usable_sales
 from shelfcast.plans import JOBS, daily, explore, monthly, monthly_sql, updates
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.reports.audits import column_profile
@@ -185,8 +186,13 @@ def test_a_job_returns_the_same_rows_from_wider_shuffles(spark, awkward_dir, mon
 
 def _before_the_first_shuffle(rows: DataFrame) -> str:
     """The steps that the tasks reading the sales perform."""
-    return _plan(rows).split("FileScan parquet [sale_date")[0].rsplit("Exchange hashpartitioning", 1)[1]
+    return _plan(rows).split("FileScan")[0].rsplit("Exchange hashpartitioning", 1)[1]
 
 
 def test_days_are_merged_only_after_their_shuffle(spark, awkward_dir):
     assert "Aggregate" not in _before_the_first_shuffle(daily.daily_clean_threshold(spark, awkward_dir))
+
+
+def test_feed_records_are_sorted_only_after_their_shuffle(spark, awkward_dir):
+    latest = latest_records(usable_sales(read_table(spark, awkward_dir, "sales_feed")))
+    assert not re.search("Sort|Aggregate", _before_the_first_shuffle(latest))
