@@ -22,9 +22,13 @@ def units_revenue_by_shop(sales: DataFrame) -> DataFrame:
 
 
 def price_units_by_pair(sales: DataFrame) -> DataFrame:
-    """Per shop and item, the correlation between a day's mean price and mean units."""
+    """Per shop and item, the correlation between a day's mean price and mean units.
+
+    Days are nearly as many as sales, so the sales are shuffled as they are, once for both aggregations.
+    """
     return (
         merge_shops(sales)
+        .repartition(*PAIR_KEY)
         .groupBy(*DAY_KEY)
         .agg(F.avg("item_price").alias("price"), F.avg("item_cnt_day").alias("units"))
         .groupBy(*PAIR_KEY)

@@ -196,3 +196,8 @@ def test_days_are_merged_only_after_their_shuffle(spark, awkward_dir):
 def test_feed_records_are_sorted_only_after_their_shuffle(spark, awkward_dir):
     latest = latest_records(usable_sales(read_table(spark, awkward_dir, "sales_feed")))
     assert not re.search("Sort|Aggregate", _before_the_first_shuffle(latest))
+
+
+def test_one_shuffle_comes_before_both_aggregations_of_a_pair(spark, awkward_dir):
+    correlations = explore.pair_price_units_corr(spark, awkward_dir)
+    assert _plan(correlations).count("Exchange") == 1 and "Aggregate" not in _before_the_first_shuffle(correlations)
