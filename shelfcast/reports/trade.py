@@ -18,9 +18,13 @@ CELL_MEASURES = ("mean_item_price", "item_cnt", "mean_item_cnt_day", "transactio
 
 
 def monthly_cells(sales: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
-    """The `CELL_MEASURES` per month, merged shop and item."""
+    """The `CELL_MEASURES` per month, merged shop and item.
+
+    The sales are shuffled first, so that a task holds the cells of its partition, not those of a whole row group.
+    """
     return (
         merge_shops(sales)
+        .repartition("date_block_num", *PAIR_KEY)
         .groupBy(F.col("date_block_num").alias("month_block"), *more_keys, *PAIR_KEY)
         .agg(
             F.avg("item_price").alias("mean_item_price"),

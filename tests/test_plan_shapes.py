@@ -19,6 +19,7 @@ from shelfcast.operators.validation import describe_items, keep_listed, rejected
 from shelfcast.plans import JOBS, daily, explore, monthly, monthly_sql, updates
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.reports.audits import column_profile
+from shelfcast.reports.trade import monthly_cells
 from shelfcast.session import SQL_DEFAULTS, apply_sql_defaults
 from shelfcast.sources.staging import BROADCAST_BYTES_SETTING, BROADCAST_ROWS_SETTING
 from shelfcast.sources.tables import CATALOG_TABLES, read_catalog, read_table
@@ -201,3 +202,8 @@ def test_feed_records_are_sorted_only_after_their_shuffle(spark, awkward_dir):
 def test_one_shuffle_comes_before_both_aggregations_of_a_pair(spark, awkward_dir):
     correlations = explore.pair_price_units_corr(spark, awkward_dir)
     assert _plan(correlations).count("Exchange") == 1 and "Aggregate" not in _before_the_first_shuffle(correlations)
+
+
+def test_monthly_cells_are_summed_only_after_their_shuffle(spark, awkward_dir):
+    cells = monthly_cells(read_sales(spark, awkward_dir))
+    assert _plan(cells).count("Exchange") == 1 and "Aggregate" not in _before_the_first_shuffle(cells)
