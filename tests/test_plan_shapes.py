@@ -16,7 +16,7 @@ from shelfcast.operators.corrections import latest_records
 from shelfcast.operators.history import DAY, MONTH, PAIR_GROUP, Lag, add_lags
 from shelfcast.operators.peers import PeerAverage, add_peer_averages, add_peer_averages_by_pair
 from shelfcast.operators.validation import describe_items, keep_listed, rejected_sales, usable_sales
-from shelfcast.plans import JOBS, daily, explore, monthly, monthly_sql, updates
+from shelfcast.plans import JOBS, daily, explore, ingest, monthly, monthly_sql, updates
 from shelfcast.plans.inputs import read_grid, read_sales
 from shelfcast.reports.audits import column_profile
 from shelfcast.reports.trade import monthly_cells
@@ -171,7 +171,7 @@ def test_a_task_reads_a_bounded_part_of_a_large_file(spark, tmp_path, spark_sett
     [
         "daily_clean_threshold",
         "pair_price_units_corr",
-        "sales_load",
+        ingest.sales_load.__name__,
         "explore_monthly_table",
         updates.daily_sales_upsert.__name__,
     ],
