@@ -1,6 +1,7 @@
 """Boosted trees against a literal, single-machine version of the same method."""
 
 import threading
+import tracemalloc
 from dataclasses import replace
 from itertools import product
 from operator import itemgetter
@@ -319,3 +320,21 @@ def test_a_task_hands_on_each_value_once_for_many_batches(spark, table, spark_se
 
     assert tree_training.bin_edges(dataset, 4) == edges
     assert handed_on[0].agg(F.count("*"), F.sum("n")).first() == (3 * 9 + 1, 4 * dataset.sizes["train"])
+
+
+def test_a_sample_is_drawn_without_an_array_as_long_as_the_block(monkeypatch):
+    monkeypatch.setattr("shelfcast.kernels.trees.ROWS_PER_STRETCH", 500)
+    row_hashes = np.arange(200_000, dtype=np.uint32)
+    bins, residuals = (row_hashes[None] % 5).astype(np.uint8), (row_hashes % 150_000).astype(float)
+    pieces = [piece.to_pylist()[0].values() for piece in to_pieces(bins, residuals, row_hashes, row_hashes * 0)]
+    (block,) = to_blocks(pieces, len(bins), True, enough_rows=300_000)
+    probe = Probe([], 2_654_435_761, 0.75, np.array([0]), np.array([True]))
+
+    tracemalloc.start()
+    found = histograms(subtract_trees(block, []), probe, np.array([5]))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    expected = [np.bincount(bins[0], terms * is_sampled(row_hashes, probe)) for terms in (1, residuals)]
+    np.testing.assert_array_equal(found[:, 0], expected)
+    assert peak_bytes < len(row_hashes) and block.copies.tolist() == [1] * 100_000 + [2] * 50_000
