@@ -21,6 +21,7 @@ from shelfcast.kernels.trees import Probe, histograms, is_sampled, leaves_of, pr
 from shelfcast.models import tree_rows, tree_training
 from shelfcast.models.boosting import DepthwiseTrees, LeafwiseTrees
 from shelfcast.models.dataset import Dataset, SplitMonths, Splits
+from shelfcast.models.terms import pack_terms
 from shelfcast.models.tree_growing import BoostingSettings, GrowingTree, stopping_point
 from shelfcast.plans import training
 
@@ -338,3 +339,24 @@ def test_a_sample_is_drawn_without_an_array_as_long_as_the_block(monkeypatch):
     expected = [np.bincount(bins[0], terms * is_sampled(row_hashes, probe)) for terms in (1, residuals)]
     np.testing.assert_array_equal(found[:, 0], expected)
     assert peak_bytes < len(row_hashes) and block.copies.tolist() == [1] * 100_000 + [2] * 50_000
+
+
+def test_whole_features_share_words_and_arrive_exactly_also_outside_their_train_range(spark):
+    features = {
+        "flag": "INT(id % 2)",
+        "later_larger": "IF(id < 30, id % 2, id * 1000 - 40000)",
+        "gappy": "NULLIF(id % 4, 1)",
+        "large_id": f"{2**62} + id * 30000000",
+        "negative": "-id * 30000000",
+        "too_wide": f"id * {2**40}",
+        "price": "id / 7",
+    }
+    columns = [f"{value} AS {name}" for name, value in features.items()]
+    rows = spark.range(0, 60, 1, 1).selectExpr("id", "id AS sold", "id DIV 30 AS date_block_num", *columns)
+    dataset = Dataset.prepare(Splits(rows, ["id"], "sold", list(features), SplitMonths(1, 2)), required=[])
+
+    packed, unpack = pack_terms(dataset.terms)
+
+    (batch,) = rows.select(*packed).toArrow().to_batches()
+    assert [len(batch[name][0]) for name in ("words", "reals")] == [2, 2]
+    np.testing.assert_array_equal(unpack(batch), np.array(rows.select(*dataset.scaler.scaled).collect(), float))
