@@ -18,6 +18,9 @@ DAY = "sale_date"
 # An optional column that is the same on all rows of a pair. Rows partitioned by it need no shuffle for their lags.
 PAIR_GROUP = "pair_group"
 
+# Up to this distance, looking at each of the preceding rows is cheaper than a window frame, which copies rows.
+_MAX_ROWS_BACK = 3
+
 
 @dataclass(frozen=True)
 class Lag:
@@ -50,17 +53,29 @@ def pair_history(period: Column | str, within: Iterable[str] = ()) -> WindowSpec
 
 def add_lags(rows: DataFrame, period: str, lags: Iterable[Lag]) -> DataFrame:
     """Add all lags in one sorted pass. A period without a row gives the fill value, never an older row."""
-    types = dict(rows.dtypes)
-    history = pair_history(F.unix_date(period) if types[period] == "date" else period, types.keys() & {PAIR_GROUP})
+    types, lags = dict(rows.dtypes), list(lags)
+    time = F.unix_date(period) if types[period] == "date" else F.col(period)
+    history = pair_history(time, types.keys() & {PAIR_GROUP})
+
+    preceding = {}
+    if all(lag.distance <= _MAX_ROWS_BACK for lag in lags):
+        for column, back in sorted({(lag.column, back + 1) for lag in lags for back in range(lag.distance)}):
+            preceding[f"_gap_{back}"] = time.cast("bigint") - F.lag(time, back).over(history)
+            preceding[f"_back_{back}_{column}"] = F.lag(column, back).over(history)
 
     @cache
     def earlier(distance: int) -> WindowSpec:
         return history.rangeBetween(-distance, -distance)
 
     def lagged(lag: Lag) -> Column:
-        return F.coalesce(F.last(lag.column).over(earlier(lag.distance)), F.lit(lag.fill_value).cast(types[lag.column]))
-
-    return rows.withColumns({lag.name: lagged(lag) for lag in lags})
+        if preceding:
+            backs = range(lag.distance, 0, -1)
+            found = [F.when(F.col(f"_gap_{no}") == lag.distance, F.col(f"_back_{no}_{lag.column}")) for no in backs]
+        else:
+            found = [F.last(lag.column).over(earlier(lag.distance))]
+        return F.coalesce(*found, F.lit(lag.fill_value).cast(types[lag.column]))
+
+    return rows.withColumns(preceding).withColumns({lag.name: lagged(lag) for lag in lags}).drop(*preceding)
 
 
 def flag_new_items(rows: DataFrame, period: str) -> DataFrame:

@@ -207,3 +207,14 @@ def test_one_shuffle_comes_before_both_aggregations_of_a_pair(spark, awkward_dir
 def test_monthly_cells_are_summed_only_after_their_shuffle(spark, awkward_dir):
     cells = monthly_cells(read_sales(spark, awkward_dir))
     assert _plan(cells).count("Exchange") == 1 and "Aggregate" not in _before_the_first_shuffle(cells)
+
+
+def test_short_lags_need_no_window_frame_and_equal_those_from_one(spark):
+    columns = ("INT(id % 9) AS day", "id DIV 9 AS item_id", "1L AS shop_id", "NULLIF(id % 11, 3) AS units")
+    rows = spark.range(270).where("hash(id) % 3 != 0").selectExpr(*columns)
+    short, long = [Lag("units", 1), Lag("units", 3, fill_value=-1)], Lag("units", 400)
+
+    lagged = add_lags(rows, "day", short)
+
+    assert "RangeFrame" not in _plan(lagged) and _plan(lagged).count("Window [") == 1
+    assert_same_rows(lagged, add_lags(rows, "day", [*short, long]).drop(long.name))
