@@ -33,6 +33,9 @@ DELETED, VERSION = "_deleted", "_version"
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
+# Small pages serve to skip rows, which an unsorted table cannot do. Larger ones are faster to write and smaller.
+_WHOLE_TABLE_OPTIONS = {"parquet.page.row.count.limit": "100000", "parquet.size.statistics.enabled": "false"}
+
 
 class UnreadableManifestError(DataError):
     """The latest manifest of a table is damaged."""
@@ -169,7 +172,7 @@ class VersionedTable:
         path = f"{self.folder.path}/{version}"
         if self.partition_by is None:
             observed, observation = counting(rows)
-            observed.write.parquet(path)
+            observed.write.options(**_WHOLE_TABLE_OPTIONS).parquet(path)
             return {_WHOLE_TABLE: version}, observation.get["total"]
         divided = rows.withColumn(_PARTITION, self.partition_by)
         # Rebalancing gives each partition few, well-sized files and spreads a huge one over many tasks.

@@ -195,3 +195,14 @@ def test_the_first_days_are_merged_and_divided_into_months_by_one_shuffle(spark,
     assert [plan.count("Exchange") for plan in plans] == [1]
     n_tasks = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "3"))
     assert len(days.read().inputFiles()) < len(days.partitions()) + n_tasks
+
+
+def test_a_whole_table_is_stored_in_pages_that_span_distant_repetitions(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("hash(id % 16000) % 100 AS units")
+    rows.write.parquet(str(tmp_path / "plain"))
+    table = VersionedTable(spark, tmp_path / "table")
+
+    table.write(rows)
+
+    plain, stored = (sum(path.stat().st_size for path in own.rglob("*.parquet")) for own in sorted(tmp_path.iterdir()))
+    assert stored < plain / 2 and table.read().toArrow()["units"].equals(rows.toArrow()["units"])
