@@ -2,6 +2,7 @@
 
 The item catalog grows with the data, so no join here forces its broadcast. Spark broadcasts a table
 that is below its size limit, and otherwise splits the partitions of best-selling items adaptively.
+As it splits only very large ones, `keep_listed` does not make a task sort all sales of such an item.
 The sales meet each table as it is stored: Spark overestimates the join of two small tables so
 much that it would shuffle all sales for it.
 """
@@ -18,7 +19,7 @@ from shelfcast.functions.frames import stack
 from shelfcast.functions.numbers import is_finite, whole_units
 from shelfcast.functions.shops import TWICE_LISTED_SHOPS, has_name, merged_shop_id
 from shelfcast.sources.schemas import SALES_COLUMNS
-from shelfcast.sources.staging import lookup_table
+from shelfcast.sources.staging import hash_if_large, lookup_table
 from shelfcast.sources.tables import Catalog
 
 NAME_COLUMNS = ("item_name", "item_category_id", "item_category_name", "shop_name")
@@ -41,8 +42,9 @@ def usable_sales(raw: DataFrame) -> DataFrame:
 
 def keep_listed(rows: DataFrame, catalog: Catalog, attach: Sequence[str] = ("item_category_id",)) -> DataFrame:
     """The rows whose item, category and shop are all listed with a name, plus the `attach` columns."""
+    items = catalog.items.where(F.isnotnull("item_name")).drop(*{"item_name"} - set(attach))
     return (
-        rows.join(catalog.items.where(F.isnotnull("item_name")), "item_id")
+        rows.join(hash_if_large(items), "item_id")
         .join(catalog.categories.where(F.isnotnull("item_category_name")), "item_category_id")
         .join(named_shops(catalog.shops), "shop_id")
         .select(*rows.columns, *attach)

@@ -49,6 +49,16 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= limit else rows
 
 
+def hash_if_large(rows: DataFrame) -> DataFrame:
+    """Have rows with unique keys joined through hash tables, one per partition, if they are too large to broadcast.
+
+    The other side then streams past them unsorted, however many of its rows share a key. A session that has switched
+    broadcasts off keeps Spark's choice, which is to build no hash tables at all.
+    """
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.hint("shuffle_hash") if 0 <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() < n_bytes else rows
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare a derived table as the small side of a join.
 

@@ -218,3 +218,11 @@ def test_short_lags_need_no_window_frame_and_equal_those_from_one(spark):
 
     assert "RangeFrame" not in _plan(lagged) and _plan(lagged).count("Window [") == 1
     assert_same_rows(lagged, add_lags(rows, "day", [*short, long]).drop(long.name))
+
+
+def test_sales_are_not_sorted_to_meet_a_large_catalog(spark, awkward_dir, spark_settings):
+    with_broadcast = ingest.sales_load(spark, awkward_dir).localCheckpoint()
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    loaded = ingest.sales_load(spark, awkward_dir)
+    assert "ShuffledHashJoin [item_id" in _plan(loaded) and "Sort [item_id" not in _plan(loaded)
+    assert_same_rows(loaded, with_broadcast)
