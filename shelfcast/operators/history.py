@@ -48,7 +48,8 @@ SALES_LAGS = tuple(Lag("item_sales", distance) for distance in range(1, WARM_UP_
 
 def pair_history(period: Column | str, within: Iterable[str] = ()) -> WindowSpec:
     """The rows of one shop and item in time order. `within` names further columns that those rows agree in."""
-    return Window.partitionBy(*within, "item_id", "shop_id").orderBy(period)
+    # Rows that differ in the first column are sorted without being read, so the one with the most values leads.
+    return Window.partitionBy("item_id", "shop_id", *within).orderBy(period)
 
 
 def add_lags(rows: DataFrame, period: str, lags: Iterable[Lag]) -> DataFrame:

@@ -226,3 +226,9 @@ def test_sales_are_not_sorted_to_meet_a_large_catalog(spark, awkward_dir, spark_
     loaded = ingest.sales_load(spark, awkward_dir)
     assert "ShuffledHashJoin [item_id" in _plan(loaded) and "Sort [item_id" not in _plan(loaded)
     assert_same_rows(loaded, with_broadcast)
+
+
+def test_grouped_pairs_are_sorted_by_item_first_without_another_shuffle(spark):
+    rows = spark.range(20).selectExpr("id AS day", "id % 4 AS item_id", "id % 3 AS shop_id", f"id % 2 AS {PAIR_GROUP}")
+    plan = _plan(add_lags(rows.repartition(PAIR_GROUP), "day", [Lag("day", 12)]))
+    assert "Sort [item_id" in plan and plan.count("Exchange") == 1
